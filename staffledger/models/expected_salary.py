@@ -41,7 +41,7 @@ def run_expected_salary_model(warehouse: Warehouse, as_of: date | None = None) -
     """Train and save the model, then commit the expected salaries and the held-out errors."""
     folder = new_model_folder(warehouse, "expected-salary")
     with warehouse.transaction() as transaction:
-        tables = transaction.read(EMPLOYEES.name), transaction.read(DEPARTMENTS.name)
+        tables = transaction.read_all(EMPLOYEES, DEPARTMENTS)
         train(*tables, folder, as_of)
         scores = transaction.replace(EXPECTED_SALARIES, score(*tables, folder, as_of))
         figures = quality(scores).withColumn("model", F.lit(folder))

@@ -31,7 +31,7 @@ _LEVEL_MONTHS = 3
 def run_payroll_forecast(warehouse: Warehouse, first_month: date, months: int = 3) -> None:
     """Commit the forecast from ``first_month`` on, and its errors against what was paid."""
     with warehouse.transaction() as transaction:
-        tables = (transaction.read(table.name) for table in (PAYROLL, EMPLOYEES, DEPARTMENTS))
+        tables = transaction.read_all(PAYROLL, EMPLOYEES, DEPARTMENTS)
         written = transaction.replace(PAYROLL_FORECAST, forecast(*tables, first_month, months))
         transaction.replace(FORECAST_ERRORS, errors(written))
 

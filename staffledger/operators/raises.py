@@ -16,7 +16,7 @@ from staffledger.functions import policy
 from staffledger.functions.dates import tenure_years
 from staffledger.functions.money import MONEY, TOTAL, Number, total
 from staffledger.operators.skew import lookup
-from staffledger.operators.staff import staffed_budgets
+from staffledger.operators.staff import staffed_budgets, staffing
 from staffledger.sources.schemas import RAISE_REQUESTS
 
 # The fields of a raise request that shape the new salary.
@@ -100,6 +100,15 @@ def propose_gated_raise(
     return decided.withColumn("new_salary", new_salary).drop("applied")
 
 
+def raise_effects(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per staffed department: the salaries that differ between two tables, and the final bill."""
+    old_salaries = before.select("employee_id", F.col("salary").alias("old_salary"))
+    changed = F.count_if(F.col("salary") != F.col("old_salary")).alias("salaries_changed")
+    return staffing(after.join(old_salaries, "employee_id"), changed).select(
+        "department_id", "salaries_changed", F.col("bill").cast(TOTAL).alias("final_total")
+    )
+
+
 def _capped_salary(pct: Number, cap: Number | None) -> Column:
     return policy.capped_salary(F.col("salary"), Raise(pct, max_adjustment=cap).as_struct())
 

@@ -49,11 +49,8 @@ def load_payroll_batches(warehouse: Warehouse, lines: DataFrame) -> None:
 def load_new_hires(warehouse: Warehouse, lines: DataFrame, user: str | None = None) -> None:
     """Append and audit the good new hires in line order, and quarantine the rest."""
     with warehouse.transaction() as transaction:
-        screened = intake.screen_new_hires(
-            not_yet_in(transaction, HIRE_RECEIPTS, lines, "line_id"),
-            transaction.read(EMPLOYEES.name),
-            transaction.read(DEPARTMENTS.name),
-        )
+        new_lines = not_yet_in(transaction, HIRE_RECEIPTS, lines, "line_id")
+        screened = intake.screen_new_hires(new_lines, *transaction.read_all(EMPLOYEES, DEPARTMENTS))
         hired = _load(transaction, EMPLOYEES, screened, ["line_id"], HIRE_RECEIPTS, HIRE_QUARANTINE)
         log_changes(transaction, insertions(hired), user)
 

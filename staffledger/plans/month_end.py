@@ -49,9 +49,7 @@ def month_end_run(
 
 
 def _close_month(transaction: Transaction, month: date, terms: Raise, user: str | None) -> None:
-    payroll, employees, departments = (
-        transaction.read(table.name) for table in (PAYROLL, EMPLOYEES, DEPARTMENTS)
-    )
+    payroll, employees, departments = transaction.read_all(PAYROLL, EMPLOYEES, DEPARTMENTS)
 
     def file_under_month(name: str, rows: DataFrame) -> DataFrame:
         return transaction.append(name, rows.withColumn(PAY_MONTH, F.lit(month)))

@@ -44,9 +44,8 @@ def refresh_payroll_report(warehouse: Warehouse) -> None:
 def write_pay_statements(warehouse: Warehouse) -> None:
     """Write every employee's yearly pay statements, with a folder per year."""
     with warehouse.transaction() as transaction:
-        statements = payroll_reports.annual_pay_statements(
-            transaction.read(PAYROLL.name), transaction.read(EMPLOYEES.name)
-        )
+        payroll, employees = transaction.read_all(PAYROLL, EMPLOYEES)
+        statements = payroll_reports.annual_pay_statements(payroll, employees)
         transaction.replace(PAY_STATEMENTS, statements, partition_by="pay_year")
 
 
@@ -61,13 +60,12 @@ def write_salary_history(warehouse: Warehouse) -> None:
 def write_people_paid_sketches(warehouse: Warehouse) -> None:
     """Write a sketch of the people paid per location and month, to be merged over any period."""
     with warehouse.transaction() as transaction:
-        tables = (transaction.read(table.name) for table in (PAYROLL, EMPLOYEES, DEPARTMENTS))
+        tables = transaction.read_all(PAYROLL, EMPLOYEES, DEPARTMENTS)
         transaction.replace(PEOPLE_PAID_SKETCHES, sketches.people_paid_sketches(*tables))
 
 
 def _report_rows(tables: Snapshot, payments: DataFrame, refreshed: bool) -> DataFrame:
-    report = payroll_reports.payroll_report_by_month(
-        payments, tables.read(EMPLOYEES.name), tables.read(DEPARTMENTS.name)
-    )
+    employees, departments = tables.read_all(EMPLOYEES, DEPARTMENTS)
+    report = payroll_reports.payroll_report_by_month(payments, employees, departments)
     # Rebalancing gives a small month one file and splits a large one over several tasks.
     return report.withColumn("refreshed", F.lit(refreshed)).hint("rebalance", PAY_MONTH)

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.errors import ValidationError
-from staffledger.functions.money import Number, total
+from staffledger.functions.money import Number
 from staffledger.operators import raise_queue, raises
 from staffledger.operators.changes import image
 from staffledger.operators.raises import Raise
-from staffledger.operators.staff import active_staff
 from staffledger.plans.inserts import log_changes, not_yet_in
 from staffledger.session import checkpoint
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES
@@ -41,14 +40,10 @@ def adjust_salaries(
 
     Calls compound. Give a ``call_id`` to make a call safe to repeat: it then takes effect once.
     """
-    step = f"adjust salaries {call_id}"
     with warehouse.transaction() as transaction:
-        if call_id is not None:
-            if transaction.is_done(step):
-                return
-            transaction.mark_done(step)
-        proposal = raises.propose_raise(transaction.read(EMPLOYEES.name), terms, as_of)
-        write_proposal(transaction, proposal, user)
+        if _claim_call(transaction, call_id):
+            proposal = raises.propose_raise(transaction.read(EMPLOYEES.name), terms, as_of)
+            write_proposal(transaction, proposal, user)
 
 
 def run_adjustments(
@@ -71,28 +66,22 @@ def run_adjustments(
 
 
 def raise_within_budgets(
-    warehouse: Warehouse, pct: Number, cap: Number | None, user: str | None = None
-) -> DataFrame:
-    """Apply a capped raise in the departments that can bear it.
+    warehouse: Warehouse,
+    pct: Number,
+    cap: Number | None,
+    user: str | None = None,
+    call_id: str | None = None,
+) -> None:
+    """Apply a capped raise in the departments that can bear it, and keep each one's decision.
 
-    Returns each staffed department's decision, checked against the table that was written.
+    As with :func:`adjust_salaries`, a ``call_id`` makes the call safe to repeat.
     """
     with warehouse.transaction() as transaction:
-        before = transaction.read(EMPLOYEES.name)
-        gate = raises.budget_gate(before, transaction.read(DEPARTMENTS.name), pct, cap)
-        gate = transaction.replace(BUDGET_DECISIONS, gate)
-        write_proposal(transaction, raises.propose_gated_raise(before, gate, pct, cap), user)
-        after = transaction.read(EMPLOYEES.name)
-    written = (
-        active_staff(after)
-        .join(before.select("employee_id", F.col("salary").alias("old_salary")), "employee_id")
-        .groupBy("department_id")
-        .agg(
-            F.count_if(F.col("salary") != F.col("old_salary")).alias("salaries_changed"),
-            total("salary").alias("final_total"),
-        )
-    )
-    return gate.join(written, "department_id")
+        if _claim_call(transaction, call_id):
+            employees, departments = transaction.read_all(EMPLOYEES, DEPARTMENTS)
+            gate = raises.budget_gate(employees, departments, pct, cap)
+            gate = transaction.replace(BUDGET_DECISIONS, gate)
+            write_proposal(transaction, raises.propose_gated_raise(employees, gate, pct, cap), user)
 
 
 def apply_raise_requests(
@@ -119,6 +108,16 @@ def apply_raise_requests(
             return
 
 
+def _claim_call(transaction: Transaction, call_id: str | None) -> bool:
+    """Record a named call in the transaction. False if an earlier commit already holds it."""
+    if call_id is None:
+        return True
+    step = f"raise {call_id}"
+    is_new = not transaction.is_done(step)
+    transaction.mark_done(step)
+    return is_new
+
+
 def _apply_wave(
     transaction: Transaction, wave: DataFrame, as_of: date | None, user: str | None
 ) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffledger.functions.money import or_zero
-from staffledger.operators.raises import Raise
+from staffledger.operators.raises import Raise, raise_effects
 from staffledger.operators.skew import union_all
 from staffledger.plans import month_end, salaries
 from staffledger.queries.standard import (
@@ -75,7 +75,10 @@ def validated_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_gated_raise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome per department of 10% more, capped at 10,000, wherever the budget allows it."""
     warehouse = scratch_warehouse(spark, data_dir, EMPLOYEES, DEPARTMENTS)
-    return salaries.raise_within_budgets(warehouse, pct=10, cap=RAISE_CAP)
+    salaries.raise_within_budgets(warehouse, pct=10, cap=RAISE_CAP)
+    tables = warehouse.snapshot()
+    effects = raise_effects(read_table(spark, data_dir, EMPLOYEES), tables.read(EMPLOYEES.name))
+    return tables.read(salaries.BUDGET_DECISIONS).join(effects, "department_id")
 
 
 def apply_raise_requests(spark: SparkSession, data_dir: str) -> DataFrame:

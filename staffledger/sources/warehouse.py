@@ -81,6 +81,10 @@ class Snapshot:
         untouched = rows.join(upserts, table.upsert_key, "left_anti").select(*rows.columns)
         return untouched.union(upserts.where(~F.col("_deleted")).select(*rows.columns))
 
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        """Several declared tables, in the order given."""
+        return [self.read(table.name) for table in tables]
+
     def _scan(self, name: str, table: StoredTable, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not folders:
