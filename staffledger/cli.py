@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import fields
 from datetime import date
-from decimal import Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffledger.errors import StaffLedgerError
 from staffledger.models import anomalies, attrition, expected_salary, forecast
-from staffledger.operators.payroll_reports import monthly_payroll_report
+from staffledger.operators import bonuses, budgets, headcount, payroll_reports, staff
 from staffledger.operators.raises import Raise
 from staffledger.plans import layouts, loads, merges, month_end, reports, salaries, setup, views
 from staffledger.queries.catalog import STANDARD_QUERIES
@@ -26,7 +29,7 @@ from staffledger.streaming import access, employees, payroll
 
 def _number(text: str) -> Decimal:
     try:
-        return Decimal(text)
+        return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
     except InvalidOperation:
         raise argparse.ArgumentTypeError(f"{text!r} is not a number") from None
 
@@ -38,9 +41,20 @@ def _day(text: str) -> date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a day written YYYY-MM-DD") from None
 
 
+def _row(text: str) -> dict[str, object]:
+    with suppress(ValueError):
+        if isinstance(row := json.loads(text, parse_float=str), dict):
+            return row
+    raise argparse.ArgumentTypeError(f"{text!r} is not a JSON object")
+
+
+_CORE_TABLES = {table.name: table for table in schemas.CORE_TABLES}
 _ARGUMENTS = {
     "name": {"choices": STANDARD_QUERIES, "metavar": "NAME", "help": "see the list command"},
     "text": {"help": "a Spark SQL query"},
+    "table": {"help": "a table of the warehouse"},
+    "core_table": {"choices": _CORE_TABLES},
+    "rows": {"type": _row, "nargs": "+", "help": "JSON objects from column name to value"},
     "--data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--warehouse": {"required": True, "help": "folder that the jobs commit to"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show a preview)"},
@@ -50,7 +64,11 @@ _ARGUMENTS = {
     "--months": {"type": int, "default": 3, "choices": range(1, 13), "help": "default: 3"},
     "--pay-date": {"type": _day, "required": True, "help": "also selects the year of the ratings"},
     "--pct": {"type": _number, "required": True, "help": "the raise; 10 means ten percent"},
-    "--department-id": {"type": int, "help": "raise only this department"},
+    "--department-id": {"type": int, "help": "only this department (default: all)"},
+    "--employee-id": {"type": int, "required": True},
+    "--rating": {"type": int, "required": True, "help": "from 1 to 5"},
+    "--base-pct": {"type": _number, "help": "bonus percentage for a rating of 3 (default: 5)"},
+    "--legacy": {"action": "store_true", "help": "use the legacy rules, to reconcile a migration"},
     "--max-adjustment": {"type": _number, "help": "cap on one person's increase"},
     "--min-salary": {"type": _number, "help": "give the low-pay raise to salaries below this"},
     "--max-salary": {"type": _number, "help": "give the high-pay raise to salaries above this"},
@@ -87,6 +105,14 @@ class Run:
         verify_schema(self.spark, self.options.data, table)
         return read_table(self.spark, self.options.data, table)
 
+    def stored(self, *tables: schemas.Table) -> list[DataFrame]:
+        """Tables of the warehouse, all from its latest commit."""
+        return self.warehouse.snapshot().read_all(*tables)
+
+    def request(self, **values: object) -> DataFrame:
+        """A table of requests with a single row."""
+        return self.spark.range(1).select(*(F.lit(v).alias(name) for name, v in values.items()))
+
     def feed(self, table: schemas.Table) -> DataFrame:
         """An input table as a stream."""
         return read_feed(self.spark, self.options.data, table, self.options.files_per_batch)
@@ -132,6 +158,20 @@ def _setup(run: Run) -> None:
     setup.set_up_tables(run.warehouse, run.options.data)
 
 
+@_command("insert", "core_table", "rows", "--warehouse", "--user")
+def _insert(run: Run) -> None:
+    """Add a few rows to a core table under the next ids, all of them or none."""
+    table = _CORE_TABLES[run.options.core_table]
+    setup.insert_values(run.warehouse, table, run.options.rows, run.options.user)
+
+
+@_command("compact", "table", "--warehouse")
+def _compact(run: Run) -> None:
+    """Rewrite a table that many small loads or micro-batches have fragmented."""
+    with run.warehouse.transaction() as transaction:
+        transaction.compact(run.options.table)
+
+
 @_command("arrange", "--warehouse")
 def _arrange(run: Run) -> None:
     """Store payroll by month, and a copy of employees by name."""
@@ -210,12 +250,56 @@ def _month_end(run: Run) -> DataFrame:
     )
 
 
-@_command("monthly-report", "--warehouse", "--month", "--output")
+@_command("monthly-report", "--warehouse", "--month", "--legacy", "--output")
 def _monthly_report(run: Run) -> DataFrame:
     """Report one month's pay per department."""
-    snapshot = run.warehouse.snapshot()
-    tables = snapshot.read_all(schemas.PAYROLL, schemas.EMPLOYEES, schemas.DEPARTMENTS)
-    return monthly_payroll_report(*tables, run.options.month)
+    tables = run.stored(schemas.PAYROLL, schemas.EMPLOYEES, schemas.DEPARTMENTS)
+    if run.options.legacy:
+        return payroll_reports.legacy_monthly_payroll_report(*tables, run.options.month)
+    return payroll_reports.monthly_payroll_report(*tables, run.options.month)
+
+
+@_command("promotions", "--warehouse", "--as-of", "--output")
+def _promotions(run: Run) -> DataFrame:
+    """Report everyone's seniority, and who is due a raise."""
+    tables = run.stored(schemas.EMPLOYEES, schemas.DEPARTMENTS)
+    return staff.promotion_eligibility(*tables, run.options.as_of)
+
+
+@_command("check-budget", "--warehouse", "--pct", "--department-id", "--output")
+def _check_budget(run: Run) -> DataFrame:
+    """Check a proposed raise against the budget of one department or of each."""
+    people, departments = run.stored(schemas.EMPLOYEES, schemas.DEPARTMENTS)
+    only = run.options.department_id
+    asked = departments if only is None else run.request(department_id=only)
+    pct = F.lit(run.options.pct).alias("pct")
+    requests = asked.select("department_id", pct, F.lit(None).alias("request_id"))
+    return budgets.budget_compliance(requests, people, departments).drop("request_id")
+
+
+@_command("bonus", "--warehouse", "--employee-id", "--rating", "--base-pct", "--as-of", "--output")
+def _bonus(run: Run) -> DataFrame:
+    """Work out the bonus that a rating would earn an employee."""
+    options = run.options
+    rating = run.request(
+        rating_id=None,
+        employee_id=options.employee_id,
+        performance_rating=options.rating,
+        base_pct=options.base_pct,
+    )
+    earned = bonuses.performance_bonus(rating, *run.stored(schemas.EMPLOYEES), options.as_of)
+    return earned.drop("rating_id")
+
+
+@_command("headcount", "--warehouse", "--department-id", "--legacy", "--output")
+def _headcount(run: Run) -> DataFrame:
+    """Advise one department or each to hire, hold or reduce."""
+    tables = run.stored(schemas.EMPLOYEES, schemas.DEPARTMENTS, schemas.PROJECTS)
+    only = run.options.department_id
+    requests = None if only is None else run.request(department_id=only)
+    if run.options.legacy:
+        return headcount.legacy_optimal_headcount(*tables, requests)
+    return headcount.optimal_headcount(*tables, requests)
 
 
 @_command("refresh-report", "--warehouse")
@@ -271,21 +355,24 @@ def _stream_audit(run: Run) -> None:
 def _stream_employees(run: Run) -> None:
     """Keep a copy of employees current from the stream of changes."""
     changes = run.feed(schemas.EMPLOYEE_CHANGES)
-    employees.mirror_employees(run.warehouse, changes, run.options.every).awaitTermination()
+    warehouse = run.warehouse.adopt(run.options.data, schemas.EMPLOYEES)
+    employees.mirror_employees(warehouse, changes, run.options.every).awaitTermination()
 
 
 @_command("stream-budgets", *_STREAM)
 def _stream_budgets(run: Run) -> None:
     """Keep each department's budget status current from the stream of changes."""
     changes = run.feed(schemas.EMPLOYEE_CHANGES)
-    employees.track_budget_status(run.warehouse, changes, run.options.every).awaitTermination()
+    warehouse = run.warehouse.adopt(run.options.data, schemas.EMPLOYEES, schemas.DEPARTMENTS)
+    employees.track_budget_status(warehouse, changes, run.options.every).awaitTermination()
 
 
 @_command("stream-payroll", *_STREAM)
 def _stream_payroll(run: Run) -> None:
     """Keep monthly totals current from the stream of payroll lines."""
     lines = run.feed(schemas.PAYROLL_INTAKE)
-    payroll.report_payroll(run.warehouse, lines, run.options.every).awaitTermination()
+    warehouse = run.warehouse.adopt(run.options.data, schemas.EMPLOYEES, schemas.DEPARTMENTS)
+    payroll.report_payroll(warehouse, lines, run.options.every).awaitTermination()
 
 
 @_command("stream-denials", *_STREAM)

@@ -33,12 +33,6 @@ def tenure_months(hire_date: Column | str, as_of: date | None) -> Column:
     return months_apart(hire_date, day_or_today(as_of))
 
 
-def shift_month(day: date, months: int) -> date:
-    """The first day of the month that lies ``months`` after the month of ``day``."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
-    return date(year, month + 1, 1)
-
-
 def month_count(first: date, last: date) -> int:
     """The number of calendar months from ``first`` to ``last``, both included."""
     count = (last.year - first.year) * 12 + last.month - first.month + 1

@@ -155,7 +155,7 @@ def recommended_headcount(
     that is unknown. Releases leave at least one person.
     """
     hiring = [
-        (score > above, F.when(affordable > headcount + step, headcount + step).otherwise(affordable))
+        (score > above, F.when(affordable.isNotNull(), F.least(headcount + step, affordable)))
         for above, step in HIRING_STEPS
     ]
     releases = [

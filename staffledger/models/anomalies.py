@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffledger.functions.conditions import first_match
 from staffledger.functions.money import or_zero
 from staffledger.operators.ordering import with_consecutive_ids
 from staffledger.operators.skew import lookup
@@ -75,19 +76,24 @@ def learn_profiles(payroll: DataFrame, employees: DataFrame) -> DataFrame:
 
 def score(payroll: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every payment with its most unusual amount, its score and its ``review_rank`` from 1."""
-    deviations = (
-        F.struct(
-            (F.abs(_paid(name) - F.col(f"usual_{name}")) / F.col(f"spread_{name}")).alias("anomaly_score"),
-            F.lit(name).alias("unusual_column"),
-            _paid(name).alias("amount"),
-            F.col(f"usual_{name}").alias("usual_amount"),
-        )
+    deviations = {
+        f"deviation_{name}": F.abs(_paid(name) - F.col(f"usual_{name}")) / F.col(f"spread_{name}")
         for name in _AMOUNTS
-    )
+    }
+    worst = F.greatest(*deviations)
+    is_worst = [F.col(deviation) == worst for deviation in deviations]
     scored = (
         lookup(payroll, profiles, ["employee_id"])
-        .withColumn("worst", F.greatest(*deviations))
-        .select("payroll_id", "employee_id", "department_id", "pay_date", "worst.*")
+        .withColumns(deviations)
+        .select(
+            "payroll_id",
+            "employee_id",
+            "department_id",
+            "pay_date",
+            first_match(zip(is_worst, _AMOUNTS)).alias("unusual_column"),
+            first_match(zip(is_worst, map(F.col, _AMOUNTS))).alias("amount"),
+            worst.alias("anomaly_score"),
+        )
     )
     return with_consecutive_ids(scored, "review_rank", [F.desc("anomaly_score"), "payroll_id"])
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.functions.dates import tenure_months
-from staffledger.functions.money import or_zero
 from staffledger.functions.text import text_key
 from staffledger.models.common import (
     clamp,
@@ -67,7 +66,10 @@ def train(
     residuals = (
         curve.transform(examples)
         .groupBy("department_id", "location")
-        .agg(F.sum(F.col("label") - F.col("prediction")).alias("excess"), F.count("*").alias("paid"))
+        .agg(
+            F.sum(F.col("label") - F.col("prediction")).alias("excess"),
+            F.count("*").alias("paid"),
+        )
     )
     excess, paid = F.col("excess"), F.col("paid")
     location_premium = F.sum(excess / paid) / (F.count("*") + _LOCATION_PRIOR_WEIGHT)

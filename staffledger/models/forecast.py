@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffledger.functions.dates import months_apart
 from staffledger.functions.money import total_or_zero
 from staffledger.functions.pay import gross_paid
-from staffledger.operators.payments import PAY_MONTH, with_present_department
+from staffledger.operators.payments import PAY_MONTH, with_payee
 from staffledger.operators.staff import in_known_department
 from staffledger.session import checkpoint
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL
@@ -87,7 +87,7 @@ def _monthly_series(
     span = range(-_YEAR - _LEVEL_MONTHS, months)
     gross = F.array(*(total_or_zero(F.when(month == number, F.col("paid"))) for number in span))
     series = (
-        with_present_department(payroll, employees)
+        with_payee(payroll, employees)
         .groupBy("department_id", months_apart(origin, "pay_date").alias("month"))
         .agg(F.sum(gross_paid()).alias("paid"))
         .groupBy("department_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staffledger.functions import policy
 from staffledger.functions.dates import in_year, tenure_years
 from staffledger.functions.money import MONEY, PERCENT, TOTAL, or_zero
+from staffledger.operators.skew import salted_join
 from staffledger.operators.staff import staffing
 
 
@@ -28,7 +29,8 @@ def performance_bonus(
     ratings: DataFrame, employees: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """The bonus that each rating earns. People who have left, and unknown ones, get a row too."""
-    return _with_bonus(ratings.join(employees, "employee_id", "left"), as_of).select(
+    rated = salted_join(ratings, employees, "employee_id", "rating_id", "left")
+    return _with_bonus(rated, as_of).select(
         "rating_id",
         "employee_id",
         F.col("salary").alias("current_salary"),

@@ -11,6 +11,7 @@ from staffledger.functions import policy
 from staffledger.functions.conditions import first_match
 from staffledger.functions.money import MONEY, or_zero, truncated_mean, whole_quotient
 from staffledger.functions.text import text_key
+from staffledger.operators.skew import lookup
 from staffledger.operators.staff import staffing
 
 # A plan crosses each workload band at most once. Besides, it can take one shortened step, at the
@@ -24,14 +25,24 @@ def project_load(projects: DataFrame) -> DataFrame:
 
 
 def optimal_headcount(
-    employees: DataFrame, departments: DataFrame, projects: DataFrame
+    employees: DataFrame,
+    departments: DataFrame,
+    projects: DataFrame,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
-    """Whether each department should hire, hold or reduce. Without staff it has no figures."""
-    return _recommend(_with_own_projects(employees, departments, projects), policy.RELEASE_STEPS)
+    """Whether each department, or each ``department_id`` in ``requests``, should hire or reduce.
+
+    An unknown or unstaffed department has no figures, and counts as optimal.
+    """
+    loaded = _with_own_projects(employees, departments, projects)
+    return _recommend(loaded, requests, policy.RELEASE_STEPS)
 
 
 def legacy_optimal_headcount(
-    employees: DataFrame, departments: DataFrame, projects: DataFrame
+    employees: DataFrame,
+    departments: DataFrame,
+    projects: DataFrame,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """The legacy recommendation, for reconciling with figures issued before a migration.
 
@@ -39,7 +50,7 @@ def legacy_optimal_headcount(
     """
     company_load = _active(projects).agg(F.count("*")).scalar()
     loaded = _cost_basis(employees, departments).withColumn("active_projects", company_load)
-    return _recommend(loaded, policy.RELEASE_STEPS[-1:])
+    return _recommend(loaded, requests, policy.RELEASE_STEPS[-1:])
 
 
 def headcount_plan_to_target(
@@ -92,7 +103,11 @@ def _with_own_projects(
     )
 
 
-def _recommend(loaded: DataFrame, release_steps: Iterable[tuple[int, int]]) -> DataFrame:
+def _recommend(
+    loaded: DataFrame, requests: DataFrame | None, release_steps: Iterable[tuple[int, int]]
+) -> DataFrame:
+    if requests is not None:
+        loaded = lookup(requests.select("department_id"), loaded, ["department_id"])
     headcount = F.col("headcount")
     score = policy.workload_score(F.col("active_projects"), headcount)
     recommended = policy.recommended_headcount(headcount, score, F.col("affordable"), release_steps)

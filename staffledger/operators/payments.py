@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.functions.dates import month_start
+from staffledger.operators.skew import salted_join
 
 PAY_MONTH = "pay_month"
 
@@ -42,10 +43,15 @@ def paid_in_months(payroll: DataFrame, months: Sequence[date]) -> DataFrame:
     return paid_between(payroll, min(months), max(months)).where(month.isin(*months))
 
 
+def with_payee(payments: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:
+    """Join single payments to a table by ``employee_id``, spreading a pooled account over tasks."""
+    return salted_join(payments, people, "employee_id", "payroll_id", how)
+
+
 def with_present_department(rows: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add today's ``department_id``, dropping rows without a known employee who has one.
+    """Add today's ``department_id`` to sums per employee; drop those without one.
 
-    Reports sum payments per employee first, so a pooled account reaches this join as a few rows.
+    Summing first means that a pooled account reaches this join as a few rows.
     """
     placed = employees.where(F.col("department_id").isNotNull())
     return rows.join(placed.select("employee_id", "department_id"), "employee_id")

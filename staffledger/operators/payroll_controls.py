@@ -15,10 +15,12 @@ from staffledger.operators.payments import (
     paid_between,
     pay_month,
     pay_year,
+    with_payee,
     with_present_department,
 )
 from staffledger.operators.skew import lookup
 from staffledger.operators.staff import in_known_department
+from staffledger.session import checkpoint, stash
 from staffledger.sources.schemas import PAYROLL
 
 _WORD_BITS = 64
@@ -36,9 +38,16 @@ def monthly_control_totals(payroll: DataFrame) -> DataFrame:
 
 
 def duplicate_payments(payroll: DataFrame) -> DataFrame:
-    """Payments that repeat an earlier one in everything but the id, each with its original."""
+    """Payments that repeat an earlier one in everything but the id, each with its original.
+
+    A first pass shuffles only a hash of each payment. The few whose hash recurs are then compared
+    in full, so a chance collision can't produce a false finding.
+    """
     content = PAYROLL.columns[1:]
-    payments = payroll.where(F.col("employee_id").isNotNull())
+    named = payroll.where(F.col("employee_id").isNotNull())
+    hashed = named.withColumn("hash", F.xxhash64(*content))
+    recurring = stash(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    payments = checkpoint(hashed.join(recurring, "hash", "left_semi"))
     repeated = (
         payments.groupBy(*content)
         .agg(F.min("payroll_id").alias("original_id"), F.count("*").alias("copies"))
@@ -120,7 +129,7 @@ def payments_outside_employment(
         .when(~is_true(F.col("is_active")) & (pay_date >= review_date), "not_active")
     )
     return (
-        lookup(payroll.where(F.col("employee_id").isNotNull()), employees, ["employee_id"])
+        with_payee(payroll.where(F.col("employee_id").isNotNull()), employees, "left")
         .where(reason.isNotNull())
         .groupBy("employee_id", reason.alias("reason"))
         .agg(
@@ -146,7 +155,7 @@ def payroll_report_reconciliation(
         .otherwise("reported")
     )
     return (
-        payroll.join(placed, "employee_id", "left")
+        with_payee(payroll, placed, "left")
         .groupBy(pay_month(), category.alias("category"))
         .agg(F.count("*").alias("payments"), total(net_paid()).alias("net"))
     )
@@ -165,7 +174,7 @@ def payroll_audit_sample(
     ticket = F.xxhash64(F.lit(seed), "payroll_id")
     lottery = Window.partitionBy(*stratum).orderBy(ticket, "payroll_id")
     drawn = (
-        with_present_department(payments, employees)
+        with_payee(payments, employees.where(F.col("department_id").isNotNull()))
         .select(*stratum, F.row_number().over(lottery).alias("pick"), "payroll_id")
         .where(F.col("pick") <= size)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staffledger.functions.fields import carried_fields, is_missing, type_fault, typed_value
 from staffledger.functions.money import MONEY, TOTAL, total
 from staffledger.functions.text import text_key
-from staffledger.operators.skew import lookup, union_all
+from staffledger.operators.skew import lookup, salted_join, union_all
 from staffledger.sources.schemas import TEXT, Field, Table
 
 
@@ -59,10 +59,10 @@ def broken_references(rows: DataFrame, table: Table, parents: Mapping[str, DataF
     def orphans(field: Field) -> DataFrame:
         parent = field.references
         known = parents[parent.name].select(F.col(parent.key).alias("missing_id"))
-        referring = rows.where(F.col(field.name).isNotNull())
+        referring = rows.select(table.key, F.col(field.name).alias("missing_id"))
+        referring = referring.where(F.col("missing_id").isNotNull())
         return (
-            referring.select(table.key, F.col(field.name).alias("missing_id"))
-            .join(known, "missing_id", "left_anti")
+            salted_join(referring, known, "missing_id", table.key, "left_anti")
             .groupBy(table.key)
             .agg(F.min("missing_id").alias("missing_id"))
             .select(*_violation(table, "foreign_key", field.name), "missing_id")

@@ -19,7 +19,7 @@ from staffledger.operators.ordering import with_running_totals
 from staffledger.operators.raises import TERM_FIELDS
 from staffledger.operators.skew import by_key_weight, lookup, union_all
 from staffledger.operators.staff import staffed_budgets
-from staffledger.session import checkpoint, scratch_folder
+from staffledger.session import checkpoint, stash
 
 # Requests per queue and wave. A wave of raises is attached to every employee, so it is short; a
 # wave of approvals is held once per department.
@@ -133,9 +133,7 @@ def _queues_by_wave(requests: DataFrame, wave_size: int) -> list[DataFrame]:
         rows = rows.withColumn("place", F.lit(1))
         return with_running_totals(rows, ["department_id"], ["request_id"], ["place"], heavy)
 
-    folder = scratch_folder(requests.sparkSession, "approval-waves")
     wave_number = whole_quotient(F.col("place") - 1, wave_size).alias("wave")
     queues = by_key_weight(requests, "department_id", number).groupBy("department_id", wave_number)
-    queues.agg(queue).write.partitionBy("wave").parquet(folder)
-    written = requests.sparkSession.read.parquet(folder)
+    written = stash(queues.agg(queue), partition_by="wave")
     return [written.where(F.col("wave") == wave) for wave in range((longest - 1) // wave_size + 1)]

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from staffledger.functions.money import MONEY, from_cents, to_cents
 from staffledger.functions.text import text_key
-from staffledger.operators.payments import PAY_MONTH, pay_month
+from staffledger.operators.payments import PAY_MONTH, pay_month, with_payee
 from staffledger.operators.retention import risk_columns
 from staffledger.operators.skew import lookup
 from staffledger.operators.staff import active_staff, in_known_department
-from staffledger.session import checkpoint
+from staffledger.session import stash
 
 # A KLL sketch of this size is exact up to as many values, and within about 0.001 in rank beyond.
 _QUANTILE_SKETCH_SIZE = 4096
@@ -63,7 +63,7 @@ def approx_retention_risk(
     large = _salary_sketches(staff).where(F.col("headcount") > _EXACT_RANK_HEADCOUNT)
     cuts = large.select(*key, _cents_at([step / steps for step in range(1, steps)]).alias("cuts"))
     # A sketch is random, so the cuts are fixed before anyone is ranked against them.
-    cuts = checkpoint(cuts)
+    cuts = stash(cuts)
 
     exact_rank = F.percent_rank().over(Window.partitionBy(*key).orderBy("salary"))
     exact = lookup(staff, cuts, key, "left_anti").withColumn("salary_percentile", exact_rank)
@@ -85,7 +85,7 @@ def people_paid_sketches(
         "employee_id", text_key("location").alias("location")
     )
     return (
-        payroll.join(located, "employee_id")
+        with_payee(payroll, located)
         .groupBy("location", pay_month())
         .agg(
             F.count("*").alias("payments"),
@@ -98,18 +98,23 @@ def approx_employees_paid(sketches: DataFrame) -> DataFrame:
     """The people paid per location in each month and its trailing year, from the sketches alone."""
     is_own_month = F.col("age") == 0
     return (
-        sketches.withColumn("paid", F.hll_sketch_estimate("sketch"))
+        sketches.withColumn("paid", _distinct_count(F.col("sketch")))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy("location", F.add_months(PAY_MONTH, "age").alias(PAY_MONTH))
         .agg(
             F.max(F.when(is_own_month, F.col("payments"))).alias("payments"),
             F.max(F.when(is_own_month, F.col("paid"))).alias("paid_in_month"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("paid_in_year"),
+            _distinct_count(F.hll_union_agg("sketch")).alias("paid_in_year"),
         )
         .where(F.col("payments").isNotNull())
     )
 
 
+def _distinct_count(sketch: Column) -> Column:
+    """Estimate from the registers alone; a sketch that was never merged also reflects row order."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _salary_sketches(staff: DataFrame) -> DataFrame:
     return staff.groupBy("department_id").agg(
         F.count("*").alias("headcount"),

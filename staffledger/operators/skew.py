@@ -1,8 +1,9 @@
 """Keeping one large department, pooled account or service user from landing in a single task.
 
-Aggregations need no help, because Spark combines rows before it shuffles them. Joins are split by
-adaptive execution, given the plan shape that :func:`lookup` ensures. Spark never splits a window,
-so :func:`by_key_weight` sends the rows of heavy keys down a path that doesn't need one per key.
+Aggregations need no help, because Spark combines rows before it shuffles them. Spark never splits
+a window, so :func:`by_key_weight` sends the rows of heavy keys down a path that doesn't need one
+per key. Joins are split by adaptive execution, given the plan shape that :func:`lookup` ensures,
+or else by :func:`salted_join`.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from staffledger.functions.conditions import all_of
 HEAVY_KEY_ROWS = "spark.staffledger.heavyKeyRows"
 _DEFAULT_HEAVY_KEY_ROWS = 100_000
 _PROBE_HITS = 100
+_FEWEST_SALTS = 64
 
 
 class KeyClass(NamedTuple):
@@ -37,8 +39,7 @@ def key_classes(rows: DataFrame, key: str) -> list[KeyClass]:
     At most one key per shuffle partition is singled out, since any further key holds fewer rows
     than an average task does anyway.
     """
-    settings = rows.sparkSession.conf
-    threshold = int(settings.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
+    threshold = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
     hits = min(threshold, _PROBE_HITS)
     heaviest = (
         rows.select(key)
@@ -47,7 +48,7 @@ def key_classes(rows: DataFrame, key: str) -> list[KeyClass]:
         .count()
         .where(F.col("count") >= hits)
         .orderBy(F.desc("count"), key)
-        .take(int(settings.get("spark.sql.shuffle.partitions")))
+        .take(_shuffle_partitions(rows))
     )
     if not heaviest:
         return [KeyClass(F.lit(True), heavy=False)]
@@ -85,6 +86,26 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "l
     return joined.drop(*summary_keys.values())
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
+    """An inner, left or anti join in which the rows of heavy keys are dealt out by ``row_id``.
+
+    Adaptive execution judges partitions by their compressed size. A few narrow columns of one key
+    compress so well that it can overlook them, which is the case when payroll meets employees.
+    Only the heavy keys' rows of ``other`` are repeated, once per salt.
+    """
+    is_heavy, any_heavy = key_classes(rows, key)[-1]
+    if not any_heavy:
+        return rows.join(other, key, how)
+    salts = F.when(is_heavy, max(_shuffle_partitions(rows), _FEWEST_SALTS)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

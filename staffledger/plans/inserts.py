@@ -21,10 +21,14 @@ def greatest_id(rows: DataFrame, table: Table) -> int:
     return rows.agg(F.max(table.key)).first()[0] or 0
 
 
+def last_stored_id(tables: Snapshot, table: Table) -> int:
+    """The greatest key in a table, or 0 if it is empty or doesn't exist yet."""
+    return greatest_id(tables.read(table.name), table) if tables.has(table.name) else 0
+
+
 def with_next_ids(tables: Snapshot, table: Table, rows: DataFrame, order: Order) -> DataFrame:
     """Give ``rows`` consecutive keys after the greatest stored one. Gaps are not reused."""
-    stored = greatest_id(tables.read(table.name), table) if tables.has(table.name) else 0
-    return with_consecutive_ids(rows, table.key, order, after=stored)
+    return with_consecutive_ids(rows, table.key, order, after=last_stored_id(tables, table))
 
 
 def not_yet_in(tables: Snapshot, ledger: str, rows: DataFrame, *key: str) -> DataFrame:
@@ -36,12 +40,9 @@ def not_yet_in(tables: Snapshot, ledger: str, rows: DataFrame, *key: str) -> Dat
 
 def insert(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Append rows in the table's layout and return them as written. Absent columns get defaults."""
-    declared = rows.select(
-        *(
-            F.col(field.name) if field.name in rows.columns else default_value(field).alias(field.name)
-            for field in table.fields
-        )
-    )
+    absent = [field for field in table.fields if field.name not in rows.columns]
+    filled = rows.withColumns({field.name: default_value(field) for field in absent})
+    declared = filled.select(*table.columns)
     if transaction.has(table.name) and PAY_MONTH in transaction.read(table.name).columns:
         declared = in_month_order(declared)
     return transaction.append(table.name, declared).select(*table.columns)

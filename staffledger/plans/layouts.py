@@ -19,7 +19,8 @@ def in_month_order(payroll: DataFrame) -> DataFrame:
 
     The id comes last in the order so that a pooled account can span several files.
     """
-    return payroll.select(*PAYROLL.columns, pay_month()).orderBy(PAY_MONTH, "employee_id", PAYROLL.key)
+    dated = payroll.select(*PAYROLL.columns, pay_month())
+    return dated.orderBy(PAY_MONTH, "employee_id", PAYROLL.key)
 
 
 def store_payroll_by_month(warehouse: Warehouse) -> None:

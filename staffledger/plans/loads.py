@@ -7,6 +7,7 @@ skips the lines that have a receipt, so a feed can be offered again at any time.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from staffledger.operators import intake
 from staffledger.operators.bonuses import bonus_payments
 from staffledger.operators.changes import insertions
 from staffledger.plans.inserts import insert, log_changes, not_yet_in, with_next_ids
-from staffledger.session import checkpoint
+from staffledger.session import checkpoint, side_by_side
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL, Table
 from staffledger.sources.warehouse import Transaction, Warehouse
 
@@ -23,6 +24,8 @@ PAYROLL_RECEIPTS, PAYROLL_QUARANTINE = "payroll_receipts", "payroll_quarantine"
 HIRE_RECEIPTS, HIRE_QUARANTINE = "hire_receipts", "hire_quarantine"
 BONUS_RECEIPTS = "bonus_receipts"
 
+_LINE = ("line_id", "batch_id")
+
 
 def load_payroll(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append the good payroll lines in line order, and quarantine the rest with their reason."""
@@ -34,7 +37,7 @@ def load_payroll(warehouse: Warehouse, lines: DataFrame) -> None:
 def load_payroll_batches(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append the batches in which every line is good, and quarantine the others whole.
 
-    A batch is decided once. Lines that arrive for it afterwards are quarantined as ``batch_closed``.
+    A batch is decided once. Lines that arrive for it later are quarantined as ``batch_closed``.
     """
     with warehouse.transaction() as transaction:
         screened = _screen_new_payroll_lines(transaction, lines)
@@ -60,12 +63,13 @@ def post_bonuses(warehouse: Warehouse, ratings: DataFrame, pay_date: date) -> Da
 
     Everyone gets one bonus a year, so a rerun pays only people whose rating was filed since.
     """
+    entitlement = ("employee_id", "bonus_year")
     with warehouse.transaction() as transaction:
         earned = bonus_payments(ratings, transaction.read(EMPLOYEES.name), pay_date)
         earned = earned.withColumn("bonus_year", F.lit(pay_date.year))
-        due = not_yet_in(transaction, BONUS_RECEIPTS, earned, "employee_id", "bonus_year")
+        due = not_yet_in(transaction, BONUS_RECEIPTS, earned, *entitlement)
         payments = with_next_ids(transaction, PAYROLL, due, ["employee_id"])
-        transaction.append(BONUS_RECEIPTS, payments.select("employee_id", "bonus_year", PAYROLL.key))
+        transaction.append(BONUS_RECEIPTS, payments.select(*entitlement, PAYROLL.key))
         return insert(transaction, PAYROLL, payments)
 
 
@@ -89,6 +93,10 @@ def _load(
     numbered = with_next_ids(transaction, table, lines, [~is_good, *order])
     booked = [F.when(is_good, F.col(name)).alias(name) for name in table.columns]
     outcome = F.coalesce("reason", F.lit(intake.LOADED)).alias("outcome")
-    transaction.append(receipts, numbered.select("line_id", "batch_id", outcome, *booked))
-    transaction.append(quarantine, intake.rejected_lines(numbered))
-    return insert(transaction, table, intake.accepted_lines(numbered))
+    added, *_ = side_by_side(
+        transaction.spark,
+        partial(insert, transaction, table, intake.accepted_lines(numbered)),
+        partial(transaction.append, quarantine, intake.rejected_lines(numbered)),
+        partial(transaction.append, receipts, numbered.select(*_LINE, outcome, *booked)),
+    )
+    return added

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.operators import intake
 from staffledger.operators.changes import audit_entries, image, merge_changes
 from staffledger.plans.inserts import insert, log_changes, not_yet_in, with_next_ids
-from staffledger.session import checkpoint
+from staffledger.session import checkpoint, side_by_side
 from staffledger.sources.schemas import AUDIT_LOG, DEPARTMENTS, EMPLOYEES
 from staffledger.sources.warehouse import Warehouse
 
@@ -46,20 +48,21 @@ def merge_employee_corrections(
 ) -> None:
     """Apply and audit the good corrections, each line once over all runs; quarantine the rest."""
     with warehouse.transaction() as transaction:
-        employees = transaction.read(EMPLOYEES.name)
+        employees, departments = transaction.read_all(EMPLOYEES, DEPARTMENTS)
         new_lines = not_yet_in(transaction, CORRECTION_RECEIPTS, lines, "line_id")
-        screened = checkpoint(
-            intake.screen_corrections(new_lines, employees, transaction.read(DEPARTMENTS.name))
-        )
+        screened = checkpoint(intake.screen_corrections(new_lines, employees, departments))
         earlier = None
         if transaction.has(CORRECTION_RECEIPTS):
             earlier = intake.accepted_lines(transaction.read(CORRECTION_RECEIPTS))
         corrected = checkpoint(
             intake.apply_corrections(employees, intake.accepted_lines(screened), earlier)
         )
-        transaction.replace(EMPLOYEES.name, corrected.select(*EMPLOYEES.columns))
         before = image("old", salary=F.col("old_salary"), department_id=F.col("old_department_id"))
-        log_changes(transaction, corrected.select(*before, *image("new")), user)
-        transaction.append(CORRECTION_QUARANTINE, intake.rejected_lines(screened))
         receipts = screened.select("line_id", "employee_id", "sets", "reason")
-        transaction.append(CORRECTION_RECEIPTS, receipts)
+        side_by_side(
+            transaction.spark,
+            partial(transaction.replace, EMPLOYEES.name, corrected.select(*EMPLOYEES.columns)),
+            partial(log_changes, transaction, corrected.select(*before, *image("new")), user),
+            partial(transaction.append, CORRECTION_QUARANTINE, intake.rejected_lines(screened)),
+            partial(transaction.append, CORRECTION_RECEIPTS, receipts),
+        )

@@ -55,16 +55,16 @@ def _close_month(transaction: Transaction, month: date, terms: Raise, user: str
         return transaction.append(name, rows.withColumn(PAY_MONTH, F.lit(month)))
 
     report = monthly_payroll_report(payroll, employees, departments, month)
-    report = file_under_month(MONTH_END_REPORT, report)
+    paid = file_under_month(MONTH_END_REPORT, report).drop("department_name")
 
     proposal = propose_raise(employees, terms, as_of=month)
     write_proposal(transaction, proposal, user)
-    changed = proposal.where(F.col("new_salary") != F.col("salary")).groupBy("department_id").count()
+    changed = proposal.where(F.col("new_salary") != F.col("salary"))
 
     summary = (
         department_payroll_summary(transaction.read(EMPLOYEES.name), departments)
-        .join(report.select("department_id", "employees_paid", "total_net"), "department_id", "left")
-        .join(changed, "department_id", "left")
+        .join(paid, "department_id", "left")
+        .join(changed.groupBy("department_id").count(), "department_id", "left")
         .select(
             "department_id",
             or_zero("employees_paid").alias("employees_paid"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from staffledger.operators import raise_queue, raises
 from staffledger.operators.changes import image
 from staffledger.operators.raises import Raise
 from staffledger.plans.inserts import log_changes, not_yet_in
-from staffledger.session import checkpoint
+from staffledger.session import checkpoint, side_by_side
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES
 from staffledger.sources.warehouse import Transaction, Warehouse
 
@@ -24,9 +25,12 @@ APPLIED_REQUESTS, RAISE_OUTCOMES = "applied_raise_requests", "raise_outcomes"
 
 def write_proposal(transaction: Transaction, proposal: DataFrame, user: str | None) -> None:
     """Check the ``new_salary`` of every employee, then write the table and its audit entries."""
-    _write_salaries(transaction, proposal)
     changes = proposal.select(*image("old"), *image("new", salary=F.col("new_salary")))
-    log_changes(transaction, changes, user)
+    side_by_side(
+        transaction.spark,
+        partial(transaction.replace, EMPLOYEES.name, _validated_table(proposal)),
+        partial(log_changes, transaction, changes, user),
+    )
 
 
 def adjust_salaries(
@@ -122,26 +126,30 @@ def _apply_wave(
     transaction: Transaction, wave: DataFrame, as_of: date | None, user: str | None
 ) -> None:
     proposal = checkpoint(raise_queue.propose_wave(transaction.read(EMPLOYEES.name), wave, as_of))
-    _write_salaries(transaction, proposal)
     changes = proposal.select("employee_id", "department_id", F.inline("raises")).select(
         "request_id",
         *image("old", salary=F.col("old_salary")),
         *image("new", salary=F.col("new_salary")),
     )
-    log_changes(transaction, changes, user, order=["request_id"])
     outcomes = proposal.where(F.array_size("raises") > 0).select(
         "employee_id",
         F.array_size("raises").alias("changes"),
         F.element_at("raises", -1)["request_id"].alias("last_request_id"),
     )
-    transaction.append(RAISE_OUTCOMES, outcomes)
+    side_by_side(
+        transaction.spark,
+        partial(transaction.replace, EMPLOYEES.name, _validated_table(proposal)),
+        partial(log_changes, transaction, changes, user, order=["request_id"]),
+        partial(transaction.append, RAISE_OUTCOMES, outcomes),
+    )
 
 
-def _write_salaries(transaction: Transaction, proposal: DataFrame) -> None:
+def _validated_table(proposal: DataFrame) -> DataFrame:
+    """The employees table that a proposal leads to, unless any of its salaries is invalid."""
     invalid = proposal.where(F.col("new_salary").isNull())
     count, example = invalid.agg(F.count("*"), F.min("employee_id")).first()
     if count:
         raise ValidationError(
             f"{count} salaries would be null or too large, the first for employee {example}"
         )
-    transaction.replace(EMPLOYEES.name, raises.accept_proposal(proposal).select(*EMPLOYEES.columns))
+    return raises.accept_proposal(proposal).select(*EMPLOYEES.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from staffledger.errors import ValidationError
 from staffledger.operators import quality
 from staffledger.operators.changes import insertions
 from staffledger.operators.intake import convert_lines, rejected_lines
-from staffledger.plans.inserts import greatest_id, insert, log_changes
+from staffledger.plans.inserts import insert, last_stored_id, log_changes
 from staffledger.session import side_by_side
 from staffledger.sources.parquet import read_table, verify_schema
 from staffledger.sources.schemas import CORE_TABLES, EMPLOYEES, Table
 from staffledger.sources.warehouse import Snapshot, Warehouse
 
+Rows = Sequence[Mapping[str, object]]
+
 
 def set_up_tables(warehouse: Warehouse, data_dir: str) -> None:
     """Check the core tables of an input folder against their declarations, and copy them in.
@@ -25,18 +28,17 @@ def set_up_tables(warehouse: Warehouse, data_dir: str) -> None:
     Tables that the warehouse already has are left alone, so a rerun undoes no later work.
     """
     spark = warehouse.spark
-    side_by_side(spark, lambda table: verify_schema(spark, data_dir, table), CORE_TABLES)
+    side_by_side(spark, *(partial(verify_schema, spark, data_dir, table) for table in CORE_TABLES))
     with warehouse.transaction() as transaction:
-        side_by_side(
-            spark,
-            lambda table: transaction.replace(table.name, read_table(spark, data_dir, table)),
-            [table for table in CORE_TABLES if not transaction.has(table.name)],
-        )
+        copies = [
+            partial(transaction.replace, table.name, read_table(spark, data_dir, table))
+            for table in CORE_TABLES
+            if not transaction.has(table.name)
+        ]
+        side_by_side(spark, *copies)
 
 
-def insert_values(
-    warehouse: Warehouse, table: Table, rows: Sequence[Mapping[str, object]], user: str | None = None
-) -> None:
+def insert_values(warehouse: Warehouse, table: Table, rows: Rows, user: str | None = None) -> None:
     """Append a few literal rows to a core table, all of them or none, under the next ids.
 
     Values may be given as text. A column that a row leaves out gets its default, whereas None is
@@ -47,14 +49,14 @@ def insert_values(
     if fault:
         raise ValidationError(f"row {fault.line_id} can't go into {table.name}: {fault.reason}")
     with warehouse.transaction() as transaction:
-        last_id = greatest_id(transaction.read(table.name), table) if transaction.has(table.name) else 0
+        last_id = last_stored_id(transaction, table)
         added = insert(transaction, table, lines.withColumn(table.key, F.col("line_id") + last_id))
         _check_constraints(transaction, table, added, last_id)
         if table == EMPLOYEES:
             log_changes(transaction, insertions(added), user)
 
 
-def _as_lines(spark: SparkSession, table: Table, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+def _as_lines(spark: SparkSession, table: Table, rows: Rows) -> DataFrame:
     """Put literal rows in the form of intake lines, so that both obey the same rules."""
     columns = table.columns[1:]
     unknown = {name for row in rows for name in row}.difference(columns)
@@ -66,8 +68,8 @@ def _as_lines(spark: SparkSession, table: Table, rows: Sequence[Mapping[str, obj
         "omitted": pa.array(omitted, pa.list_(pa.string())),
     }
     for name in columns:
-        values = (row.get(name) for row in rows)
-        lines[name] = pa.array([None if value is None else str(value) for value in values], pa.string())
+        texts = [None if row.get(name) is None else str(row[name]) for row in rows]
+        lines[name] = pa.array(texts, pa.string())
     return spark.createDataFrame(pa.table(lines))
 
 
@@ -78,9 +80,10 @@ def _check_constraints(tables: Snapshot, table: Table, added: DataFrame, last_id
         for field in table.fields
         if field.unique
     ]
-    parents = [field.references.name for field in table.fields if field.references]
-    if parents:
-        checks.append(quality.broken_references(added, table, {name: tables.read(name) for name in parents}))
+    referred_to = [field.references.name for field in table.fields if field.references]
+    if referred_to:
+        parents = {name: tables.read(name) for name in referred_to}
+        checks.append(quality.broken_references(added, table, parents))
     for violations in checks:
         found = violations.where(F.col("record_id") > last_id).first()
         if found:

@@ -72,7 +72,8 @@ AUDIT_EMPLOYEE_CHANGES = f"""
         SELECT earlier.employee_id AS old_employee_id, earlier.salary AS old_salary,
                earlier.department_id AS old_department_id, later.employee_id AS new_employee_id,
                later.salary AS new_salary, later.department_id AS new_department_id
-        FROM employees AS earlier FULL JOIN merged AS later ON earlier.employee_id = later.employee_id
+        FROM employees AS earlier
+        FULL JOIN merged AS later ON earlier.employee_id = later.employee_id
     )
     SELECT {AUDIT_COLUMNS} FROM pairs WHERE {IS_AUDITED}
 """
@@ -80,7 +81,8 @@ AUDIT_EMPLOYEE_CHANGES = f"""
 AUDIT_LOG_APPEND = f"""
     SELECT * FROM audit_log
     UNION ALL
-    SELECT (SELECT coalesce(max(audit_id), 0) FROM audit_log) + row_number() OVER (ORDER BY change_id),
+    SELECT (SELECT coalesce(max(audit_id), 0) FROM audit_log)
+               + row_number() OVER (ORDER BY change_id),
            {AUDIT_COLUMNS}, coalesce(changed_by, 'audit_job'), changed_at
     FROM (SELECT DISTINCT * FROM employee_changes) WHERE {IS_AUDITED}
 """
@@ -145,10 +147,12 @@ DEPARTMENT_TRANSFERS = f"""
           AND record_id IS NOT NULL AND modified_date IS NOT NULL
           AND regexp_full_match(old_value, {_STATE}) AND regexp_full_match(new_value, {_STATE})
     )
-    SELECT year(modified_date) AS move_year, from_department_id, to_department_id, count(*) AS moves,
-           count(DISTINCT record_id) AS employees, sum(difference) AS salary_change
+    SELECT year(modified_date) AS move_year, from_department_id, to_department_id,
+           count(*) AS moves, count(DISTINCT record_id) AS employees,
+           sum(difference) AS salary_change
     FROM updates
-    WHERE difference IS NOT NULL AND coalesce(from_department_id, 0) <> coalesce(to_department_id, 0)
+    WHERE difference IS NOT NULL
+      AND coalesce(from_department_id, 0) <> coalesce(to_department_id, 0)
     GROUP BY ALL
 """
 
@@ -213,11 +217,13 @@ UNUSED_GRANTS = f"""
 
 UNAUTHORIZED_EMPLOYEE_CHANGES = f"""
     WITH administrators AS (
-        SELECT {folded("user_name")} FROM role_members WHERE {folded("role_name")} = 'hr_administrator'
+        SELECT {folded("user_name")} FROM role_members
+        WHERE {folded("role_name")} = 'hr_administrator'
     )
     SELECT audit_id, record_id, operation_type, modified_by, modified_date,
            CASE WHEN modified_by IS NULL THEN 'unknown_user'
-                WHEN {folded("modified_by")} NOT IN (FROM administrators) THEN 'not_hr_administrator'
+                WHEN {folded("modified_by")} NOT IN (FROM administrators)
+                THEN 'not_hr_administrator'
                 WHEN operation_type = 'DELETE' THEN 'delete_not_granted' END AS reason
     FROM audit_log
     WHERE table_name = 'Employees' AND operation_type IN ('INSERT', 'UPDATE', 'DELETE')

@@ -22,12 +22,6 @@ from staffledger.sources.schemas import (
     RATINGS,
 )
 
-NEW_DEPARTMENTS = (
-    {"department_name": "Night Dispatch", "budget": "240000.005", "location": "Dock 2"},
-    {"department_name": "Archive", "budget": "90000"},
-    {"department_name": "Archive", "budget": "0", "location": None},
-)
-
 # Each feed of lines with the table that it is meant for.
 _INTAKES = ((EMPLOYEE_INTAKE, EMPLOYEES), (PAYROLL_INTAKE, PAYROLL))
 
@@ -36,15 +30,8 @@ def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the five core tables under their declared types, and give control totals per column."""
     warehouse = scratch_warehouse(spark, data_dir)
     setup.set_up_tables(warehouse, data_dir)
-    tables = warehouse.snapshot()
-    return union_all(quality.control_totals(tables.read(table.name), table) for table in CORE_TABLES)
-
-
-def insert_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The departments table after three rows were added by hand."""
-    warehouse = scratch_warehouse(spark, data_dir, DEPARTMENTS)
-    setup.insert_values(warehouse, DEPARTMENTS, NEW_DEPARTMENTS)
-    return warehouse.read(DEPARTMENTS.name)
+    written = warehouse.snapshot().read_all(*CORE_TABLES)
+    return union_all(map(quality.control_totals, written, CORE_TABLES))
 
 
 def insert_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

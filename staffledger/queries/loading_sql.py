@@ -17,7 +17,8 @@ _LAST_PAYROLL_ID = "(SELECT coalesce(max(payroll_id), 0) FROM payroll)"
 
 _EMPLOYEE_LINES = f"""
     names AS (
-        SELECT {folded("department_name")} AS name, count(*) AS matched, min(department_id) AS least_id
+        SELECT {folded("department_name")} AS name, count(*) AS matched,
+               min(department_id) AS least_id
         FROM departments GROUP BY ALL
     ), lines AS (
         SELECT sent.*, coalesce(matched, 0) AS matched,
@@ -39,12 +40,14 @@ def _violations(table: str, column: str, rule: str, condition: str) -> str:
 
 
 def _bad_dates(table: str, column: str) -> str:
-    return _violations(table, column, "'bad_date'", f"{column} IS NOT NULL AND {date_read(column)} IS NULL")
+    unreadable = f"{column} IS NOT NULL AND {date_read(column)} IS NULL"
+    return _violations(table, column, "'bad_date'", unreadable)
 
 
 def _bad_amounts(table: str, column: str) -> str:
     rule = f"if({looks_numeric(column)}, 'overflow', 'bad_amount')"
-    return _violations(table, column, rule, f"{column} IS NOT NULL AND {amount_read(column)} IS NULL")
+    unreadable = f"{column} IS NOT NULL AND {amount_read(column)} IS NULL"
+    return _violations(table, column, rule, unreadable)
 
 
 def _repeated_keys(table: str, key: str) -> str:
@@ -62,16 +65,18 @@ def _orphans(table: str, key: str, column: str, parent: str) -> str:
 
 
 def _corrected(column: str, sent_as: str, value: str) -> str:
-    sending = f"FROM accepted WHERE accepted.employee_id = stored.employee_id AND NOT {left_out(sent_as)}"
+    sending = f"""
+        FROM accepted WHERE accepted.employee_id = stored.employee_id AND NOT {left_out(sent_as)}"""
     latest = f"SELECT accepted.{value} {sending} ORDER BY line_id DESC LIMIT 1"
-    return f"CASE WHEN EXISTS (SELECT 1 {sending}) THEN ({latest}) ELSE stored.{column} END AS {column}"
+    return f"if(EXISTS (SELECT 1 {sending}), ({latest}), stored.{column}) AS {column}"
 
 
 TYPED_SCAN = " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
            count(*) FILTER ({field.name} IS NULL) AS null_count,
-           CAST({f"sum({field.name})" if field.type == MONEY else "NULL"} AS DECIMAL(38, 2)) AS total,
+           CAST({f"sum({field.name})" if field.type == MONEY else "NULL"} AS DECIMAL(38, 2))
+               AS total,
            CAST({f"max(length({field.name}))" if field.type == TEXT else "NULL"} AS INTEGER)
                AS max_length
     FROM {table.name}"""
@@ -79,16 +84,6 @@ TYPED_SCAN = " UNION ALL ".join(
     for field in table.fields
 )
 
-INSERT_VALUES = """
-    SELECT * FROM departments
-    UNION ALL
-    SELECT place + (SELECT coalesce(max(department_id), 0) FROM departments), name, budget, location
-    FROM (
-        VALUES (1, 'Night Dispatch', 240000.01, 'Dock 2'), (2, 'Archive', 90000, NULL),
-               (3, 'Archive', 0, NULL)
-    ) AS added(place, name, budget, location)
-"""
-
 INSERT_WITH_DEFAULTS = f"""
     WITH {PAYROLL_LINES}
     SELECT * EXCLUDE (batch_id, outcome) FROM lines WHERE outcome NOT IN ('missing', 'bad_value')
@@ -155,7 +150,8 @@ CHECK_FOREIGN_KEYS = f"""
 
 LOAD_PAYROLL = f"""
     WITH {PAYROLL_LINES}
-    SELECT line_id, outcome, {_LAST_PAYROLL_ID} + row_number() OVER (ORDER BY line_id) AS payroll_id,
+    SELECT line_id, outcome,
+           {_LAST_PAYROLL_ID} + row_number() OVER (ORDER BY line_id) AS payroll_id,
            employee_id, pay_date, base_salary, bonus, deductions, tax
     FROM lines WHERE outcome = 'loaded'
     UNION ALL BY NAME
@@ -210,7 +206,8 @@ LOAD_NEW_HIRES = f"""
 POST_BONUSES_TO_PAYROLL = f"""
     WITH {RATING_BONUSES}
     SELECT {_LAST_PAYROLL_ID} + row_number() OVER (ORDER BY employee_id) AS payroll_id, employee_id,
-           DATE '2024-06-30' AS pay_date, 0.00 AS base_salary, bonus, 0.00 AS deductions, 0.00 AS tax
+           DATE '2024-06-30' AS pay_date,
+           0.00 AS base_salary, bonus, 0.00 AS deductions, 0.00 AS tax
     FROM yearly_bonuses WHERE bonus > 0
 """
 

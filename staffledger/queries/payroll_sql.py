@@ -60,7 +60,8 @@ PAYROLL_ROLLUP = f"""
 PAYROLL_MONTH_OVER_MONTH = f"""
     WITH {PLACED_PAYMENTS},
     this_month AS (
-        SELECT department_id, employee_id, pay_month, sum({GROSS}) AS paid_now FROM placed GROUP BY ALL
+        SELECT department_id, employee_id, pay_month, sum({GROSS}) AS paid_now
+        FROM placed GROUP BY ALL
     ), prior_month AS (
         SELECT department_id, employee_id, CAST(pay_month + INTERVAL 1 MONTH AS DATE) AS pay_month,
                paid_now AS paid_before
@@ -94,7 +95,8 @@ ANNUAL_PAY_STATEMENTS = f"""
 """
 
 PARTITIONED_LAYOUT = f"""
-    SELECT {_PAY_MONTH} AS pay_month, count(*) AS payments, count(DISTINCT employee_id) AS employees,
+    SELECT {_PAY_MONTH} AS pay_month, count(*) AS payments,
+           count(DISTINCT employee_id) AS employees,
            min(payroll_id) AS first_payroll_id, max(payroll_id) AS last_payroll_id,
            sum(base_salary) AS total_base
     FROM payroll GROUP BY ALL

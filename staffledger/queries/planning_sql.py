@@ -35,7 +35,9 @@ _COST_BASIS = f"""{_BILLS},
         SELECT * FROM projects WHERE {folded("status")} = 'active'
     )"""
 
-_OWN_PROJECTS = "(SELECT count(*) FROM active_projects AS own WHERE own.department_id = basis.department_id)"
+_OWN_PROJECTS = """
+    (SELECT count(*) FROM active_projects AS own WHERE own.department_id = basis.department_id)"""
+_ALL_PROJECTS = "(SELECT count(*) FROM active_projects)"
 
 
 def _headcount_advice(projects: str, deepest_cut: int) -> str:
@@ -51,7 +53,8 @@ def _headcount_advice(projects: str, deepest_cut: int) -> str:
                  ELSE headcount END AS BIGINT) AS advice
         FROM scored
     )
-    SELECT department_id, headcount AS current_headcount, avg_salary, advised.budget AS total_budget,
+    SELECT department_id, headcount AS current_headcount, avg_salary,
+           advised.budget AS total_budget,
            score AS workload_score, advice AS recommended_headcount,
            CASE sign(advice - headcount) WHEN 1 THEN 'Recommend Hiring'
                 WHEN -1 THEN 'Recommend Reducing Staff'
@@ -62,7 +65,7 @@ def _headcount_advice(projects: str, deepest_cut: int) -> str:
 
 OPTIMAL_HEADCOUNT = _headcount_advice(_OWN_PROJECTS, deepest_cut=2)
 
-OPTIMAL_HEADCOUNT_LITERAL = _headcount_advice("(SELECT count(*) FROM active_projects)", deepest_cut=1)
+OPTIMAL_HEADCOUNT_LITERAL = _headcount_advice(_ALL_PROJECTS, deepest_cut=1)
 
 _NEXT_SIZE = """
     CAST(greatest(1, CASE WHEN points // size > 150 THEN least(size + 2, affordable)
@@ -114,7 +117,8 @@ APPROVE_RAISES_WITHIN_BUDGET = f"""
         SELECT queue.request_id, queue.department_id, queue.place, {_BILL_SO_FAR},
                {cents(percent(_BILL_SO_FAR, "100 + pct"))}
         FROM decided
-        JOIN queue ON queue.department_id = decided.department_id AND queue.place = decided.place + 1
+        JOIN queue ON queue.department_id = decided.department_id
+                  AND queue.place = decided.place + 1
     )
     SELECT request_id, department_id, total_before, proposed_total,
            proposed_total <= budget AS approved
@@ -124,7 +128,8 @@ APPROVE_RAISES_WITHIN_BUDGET = f"""
 PROMOTION_RAISE_COST = f"""
     WITH {_BILLS},
     costs AS (
-        SELECT department_id, count(*) AS eligible, sum({cents(percent("salary", 15))}) AS raise_cost
+        SELECT department_id, count(*) AS eligible,
+               sum({cents(percent("salary", 15))}) AS raise_cost
         FROM staff WHERE {YEARS} >= 5 AND salary < 80000 GROUP BY department_id
     )
     SELECT department_id, eligible, raise_cost, bill + raise_cost AS proposed_total,
@@ -145,10 +150,12 @@ MAX_AFFORDABLE_RAISE = f"""
         SELECT department_id, unnest([80, 90, 100]) AS limit_pct, -1 AS fits, 100000 AS too_much
         FROM bills
         UNION ALL
-        SELECT department_id, limit_pct, if(is_within, middle, fits), if(is_within, too_much, middle)
+        SELECT department_id, limit_pct,
+               if(is_within, middle, fits), if(is_within, too_much, middle)
         FROM (
             SELECT department_id, limit_pct, fits, too_much, (fits + too_much) // 2 AS middle,
-                   {_bill_at("(fits + too_much) // 2")} <= {percent("budget", "limit_pct")} AS is_within
+                   {_bill_at("(fits + too_much) // 2")} <= {percent("budget", "limit_pct")}
+                       AS is_within
             FROM bisection JOIN staff USING (department_id)
             WHERE too_much - fits > 1
             GROUP BY department_id, budget, limit_pct, fits, too_much

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +53,13 @@ def enhanced_salary_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
         salaries.adjust_salaries(warehouse, SCENARIOS[scenario], AS_OF)
         return warehouse.read(EMPLOYEES.name).withColumn("scenario", F.lit(scenario))
 
-    written = union_all(side_by_side(spark, run, SCENARIOS))
+    written = union_all(side_by_side(spark, *(partial(run, scenario) for scenario in SCENARIOS)))
     compared = _with_old_and_new_salary(written, read_table(spark, data_dir, EMPLOYEES))
     return compared.select("scenario", "employee_id", "old_salary", "new_salary")
 
 
 def validated_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salaries and audit counts after three raises in a row, of which the invalid one is refused."""
+    """Salaries and audit counts after three raises in a row, the second of which is refused."""
     warehouse = scratch_warehouse(spark, data_dir, EMPLOYEES)
     for call_id, error in salaries.run_adjustments(warehouse, CALLS_IN_ORDER, AS_OF).items():
         logging.getLogger(__name__).warning("raise %r was rolled back: %s", call_id, error)

@@ -129,7 +129,7 @@ RATING_BONUSES = f"""
                     ELSE 0 END AS share
         FROM ratings
         LEFT JOIN employees USING (employee_id)
-        LEFT JOIN (VALUES (5, 5.0), (4, 2.5), (3, 0.0), (2, -2.0)) AS scale(performance_rating, points)
+        LEFT JOIN (VALUES (5, 5), (4, 2.5), (3, 0), (2, -2)) AS scale(performance_rating, points)
             USING (performance_rating)
     ), weighted AS (
         SELECT *, {percent("salary", 20)} AS bonus_limit,
@@ -141,5 +141,7 @@ RATING_BONUSES = f"""
         FROM weighted
     ), yearly_bonuses AS (
         SELECT * FROM rating_bonuses WHERE year(rated_on) = 2024 AND salary IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY rated_on DESC, rating_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY employee_id ORDER BY rated_on DESC, rating_id DESC
+        ) = 1
     )"""

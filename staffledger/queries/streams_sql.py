@@ -24,7 +24,8 @@ STREAM_BUDGET_STATUS = f"""
         UNION ALL SELECT new_department_id, 1, new_salary FROM changes WHERE new_is_active
     )
     SELECT department_id, CAST(coalesce(sum(people), 0) AS BIGINT) AS employee_count,
-           coalesce(sum(salary), 0) AS total_salary, {budget_status("total_salary")} AS budget_status
+           coalesce(sum(salary), 0) AS total_salary,
+           {budget_status("total_salary")} AS budget_status
     FROM departments LEFT JOIN bookings USING (department_id)
     GROUP BY department_id, budget
 """

@@ -84,7 +84,8 @@ RETENTION_RISK = f"""
     WITH {_RANKED}
     SELECT employee_id, first_name || ' ' || last_name AS employee_name, department_name,
            hire_date, salary,
-           {_mean_cut("sum(salary) OVER colleagues", "count(*) OVER colleagues")} AS dept_avg_salary,
+           {_mean_cut("sum(salary) OVER colleagues", "count(*) OVER colleagues")}
+               AS dept_avg_salary,
            salary_percentile, tenure_months,
            CAST(in_transition AS INTEGER) AS in_common_transition_period, retention_risk
     FROM rated
@@ -108,7 +109,9 @@ TOP_PERFORMERS_AT_RISK = f"""
     WITH {_RANKED},
     latest AS (
         SELECT employee_id, performance_rating FROM ratings
-        QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY rated_on DESC, rating_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY employee_id ORDER BY rated_on DESC, rating_id DESC
+        ) = 1
     )
     SELECT department_id,
            row_number() OVER (
@@ -128,7 +131,8 @@ SALARY_INVERSIONS = f"""
            count(*) AS later_hires,
            CAST(max(later.salary) AS DECIMAL(38, 2)) - own.salary AS largest_gap
     FROM staff AS own
-    JOIN staff AS later ON later.department_id = own.department_id AND later.hire_date > own.hire_date
+    JOIN staff AS later
+        ON later.department_id = own.department_id AND later.hire_date > own.hire_date
     GROUP BY own.employee_id, own.department_id, own.salary
     HAVING overtaken_by > 0
 """

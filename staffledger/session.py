@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffledger.errors import StaffLedgerError
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -65,10 +64,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``job`` on each of a few items at once, so that one's last tasks don't idle the cluster."""
+def stash(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    Unlike a checkpoint, this tells Spark their true size, so it broadcasts them if, and only if,
+    they turn out to be small.
+    """
+    folder = scratch_folder(rows.sparkSession, "stash")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few independent jobs at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

@@ -1,4 +1,4 @@
-"""Reading an input folder, where each table is a Parquet file or folder named ``<table>.parquet``."""
+"""Reading an input folder, in which each table is a Parquet file or folder ``<table>.parquet``."""
 
 from __future__ import annotations
 

@@ -73,7 +73,8 @@ class Snapshot:
         rows = self._scan(name, table, table.folders)
         if not table.upserts:
             return rows
-        schema = StructType.fromJson(table.schema).add("_deleted", "boolean").add("_order", "integer")
+        schema = StructType.fromJson(table.schema)
+        schema = schema.add("_deleted", "boolean").add("_order", "integer")
         upserts = self.spark.read.schema(schema).parquet(*table.upserts)
         if len(table.upserts) > 1:
             newest = F.max_by(F.struct(*upserts.columns), "_order").alias("newest")
@@ -97,7 +98,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Writes that become visible together. Its own reads see them at once."""
+    """Writes that become visible together. Its own reads see them at once.
+
+    Several threads may write through it, as long as each keeps to its own tables.
+    """
 
     def __init__(self, spark: SparkSession, root: Folder, version: int) -> None:
         super().__init__(spark, root, version)
@@ -151,7 +155,11 @@ class Transaction(Snapshot):
         table.upsert_key = list(key)
         table.upserts += self._write(name, marked, None)
         if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self._without_upserts(name)
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table, with its appends and upserts, as a single write."""
+        self.replace(name, self.read(name), self._tables[name].partition_by)
 
     def commit(self) -> None:
         """Publish the writes, if there are any."""
@@ -163,7 +171,7 @@ class Transaction(Snapshot):
 
     def _without_upserts(self, name: str) -> StoredTable:
         if self._tables[name].upserts:
-            self.replace(name, self.read(name), self._tables[name].partition_by)
+            self.compact(name)
         return self._tables[name]
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:

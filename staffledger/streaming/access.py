@@ -11,16 +11,13 @@ from staffledger.functions.money import or_zero
 from staffledger.operators import access, write_requests
 from staffledger.operators.changes import changed_employee
 from staffledger.session import checkpoint
-from staffledger.sources.schemas import ID, TEXT, TIME
 from staffledger.sources.warehouse import Transaction, Warehouse
 from staffledger.streaming.runner import start_stream
 
 DENIED_ACCESS_ALERTS = "denied_access_alerts"
 UNEXPLAINED_CHANGES, WRITE_COVER = "unexplained_changes", "write_request_cover"
 
-_ALERT_SCHEMA = (
-    StructType().add("user_name", TEXT).add("window_start", TIME).add("denied", ID).add("requests", ID)
-)
+_ALERT_COLUMNS = "user_name string, window_start timestamp_ntz, denied bigint, requests bigint"
 
 
 def alert_on_denied_access(
@@ -31,7 +28,7 @@ def alert_on_denied_access(
     threshold: int = 3,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep an alert for each user and window with at least ``threshold`` requests beyond their roles.
+    """Keep an alert per user and window with ``threshold`` or more requests beyond their roles.
 
     The state counts requests per user, window and right. Roles are looked up only for those counts,
     so a busy service account reaches the join as one row per window.
@@ -47,19 +44,24 @@ def alert_on_denied_access(
             F.array(*(F.count_if(F.col("right") == right) for right in rights)).alias("by_right"),
         )
     )
-    held = access.rights_held(role_members).groupBy("user").agg(F.collect_set("right").alias("held"))
-    granted = F.aggregate("held", F.lit(0).cast(ID), lambda n, right: n + F.get("by_right", right))
+    held = (
+        access.rights_held(role_members).groupBy("user").agg(F.collect_set("right").alias("held"))
+    )
+    granted = F.aggregate(
+        "held", F.lit(0).cast("bigint"), lambda so_far, right: so_far + F.get("by_right", right)
+    )
 
     def update(transaction: Transaction, changed: DataFrame) -> None:
         alerts = (
             changed.where(F.col("requests") >= threshold)
             .join(held, "user", "left")
-            .withColumns({"user_name": F.col("user"), "denied": F.col("requests") - or_zero(granted)})
+            .withColumn("denied", F.col("requests") - or_zero(granted))
             .where(F.col("denied") >= threshold)
+            .withColumnRenamed("user", "user_name")
         )
         transaction.upsert(DENIED_ACCESS_ALERTS, alerts, ["user_name", "window_start"])
 
-    warehouse.declare(DENIED_ACCESS_ALERTS, _ALERT_SCHEMA)
+    warehouse.declare(DENIED_ACCESS_ALERTS, StructType.fromDDL(_ALERT_COLUMNS))
     return start_stream(counts, warehouse, DENIED_ACCESS_ALERTS, update, every)
 
 

@@ -63,8 +63,8 @@ def track_budget_status(
 
     def update(transaction: Transaction, moved: DataFrame) -> None:
         balances = moved.join(transaction.read(OPENING_BALANCES), "department_id")
-        status = _status(balances, F.col("headcount") + F.col("people"), F.col("bill") + F.col("pay"))
-        transaction.upsert(BUDGET_STATUS, status, [DEPARTMENTS.key])
+        headcount, bill = F.col("headcount") + F.col("people"), F.col("bill") + F.col("pay")
+        transaction.upsert(BUDGET_STATUS, _status(balances, headcount, bill), [DEPARTMENTS.key])
 
     with warehouse.transaction() as transaction:
         if not transaction.has(OPENING_BALANCES):

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from staffledger.functions.money import TOTAL
-from staffledger.functions.pay import REPORT_TOTALS, combined_report_totals, report_totals
+from staffledger.functions.pay import combined_report_totals, report_totals
 from staffledger.operators import intake
 from staffledger.operators.payments import PAY_MONTH, pay_month, with_present_department
 from staffledger.operators.staff import in_known_department
 from staffledger.session import checkpoint
-from staffledger.sources.schemas import DATE, DEPARTMENTS, EMPLOYEES, ID
+from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES
 from staffledger.sources.warehouse import Transaction, Warehouse
 from staffledger.streaming.runner import start_stream
 
@@ -22,14 +21,10 @@ LINES_RECEIVED, LINES_QUARANTINE = "live_payroll_lines", "live_payroll_quarantin
 EMPLOYEE_SUBTOTALS = "live_payroll_subtotals"
 
 _REPORT_KEY = [PAY_MONTH, "department_id"]
-_REPORT_SCHEMA = StructType(
-    [
-        StructField(PAY_MONTH, DATE),
-        StructField("department_id", ID),
-        StructField("employees_paid", ID),
-        *(StructField(name, TOTAL) for name in REPORT_TOTALS),
-    ]
-)
+_REPORT_COLUMNS = """
+    pay_month date, department_id bigint, employees_paid bigint,
+    total_gross decimal(38, 2), total_deductions decimal(38, 2), total_net decimal(38, 2)
+"""
 
 
 def report_payroll(
@@ -40,7 +35,7 @@ def report_payroll(
     A micro-batch rewrites only the report rows that it touches. Pay is charged to the department
     that the warehouse shows for the employee when the line arrives.
     """
-    warehouse.declare(LIVE_PAYROLL_REPORT, _REPORT_SCHEMA)
+    warehouse.declare(LIVE_PAYROLL_REPORT, StructType.fromDDL(_REPORT_COLUMNS))
     new_lines = lines.dropDuplicates(["line_id"])
     return start_stream(new_lines, warehouse, LIVE_PAYROLL_REPORT, _add_lines, every)
 
@@ -51,11 +46,16 @@ def _add_lines(transaction: Transaction, batch: DataFrame) -> None:
     screened = checkpoint(intake.screen_payroll_lines(lines, transaction.read(EMPLOYEES.name)))
     transaction.append(LINES_QUARANTINE, intake.rejected_lines(screened))
 
-    subtotals = _book_subtotals(transaction, intake.accepted_lines(screened))
-    touched = subtotals.select(*_REPORT_KEY).distinct()
-    so_far = transaction.read(LIVE_PAYROLL_REPORT).join(touched, _REPORT_KEY, "left_semi")
+    payments = intake.accepted_lines(screened)
+    # One row per calendar month comes back.
+    months = [month for (month,) in payments.select(pay_month()).distinct().collect()]
+    in_months = F.col(PAY_MONTH).isin(months)
+    subtotals = _book_subtotals(transaction, payments, in_months)
     updated = (
-        so_far.unionByName(subtotals.drop("employee_id"))
+        transaction.read(LIVE_PAYROLL_REPORT)
+        .where(in_months)
+        .join(subtotals.select(*_REPORT_KEY).distinct(), _REPORT_KEY, "left_semi")
+        .unionByName(subtotals.drop("employee_id"))
         .groupBy(*_REPORT_KEY)
         .agg(F.sum("employees_paid").alias("employees_paid"), *combined_report_totals())
     )
@@ -63,15 +63,19 @@ def _add_lines(transaction: Transaction, batch: DataFrame) -> None:
     transaction.upsert(LIVE_PAYROLL_REPORT, updated, _REPORT_KEY)
 
 
-def _book_subtotals(transaction: Transaction, payments: DataFrame) -> DataFrame:
-    """Write sums per employee and month; ``employees_paid`` is 1 only on a person's first."""
+def _book_subtotals(transaction: Transaction, payments: DataFrame, in_months: Column) -> DataFrame:
+    """Write sums per employee and month; ``employees_paid`` is 1 only on a person's first.
+
+    The files are sorted by month, so that later batches can skip the months they don't touch.
+    """
     person = [*_REPORT_KEY, "employee_id"]
     subtotals = payments.groupBy("employee_id", pay_month()).agg(*report_totals())
     subtotals = with_present_department(subtotals, transaction.read(EMPLOYEES.name))
     is_first = F.lit(True)
     if transaction.has(EMPLOYEE_SUBTOTALS):
-        counted = transaction.read(EMPLOYEE_SUBTOTALS).where(F.col("employees_paid") == 1)
-        subtotals = subtotals.join(counted.select(*person, "employees_paid"), person, "left")
+        earlier = transaction.read(EMPLOYEE_SUBTOTALS).where(in_months)
+        counted = earlier.where(F.col("employees_paid") == 1).select(*person, "employees_paid")
+        subtotals = subtotals.join(counted, person, "left")
         is_first = F.col("employees_paid").isNull()
     subtotals = subtotals.withColumn("employees_paid", is_first.cast("bigint"))
-    return transaction.append(EMPLOYEE_SUBTOTALS, subtotals)
+    return transaction.append(EMPLOYEE_SUBTOTALS, subtotals.sortWithinPartitions(PAY_MONTH))

@@ -130,11 +130,11 @@ class _Maker:
     def payroll(self):
         extras = ("0", "0", "250.75", "-10", None)
         payments = [
-            (self.person(), self.day(), self.salary(), self.pick(extras), self.pick(extras), "99.99")
+            (self.person(), self.day(), self.salary(), self.pick(extras), self.pick(extras), "9.99")
             for _ in range(500)
         ]
         payments += [(1, date(2023, 11, 30), *["9999999999999999.99"] * 4)] * 12
-        payments += [(2, date(1, 1, 1), "5", "0", "0", "1"), (2, date(2031, 1, 1), "0", "0", "0", "1")]
+        payments += [(2, date.min, "5", "0", "0", "1"), (2, date(2031, 1, 1), "0", "0", "0", "1")]
         payments = self.with_repeats(payments)
         return [(key, *payment) for key, payment in zip(self.sparse_ids(len(payments)), payments)]
 
@@ -192,8 +192,8 @@ class _Maker:
             }
             omit = 0.05 if person is None else 0.6
             lines.append((key, self.random.randrange(20), person, *self.line(values, omit)))
-        valid_but_for_a_stranger = (-99, 0, 500, "Li", "Li", None, "2024-07-01", None, "1", True, [])
-        return self.with_repeats([*lines, valid_but_for_a_stranger])
+        stranger = (-99, 0, 500, "Li", "Li", None, "2024-07-01", None, "1", True, [])
+        return self.with_repeats([*lines, stranger])
 
     def payroll_intake(self):
         lines = []
@@ -234,6 +234,7 @@ class _Maker:
         ]
 
     def role_members(self):
-        roles = ("HR_Administrator", "hr_administrator ", "Payroll_Manager", "Department_Lead", "Guest")
+        granting = ("HR_Administrator", "hr_administrator ", "Payroll_Manager", "Department_Lead")
+        roles = (*granting, "Guest")
         members = [user for user in USERS if user not in (None, "eve")]
         return [(self.pick(members), self.pick(roles)) for _ in range(16)]

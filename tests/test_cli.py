@@ -1,10 +1,15 @@
 """The command line, from setting up a warehouse to asking it questions."""
 
+from collections import Counter
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from staffledger.cli import main
 from staffledger.queries.catalog import STANDARD_QUERIES
+from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL, PROJECTS
+from tests.support import employee, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -27,8 +32,9 @@ WORKDAY = [
     ("raise-within-budgets --pct 1", False, "budget_decisions"),
     ("apply-raise-requests --as-of 2024-06-30", True, "raise_outcomes"),
     ("month-end --month 2024-07-01 --pct 1 --department-id 1", True, "month_end_summary"),
+    ('insert departments {"department_name":"Yard","budget":0.005}', False, "departments"),
+    ("compact audit_log", False, "audit_log"),
     ("arrange", False, "employees_by_name"),
-    ("monthly-report --month 2024-07-31", False, "payroll"),
     ("refresh-report", False, "payroll_report"),
     ("pay-statements", False, "pay_statements"),
     ("salary-history", False, "salary_history"),
@@ -58,6 +64,34 @@ def test_all_jobs_share_one_warehouse(warehouse, small_dir, tmp_path):
     assert facts == dict.fromkeys(facts, True)
 
 
+@pytest.mark.parametrize(
+    ("command", "column", "values"),
+    [
+        ("promotions --as-of 2025-01-01", "seniority", ["Senior"]),
+        ("monthly-report --month 2024-07-31", "total_net", [90]),
+        ("monthly-report --month 2024-07-31 --legacy", "total_net", [90, 90]),
+        ("check-budget --pct 1500.004", "proposed_total_salary", [1600, None]),
+        ("check-budget --pct 10 --department-id 404", "is_within_budget", [1]),
+        ("bonus --employee-id 1 --rating 5 --as-of 2021-01-01", "calculated_bonus", [10]),
+        ("bonus --employee-id 1 --rating 3 --base-pct 50", "calculated_bonus", [20]),
+        ("headcount", "workload_score", [0, None]),
+        ("headcount --department-id 1 --legacy", "workload_score", [10]),
+        ("headcount --department-id 404", "recommendation", ["HeadCount appears optimal"]),
+    ],
+)
+def test_questions_about_a_warehouse(warehouse, tmp_path, command, column, values):
+    tables = {
+        DEPARTMENTS: [(1, "Depot", 1000), (2, "Yard", 1000)],
+        EMPLOYEES: [employee(1, salary=100)],
+        PAYROLL: [(1, 1, date(2024, 7, 1), 100, 0, 0, 10)],
+        PROJECTS: [(1, 2, "Gate", "Active")],
+    }
+    warehouse.adopt(write_tables(tmp_path / "input", tables), *tables)
+    answer = tmp_path / "answer"
+    assert main([*command.split(), "--warehouse", warehouse.path, "--output", str(answer)]) == 0
+    assert Counter(pq.read_table(answer)[column].to_pylist()) == Counter(values)
+
+
 def test_queries_are_listed_and_shown(small_dir, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(STANDARD_QUERIES)

@@ -42,7 +42,8 @@ def staff_dir(request):
 
 def staff_of(data_dir):
     """The salary of each active employee, and the sorted salaries of each department."""
-    text = f"WITH {shared_sql.STAFF} SELECT employee_id, department_id, salary FROM staff ORDER BY 3"
+    columns = "employee_id, department_id, salary"
+    text = f"WITH {shared_sql.STAFF} SELECT {columns} FROM staff ORDER BY salary"
     salary_of, by_department = {}, defaultdict(list)
     for person, department, salary in run_sql(data_dir, text)[1]:
         salary_of[person] = salary
@@ -54,7 +55,8 @@ def test_salary_bands_are_real_salaries_within_a_point_of_their_rank(spark, staf
     salary_of, groups = staff_of(staff_dir)
     groups[None] = sorted(salary_of.values())
     bands = defaultdict(dict)
-    for key, percentile, headcount, salary in rows_of(estimates.approx_salary_bands(spark, staff_dir)):
+    result = estimates.approx_salary_bands(spark, staff_dir)
+    for key, percentile, headcount, salary in rows_of(result):
         salaries = groups[key]
         assert headcount == len(salaries) and salary in salaries
         assert bisect_left(salaries, salary) * 100 <= (percentile + 1) * headcount
@@ -109,6 +111,15 @@ def test_paying_people_again_changes_no_estimate(spark, large_dir):
     assert people_paid(paid_again) == people_paid(payroll)
 
 
+def test_the_order_in_which_people_enter_a_sketch_changes_no_estimate(spark):
+    def people_paid(people):
+        stored = people.groupBy(F.lit("").alias("location"), F.current_date().alias("pay_month"))
+        stored = stored.agg(F.count("*").alias("payments"), F.hll_sketch_agg("id").alias("sketch"))
+        return rows_of(sketches.approx_employees_paid(stored), "paid_in_month", "paid_in_year")
+
+    assert people_paid(spark.range(1, 50_001, 1, 1)) == people_paid(spark.range(50_000, 0, -1, 1))
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_the_sample_draws_five_from_every_stratum_without_bias(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -131,11 +142,13 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_dir)
     def draw(payments, seed):
         return bag(rows_of(payroll_audit_sample(payments, *others, size=5, seed=seed)))
 
-    assert draw(payroll.orderBy(F.rand(1)).repartition(3), 42) == draw(payroll, 42) != draw(payroll, 43)
+    shuffled = payroll.orderBy(F.rand(1)).repartition(3)
+    assert draw(shuffled, 42) == draw(payroll, 42) != draw(payroll, 43)
 
 
 @pytest.mark.parametrize(
-    "name", [name for name, query in STANDARD_QUERIES.items() if query.__module__ == estimates.__name__]
+    "name",
+    [name for name, query in STANDARD_QUERIES.items() if query.__module__ == estimates.__name__],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert rows_of(STANDARD_QUERIES[name](spark, empty_dir)) == []

@@ -41,7 +41,11 @@ def test_reading_amounts(check):
 
 
 def test_reading_dates(check):
-    readable = [(" 2024-02-29 ", date(2024, 2, 29)), ("0001-01-01", date.min), ("9999-12-31", date.max)]
+    readable = [
+        (" 2024-02-29 ", date(2024, 2, 29)),
+        ("0001-01-01", date.min),
+        ("9999-12-31", date.max),
+    ]
     unreadable = ["", "2023-02-29", "2024-7-1", "0000-01-01", "2024-07-01\n", "2024-07-01 00:00"]
     check(text.read_date, ["string"], readable + [(value, None) for value in unreadable])
 
@@ -54,7 +58,8 @@ def test_tenure_counts_boundaries(check):
     new_year = date(2024, 1, 1)
     cases = [(date(2023, 12, 31), 1), (new_year, 0)]
     check(lambda day: dates.tenure_years(day, new_year), ["date"], [*cases, (date(2025, 1, 1), -1)])
-    check(lambda day: dates.tenure_months(day, new_year), ["date"], [*cases, (date(2024, 2, 1), -1)])
+    cases.append((date(2024, 2, 1), -1))
+    check(lambda day: dates.tenure_months(day, new_year), ["date"], cases)
 
 
 def test_a_span_of_months_must_not_run_backwards():
@@ -81,7 +86,8 @@ def test_a_state_survives_the_trip_through_audit_text(check):
             & audit_text.department_in(state).eqNullSafe(department_id)
         )
 
-    cases = [(pay, key, True) for pay in (None, 0, "-0.5", "9" * 16) for key in (None, 0, -7, 10**17)]
+    salaries, departments = (None, 0, "-0.5", "9" * 16), (None, 0, -7, 10**17)
+    cases = [(salary, key, True) for salary in salaries for key in departments]
     check(there_and_back, [MONEY, "bigint"], cases)
 
 

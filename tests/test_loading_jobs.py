@@ -52,20 +52,24 @@ def test_a_rerun_changes_nothing(spark, stocked, awkward_dir, job, feed):
 
 @pytest.mark.parametrize("job", [loads.load_payroll, loads.load_payroll_batches])
 def test_every_payroll_line_is_either_paid_or_quarantined_as_sent(spark, stocked, awkward_dir, job):
-    lines, stored = read_table(spark, awkward_dir, schemas.PAYROLL_INTAKE), stocked.read(PAYROLL.name)
+    lines = read_table(spark, awkward_dir, schemas.PAYROLL_INTAKE)
+    stored = stocked.read(PAYROLL.name)
     job(stocked, lines)
-    receipts, quarantine = stocked.read(loads.PAYROLL_RECEIPTS), stocked.read(loads.PAYROLL_QUARANTINE)
+    receipts = stocked.read(loads.PAYROLL_RECEIPTS)
+    quarantine = stocked.read(loads.PAYROLL_QUARANTINE)
     is_loaded = F.col("outcome") == "loaded"
     paid = rows_of(receipts.where(is_loaded), *PAYROLL.columns)
     assert paid and bag(rows_of(stocked.read(PAYROLL.name))) == bag(rows_of(stored) + paid)
-    assert by_key(quarantine, "line_id", "reason") == by_key(receipts.where(~is_loaded), "line_id", "outcome")
+    refused = by_key(receipts.where(~is_loaded), "line_id", "outcome")
+    assert by_key(quarantine, "line_id", "reason") == refused
     assert quarantine.drop("reason").exceptAll(lines).isEmpty()
 
 
 def test_a_later_load_takes_only_the_new_lines_and_the_next_ids(spark, warehouse, empty_dir):
     warehouse.adopt(empty_dir, PAYROLL, EMPLOYEES)
     for line_ids in ([20, 30], [30, 10, 20, 40]):
-        loads.load_payroll(warehouse, frame(spark, schemas.PAYROLL_INTAKE, map(payroll_line, line_ids)))
+        lines = frame(spark, schemas.PAYROLL_INTAKE, map(payroll_line, line_ids))
+        loads.load_payroll(warehouse, lines)
     receipts = warehouse.read(loads.PAYROLL_RECEIPTS)
     assert by_key(receipts, "line_id", "payroll_id") == {20: 1, 30: 2, 10: 3, 40: 4}
     assert set(rows_of(warehouse.read(PAYROLL.name), "bonus", "deductions")) == {(0, None)}
@@ -102,7 +106,7 @@ def test_employee_lines_are_audited_or_quarantined(
     expected = audit_employee_changes(before.read(EMPLOYEES.name), stocked.read(EMPLOYEES.name))
     entries = new_audit_entries(before, stocked)
     assert rows_of(entries, *expected.columns) == rows_of(expected.orderBy("record_id"))
-    assert set(rows_of(entries, "modified_by", F.col("modified_date").isNull())) == {("clerk", False)}
+    assert set(rows_of(entries, "modified_by", F.isnull("modified_date"))) == {("clerk", False)}
     reasons = set(by_key(stocked.read(quarantine), "line_id", "reason").values())
     assert reasons == {"missing", "bad_value", "ambiguous_department", own_reason}
 
@@ -112,8 +116,10 @@ def test_a_late_correction_neither_beats_a_newer_one_nor_undoes_a_raise(spark, s
     older = correction(10, salary="1", last_name="Late")
     merges.merge_employee_corrections(stocked, frame(spark, schemas.EMPLOYEE_INTAKE, [newer]))
     salaries.adjust_salaries(stocked, Raise(10))
-    merges.merge_employee_corrections(stocked, frame(spark, schemas.EMPLOYEE_INTAKE, [newer, older]))
-    assert by_key(stocked.read(EMPLOYEES.name), "employee_id", "salary", "last_name")[2] == (110, "Late")
+    both = frame(spark, schemas.EMPLOYEE_INTAKE, [newer, older])
+    merges.merge_employee_corrections(stocked, both)
+    final = by_key(stocked.read(EMPLOYEES.name), "employee_id", "salary", "last_name")
+    assert final[2] == (110, "Late")
 
 
 def test_bonuses_are_paid_once_a_year_even_to_the_late_rated(spark, stocked, awkward_dir):
@@ -121,7 +127,8 @@ def test_bonuses_are_paid_once_a_year_even_to_the_late_rated(spark, stocked, awk
     stored = stocked.read(PAYROLL.name).count()
     runs = [ratings.where(F.col("employee_id") < 50), ratings, ratings]
     early, late, again = (
-        by_key(loads.post_bonuses(stocked, filed, PAY_DAY), "employee_id", "bonus") for filed in runs
+        by_key(loads.post_bonuses(stocked, filed, PAY_DAY), "employee_id", "bonus")
+        for filed in runs
     )
     assert max(early) < 50 <= min(late) and not again
     assert stocked.read(PAYROLL.name).count() == stored + len(early) + len(late)
@@ -157,7 +164,8 @@ def test_setup_refuses_a_missing_or_mistyped_column(warehouse, tmp_path, damage,
 
 def test_literal_employees_get_defaults_ids_and_audit_entries(warehouse, empty_dir):
     warehouse.adopt(empty_dir, *schemas.CORE_TABLES)
-    setup.insert_values(warehouse, EMPLOYEES, [HIRE, {**HIRE, "email": "k@x.example", "is_active": None}])
+    with_null_flag = {**HIRE, "email": "k@x.example", "is_active": None}
+    setup.insert_values(warehouse, EMPLOYEES, [HIRE, with_null_flag])
     assert by_key(warehouse.read(EMPLOYEES.name), "employee_id", "salary", "is_active") == {
         1: (Decimal("1.01"), True),
         2: (Decimal("1.01"), None),

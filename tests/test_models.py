@@ -30,7 +30,8 @@ def test_attrition_separates_the_held_out_leavers(warehouse, large_dir):
     wins = sum(bisect_left(stayers, score) + bisect_right(stayers, score) for score in leavers) / 2
     area = wins / (len(leavers) * len(stayers))
     assert area >= 0.67
-    assert fmean(leavers + stayers) == pytest.approx(len(leavers) / len(leavers + stayers), abs=0.03)
+    everyone = leavers + stayers
+    assert fmean(everyone) == pytest.approx(len(leavers) / len(everyone), abs=0.03)
     written = warehouse.read(attrition.ATTRITION_QUALITY).first()
     assert written.area_under_roc == pytest.approx(area, abs=0.001)
 
@@ -44,7 +45,8 @@ def test_held_out_flags_move_no_attrition_score(spark, awkward_dir, tmp_path):
     employees = read_table(spark, awkward_dir, EMPLOYEES)
     flipped = employees.withColumn("is_active", F.col("is_active") != is_held_out())
     original = scores(employees, "original")
-    assert len(original) == employees.count() and all(0 <= score <= 1 for score in original.values())
+    assert len(original) == employees.count()
+    assert all(0 <= score <= 1 for score in original.values())
     assert scores(flipped, "flipped") == pytest.approx(original)
 
 
@@ -56,7 +58,8 @@ def test_attrition_copes_when_nobody_has_left(spark, tmp_path):
 
 
 def test_expected_salaries_beat_the_median(warehouse, large_dir):
-    expected_salary.run_expected_salary_model(warehouse.adopt(large_dir, EMPLOYEES, DEPARTMENTS), AS_OF)
+    warehouse.adopt(large_dir, EMPLOYEES, DEPARTMENTS)
+    expected_salary.run_expected_salary_model(warehouse, AS_OF)
     rows = rows_of(warehouse.read(expected_salary.EXPECTED_SALARIES))
     middle = median(float(salary) for _, held_out, salary, *_ in rows if not held_out)
     tested = [(float(salary), expected) for _, held_out, salary, expected, _ in rows if held_out]
@@ -84,7 +87,8 @@ def test_held_out_salaries_move_no_expectation(spark, awkward_dir, tmp_path):
 
 
 def test_the_forecast_is_within_a_tenth_of_what_was_paid(warehouse, large_dir):
-    forecast.run_payroll_forecast(warehouse.adopt(large_dir, PAYROLL, EMPLOYEES, DEPARTMENTS), APRIL)
+    warehouse.adopt(large_dir, PAYROLL, EMPLOYEES, DEPARTMENTS)
+    forecast.run_payroll_forecast(warehouse, APRIL)
     pairs = rows_of(warehouse.read(forecast.PAYROLL_FORECAST), "actual_gross", "forecast_gross")
     error = sum(abs(float(actual) - predicted) for actual, predicted in pairs)
     assert error <= 0.1 * sum(abs(float(actual)) for actual, _ in pairs)
@@ -93,11 +97,15 @@ def test_the_forecast_is_within_a_tenth_of_what_was_paid(warehouse, large_dir):
 
 
 def test_the_forecast_sees_only_earlier_pay_and_reports_the_actual(spark, awkward_dir):
-    payroll, employees, departments = read_tables(spark, awkward_dir, PAYROLL, EMPLOYEES, DEPARTMENTS)
+    payroll = read_table(spark, awkward_dir, PAYROLL)
+    employees, departments = read_tables(spark, awkward_dir, EMPLOYEES, DEPARTMENTS)
     placed = payroll.join(employees, "employee_id").join(departments, "department_id")
     payments = rows_of(placed, "department_id", "pay_date", "base_salary", "bonus")
     actual = {
-        (key, date(2024, month, 1)): 0 for key, day, *_ in payments if day < APRIL for month in (4, 5, 6)
+        (key, date(2024, month, 1)): 0
+        for key, day, *_ in payments
+        if day < APRIL
+        for month in (4, 5, 6)
     }
     for key, day, base, bonus in payments:
         if (key, day.replace(day=1)) in actual:
@@ -109,7 +117,8 @@ def test_the_forecast_sees_only_earlier_pay_and_reports_the_actual(spark, awkwar
     )
     assert {row[:2]: row[2] for row in informed} == actual
     assert all(math.isfinite(row[3]) for row in informed)
-    assert {row[:2]: row[3] for row in informed} == pytest.approx({row[:2]: row[3] for row in blind})
+    unaffected = pytest.approx({row[:2]: row[3] for row in blind})
+    assert {row[:2]: row[3] for row in informed} == unaffected
 
 
 def test_planted_errors_lead_the_review_queue(spark):
@@ -137,7 +146,8 @@ def test_planted_errors_lead_the_review_queue(spark):
 
 
 def test_every_payment_gets_a_score_and_a_place(spark, awkward_dir):
-    ranked = by_key(estimates.payroll_anomaly_scores(spark, awkward_dir), "review_rank", "anomaly_score")
+    scores = estimates.payroll_anomaly_scores(spark, awkward_dir)
+    ranked = by_key(scores, "review_rank", "anomaly_score")
     assert sorted(ranked) == list(range(1, read_table(spark, awkward_dir, PAYROLL).count() + 1))
     assert [ranked[place] for place in sorted(ranked)] == sorted(ranked.values(), reverse=True)
     assert all(math.isfinite(score) and score >= 0 for score in ranked.values())

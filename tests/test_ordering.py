@@ -74,7 +74,8 @@ def test_ties_share_a_rank(spark, heavy):
 @both_paths
 def test_as_of_join_takes_the_version_of_the_same_day(spark, heavy):
     days = [date(2024, 1, 1) + timedelta(days=number) for number in range(6)]
-    events = [(number, team, day) for number, (team, day) in enumerate(zip([1] * 6 + [2, None], days * 2))]
+    events = [(number, 1, day) for number, day in enumerate(days)]
+    events += [(6, 2, days[0]), (7, None, days[1])]
     versions = [(1, days[1], "a"), (1, days[3], None), (1, days[5], "c"), (3, days[0], "x")]
     result = ordering.as_of_join(
         frame(spark, "id bigint, team bigint, day date", events),
@@ -83,4 +84,5 @@ def test_as_of_join_takes_the_version_of_the_same_day(spark, heavy):
         "day",
         heavy,
     )
-    assert by_key(result, "id", "state") == dict(enumerate([None, "a", "a", None, None, "c", None, None]))
+    expected = [None, "a", "a", None, None, "c", None, None]
+    assert by_key(result, "id", "state") == dict(enumerate(expected))

@@ -20,11 +20,16 @@ WITH_A_HEAVY_PATH = [
     "audit_trail_gaps",
     "payroll_by_historic_department",
     "payroll_salary_mismatch",
+    "payroll_report_reconciliation",
+    "payments_outside_employment",
+    "performance_bonus",
+    "check_foreign_keys",
 ]
 
 
 def statement(name):
-    return getattr(importlib.import_module(f"{STANDARD_QUERIES[name].__module__}_sql"), name.upper())
+    statements = importlib.import_module(f"{STANDARD_QUERIES[name].__module__}_sql")
+    return getattr(statements, name.upper())
 
 
 def check(spark, name, data_dir):

@@ -54,7 +54,8 @@ def test_payroll_by_month_keeps_every_row_and_sorts_each_file(spark, stocked):
 
 def test_a_months_report_opens_no_other_months_files(stocked):
     november = date(2023, 11, 1)
-    expected = rows_of(monthly_payroll_report(*stocked.snapshot().read_all(*REPORT_TABLES), november))
+    unarranged = stocked.snapshot().read_all(*REPORT_TABLES)
+    expected = rows_of(monthly_payroll_report(*unarranged, november))
     layouts.store_payroll_by_month(stocked)
     for month, paths in files_by_partition(stocked.read(PAYROLL.name)).items():
         for path in paths if month != november.isoformat() else ():
@@ -89,7 +90,8 @@ def test_a_refresh_rewrites_only_the_touched_months(spark, warehouse, small_dir,
     tables = warehouse.snapshot()
     report = tables.read(reports.PAYROLL_REPORT)
     after = files_by_partition(report)
-    assert {month for month in after if after[month] != before.get(month)} == {"2022-03-01", "2024-07-01"}
+    rewritten = {month for month in after if after[month] != before.get(month)}
+    assert rewritten == {"2022-03-01", "2024-07-01"}
     recomputed = payroll_report_by_month(*tables.read_all(*REPORT_TABLES))
     assert bag(rows_of(report.drop("refreshed"))) == bag(rows_of(recomputed))
 
@@ -99,7 +101,8 @@ def test_a_refresh_rewrites_only_the_touched_months(spark, warehouse, small_dir,
 
 def test_statements_lie_in_a_folder_per_year(warehouse, small_dir):
     reports.write_pay_statements(warehouse.adopt(small_dir, PAYROLL, EMPLOYEES))
-    assert set(files_by_partition(warehouse.read(reports.PAY_STATEMENTS))) == {"2022", "2023", "2024"}
+    folders = files_by_partition(warehouse.read(reports.PAY_STATEMENTS))
+    assert set(folders) == {"2022", "2023", "2024"}
 
 
 def test_each_entry_about_an_employee_is_history_or_quarantined(stocked):
@@ -117,7 +120,8 @@ def test_missed_months_over_a_span_of_many_years(spark):
     months = [(year, month) for year in range(2000, 2012) for month in range(1, 13)]
     payments = [(0, 1, date(*month, 28), 1) for month in months if month not in unpaid]
     employees = frame(spark, EMPLOYEES, [employee(1, hire_date=date(1999, 1, 1))])
-    runs = missed_payments(employees, frame(spark, PAYROLL, payments), date(2000, 1, 9), date(2011, 12, 9))
+    payroll = frame(spark, PAYROLL, payments)
+    runs = missed_payments(employees, payroll, date(2000, 1, 9), date(2011, 12, 9))
     assert sorted(rows_of(runs)) == [
         (1, date(2005, 4, 1), date(2005, 6, 1), 3),
         (1, date(2011, 12, 1), date(2011, 12, 1), 1),
@@ -125,9 +129,10 @@ def test_missed_months_over_a_span_of_many_years(spark):
 
 
 def test_sql_sees_the_tables_and_the_views(spark, small_dir):
-    tables = dict(zip(("employees", "departments"), read_tables(spark, small_dir, EMPLOYEES, DEPARTMENTS)))
+    employees, departments = read_tables(spark, small_dir, EMPLOYEES, DEPARTMENTS)
+    tables = {"employees": employees, "departments": departments}
     text = """
-        SELECT (SELECT count(*) FROM employees JOIN departments USING (department_id) WHERE is_active),
+        SELECT (SELECT count_if(is_active) FROM employees JOIN departments USING (department_id)),
                (SELECT count(*) FROM active_employees),
                (SELECT count(*) FROM retention_risk),
                (SELECT sum(employee_count) FROM department_payroll_summary)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -42,8 +43,8 @@ def staffed_with(warehouse, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
-        lambda warehouse: salaries.adjust_salaries(warehouse, Raise(5, tenure_years=3), call_id="a"),
-        lambda warehouse: salaries.raise_within_budgets(warehouse, 10, 10_000, call_id="a"),
+        partial(salaries.adjust_salaries, terms=Raise(5, tenure_years=3), call_id="a"),
+        partial(salaries.raise_within_budgets, pct=10, cap=10_000, call_id="a"),
     ],
 )
 def test_a_named_raise_logs_each_changed_salary_once(spark, stocked, job):
@@ -64,7 +65,9 @@ def test_unnamed_raises_compound(staffed_with):
     assert rows_of(warehouse.read(EMPLOYEES.name), "salary") == [(121,)]
 
 
-@pytest.mark.parametrize("terms", [Raise(None, max_adjustment=5), Raise(1000), Raise("x"), Raise(1)])
+@pytest.mark.parametrize(
+    "terms", [Raise(None, max_adjustment=5), Raise(1000), Raise("x"), Raise(1)]
+)
 def test_an_invalid_or_overflowing_raise_writes_nothing(staffed_with, tmp_path, terms):
     warehouse = staffed_with(employee(1), employee(2, "9" * 16))
     with pytest.raises(ValidationError):
@@ -84,7 +87,8 @@ def test_a_series_reports_its_failures_and_resumes_after_a_stop(staffed_with):
     assert list(failures) == ["too large"] and "employee 2" in str(failures["too large"])
     final = by_key(warehouse.read(EMPLOYEES.name), "employee_id", "salary")
     assert final == {1: 111, 2: 11 * 10**14 + 1, 3: 50_000}
-    assert by_key(warehouse.read(AUDIT_LOG.name), "audit_id", "record_id") == {1: 1, 2: 2, 3: 1, 4: 2}
+    logged = by_key(warehouse.read(AUDIT_LOG.name), "audit_id", "record_id")
+    assert logged == {1: 1, 2: 2, 3: 1, 4: 2}
 
 
 def test_a_queue_logs_every_step_and_not_the_net_effect(spark, staffed_with):
@@ -136,7 +140,8 @@ def test_the_month_end_resumes_after_a_stop(spark, warehouse, awkward_dir, commi
 def test_the_next_month_builds_on_the_last(spark, warehouse, small_dir):
     def close(month):
         summary = month_end.month_end_run(spark, small_dir, warehouse.path, month, Raise(100))
-        return by_key(summary, "department_id", "total_salary")[1], warehouse.read(PAYROLL.name).count()
+        bill = by_key(summary, "department_id", "total_salary")[1]
+        return bill, warehouse.read(PAYROLL.name).count()
 
     july_bill, july_payments = close(JULY)
     assert close(date(2024, 8, 31)) == (july_bill * Decimal(2), july_payments)

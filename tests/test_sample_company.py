@@ -1,4 +1,4 @@
-"""Results worked out by hand for a company of five, so that code and SQL can't share a misreading."""
+"""Results worked out by hand for a company of five, so code and SQL can't share a misreading."""
 
 from datetime import date
 from decimal import Decimal

@@ -31,7 +31,8 @@ def skewed(spark):
     team = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     with session_settings(spark, AS_IF_LARGE):
         rows = spark.range(0, ROW_COUNT, numPartitions=16)
-        yield rows.select("id", team.alias("team"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+        note = F.sha2(F.col("id").cast("string"), 256)
+        yield rows.withColumns({"team": team, "note": note})
 
 
 def largest_share(result):
@@ -55,7 +56,9 @@ def test_even_keys_take_one_path(spark):
 @pytest.mark.parametrize(("hot", "other"), [(None, 1), (1, None)])
 def test_null_keys_belong_to_exactly_one_class(spark, heavy_keys, hot, other):
     rows = frame(spark, "team bigint", [(hot,)] * 20 + [(other,)])
-    marked = skew.by_key_weight(rows, "team", lambda part, heavy: part.select("team", F.lit(heavy).alias("heavy")))
+    marked = skew.by_key_weight(
+        rows, "team", lambda part, heavy: part.withColumn("heavy", F.lit(heavy))
+    )
     assert sorted(rows_of(marked), key=lambda row: row[1]) == [(other, False)] + [(hot, True)] * 20
 
 
@@ -70,6 +73,12 @@ def test_lookup_is_split_before_a_grouping_on_the_same_key(skewed):
     assert "skew=true" in final_plan(joined.groupBy("team").agg(F.max("note"), F.max("count")))
 
 
+def test_salting_splits_a_hot_key_without_adaptive_execution(spark, skewed):
+    teams = spark.range(-1, 1000).toDF("team")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(skew.salted_join(skewed, teams, "team", "id", "inner")) < 0.1
+
+
 def test_a_hot_keys_running_total_is_spread_over_tasks(skewed):
     def number(rows, heavy):
         rows = rows.withColumn("place", F.lit(1))

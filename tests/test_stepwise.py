@@ -35,12 +35,14 @@ def test_headcount_plans_match_a_walk_of_single_moves(spark):
     sizes = [*range(1, 9), 31, 60]
     loads = [*range(35), 46, 100, 301]
     cases = dict(enumerate(product(sizes, loads, [-1, 1, 2, 3, 4, 7, 20, 999])))
-    counts = frame(spark, "department_id bigint, size int, load int", [(k, *c[:2]) for k, c in cases.items()])
+    counts = [(key, size, load) for key, (size, load, _) in cases.items()]
+    counts = frame(spark, "department_id bigint, size int, load int", counts)
     employees = counts.selectExpr(
         "department_id", "explode(array_repeat(100.00, size)) AS salary", "true AS is_active"
     )
     projects = counts.selectExpr("department_id", "explode(array_repeat('Active', load)) AS status")
-    departments = frame(spark, DEPARTMENTS, [(key, "", case[2] * 110) for key, case in cases.items()])
+    budgets = [(key, "", affordable * 110) for key, (*_, affordable) in cases.items()]
+    departments = frame(spark, DEPARTMENTS, budgets)
 
     plans = headcount_plan_to_target(employees, departments, projects)
     expected = {key: walk_to_target(*case) for key, case in cases.items()}
@@ -56,7 +58,14 @@ def test_unpaid_departments_get_no_plan(spark):
 
 def test_the_affordable_raise_is_the_best_of_all_percentages(spark):
     cap = 500
-    teams = {1: ([1, 3, 7], 40), 2: ([4999, 5001, 0, -20], 13_400), 3: ([10**9, 17], 2 * 10**9), 4: ([50], 55)}
+    # Salaries and budgets in cents, small enough for rounding to decide the answer.
+    teams = {
+        1: ([1, 3, 7], 40),
+        2: ([4999, 5001, 0, -20], 13_400),
+        3: ([10**9, 17], 2 * 10**9),
+        4: ([50], 55),
+    }
+    budgets = [(key, "", Decimal(budget) / 100) for key, (_, budget) in teams.items()]
 
     def best(salaries, allowed):
         for pct in reversed(range(100_000)):
@@ -68,11 +77,11 @@ def test_the_affordable_raise_is_the_best_of_all_percentages(spark):
     people = [(key, Decimal(pay) / 100) for key, (salaries, _) in teams.items() for pay in salaries]
     result = max_affordable_raise(
         frame(spark, EMPLOYEES, [employee(n, pay, key) for n, (key, pay) in enumerate(people)]),
-        frame(spark, DEPARTMENTS, [(key, "", Decimal(team[1]) / 100) for key, team in teams.items()]),
+        frame(spark, DEPARTMENTS, budgets),
         cap=Decimal(cap) / 100,
         limits=[80],
     )
-    expected = {key: best(salaries, budget * Decimal("0.8")) for key, (salaries, budget) in teams.items()}
+    expected = {key: best(pay, budget * Decimal("0.8")) for key, (pay, budget) in teams.items()}
     assert by_key(result, "department_id", "max_pct", "proposed_total") == expected
 
 

@@ -26,9 +26,24 @@ DELIVERIES = 4
 # Each job with its inputs, the table that it keeps and the statement of that table.
 STREAMS = [
     (employees.audit_changes, [EMPLOYEE_CHANGES], employees.CHANGE_AUDIT, "AUDIT_STREAM"),
-    (employees.mirror_employees, [EMPLOYEE_CHANGES], employees.LIVE_EMPLOYEES, "STREAM_EMPLOYEE_UPSERT"),
-    (employees.track_budget_status, [EMPLOYEE_CHANGES], employees.BUDGET_STATUS, "STREAM_BUDGET_STATUS"),
-    (payroll.report_payroll, [PAYROLL_INTAKE], payroll.LIVE_PAYROLL_REPORT, "STREAM_PAYROLL_REPORT"),
+    (
+        employees.mirror_employees,
+        [EMPLOYEE_CHANGES],
+        employees.LIVE_EMPLOYEES,
+        "STREAM_EMPLOYEE_UPSERT",
+    ),
+    (
+        employees.track_budget_status,
+        [EMPLOYEE_CHANGES],
+        employees.BUDGET_STATUS,
+        "STREAM_BUDGET_STATUS",
+    ),
+    (
+        payroll.report_payroll,
+        [PAYROLL_INTAKE],
+        payroll.LIVE_PAYROLL_REPORT,
+        "STREAM_PAYROLL_REPORT",
+    ),
     (
         access.alert_on_denied_access,
         [ACCESS_LOG, ROLE_MEMBERS],
