@@ -11,6 +11,7 @@ from dataclasses import fields
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from staffledger.plans import layouts, loads, merges, month_end, reports, salari
 from staffledger.queries.catalog import STANDARD_QUERIES
 from staffledger.session import build_session
 from staffledger.sources import schemas
-from staffledger.sources.parquet import read_feed, read_table, verify_schema
+from staffledger.sources.parquet import read_feed, read_table, verify_schemas
 from staffledger.sources.warehouse import Warehouse
 from staffledger.streaming import access, employees, payroll
 
@@ -102,7 +103,7 @@ class Run:
 
     def input(self, table: schemas.Table) -> DataFrame:
         """An input table, once its columns have been checked."""
-        verify_schema(self.spark, self.options.data, table)
+        verify_schemas(self.spark, self.options.data, table)
         return read_table(self.spark, self.options.data, table)
 
     def stored(self, *tables: schemas.Table) -> list[DataFrame]:
@@ -402,11 +403,11 @@ def main(words: Sequence[str] | None = None) -> int:
     options = parser.parse_args(words)
     try:
         result = options.handler(Run(options))
-    except StaffLedgerError as error:
+        if result is not None and options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(truncate=False)
+    except (StaffLedgerError, AnalysisException) as error:
         print(f"staffledger: {error}", file=sys.stderr)
         return 1
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(truncate=False)
     return 0

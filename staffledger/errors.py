@@ -14,7 +14,7 @@ class ValidationError(StaffLedgerError):
 
 
 class UnknownTable(StaffLedgerError):
-    """A warehouse was asked for a table that no commit has put there."""
+    """A warehouse or an input folder lacks a table that was asked for."""
 
 
 class CommitConflict(StaffLedgerError):

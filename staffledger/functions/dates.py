@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> Column:
+    """A day as a constant. Going through text also admits years before 1000, unlike ``lit``."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def day_or_today(day: date | None) -> Column:
     """The given day, or the current date if there is none."""
-    return F.current_date() if day is None else F.lit(day)
+    return F.current_date() if day is None else date_literal(day)
 
 
 def month_start(day: Column | str) -> Column:

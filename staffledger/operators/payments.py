@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffledger.functions.dates import month_start
+from staffledger.functions.dates import date_literal, month_start
 from staffledger.operators.skew import salted_join
 
 PAY_MONTH = "pay_month"
@@ -30,7 +30,7 @@ def paid_between(payroll: DataFrame, first_month: date, last_month: date) -> Dat
     The date range reaches the Parquet scan. If payroll is stored by month, the other months'
     folders aren't opened at all.
     """
-    span = (F.lit(first_month.replace(day=1)), F.last_day(F.lit(last_month)))
+    span = (date_literal(first_month.replace(day=1)), F.last_day(date_literal(last_month)))
     selected = payroll.where(F.col("pay_date").between(*span))
     if PAY_MONTH in payroll.columns:
         return selected.where(F.col(PAY_MONTH).between(*span))
@@ -40,7 +40,8 @@ def paid_between(payroll: DataFrame, first_month: date, last_month: date) -> Dat
 def paid_in_months(payroll: DataFrame, months: Sequence[date]) -> DataFrame:
     """The payments of some months, each given by its first day."""
     month = F.col(PAY_MONTH) if PAY_MONTH in payroll.columns else month_start("pay_date")
-    return paid_between(payroll, min(months), max(months)).where(month.isin(*months))
+    in_span = paid_between(payroll, min(months), max(months))
+    return in_span.where(month.isin(*map(date_literal, months)))
 
 
 def with_payee(payments: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:

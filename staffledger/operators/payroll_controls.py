@@ -155,7 +155,7 @@ def payroll_report_reconciliation(
         .otherwise("reported")
     )
     return (
-        with_payee(payroll, placed, "left")
+        with_payee(payroll, stash(placed), "left")
         .groupBy(pay_month(), category.alias("category"))
         .agg(F.count("*").alias("payments"), total(net_paid()).alias("net"))
     )

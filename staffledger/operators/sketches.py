@@ -85,7 +85,7 @@ def people_paid_sketches(
         "employee_id", text_key("location").alias("location")
     )
     return (
-        with_payee(payroll, located)
+        with_payee(payroll, stash(located))
         .groupBy("location", pay_month())
         .agg(
             F.count("*").alias("payments"),

@@ -14,8 +14,8 @@ from staffledger.operators.raises import Raise, propose_raise
 from staffledger.operators.staff import department_payroll_summary
 from staffledger.plans.loads import load_payroll
 from staffledger.plans.salaries import write_proposal
-from staffledger.sources.parquet import read_table, tables_present
-from staffledger.sources.schemas import CORE_TABLES, DEPARTMENTS, EMPLOYEES, PAYROLL, PAYROLL_INTAKE
+from staffledger.sources.parquet import read_table, tables_present, verify_schemas
+from staffledger.sources.schemas import AUDIT_LOG, DEPARTMENTS, EMPLOYEES, PAYROLL, PAYROLL_INTAKE
 from staffledger.sources.warehouse import Transaction, Warehouse
 
 MONTH_END_REPORT, MONTH_END_SUMMARY = "month_end_report", "month_end_summary"
@@ -39,7 +39,9 @@ def month_end_run(
     month = month.replace(day=1)
     step = f"month end {month:%Y-%m}"
     if not warehouse.snapshot().is_done(step):
-        warehouse.adopt(input_dir, *tables_present(spark, input_dir, CORE_TABLES))
+        verify_schemas(spark, input_dir, PAYROLL_INTAKE)
+        audit_log_if_any = tables_present(spark, input_dir, [AUDIT_LOG])
+        warehouse.adopt(input_dir, PAYROLL, EMPLOYEES, DEPARTMENTS, *audit_log_if_any)
         load_payroll(warehouse, read_table(spark, input_dir, PAYROLL_INTAKE))
         with warehouse.transaction() as transaction:
             if not transaction.is_done(step):

@@ -15,7 +15,7 @@ from staffledger.operators.changes import insertions
 from staffledger.operators.intake import convert_lines, rejected_lines
 from staffledger.plans.inserts import insert, last_stored_id, log_changes
 from staffledger.session import side_by_side
-from staffledger.sources.parquet import read_table, verify_schema
+from staffledger.sources.parquet import read_table, verify_schemas
 from staffledger.sources.schemas import CORE_TABLES, EMPLOYEES, Table
 from staffledger.sources.warehouse import Snapshot, Warehouse
 
@@ -28,7 +28,7 @@ def set_up_tables(warehouse: Warehouse, data_dir: str) -> None:
     Tables that the warehouse already has are left alone, so a rerun undoes no later work.
     """
     spark = warehouse.spark
-    side_by_side(spark, *(partial(verify_schema, spark, data_dir, table) for table in CORE_TABLES))
+    verify_schemas(spark, data_dir, *CORE_TABLES)
     with warehouse.transaction() as transaction:
         copies = [
             partial(transaction.replace, table.name, read_table(spark, data_dir, table))

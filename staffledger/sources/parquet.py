@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffledger.errors import SchemaMismatch
+from staffledger.errors import SchemaMismatch, UnknownTable
+from staffledger.session import side_by_side
 from staffledger.sources.files import Folder
 from staffledger.sources.schemas import Table
 
@@ -33,28 +35,39 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def verify_schema(spark: SparkSession, data_dir: str, table: Table) -> None:
-    """Raise unless the files hold every declared column under its declared type.
+def verify_schemas(spark: SparkSession, data_dir: str, *tables: Table) -> None:
+    """Raise unless the tables exist and hold every declared column under its declared type.
 
     A plain read would fill a missing column with nulls.
     """
-    stored = dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
-    problems = [
-        f"{field.name} should be {field.type.simpleString()} but is {found}"
-        for field in table.fields
-        if (found := stored.get(field.name, "missing")) != field.type.simpleString()
-    ]
-    if problems:
-        raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
+    side_by_side(spark, *(partial(_verify_schema, spark, data_dir, table) for table in tables))
 
 
 def read_feed(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a feed as a stream under its declared schema. New files become new rows."""
+    _require(spark, data_dir, table)
     reader = spark.readStream.schema(table.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a pattern may also match a single file.
     folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir))
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+
+
+def _require(spark: SparkSession, data_dir: str, table: Table) -> None:
+    if not tables_present(spark, data_dir, [table]):
+        raise UnknownTable(f"{data_dir} has no table {table.name}")
+
+
+def _verify_schema(spark: SparkSession, data_dir: str, table: Table) -> None:
+    _require(spark, data_dir, table)
+    stored = dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
+    problems = [
+        f"{field.name} should be {field.type.simpleString()} but is {found}"
+        for field in table.fields
+        if (found := stored.get(field.name, "missing")) != field.type.simpleString()
+    ]
+    if problems:
+        raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from staffledger.errors import CommitConflict, UnknownTable
 from staffledger.sources.files import Folder
-from staffledger.sources.parquet import table_path
+from staffledger.sources.parquet import table_path, verify_schemas
 from staffledger.sources.schemas import Table
 
 # Upserts are written beside a table until this many have gathered; then the table is rewritten.
@@ -224,7 +224,9 @@ class Warehouse:
         """
         source = Folder(self.spark, data_dir).path
         with self.transaction() as transaction:
-            for table in tables:
+            lacking = [table for table in tables if not transaction.has(table.name)]
+            verify_schemas(self.spark, source, *lacking)
+            for table in lacking:
                 transaction.declare(table.name, table.schema, table_path(source, table))
         return self
 

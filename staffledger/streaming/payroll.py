@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from staffledger.functions.dates import date_literal
 from staffledger.functions.pay import combined_report_totals, report_totals
 from staffledger.operators import intake
 from staffledger.operators.payments import PAY_MONTH, pay_month, with_present_department
@@ -48,8 +49,8 @@ def _add_lines(transaction: Transaction, batch: DataFrame) -> None:
 
     payments = intake.accepted_lines(screened)
     # One row per calendar month comes back.
-    months = [month for (month,) in payments.select(pay_month()).distinct().collect()]
-    in_months = F.col(PAY_MONTH).isin(months)
+    months = payments.select(pay_month()).distinct().collect()
+    in_months = F.col(PAY_MONTH).isin([date_literal(month) for (month,) in months])
     subtotals = _book_subtotals(transaction, payments, in_months)
     updated = (
         transaction.read(LIVE_PAYROLL_REPORT)

@@ -201,6 +201,9 @@ class _Maker:
             amounts = {name: self.amount_text() for name in schemas.PAYROLL.columns[3:]}
             values = self.line({"pay_date": self.date_text(), **amounts}, omit=0.06)
             lines.append((key, self.random.randrange(-5, 130), self.person(), *values))
+        for person in range(2, 12):
+            day = ("0001-01-01", "9999-12-31")[person % 2]
+            lines.append((-100 - person, 999, person, day, "10", "0", "0", "1", []))
         return self.with_repeats(lines)
 
     def access_log(self):

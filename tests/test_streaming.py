@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staffledger.errors import UnknownTable
 from staffledger.queries import streams_sql
 from staffledger.sources import warehouse as warehouse_module
 from staffledger.sources.parquet import read_feed, read_table
@@ -132,6 +133,11 @@ def test_a_late_request_withdraws_the_changes_that_it_explains(warehouse, inbox)
     assert unexplained() == [1, 4]
 
 
+def test_a_missing_feed_is_an_error_and_not_an_idle_stream(spark, tmp_path):
+    with pytest.raises(UnknownTable, match="access_log"):
+        read_feed(spark, str(tmp_path), ACCESS_LOG)
+
+
 def test_a_running_stream_picks_up_new_files(spark, warehouse, inbox):
     query = employees.audit_changes(warehouse, inbox.stream(EMPLOYEE_CHANGES), every="0 seconds")
     try:

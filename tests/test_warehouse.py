@@ -101,6 +101,12 @@ def test_adopted_input_is_extended_but_never_changed(spark, warehouse, tmp_path)
     assert source.read_bytes() == before
 
 
+def test_a_wrong_input_folder_is_not_adopted(warehouse, small_dir, tmp_path):
+    with pytest.raises(UnknownTable, match="departments"):
+        warehouse.adopt(str(tmp_path / "mistyped"), DEPARTMENTS)
+    assert not warehouse.adopt(small_dir, DEPARTMENTS).read(DEPARTMENTS.name).isEmpty()
+
+
 def stand_in_session(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={session.CHECKPOINT_DIR: folder})
