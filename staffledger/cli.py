@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staffledger.errors import StaffLedgerError
 from staffledger.models import anomalies, attrition, expected_salary, forecast
-from staffledger.operators import bonuses, budgets, headcount, payroll_reports, staff
+from staffledger.operators import bonuses, budgets, headcount, payroll_reports, quality, staff
 from staffledger.operators.raises import Raise
 from staffledger.plans import layouts, loads, merges, month_end, reports, salaries, setup, views
 from staffledger.queries.catalog import STANDARD_QUERIES
@@ -159,6 +159,12 @@ def _setup(run: Run) -> None:
     setup.set_up_tables(run.warehouse, run.options.data)
 
 
+@_command("check", "--warehouse", "--output")
+def _check(run: Run) -> DataFrame:
+    """List the rows of the core tables that break a declared rule."""
+    return quality.constraint_violations(dict(zip(_CORE_TABLES, run.stored(*schemas.CORE_TABLES))))
+
+
 @_command("insert", "core_table", "rows", "--warehouse", "--user")
 def _insert(run: Run) -> None:
     """Add a few rows to a core table under the next ids, all of them or none."""

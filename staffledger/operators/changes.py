@@ -83,9 +83,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """The employees table after a batch of inserts, updates and deletes."""
-    touched = changes.select(changed_employee().alias("employee_id")).distinct()
-    rewritten = deciding_changes(changes).where(~F.col("removed")).select(*EMPLOYEES.columns)
-    untouched = employees.join(touched, "employee_id", "left_anti").select(*EMPLOYEES.columns)
-    return untouched.union(rewritten)
+def apply_deciding_changes(employees: DataFrame, decided: DataFrame) -> DataFrame:
+    """The employees table with the outcome of :func:`deciding_changes` put in."""
+    untouched = employees.join(decided, "employee_id", "left_anti").select(*EMPLOYEES.columns)
+    return untouched.union(decided.where(~F.col("removed")).select(*EMPLOYEES.columns))

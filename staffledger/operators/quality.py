@@ -15,7 +15,7 @@ from staffledger.functions.fields import carried_fields, is_missing, type_fault,
 from staffledger.functions.money import MONEY, TOTAL, total
 from staffledger.functions.text import text_key
 from staffledger.operators.skew import lookup, salted_join, union_all
-from staffledger.sources.schemas import TEXT, Field, Table
+from staffledger.sources.schemas import CORE_TABLES, TEXT, Field, Table
 
 
 def missing_values(lines: DataFrame, feed: Table, target: Table) -> DataFrame:
@@ -71,6 +71,23 @@ def broken_references(rows: DataFrame, table: Table, parents: Mapping[str, DataF
     return union_all(orphans(field) for field in table.fields if field.references)
 
 
+def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every declared rule that the stored rows of the core tables, given by name, break."""
+    found = []
+    for table in CORE_TABLES:
+        rows = tables[table.name]
+        rules = {
+            field.name: _stored_value_fault(field)
+            for field in table.fields
+            if field.required or field.max_length
+        }
+        found += [_broken_rules(rows, table, rules), repeated_keys(rows, table)]
+        found += [shared_values(rows, table, field.name) for field in table.fields if field.unique]
+        if any(field.references for field in table.fields):
+            found.append(broken_references(rows, table, tables))
+    return union_all(check.drop("occurrences", "missing_id") for check in found)
+
+
 def control_totals(rows: DataFrame, table: Table) -> DataFrame:
     """Per column, in one pass: rows, nulls, the sum of an amount and the longest text."""
 
@@ -99,6 +116,12 @@ def _violation(table: Table, rule: Column | str, column: Column | str) -> list[C
     ]
 
 
+def _stored_value_fault(field: Field) -> Column:
+    value = F.col(field.name)
+    missing = F.when(value.isNull() & F.lit(field.required), "not_null")
+    return missing.otherwise(type_fault(field, value)) if field.max_length else missing
+
+
 def _broken_rules(lines: DataFrame, feed: Table, rules: Mapping[str, Column]) -> DataFrame:
     """``rules`` gives, per column, the name of the broken rule or null.
 

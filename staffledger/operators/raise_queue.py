@@ -21,9 +21,9 @@ from staffledger.operators.skew import by_key_weight, lookup, union_all
 from staffledger.operators.staff import staffed_budgets
 from staffledger.session import checkpoint, stash
 
-# Requests per queue and wave. A wave of raises is attached to every employee, so it is short; a
-# wave of approvals is held once per department.
-RAISE_WAVE = 250
+# Requests per queue and wave. A wave of raises is attached to every employee, so it is short, and
+# Spark trims queues before shuffling them only up to rank 1000. Approvals are held per department.
+RAISE_WAVE = 999
 APPROVAL_WAVE = 50_000
 
 
@@ -45,10 +45,15 @@ def propose_wave(employees: DataFrame, wave: DataFrame, as_of: date | None = Non
     """
     queue = F.collect_list(F.struct("request_id", *(field.name for field in TERM_FIELDS)))
     for_everyone = F.col("department_id").isNull()
-    company_queue = wave.where(for_everyone).agg(queue).scalar()
-    department_queues = wave.where(~for_everyone).groupBy("department_id").agg(queue.alias("queue"))
+    company_queue = wave.where(for_everyone).agg(F.sort_array(queue)).scalar()
+    department_queues = (
+        wave.where(~for_everyone)
+        .groupBy("department_id")
+        .agg(queue.alias("queue"))
+        .withColumn("queue", F.sort_array(F.concat("queue", company_queue)))
+    )
 
-    merged = F.sort_array(F.concat(F.coalesce("queue", F.array()), company_queue))
+    own_queue = F.when(F.col("is_active"), F.coalesce("queue", company_queue)).otherwise(F.array())
     salaries = running_states(
         F.col("queue"),
         F.col("salary"),
@@ -64,7 +69,7 @@ def propose_wave(employees: DataFrame, wave: DataFrame, as_of: date | None = Non
     )
     return (
         lookup(employees, department_queues, ["department_id"])
-        .withColumn("queue", F.when(F.col("is_active"), merged).otherwise(F.array()))
+        .withColumn("queue", own_queue)
         .withColumn("years", tenure_years("hire_date", as_of))
         .withColumn("salaries", salaries)
         .select(

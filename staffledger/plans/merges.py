@@ -7,22 +7,39 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffledger.functions.conditions import is_true
 from staffledger.operators import intake
-from staffledger.operators.changes import audit_entries, image, merge_changes
+from staffledger.operators.changes import (
+    apply_deciding_changes,
+    audit_entries,
+    deciding_changes,
+    image,
+)
 from staffledger.plans.inserts import insert, log_changes, not_yet_in, with_next_ids
 from staffledger.session import checkpoint, side_by_side
 from staffledger.sources.schemas import AUDIT_LOG, DEPARTMENTS, EMPLOYEES
 from staffledger.sources.warehouse import Warehouse
 
 CORRECTION_RECEIPTS, CORRECTION_QUARANTINE = "correction_receipts", "correction_quarantine"
-AUDITED_CHANGES = "audited_changes"
+MERGED_CHANGES, AUDITED_CHANGES = "merged_changes", "audited_changes"
 
 
 def merge_employee_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Rewrite employees with a batch of changes applied. Merging it again changes nothing."""
+    """Rewrite employees with a batch of inserts, updates and deletes applied.
+
+    A change no newer than one already merged for the same employee is ignored, so a late or
+    repeated delivery undoes nothing that has happened since.
+    """
     with warehouse.transaction() as transaction:
-        merged = merge_changes(transaction.read(EMPLOYEES.name), changes)
-        transaction.replace(EMPLOYEES.name, merged)
+        decided = deciding_changes(changes)
+        if transaction.has(MERGED_CHANGES):
+            newest = F.max("last_change_id").alias("merged_up_to")
+            merged = transaction.read(MERGED_CHANGES).groupBy("employee_id").agg(newest)
+            is_stale = is_true(F.col("last_change_id") <= F.col("merged_up_to"))
+            decided = decided.join(merged, "employee_id", "left").where(~is_stale)
+        decided = transaction.append(MERGED_CHANGES, decided)
+        employees = apply_deciding_changes(transaction.read(EMPLOYEES.name), decided)
+        transaction.replace(EMPLOYEES.name, employees)
 
 
 def append_audit_log(warehouse: Warehouse, changes: DataFrame, user: str | None = None) -> None:

@@ -24,7 +24,8 @@ from staffledger.sources.schemas import (
 def audit_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit entries for the net difference that the change feed makes to the employees table."""
     employees, feed = read_tables(spark, data_dir, EMPLOYEES, EMPLOYEE_CHANGES)
-    return changes.audit_employee_changes(employees, changes.merge_changes(employees, feed))
+    merged = changes.apply_deciding_changes(employees, changes.deciding_changes(feed))
+    return changes.audit_employee_changes(employees, merged)
 
 
 def audit_log_append(spark: SparkSession, data_dir: str) -> DataFrame:

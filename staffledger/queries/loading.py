@@ -87,6 +87,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every required value, length limit, key and reference that the five core tables break."""
+    tables = {table.name: read_table(spark, data_dir, table) for table in CORE_TABLES}
+    return quality.constraint_violations(tables)
+
+
 def load_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payroll lines one by one, and show what became of each."""
     warehouse = scratch_warehouse(spark, data_dir, PAYROLL, EMPLOYEES)

@@ -148,6 +148,27 @@ CHECK_FOREIGN_KEYS = f"""
     UNION ALL {_orphans("payroll_intake", "line_id", "employee_id", "employees")}
 """
 
+_STORED_VALUE_FAULTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, if({field.name} IS NULL, 'not_null', 'too_long') AS rule,
+           '{field.name}' AS column_name, {table.key} AS record_id
+    FROM {table.name}
+    WHERE ({field.required} AND {field.name} IS NULL)
+       OR length(CAST({field.name} AS VARCHAR)) > {field.max_length or "NULL"}"""
+    for table in CORE_TABLES
+    for field in table.fields
+)
+
+_STORED_REPEATS = " UNION ALL ".join(_repeated_keys(table.name, table.key) for table in CORE_TABLES)
+
+CHECK_STORED_TABLES = f"""
+    {_STORED_VALUE_FAULTS}
+    UNION ALL
+    SELECT table_name, rule, column_name, record_id
+    FROM ({_STORED_REPEATS} UNION ALL ({CHECK_UNIQUE}) UNION ALL ({CHECK_FOREIGN_KEYS}))
+    WHERE table_name IN {tuple(table.name for table in CORE_TABLES)}
+"""
+
 LOAD_PAYROLL = f"""
     WITH {PAYROLL_LINES}
     SELECT line_id, outcome,

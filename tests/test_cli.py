@@ -8,7 +8,7 @@ import pytest
 
 from staffledger.cli import main
 from staffledger.queries.catalog import STANDARD_QUERIES
-from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL, PROJECTS
+from staffledger.sources.schemas import AUDIT_LOG, DEPARTMENTS, EMPLOYEES, PAYROLL, PROJECTS
 from tests.support import employee, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -67,6 +67,7 @@ def test_all_jobs_share_one_warehouse(warehouse, small_dir, tmp_path):
 @pytest.mark.parametrize(
     ("command", "column", "values"),
     [
+        ("check", "rule", ["too_long"]),
         ("promotions --as-of 2025-01-01", "seniority", ["Senior"]),
         ("monthly-report --month 2024-07-31", "total_net", [90]),
         ("monthly-report --month 2024-07-31 --legacy", "total_net", [90, 90]),
@@ -84,7 +85,8 @@ def test_questions_about_a_warehouse(warehouse, tmp_path, command, column, value
         DEPARTMENTS: [(1, "Depot", 1000), (2, "Yard", 1000)],
         EMPLOYEES: [employee(1, salary=100)],
         PAYROLL: [(1, 1, date(2024, 7, 1), 100, 0, 0, 10)],
-        PROJECTS: [(1, 2, "Gate", "Active")],
+        PROJECTS: [(1, 2, "Gate" * 26, "Active")],
+        AUDIT_LOG: [],
     }
     warehouse.adopt(write_tables(tmp_path / "input", tables), *tables)
     answer = tmp_path / "answer"

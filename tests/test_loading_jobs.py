@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 
 from staffledger.errors import SchemaMismatch, ValidationError
 from staffledger.operators.changes import audit_employee_changes
+from staffledger.operators.quality import constraint_violations
 from staffledger.operators.raises import Raise
 from staffledger.plans import loads, merges, salaries, setup
 from staffledger.sources import schemas
 from staffledger.sources.parquet import read_table
 from staffledger.sources.schemas import AUDIT_LOG, DEPARTMENTS, EMPLOYEES, PAYROLL
 from tests.awkward import awkward_tables
-from tests.support import bag, by_key, contents, frame, new_audit_entries, rows_of, write_tables
+from tests.support import (
+    bag,
+    by_key,
+    contents,
+    employee,
+    frame,
+    new_audit_entries,
+    rows_of,
+    write_tables,
+)
 
 PAY_DAY = date(2024, 6, 30)
 HIRE = {"first_name": "Kai", "last_name": "Example", "hire_date": "2024-07-01", "salary": "1.005"}
@@ -122,6 +132,37 @@ def test_a_late_correction_neither_beats_a_newer_one_nor_undoes_a_raise(spark, s
     assert final[2] == (110, "Late")
 
 
+def test_old_changes_neither_undo_a_raise_nor_revive_a_deleted_employee(spark, stocked):
+    def change(change_id, old_id, new_id, salary=None):
+        image = employee(new_id, salary) if new_id else {}
+        new = {f"new_{name}": value for name, value in image.items()}
+        return {"change_id": change_id, "old_employee_id": old_id, **new}
+
+    on_time = [change(20, 2, 2, salary=100), change(21, 3, None)]
+    late = [change(10, 2, 2, salary=1), change(11, 3, 3, salary=1), change(12, 4, 4, salary=1)]
+    merges.merge_employee_changes(stocked, frame(spark, schemas.EMPLOYEE_CHANGES, on_time))
+    salaries.adjust_salaries(stocked, Raise(10))
+    merges.merge_employee_changes(stocked, frame(spark, schemas.EMPLOYEE_CHANGES, on_time + late))
+    final = by_key(stocked.read(EMPLOYEES.name), "employee_id", "salary")
+    assert (final[2], final.get(3), final[4]) == (110, None, 1)
+
+
+def test_stored_tables_are_checked_against_every_kind_of_rule(spark):
+    rows = {
+        DEPARTMENTS: [(1, None, 5), (1, "d" * 101, 5), (2, "d" * 100, 5)],
+        EMPLOYEES: [employee(1, email=None), employee(2, email=None), employee(3, department_id=9)],
+    }
+    tables = {table.name: frame(spark, table, rows.get(table, [])) for table in schemas.CORE_TABLES}
+    assert sorted(rows_of(constraint_violations(tables))) == [
+        ("departments", "not_null", "department_name", 1),
+        ("departments", "primary_key", "department_id", 1),
+        ("departments", "too_long", "department_name", 1),
+        ("employees", "foreign_key", "department_id", 3),
+        ("employees", "unique", "email", 1),
+        ("employees", "unique", "email", 2),
+    ]
+
+
 def test_bonuses_are_paid_once_a_year_even_to_the_late_rated(spark, stocked, awkward_dir):
     ratings = read_table(spark, awkward_dir, schemas.RATINGS)
     stored = stocked.read(PAYROLL.name).count()

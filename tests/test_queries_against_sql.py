@@ -1,6 +1,7 @@
 """Every query with one exact answer gives the rows that its DuckDB statement gives."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -36,19 +37,25 @@ def check(spark, name, data_dir):
     return assert_matches_sql(STANDARD_QUERIES[name](spark, data_dir), data_dir, statement(name))
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, medium_dir, name):
-    assert check(spark, name, medium_dir) > 0
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def folder(request):
+    return request.param
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(spark, request, folder):
+    """The selected comparisons on one folder. Small jobs leave cores idle, so four overlap."""
+    data_dir = request.getfixturevalue(folder)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_same_rows(comparisons, folder, name):
+    row_count = comparisons[name].result()
+    assert row_count > 0 or folder == "empty_dir"
 
 
 @pytest.mark.parametrize("name", WITH_A_HEAVY_PATH)
