@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staffledger.operators.skew import lookup
-from staffledger.session import checkpoint
+from staffledger.session import checkpoint, stash
 
 Order = Sequence[Column | str]
 
@@ -99,7 +99,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, heavy:
     """
     if heavy:
         days = as_of_join(rows.select(key, day).distinct(), versions, key, day, heavy=False)
-        return lookup(rows, days, [key, day])
+        return lookup(rows, stash(days), [key, day])
     carried = [name for name in versions.columns if name not in (key, day)]
     versions = versions.select(key, day, F.struct(*carried).alias("_version"))
     is_row = F.col("_version").isNull()

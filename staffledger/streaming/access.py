@@ -12,7 +12,7 @@ from staffledger.operators import access, write_requests
 from staffledger.operators.changes import changed_employee
 from staffledger.session import checkpoint
 from staffledger.sources.warehouse import Transaction, Warehouse
-from staffledger.streaming.runner import start_stream
+from staffledger.streaming.runner import first_arrivals, start_stream
 
 DENIED_ACCESS_ALERTS = "denied_access_alerts"
 UNEXPLAINED_CHANGES, WRITE_COVER = "unexplained_changes", "write_request_cover"
@@ -34,10 +34,9 @@ def alert_on_denied_access(
     so a busy service account reaches the join as one row per window.
     """
     rights = range(len(access.RIGHTS))
+    requests = access.with_requested_right(access_log.where(F.col("user_name").isNotNull()))
     counts = (
-        access.with_requested_right(access_log.where(F.col("user_name").isNotNull()))
-        .select("request_id", "requested_at", "user", "right")
-        .dropDuplicates(["request_id"])
+        first_arrivals(requests.select("request_id", "requested_at", "user", "right"), "request_id")
         .groupBy("user", F.window("requested_at", window)["start"].alias("window_start"))
         .agg(
             F.count("*").alias("requests"),

@@ -12,7 +12,7 @@ from staffledger.operators.changes import audit_entries, deciding_changes
 from staffledger.operators.staff import staffing
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES
 from staffledger.sources.warehouse import Transaction, Warehouse
-from staffledger.streaming.runner import start_stream
+from staffledger.streaming.runner import first_arrivals, start_stream
 
 CHANGE_AUDIT = "change_audit"
 LIVE_EMPLOYEES = "live_employees"
@@ -27,7 +27,7 @@ def audit_changes(
     def append(transaction: Transaction, entries: DataFrame) -> None:
         transaction.append(CHANGE_AUDIT, entries)
 
-    entries = audit_entries(changes, "change_id").dropDuplicates(["change_id"])
+    entries = first_arrivals(audit_entries(changes, "change_id"), "change_id")
     warehouse.declare(CHANGE_AUDIT, entries.schema)
     return start_stream(entries, warehouse, CHANGE_AUDIT, append, every)
 
@@ -69,9 +69,9 @@ def track_budget_status(
     with warehouse.transaction() as transaction:
         if not transaction.has(OPENING_BALANCES):
             _open_balances(transaction)
+    sides = F.array(_booking("old", -1), _booking("new", 1)).alias("sides")
     movements = (
-        changes.select("change_id", F.array(_booking("old", -1), _booking("new", 1)).alias("sides"))
-        .dropDuplicates(["change_id"])
+        first_arrivals(changes.select("change_id", sides), "change_id")
         .select(F.inline("sides"))
         .where(F.col("is_active") & F.col("department_id").isNotNull())
         .groupBy("department_id")

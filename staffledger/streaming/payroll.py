@@ -15,7 +15,7 @@ from staffledger.operators.staff import in_known_department
 from staffledger.session import checkpoint
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES
 from staffledger.sources.warehouse import Transaction, Warehouse
-from staffledger.streaming.runner import start_stream
+from staffledger.streaming.runner import first_arrivals, start_stream
 
 LIVE_PAYROLL_REPORT = "live_payroll_report"
 LINES_RECEIVED, LINES_QUARANTINE = "live_payroll_lines", "live_payroll_quarantine"
@@ -37,7 +37,7 @@ def report_payroll(
     that the warehouse shows for the employee when the line arrives.
     """
     warehouse.declare(LIVE_PAYROLL_REPORT, StructType.fromDDL(_REPORT_COLUMNS))
-    new_lines = lines.dropDuplicates(["line_id"])
+    new_lines = first_arrivals(lines, "line_id")
     return start_stream(new_lines, warehouse, LIVE_PAYROLL_REPORT, _add_lines, every)
 
 

@@ -1,10 +1,12 @@
-"""Committing a stream's micro-batches to a warehouse."""
+"""Taking each row of a stream once, and committing its micro-batches to a warehouse."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +22,21 @@ STATE_SETTINGS = {
 }
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, however often and however late its copies come.
+
+    Spark shuffles every copy of a streamed row to one task before it drops any. Copies within one
+    Arrow batch are therefore dropped first, which thins a flood of repeats some thousandfold.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
+
+
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
