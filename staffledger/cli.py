@@ -74,6 +74,7 @@ _ARGUMENTS = {
     "--min-salary": {"type": _number, "help": "give the low-pay raise to salaries below this"},
     "--max-salary": {"type": _number, "help": "give the high-pay raise to salaries above this"},
     "--tenure-years": {"type": int, "help": "give the long-service raise from this tenure on"},
+    "--rebuild": {"action": "store_true", "help": "redo all months, not just those with new pay"},
     "--call-id": {"help": "a name that makes the call take effect only once"},
     "--every": {"help": 'keep running at an interval such as "1 minute" (default: catch up, stop)'},
     "--files-per-batch": {"type": int, "help": "largest number of new files in a micro-batch"},
@@ -309,10 +310,10 @@ def _headcount(run: Run) -> DataFrame:
     return headcount.optimal_headcount(*tables, requests)
 
 
-@_command("refresh-report", "--warehouse")
+@_command("refresh-report", "--warehouse", "--rebuild")
 def _refresh_report(run: Run) -> None:
     """Bring the stored report of all months up to date."""
-    reports.refresh_payroll_report(run.warehouse)
+    reports.refresh_payroll_report(run.warehouse, run.options.rebuild)
 
 
 @_command("pay-statements", "--warehouse")

@@ -1 +1,5 @@
-"""Transformations from DataFrames to a DataFrame. They commit nothing; the jobs in ``plans`` do."""
+"""Transformations from DataFrames to a DataFrame.
+
+They commit nothing; the jobs in ``plans`` do. Some start Spark jobs as soon as they are called, to
+look for heavy keys or to fix an intermediate result in the shared folder.
+"""

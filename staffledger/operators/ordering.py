@@ -78,16 +78,20 @@ def with_group_totals(
     return lookup(rows, F.broadcast(totals), [key])
 
 
-def with_percent_rank(rows: DataFrame, key: str, value: str, name: str, heavy: bool) -> DataFrame:
-    """Add the share of the group's other rows whose ``value`` is less, or 0 for a lone row."""
+def with_percent_ranks(rows: DataFrame, key: str, heavy: bool, **ranked: str) -> DataFrame:
+    """For each ``name=column``, add the share of the group's other rows that are strictly less.
+
+    A lone row ranks 0. A heavy group is ranked by its distinct values, so ties cost nothing.
+    """
     if not heavy:
-        return rows.withColumn(name, F.percent_rank().over(Window.partitionBy(key).orderBy(value)))
-    ties = F.col("count")
-    levels = rows.groupBy(key, value).count().withColumn("_up_to", ties)
-    levels = with_group_totals(levels, key, {"_size": F.sum(ties)}, heavy)
-    levels = with_running_totals(levels, [key], [value], ["_up_to"], heavy)
-    share = (F.col("_up_to") - ties) / F.greatest(F.col("_size") - 1, F.lit(1))
-    return lookup(rows, levels.select(key, value, share.alias(name)), [key, value])
+        group = Window.partitionBy(key)
+        return rows.withColumns(
+            {name: F.percent_rank().over(group.orderBy(column)) for name, column in ranked.items()}
+        )
+    result = rows
+    for name, column in ranked.items():
+        result = lookup(result, _ranked_values(rows, key, column, name), [key, column])
+    return result
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, heavy: bool) -> DataFrame:
@@ -116,6 +120,15 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, heavy:
     )
 
 
+def _ranked_values(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    ties = F.col("count")
+    values = rows.groupBy(key, column).count().withColumn("up_to", ties)
+    values = with_group_totals(values, key, {"size": F.sum(ties)}, heavy=True)
+    values = with_running_totals(values, [key], [column], ["up_to"], heavy=True)
+    share = (F.col("up_to") - ties) / F.greatest(F.col("size") - 1, F.lit(1))
+    return values.select(key, column, share.alias(name))
+
+
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort into range partitions, noting each row's slice and position.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from staffledger.functions.dates import tenure_months
 from staffledger.functions.money import Number, percent_of, round_to_cents, total, truncated_mean
 from staffledger.functions.text import full_name
 from staffledger.operators.bonuses import latest_ratings
-from staffledger.operators.ordering import with_group_totals, with_percent_rank
+from staffledger.operators.ordering import with_group_totals, with_percent_ranks
 from staffledger.operators.skew import by_key_weight
 from staffledger.operators.staff import active_staff, in_known_department
 
@@ -61,11 +62,7 @@ def retention_risk_after_raise(
 
     Everyone is ranked again, so people who get no raise can end up at a higher risk.
     """
-
-    def rank_twice(staff: DataFrame, heavy: bool) -> DataFrame:
-        ranked = _with_pay_rank(staff, heavy)
-        return with_percent_rank(ranked, "department_id", "new_salary", "new_percentile", heavy)
-
+    rank_twice = partial(_with_pay_rank, new_percentile="new_salary")
     salary, transition = F.col("salary"), _in_transition(as_of)
     raised = round_to_cents(salary + percent_of(salary, policy.LOW_PAY_RAISE))
     staff = active_staff(employees).withColumn(
@@ -121,8 +118,8 @@ def top_performers_at_risk(
     return in_known_department(shortlist.where(F.col("place") <= places), departments)
 
 
-def _with_pay_rank(staff: DataFrame, heavy: bool) -> DataFrame:
-    return with_percent_rank(staff, "department_id", "salary", "salary_percentile", heavy)
+def _with_pay_rank(staff: DataFrame, heavy: bool, **further: str) -> DataFrame:
+    return with_percent_ranks(staff, "department_id", heavy, salary_percentile="salary", **further)
 
 
 def _in_transition(as_of: date | None) -> Column:

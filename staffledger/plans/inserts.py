@@ -11,6 +11,7 @@ from staffledger.functions.fields import default_value
 from staffledger.operators.changes import audit_entries
 from staffledger.operators.ordering import Order, with_consecutive_ids
 from staffledger.operators.payments import PAY_MONTH
+from staffledger.operators.skew import lookup
 from staffledger.plans.layouts import in_month_order
 from staffledger.sources.schemas import AUDIT_LOG, Table
 from staffledger.sources.warehouse import Snapshot, Transaction
@@ -35,7 +36,7 @@ def not_yet_in(tables: Snapshot, ledger: str, rows: DataFrame, *key: str) -> Dat
     """The rows whose key no earlier run has entered in the table ``ledger``."""
     if not tables.has(ledger):
         return rows
-    return rows.join(tables.read(ledger), list(key), "left_anti").select(*rows.columns)
+    return lookup(rows, tables.read(ledger), key, "left_anti")
 
 
 def insert(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:

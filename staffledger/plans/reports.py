@@ -17,16 +17,18 @@ SALARY_HISTORY, HISTORY_QUARANTINE = "salary_history", "history_quarantine"
 PEOPLE_PAID_SKETCHES = "people_paid_sketches"
 
 
-def refresh_payroll_report(warehouse: Warehouse) -> None:
+def refresh_payroll_report(warehouse: Warehouse, rebuild: bool = False) -> None:
     """Keep the report for every month current, recomputing only the months that gained payments.
 
     The first run writes all months. Payroll only grows and its ids only rise, so later runs find
     the new payments after the last id that they reported. ``refreshed`` marks recomputed months.
+    Untouched months keep the departments that people were in when they were reported; ``rebuild``
+    writes all months again under today's.
     """
     with warehouse.transaction() as transaction:
         payroll = transaction.read(PAYROLL.name)
         reported_up_to = transaction.progress(PAYROLL_REPORT)
-        if reported_up_to is None:
+        if rebuild or reported_up_to is None:
             report = _report_rows(transaction, payroll, refreshed=False)
             transaction.replace(PAYROLL_REPORT, report, partition_by=PAY_MONTH)
             transaction.mark_done(PAYROLL_REPORT, greatest_id(payroll, PAYROLL))

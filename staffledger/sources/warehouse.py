@@ -121,10 +121,10 @@ class Transaction(Snapshot):
         self._tables[name] = StoredTable(rows.schema.jsonValue(), folders, partition_by)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add ``rows`` to a table and return them as written. ``partition_by`` shapes a new one."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table, creating it if need be, and return them as written."""
         if name not in self._tables:
-            return self.replace(name, rows, partition_by)
+            return self.replace(name, rows)
         table = self._without_upserts(name)
         columns = StructType.fromJson(table.schema).names
         folders = self._write(name, rows.select(*columns), table.partition_by)

@@ -67,7 +67,7 @@ def test_ties_share_a_rank(spark, heavy):
         return sum(amount < own for amount in amounts) / max(len(amounts) - 1, 1)
 
     rows = frame(spark, "id bigint, team bigint, amount bigint", known)
-    result = ordering.with_percent_rank(rows, "team", "amount", "rank", heavy)
+    result = ordering.with_percent_ranks(rows, "team", heavy, rank="amount")
     assert by_key(result, "id", "rank") == {key: share_below(*rest) for key, *rest in known}
 
 

@@ -99,6 +99,15 @@ def test_a_refresh_rewrites_only_the_touched_months(spark, warehouse, small_dir,
     assert warehouse.snapshot().version == tables.version
 
 
+def test_a_rebuild_charges_all_months_to_todays_departments(warehouse, small_dir):
+    reports.refresh_payroll_report(warehouse.adopt(small_dir, *REPORT_TABLES))
+    with warehouse.transaction() as transaction:
+        moved = transaction.read(EMPLOYEES.name).withColumn("department_id", F.lit(1).cast("long"))
+        transaction.replace(EMPLOYEES.name, moved)
+    reports.refresh_payroll_report(warehouse, rebuild=True)
+    assert set(rows_of(warehouse.read(reports.PAYROLL_REPORT), "department_id")) == {(1,)}
+
+
 def test_statements_lie_in_a_folder_per_year(warehouse, small_dir):
     reports.write_pay_statements(warehouse.adopt(small_dir, PAYROLL, EMPLOYEES))
     folders = files_by_partition(warehouse.read(reports.PAY_STATEMENTS))

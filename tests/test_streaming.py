@@ -13,6 +13,7 @@ from staffledger.sources import warehouse as warehouse_module
 from staffledger.sources.parquet import read_feed, read_table
 from staffledger.sources.schemas import (
     ACCESS_LOG,
+    CORE_TABLES,
     EMPLOYEE_CHANGES,
     FEEDS,
     PAYROLL_INTAKE,
@@ -133,6 +134,25 @@ def test_a_late_request_withdraws_the_changes_that_it_explains(warehouse, inbox)
     assert unexplained() == [1, 4]
 
 
+def test_a_stream_whose_batches_match_nothing_still_resumes(warehouse, inbox, empty_dir):
+    warehouse.adopt(empty_dir, *CORE_TABLES)
+    for key in (1, 2):
+        hire = {"change_id": key, "new_department_id": key, "new_is_active": True}
+        inbox.deliver(EMPLOYEE_CHANGES, [hire])
+        employees.track_budget_status(warehouse, inbox.stream(EMPLOYEE_CHANGES)).awaitTermination()
+    assert warehouse.read(employees.BUDGET_STATUS).isEmpty()
+
+
+def test_bad_payroll_lines_are_quarantined_once(stocked, inbox):
+    # The unreadable date is made up for the test.
+    lines = [(1, 1, 1, "soon", "1", "0", "0", "0"), (2, 1, 404, "2024-07-01", "1", "0", "0", "0")]
+    for _ in range(2):
+        inbox.deliver(PAYROLL_INTAKE, lines)
+        payroll.report_payroll(stocked, inbox.stream(PAYROLL_INTAKE)).awaitTermination()
+    quarantined = rows_of(stocked.read(payroll.LINES_QUARANTINE), "line_id", "reason")
+    assert sorted(quarantined) == [(1, "bad_value"), (2, "unknown_employee")]
+
+
 def test_a_missing_feed_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(UnknownTable, match="access_log"):
         read_feed(spark, str(tmp_path), ACCESS_LOG)
