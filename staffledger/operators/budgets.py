@@ -38,7 +38,7 @@ _LARGEST_CAP = 10_000_000
 def budget_compliance(
     requests: DataFrame, employees: DataFrame, departments: DataFrame
 ) -> DataFrame:
-    """Judge each request alone: its department's bill, raised by its percentage, against budget.
+    """Check each request alone: its department's bill, raised by its percentage, against budget.
 
     An unknown or unstaffed department has no amounts, and what is unknown raises no alert.
     """

@@ -89,7 +89,7 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "l
 def salted_join(rows: DataFrame, other: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
     """An inner, left or anti join in which the rows of heavy keys are dealt out by ``row_id``.
 
-    Adaptive execution judges partitions by their compressed size. A few narrow columns of one key
+    Adaptive execution measures partitions by their compressed size. A few narrow columns of one key
     compress so well that it can overlook them, which is the case when payroll meets employees.
     Only the heavy keys' rows of ``other`` are repeated, once per salt.
     """

@@ -22,21 +22,37 @@ def greatest_id(rows: DataFrame, table: Table) -> int:
     return rows.agg(F.max(table.key)).first()[0] or 0
 
 
-def last_stored_id(tables: Snapshot, table: Table) -> int:
-    """The greatest key in a table, or 0 if it is empty or doesn't exist yet."""
-    return greatest_id(tables.read(table.name), table) if tables.has(table.name) else 0
+def last_stored_id(transaction: Transaction, table: Table) -> int:
+    """The greatest key in a table, or 0 if it is empty or doesn't exist yet.
 
-
-def with_next_ids(tables: Snapshot, table: Table, rows: DataFrame, order: Order) -> DataFrame:
+    The answer is noted as a lower bound for next time, so Parquet statistics skip the older files.
+    """
+    if not transaction.has(table.name):
+        return 0
+    rows, step = transaction.read(table.name), f"{table.name} ids"
+    bound = transaction.progress(step)
+    recent = 0 if bound is None else greatest_id(rows.where(F.col(table.key) >= bound), table)
+    greatest = recent or greatest_id(rows, table)
+    transaction.mark_done(step, greatest)
+    return greatest
+
+
+def with_next_ids(
+    transaction: Transaction, table: Table, rows: DataFrame, order: Order
+) -> DataFrame:
     """Give ``rows`` consecutive keys after the greatest stored one. Gaps are not reused."""
-    return with_consecutive_ids(rows, table.key, order, after=last_stored_id(tables, table))
+    return with_consecutive_ids(rows, table.key, order, after=last_stored_id(transaction, table))
 
 
 def not_yet_in(tables: Snapshot, ledger: str, rows: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key no earlier run has entered in the table ``ledger``."""
+    """The rows whose key no earlier run has entered in the table ``ledger``.
+
+    Entries below the least key on offer can't match, so the scan skips their files.
+    """
     if not tables.has(ledger):
         return rows
-    return lookup(rows, tables.read(ledger), key, "left_anti")
+    least = rows.agg(F.min(key[0])).scalar()
+    return lookup(rows, tables.read(ledger).where(F.col(key[0]) >= least), key, "left_anti")
 
 
 def insert(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
@@ -44,7 +60,7 @@ def insert(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame
     absent = [field for field in table.fields if field.name not in rows.columns]
     filled = rows.withColumns({field.name: default_value(field) for field in absent})
     declared = filled.select(*table.columns)
-    if transaction.has(table.name) and PAY_MONTH in transaction.read(table.name).columns:
+    if transaction.partition_column(table.name) == PAY_MONTH:
         declared = in_month_order(declared)
     return transaction.append(table.name, declared).select(*table.columns)
 

@@ -63,7 +63,7 @@ def post_bonuses(warehouse: Warehouse, ratings: DataFrame, pay_date: date) -> Da
 
     Everyone gets one bonus a year, so a rerun pays only people whose rating was filed since.
     """
-    entitlement = ("employee_id", "bonus_year")
+    entitlement = ("bonus_year", "employee_id")
     with warehouse.transaction() as transaction:
         earned = bonus_payments(ratings, transaction.read(EMPLOYEES.name), pay_date)
         earned = earned.withColumn("bonus_year", F.lit(pay_date.year))

@@ -58,12 +58,20 @@ def run_adjustments(
 ) -> dict[str, ValidationError]:
     """Apply raises in order, each as its own transaction, and return the errors by call id.
 
-    A call that fails leaves no trace and doesn't stop the next. A restart skips committed calls.
+    A call that fails leaves no trace and doesn't stop the next. A restart goes on after the last
+    committed call, so one that was refused before it can't take effect out of order.
     """
-    failures = {}
-    for call_id, terms in calls.items():
+    snapshot, call_ids = warehouse.snapshot(), list(calls)
+    committed = {call_id for call_id in calls if snapshot.is_done(_call_step(call_id))}
+    resume_at = max((call_ids.index(call_id) + 1 for call_id in committed), default=0)
+    failures = {
+        call_id: ValidationError("refused in an earlier run")
+        for call_id in call_ids[:resume_at]
+        if call_id not in committed
+    }
+    for call_id in call_ids[resume_at:]:
         try:
-            adjust_salaries(warehouse, terms, as_of, user, call_id)
+            adjust_salaries(warehouse, calls[call_id], as_of, user, call_id)
         except ValidationError as error:
             failures[call_id] = error
     return failures
@@ -112,11 +120,15 @@ def apply_raise_requests(
             return
 
 
+def _call_step(call_id: str) -> str:
+    return f"raise {call_id}"
+
+
 def _claim_call(transaction: Transaction, call_id: str | None) -> bool:
     """Record a named call in the transaction. False if an earlier commit already holds it."""
     if call_id is None:
         return True
-    step = f"raise {call_id}"
+    step = _call_step(call_id)
     is_new = not transaction.is_done(step)
     transaction.mark_done(step)
     return is_new

@@ -57,6 +57,10 @@ class Snapshot:
         """Whether the table exists."""
         return name in self._tables
 
+    def partition_column(self, name: str) -> str | None:
+        """The column by which a table is divided into folders, if there is one."""
+        return self._tables[name].partition_by if name in self._tables else None
+
     def progress(self, step: str) -> int | None:
         """How far a step has got, such as a stream's last micro-batch, or None if it never ran."""
         return self._steps.get(step)

@@ -81,7 +81,7 @@ def find_unexplained_changes(
 
 
 def _match_batch(transaction: Transaction, batch: DataFrame) -> None:
-    """Judge the new changes against all requests so far, and the open ones against the new."""
+    """Check the new changes against all requests so far, and the open ones against the new."""
     still_open = transaction.read(UNEXPLAINED_CHANGES)
     is_change = F.col("change_id").isNotNull()
     new_cover = transaction.append(WRITE_COVER, write_requests.write_cover(batch.where(~is_change)))

@@ -147,6 +147,18 @@ def test_old_changes_neither_undo_a_raise_nor_revive_a_deleted_employee(spark, s
     assert (final[2], final.get(3), final[4]) == (110, None, 1)
 
 
+def test_new_ids_follow_the_greatest_stored_one_even_after_deletions(spark, warehouse, empty_dir):
+    def hire(email):
+        setup.insert_values(warehouse, EMPLOYEES, [{**HIRE, "email": email}])
+        return by_key(warehouse.read(EMPLOYEES.name), "email", "employee_id")[email]
+
+    warehouse.adopt(empty_dir, EMPLOYEES, DEPARTMENTS)
+    assert [hire(email) for email in "abc"] == [1, 2, 3]
+    deletions = [{"change_id": key, "old_employee_id": key} for key in (2, 3)]
+    merges.merge_employee_changes(warehouse, frame(spark, schemas.EMPLOYEE_CHANGES, deletions))
+    assert hire("d") == 2
+
+
 def test_stored_tables_are_checked_against_every_kind_of_rule(spark):
     rows = {
         DEPARTMENTS: [(1, None, 5), (1, "d" * 101, 5), (2, "d" * 100, 5)],

@@ -91,6 +91,14 @@ def test_a_series_reports_its_failures_and_resumes_after_a_stop(staffed_with):
     assert logged == {1: 1, 2: 2, 3: 1, 4: 2}
 
 
+def test_a_restart_does_not_apply_a_refused_call_out_of_order(staffed_with):
+    warehouse = staffed_with(employee(1, 9 * 10**15))
+    calls = {"too large": Raise(100), "cut": Raise(-90)}
+    for _ in range(2):
+        assert list(salaries.run_adjustments(warehouse, calls)) == ["too large"]
+        assert rows_of(warehouse.read(EMPLOYEES.name), "salary") == [(9 * 10**14,)]
+
+
 def test_a_queue_logs_every_step_and_not_the_net_effect(spark, staffed_with):
     warehouse = staffed_with(employee(1, 100))
     requests = [(3, 1, -50), (1, None, 100), (2, 1, 0), (4, 2, 10), (5, 1, None)]
