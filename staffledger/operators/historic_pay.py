@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffledger.functions.money import TOTAL
+from staffledger.functions.dates import month_start, months_apart
+from staffledger.functions.money import TOTAL, or_zero
 from staffledger.functions.pay import report_totals
 from staffledger.operators.history import employee_history, last_states
 from staffledger.operators.ordering import as_of_join
-from staffledger.operators.payments import PAY_MONTH, pay_month
+from staffledger.operators.payments import PAY_MONTH, paid_between, pay_month
 from staffledger.operators.payroll_reports import report_figures
 from staffledger.operators.skew import key_classes, union_all
 
@@ -44,6 +46,47 @@ def payroll_salary_mismatch(payroll: DataFrame, audit_log: DataFrame) -> DataFra
     )
 
 
+def back_pay_owed(
+    payroll: DataFrame,
+    audit_log: DataFrame,
+    employees: DataFrame,
+    first_month: date,
+    last_month: date,
+) -> DataFrame:
+    """The months in which an active employee's base pay, net of reversals, fell short.
+
+    Every month after that of hiring is due, at the salary that was in force when the month began.
+    Each side is first reduced to one row per employee and month, so no account is heavy.
+    """
+    key = ["employee_id", PAY_MONTH]
+    first_due = month_start(F.greatest(F.add_months("hire_date", 1), F.lit(first_month)))
+    months = F.sequence(F.lit(0), months_apart(first_due, F.lit(last_month)))
+    due = (
+        employees.where(F.col("is_active") & (first_due <= last_month))
+        .withColumn("month", F.explode(months))
+        .select("employee_id", F.add_months(first_due, "month").alias(PAY_MONTH))
+    )
+    next_month = F.add_months(month_start(F.to_date("modified_date")), 1).alias(PAY_MONTH)
+    opening = last_states(employee_history(audit_log), next_month).select(*key, "salary")
+    paid = (
+        paid_between(payroll, first_month, last_month)
+        .groupBy("employee_id", pay_month())
+        .agg(F.sum("base_salary").alias("paid"))
+    )
+    salary, base_paid = F.col("salary"), or_zero("paid")
+    return (
+        as_of_join(due, opening, *key, heavy=False)
+        .join(paid, key, "left")
+        .where(base_paid < salary)
+        .select(
+            *key,
+            salary.alias("salary_due"),
+            base_paid.cast(TOTAL).alias("base_paid"),
+            (salary - base_paid).cast(TOTAL).alias("shortfall"),
+        )
+    )
+
+
 def _with_state_in_force(
     payments: DataFrame, audit_log: DataFrame, *columns: str
 ) -> Iterator[DataFrame]:

@@ -114,6 +114,31 @@ def audit_trail_gaps(audit_log: DataFrame) -> DataFrame:
     )
 
 
+def overdue_raises(
+    audit_log: DataFrame, employees: DataFrame, as_of: date, months: int
+) -> DataFrame:
+    """Active employees whom the log shows without a raise for at least ``months`` up to ``as_of``.
+
+    The wait of someone who never had one counts from their first logged salary.
+    """
+
+    def pair_up(entries: DataFrame, heavy: bool) -> DataFrame:
+        paid = entries.where(F.col("salary").isNotNull() & _dated_up_to(F.lit(as_of)))
+        return with_previous(paid, _EMPLOYEE, _ORDER, "before", F.col("salary"), heavy)
+
+    day = F.to_date("modified_date")
+    last_raise = F.max(F.when(F.col("salary") > F.col("before"), day))
+    waited = months_apart(F.coalesce(last_raise, F.min(day)), F.lit(as_of))
+    waiting = (
+        _per_employee(audit_log, ["salary"], pair_up)
+        .groupBy(*_EMPLOYEE)
+        .agg(last_raise.alias("last_raise_on"), waited.alias("months_waited"))
+        .where(F.col("months_waited") >= months)
+    )
+    active = employees.where("is_active").select("employee_id", "department_id", "salary")
+    return active.join(waiting, "employee_id")
+
+
 def workforce_as_of(audit_log: DataFrame, employees: DataFrame, day: date) -> DataFrame:
     """Who was on file at the end of ``day``, with their salary and department then, and pay now."""
     today = employees.select("employee_id", F.col("salary").alias("current_salary"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffledger.operators import access, changes, historic_pay, history
 from staffledger.plans import merges, reports
-from staffledger.queries.standard import FIRST_MONTH, LAST_MONTH, scratch_warehouse
+from staffledger.queries.standard import AS_OF, FIRST_MONTH, LAST_MONTH, scratch_warehouse
 from staffledger.sources.parquet import read_table, read_tables
 from staffledger.sources.schemas import (
     ACCESS_LOG,
@@ -82,6 +82,18 @@ def payroll_salary_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return historic_pay.payroll_salary_mismatch(*read_tables(spark, data_dir, PAYROLL, AUDIT_LOG))
 
 
+def back_pay_owed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What active employees are owed for months since January 2022 that were paid short."""
+    tables = read_tables(spark, data_dir, PAYROLL, AUDIT_LOG, EMPLOYEES)
+    return historic_pay.back_pay_owed(*tables, FIRST_MONTH, LAST_MONTH)
+
+
+def overdue_raises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active employees who have gone fifteen months or more without a raise."""
+    tables = read_tables(spark, data_dir, AUDIT_LOG, EMPLOYEES)
+    return history.overdue_raises(*tables, AS_OF, months=15)
+
+
 def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request, and whether one of the user's roles covers it."""
     return access.access_review(*read_tables(spark, data_dir, ACCESS_LOG, ROLE_MEMBERS))

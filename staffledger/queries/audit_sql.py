@@ -201,6 +201,40 @@ PAYROLL_SALARY_MISMATCH = f"""
     FROM payments_then WHERE base_salary > 0 AND base_salary <> salary
 """
 
+BACK_PAY_OWED = f"""
+    WITH {_HISTORY},
+    months AS (
+        SELECT CAST(DATE '2022-01-01' + to_months(CAST(number AS INTEGER)) AS DATE) AS pay_month
+        FROM range(30) AS numbers(number)
+    ), due AS (
+        SELECT employee_id, pay_month, arg_max_null(history.salary, place) AS salary_due
+        FROM employees JOIN history USING (employee_id)
+        JOIN months ON pay_month > last_day(hire_date) AND pay_month > modified_date
+        WHERE is_active GROUP BY employee_id, pay_month
+    ), paid AS (
+        SELECT employee_id, CAST(date_trunc('month', pay_date) AS DATE) AS pay_month, base_salary
+        FROM payroll
+    )
+    SELECT employee_id, pay_month, salary_due, coalesce(sum(base_salary), 0) AS base_paid,
+           salary_due - base_paid AS shortfall
+    FROM due LEFT JOIN paid USING (employee_id, pay_month)
+    GROUP BY employee_id, pay_month, salary_due HAVING shortfall > 0
+"""
+
+OVERDUE_RAISES = f"""
+    WITH {_HISTORY},
+    steps AS (
+        SELECT employee_id, CAST(modified_date AS DATE) AS logged_on,
+               salary > lag(salary) OVER (PARTITION BY employee_id ORDER BY place) AS is_raise
+        FROM history WHERE salary IS NOT NULL AND modified_date < DATE '2024-07-01'
+    )
+    SELECT employee_id, department_id, salary, max(logged_on) FILTER (is_raise) AS last_raise_on,
+           date_diff('month', coalesce(last_raise_on, min(logged_on)), DATE '2024-06-30')
+               AS months_waited
+    FROM employees JOIN steps USING (employee_id) WHERE is_active
+    GROUP BY employee_id, department_id, salary HAVING months_waited >= 15
+"""
+
 ACCESS_REVIEW = f"""
     WITH {REVIEWED_REQUESTS}
     SELECT request_id, requested_at, user_name, privilege, object_name, granted FROM reviewed

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that losing an executor can't alter them."""
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return rows.checkpoint()
 

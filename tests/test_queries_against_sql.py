@@ -19,6 +19,7 @@ WITH_A_HEAVY_PATH = [
     "payroll_year_to_date",
     "salary_history",
     "audit_trail_gaps",
+    "overdue_raises",
     "payroll_by_historic_department",
     "payroll_salary_mismatch",
     "payroll_report_reconciliation",
