@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,23 +12,26 @@ from staffledger.operators.retention import retention_risk
 from staffledger.operators.staff import active_employees, department_payroll_summary
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES
 
+STANDARD_VIEWS = ("active_employees", "department_payroll_summary", "retention_risk")
 
-def register_views(tables: Mapping[str, DataFrame], as_of: date | None = None) -> None:
-    """Register ``tables``, which include employees and departments, and three views by name.
 
-    The views are ``active_employees``, ``department_payroll_summary`` and ``retention_risk``.
-    """
-    employees, departments = tables[EMPLOYEES.name], tables[DEPARTMENTS.name]
-    views = {
-        "active_employees": active_employees(employees, departments),
-        "department_payroll_summary": department_payroll_summary(employees, departments),
-        "retention_risk": retention_risk(employees, departments, as_of),
-    }
-    for name, rows in {**tables, **views}.items():
+def register_views(
+    tables: Mapping[str, DataFrame],
+    as_of: date | None = None,
+    views: Iterable[str] = STANDARD_VIEWS,
+) -> None:
+    """Register ``tables``, which include employees and departments, and the ``views`` by name."""
+    builders = (active_employees, department_payroll_summary, partial(retention_risk, as_of=as_of))
+    build = dict(zip(STANDARD_VIEWS, builders))
+    built = {name: build[name](tables[EMPLOYEES.name], tables[DEPARTMENTS.name]) for name in views}
+    for name, rows in {**tables, **built}.items():
         rows.createOrReplaceTempView(name)
 
 
 def run_sql(tables: Mapping[str, DataFrame], text: str, as_of: date | None = None) -> DataFrame:
-    """Answer a caller's SQL over the tables and the standard views."""
-    register_views(tables, as_of)
+    """Answer a caller's SQL over the tables and the standard views.
+
+    Setting up the retention view runs jobs, so only the views that the text names are built.
+    """
+    register_views(tables, as_of, [name for name in STANDARD_VIEWS if name in text.lower()])
     return tables[EMPLOYEES.name].sparkSession.sql(text)

@@ -153,6 +153,16 @@ def test_bad_payroll_lines_are_quarantined_once(stocked, inbox):
     assert sorted(quarantined) == [(1, "bad_value"), (2, "unknown_employee")]
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(warehouse, inbox):
+    hire = {"change_id": 1, "new_employee_id": 1, "new_salary": 5}
+    inbox.deliver(EMPLOYEE_CHANGES, [hire] * 30_000)
+    query = employees.audit_changes(warehouse, inbox.stream(EMPLOYEE_CHANGES))
+    query.awaitTermination()
+    assert warehouse.read(employees.CHANGE_AUDIT).count() == 1
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 30
+
+
 def test_a_missing_feed_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(UnknownTable, match="access_log"):
         read_feed(spark, str(tmp_path), ACCESS_LOG)
