@@ -79,6 +79,18 @@ def test_only_the_named_partitions_are_replaced(warehouse, pairs):
     assert by_key(warehouse.read("table"), "key", "value") == {1: "e", 11: "b", 3: "f"}
 
 
+def test_compacting_keeps_the_rows_and_the_partitions(warehouse, pairs):
+    with warehouse.transaction() as transaction:
+        transaction.replace("table", pairs((1, "a"), (2, "b")), partition_by="key")
+        transaction.append("table", pairs((1, "c")))
+    before = contents(warehouse)
+    with warehouse.transaction() as transaction:
+        transaction.compact("table")
+    assert contents(warehouse) == before
+    assert warehouse.snapshot().partition_column("table") == "key"
+    assert len({path.split("/key=")[0] for path in warehouse.read("table").inputFiles()}) == 1
+
+
 def test_upserts_read_the_same_before_and_after_they_are_folded_in(warehouse, pairs, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 3)
     expected = {1: "a", 2: "b", 3: None}
