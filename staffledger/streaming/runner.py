@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staffledger.session import apply_defaults
 from staffledger.sources.warehouse import Transaction, Warehouse
 
 # Without a watermark the state keeps growing, so it belongs on disk and not on the heap.
@@ -74,11 +75,9 @@ def start_stream(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, while a query copies its settings."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+    applied = apply_defaults(spark, STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for name in applied:
+            spark.conf.unset(name)
