@@ -24,6 +24,7 @@ from staffledger.llm.pii_patterns import (
     GIVEN_NAMES,
     NAME_SHAPES,
     SHAPES,
+    any_mention_pattern,
     entity_pattern,
     surname_pattern,
 )
@@ -67,9 +68,7 @@ def replace_pii(
     next_names = _rotate_names(given_names, key)
     texts = spread(keyed_texts(docs))
     text = F.col("text")
-    has_mention = text.rlike("".join(entity_pattern(next_names))) | text.rlike(
-        surname_pattern(next_names)
-    )
+    has_mention = text.rlike(any_mention_pattern(next_names))
     touched = materialize(_split_at_mentions(texts.where(has_mention), list(next_names)))
     mentions = materialize(_classify_mentions(touched, list(next_names)))
     surrogates = _assign_surrogates(mentions.select(_ENTITY).distinct(), key, next_names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import ascii_lowercase
 
 # Common given names that are not ordinary words as well. A surrogate comes from its name's own list.
 GIVEN_NAMES = {
@@ -25,6 +26,8 @@ _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora S
 # Chinese and Japanese set no spaces, so their signs may touch an entity.
 _WORD_CHARACTER = r"[\p{Ll}\p{Lu}\p{N}_]"
 _START, _END = f"(?<!{_WORD_CHARACTER})", f"(?!{_WORD_CHARACTER})"
+# No entity starts at or within a plain lower-case word. Tested first, this dismisses most places.
+_NOT_PLAIN = f"(?<![{ascii_lowercase}])(?![{ascii_lowercase}]{{0,31}}+[,.]? )"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _HEXTETS = f"{_HEXTET}(?::{_HEXTET}){{0,5}}"
@@ -61,13 +64,22 @@ def _any_of(words: Iterable[str]) -> str:
     return rf"(?=\p{{Lu}})(?:{'|'.join(rf'\Q{word}\E' for word in words)})"
 
 
+def _introduced_surname(given_names: Iterable[str]) -> str:
+    opener = rf"(?:{_any_of(_TITLES)}\.?|{_any_of(given_names)})"
+    return rf"(?:{opener} ){{1,4}}+(?:\p{{Lu}}\. )?({_SURNAME})"
+
+
 def surname_pattern(given_names: Iterable[str]) -> str:
     """Captures the capitalised word after a title or given names, and any middle initial."""
-    opener = rf"(?:{_any_of(_TITLES)}\.?|{_any_of(given_names)})"
-    return rf"{_START}(?:{opener} ){{1,4}}+(?:\p{{Lu}}\. )?({_SURNAME}){_END}"
+    return f"{_NOT_PLAIN}{_START}{_introduced_surname(given_names)}{_END}"
 
 
 def entity_pattern(given_names: Iterable[str]) -> tuple[str, str]:
-    """The pattern of all entities, in two halves between which more alternatives may go."""
+    """The pattern of all entities but surnames, in two halves between which those may be listed."""
     alternatives = "|".join([*SHAPES.values(), _ASSIGNED_SECRET, _any_of(given_names)])
-    return f"{_START}(?:{alternatives}", f"){_END}|{_HONOURED_NAME}"
+    return f"{_NOT_PLAIN}(?:{_START}(?:{alternatives}", f"){_END}|{_HONOURED_NAME})"
+
+
+def any_mention_pattern(given_names: Iterable[str]) -> str:
+    """Matches somewhere in a text exactly if it holds an entity or a surname."""
+    return f"|{_introduced_surname(given_names)}".join(entity_pattern(given_names))
