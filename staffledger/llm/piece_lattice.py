@@ -26,13 +26,15 @@ _SPACE_MARK = "▁"
 _NO_PIECE = -1
 # As in SentencePiece, a character without a piece scores this far below the worst piece.
 _UNKNOWN_PENALTY = 10.0
+# The first merges mostly vanish into later ones, so the head of the distribution is flattened.
+_FIRST_MERGE_RANK = 256
 
 
 class PieceModel:
     """A SentencePiece model's pieces as a byte trie, with a log-probability for each.
 
     A unigram model's scores are log-probabilities and are used as they are. A BPE model's only rank
-    its pieces by frequency, so they are turned into log-probabilities by Zipf's law.
+    its pieces by frequency, so they are turned into log-probabilities by the Zipf-Mandelbrot law.
     """
 
     def __init__(self, processor: SentencePieceProcessor):
@@ -89,7 +91,7 @@ class PieceModel:
         are_ranks = (scores == np.round(scores)).all()
         if not are_ranks:
             return scores
-        weights = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))
+        weights = 1 / (_FIRST_MERGE_RANK + np.argsort(np.argsort(-scores, kind="stable")))
         return np.log(weights / weights.sum())
 
 
