@@ -32,6 +32,7 @@ class RandomPage:
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random = words, random
         self._style = random.choice(["tags", "tags", "names", "names", "bare"])
+        self._bare_box = random.choice(["<div>{}</div>", "<table><tr><td>{}</td></tr></table>"])
         self.main_blocks: set[str] = set()
         headline = self._main(3, 12)
         article = self._article(headline)
@@ -117,7 +118,7 @@ class RandomPage:
         if self._style == "tags" and part in _TAG_OF_PART and part != "comments":
             return f"<{_TAG_OF_PART[part]}>{content}</{_TAG_OF_PART[part]}>"
         if self._style == "bare":
-            return f"<div>{content}</div>"
+            return self._bare_box.format(content)
         tag = _TAG_OF_PART.get(part, "div") if self._chance(0.2) else "div"
         return f'<{tag} class="{self._random.choice(PART_WORDS[part].split())}">{content}</{tag}>'
 
