@@ -6,9 +6,10 @@ in parallel, and a long queue is taken in waves of bounded length, so no task ev
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.functions import policy
@@ -18,27 +19,53 @@ from staffledger.functions.money import TOTAL, percent_of, whole_quotient
 from staffledger.operators.ordering import with_running_totals
 from staffledger.operators.raises import TERM_FIELDS
 from staffledger.operators.skew import by_key_weight, lookup, union_all
-from staffledger.operators.staff import staffed_budgets
+from staffledger.operators.staff import active_staff, staffed_budgets
 from staffledger.session import checkpoint, stash
 
-# Requests per queue and wave. A wave of raises is attached to every employee, so it is short, and
-# Spark trims queues before shuffling them only up to rank 1000. Approvals are held per department.
-RAISE_WAVE = 999
+# Requests per queue and wave. A wave of raises is attached to every employee, so it is short.
+# Approvals are held per department.
+RAISE_WAVE = 500
 APPROVAL_WAVE = 50_000
 
 
-def end_of_wave(requests: DataFrame, wave_size: int = RAISE_WAVE) -> int | None:
-    """The first request id at which some queue exceeds ``wave_size``, or None if none does.
+def concerning_someone(requests: DataFrame, employees: DataFrame) -> DataFrame:
+    """The requests for the whole company, or for a department that has active staff."""
+    staffed = active_staff(employees).select("department_id").distinct()
+    everyone = requests.sparkSession.range(1).select(F.lit(None).cast("bigint"))
+    return lookup(requests, staffed.union(everyone), ["department_id"], "left_semi")
 
-    Each department has a queue, and the company-wide requests form one more.
+
+def raise_waves(requests: DataFrame, wave_size: int = RAISE_WAVE) -> Iterator[DataFrame]:
+    """Cut requests, in order of id, into waves that hold under twice ``wave_size`` of any queue.
+
+    Each department has a queue, and the company-wide requests form one more. The queues are divided
+    into stretches of ``wave_size`` once. A wave then ends as soon as it holds a whole stretch.
     """
-    place = F.row_number().over(Window.partitionBy("department_id").orderBy("request_id"))
-    overflow = requests.withColumn("place", place).where(F.col("place") == wave_size + 1)
-    return overflow.agg(F.min("request_id")).first()[0]
+    if _longest_queue(requests) < 2 * wave_size:
+        yield requests
+        return
+    request_id = F.col("request_id")
+    stretches = stash(
+        _with_wave_numbers(requests, wave_size)
+        .groupBy("department_id", "wave")
+        .agg(
+            F.min(request_id).alias("first"),
+            F.max(request_id).alias("last"),
+            F.count("*").alias("size"),
+        )
+        .where(F.col("size") == wave_size)
+    )
+    # Sorted files let each wave's range of ids skip those of the others.
+    requests = stash(requests.orderBy(request_id))
+    pending, ahead = requests, stretches
+    while (end := ahead.agg(F.min("last")).first()[0]) is not None:
+        yield pending.where(request_id <= end)
+        pending, ahead = requests.where(request_id > end), stretches.where(F.col("first") > end)
+    yield pending
 
 
 def propose_wave(employees: DataFrame, wave: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Play one wave of requests, as cut by :func:`end_of_wave`, on every employee.
+    """Play one of the :func:`raise_waves` on the employees whom any of its requests concerns.
 
     Adds ``new_salary``, which is null after an overflow, and ``raises``: the ``request_id``,
     ``old_salary`` and ``new_salary`` of each request that altered the salary, in order.
@@ -70,6 +97,7 @@ def propose_wave(employees: DataFrame, wave: DataFrame, as_of: date | None = Non
     return (
         lookup(employees, department_queues, ["department_id"])
         .withColumn("queue", own_queue)
+        .where(F.array_size("queue") > 0)
         .withColumn("years", tenure_years("hire_date", as_of))
         .withColumn("salaries", salaries)
         .select(
@@ -130,15 +158,24 @@ def approve_raises_within_budget(
 def _queues_by_wave(requests: DataFrame, wave_size: int) -> list[DataFrame]:
     """For each wave, every department's next ``wave_size`` requests as a sorted ``queue``."""
     queue = F.sort_array(F.collect_list(F.struct("request_id", "pct"))).alias("queue")
-    longest = requests.groupBy("department_id").count().agg(F.max("count")).first()[0] or 0
+    longest = _longest_queue(requests)
     if longest <= wave_size:
         return [requests.groupBy("department_id").agg(queue)]
+    queues = _with_wave_numbers(requests, wave_size).groupBy("department_id", "wave")
+    written = stash(queues.agg(queue), partition_by="wave")
+    return [written.where(F.col("wave") == wave) for wave in range((longest - 1) // wave_size + 1)]
+
+
+def _longest_queue(requests: DataFrame) -> int:
+    return requests.groupBy("department_id").count().agg(F.max("count")).first()[0] or 0
+
+
+def _with_wave_numbers(requests: DataFrame, wave_size: int) -> DataFrame:
+    """Add ``wave``, which rises from 0 after every ``wave_size`` requests of a queue."""
 
     def number(rows: DataFrame, heavy: bool) -> DataFrame:
         rows = rows.withColumn("place", F.lit(1))
         return with_running_totals(rows, ["department_id"], ["request_id"], ["place"], heavy)
 
-    wave_number = whole_quotient(F.col("place") - 1, wave_size).alias("wave")
-    queues = by_key_weight(requests, "department_id", number).groupBy("department_id", wave_number)
-    written = stash(queues.agg(queue), partition_by="wave")
-    return [written.where(F.col("wave") == wave) for wave in range((longest - 1) // wave_size + 1)]
+    numbered = by_key_weight(requests, "department_id", number)
+    return numbered.withColumn("wave", whole_quotient(F.col("place") - 1, wave_size)).drop("place")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -14,8 +14,9 @@ from staffledger.functions.money import Number
 from staffledger.operators import raise_queue, raises
 from staffledger.operators.changes import image
 from staffledger.operators.raises import Raise
+from staffledger.operators.skew import union_all
 from staffledger.plans.inserts import log_changes, not_yet_in
-from staffledger.session import checkpoint, side_by_side
+from staffledger.session import side_by_side, stash
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES
 from staffledger.sources.warehouse import Transaction, Warehouse
 
@@ -105,19 +106,34 @@ def apply_raise_requests(
 ) -> None:
     """Apply a queue of raise requests in order of id, with an audit entry for every single change.
 
-    Each wave of requests is one commit, which also lists the requests as applied. The table thus
-    always reflects a start of the queue, and a restart goes on from there. A request without a
-    percentage is skipped.
+    However long the queue is, the job is one commit, which also lists the requests as applied: an
+    overflow anywhere leaves every salary as it was, and a restart applies nothing twice. A request
+    without a percentage is skipped. ``wave_size`` bounds a task's memory and changes no result.
     """
     requests = requests.where(F.col("pct").isNotNull())
-    while True:
-        with warehouse.transaction() as transaction:
-            pending = not_yet_in(transaction, APPLIED_REQUESTS, requests, "request_id")
-            end = raise_queue.end_of_wave(pending, wave_size)
-            wave = pending if end is None else pending.where(F.col("request_id") < end)
-            _apply_wave(transaction, transaction.append(APPLIED_REQUESTS, wave), as_of, user)
-        if end is None:
-            return
+    with warehouse.transaction() as transaction:
+        pending = not_yet_in(transaction, APPLIED_REQUESTS, requests, "request_id")
+        pending = transaction.append(APPLIED_REQUESTS, pending)
+        employees = transaction.read(EMPLOYEES.name)
+        waves = raise_queue.raise_waves(
+            raise_queue.concerning_someone(pending, employees), wave_size
+        )
+        raised, played = _play_waves(employees, waves, as_of)
+        steps = played.select("employee_id", "department_id", F.inline("raises"))
+        changes = steps.select(
+            "request_id",
+            *image("old", salary=F.col("old_salary")),
+            *image("new", salary=F.col("new_salary")),
+        )
+        outcomes = steps.groupBy("employee_id").agg(
+            F.count("*").alias("changes"), F.max("request_id").alias("last_request_id")
+        )
+        side_by_side(
+            transaction.spark,
+            partial(transaction.replace, EMPLOYEES.name, raised),
+            partial(log_changes, transaction, changes, user, order=["request_id"]),
+            partial(transaction.append, RAISE_OUTCOMES, outcomes),
+        )
 
 
 def _call_step(call_id: str) -> str:
@@ -134,34 +150,41 @@ def _claim_call(transaction: Transaction, call_id: str | None) -> bool:
     return is_new
 
 
-def _apply_wave(
-    transaction: Transaction, wave: DataFrame, as_of: date | None, user: str | None
-) -> None:
-    proposal = checkpoint(raise_queue.propose_wave(transaction.read(EMPLOYEES.name), wave, as_of))
-    changes = proposal.select("employee_id", "department_id", F.inline("raises")).select(
-        "request_id",
-        *image("old", salary=F.col("old_salary")),
-        *image("new", salary=F.col("new_salary")),
-    )
-    outcomes = proposal.where(F.array_size("raises") > 0).select(
-        "employee_id",
-        F.array_size("raises").alias("changes"),
-        F.element_at("raises", -1)["request_id"].alias("last_request_id"),
-    )
-    side_by_side(
-        transaction.spark,
-        partial(transaction.replace, EMPLOYEES.name, _validated_table(proposal)),
-        partial(log_changes, transaction, changes, user, order=["request_id"]),
-        partial(transaction.append, RAISE_OUTCOMES, outcomes),
-    )
+def _play_waves(
+    employees: DataFrame, waves: Iterable[DataFrame], as_of: date | None
+) -> tuple[DataFrame, DataFrame]:
+    """The employees after all waves, and every wave's proposal.
+
+    Only the salaries that some request has changed so far are carried from one wave to the next.
+    """
+    current, proposals, carried = employees, [], None
+    for wave in waves:
+        staff = current.select("employee_id", "department_id", "hire_date", "salary", "is_active")
+        proposal = stash(raise_queue.propose_wave(staff, wave, as_of))
+        _require_valid(proposal)
+        proposals.append(proposal)
+        changed = proposal.where(F.array_size("raises") > 0).select("employee_id", "new_salary")
+        if carried is not None:
+            changed = stash(changed.union(carried.join(changed, "employee_id", "left_anti")))
+        carried = changed
+        current = (
+            employees.join(carried, "employee_id", "left")
+            .withColumn("salary", F.coalesce("new_salary", "salary"))
+            .select(*EMPLOYEES.columns)
+        )
+    return current, union_all(proposals)
 
 
 def _validated_table(proposal: DataFrame) -> DataFrame:
     """The employees table that a proposal leads to, unless any of its salaries is invalid."""
+    _require_valid(proposal)
+    return raises.accept_proposal(proposal).select(*EMPLOYEES.columns)
+
+
+def _require_valid(proposal: DataFrame) -> None:
     invalid = proposal.where(F.col("new_salary").isNull())
     count, example = invalid.agg(F.count("*"), F.min("employee_id")).first()
     if count:
         raise ValidationError(
             f"{count} salaries would be null or too large, the first for employee {example}"
         )
-    return raises.accept_proposal(proposal).select(*EMPLOYEES.columns)

@@ -9,6 +9,7 @@ import pytest
 
 from staffledger.errors import ValidationError
 from staffledger.operators.changes import audit_employee_changes
+from staffledger.operators.raise_queue import concerning_someone, raise_waves
 from staffledger.operators.raises import Raise
 from staffledger.plans import loads, month_end, salaries
 from staffledger.queries import salaries_sql
@@ -118,11 +119,43 @@ def test_an_overflow_fails_the_queue_even_if_a_later_cut_would_undo_it(spark, st
     assert warehouse.snapshot().version == 1
 
 
+def test_an_overflow_after_several_waves_leaves_no_raise_in_force(spark, staffed_with):
+    warehouse = staffed_with(employee(1, 10**15), employee(2, 100, department_id=2))
+    requests = [*((key, None, 1) for key in range(6)), (6, 1, 999)]
+    before = contents(warehouse)
+    with pytest.raises(ValidationError, match="employee 1"):
+        salaries.apply_raise_requests(
+            warehouse, frame(spark, RAISE_REQUESTS, requests), wave_size=2
+        )
+    assert warehouse.snapshot().version == 1 and contents(warehouse) == before
+
+
+def test_several_waves_write_employees_once(spark, staffed_with, tmp_path):
+    warehouse = staffed_with(employee(1, 1), employee(2, 1, department_id=2), employee(3, 1, 3))
+    requests = [(0, 2, 100), *((key, 1, 100) for key in range(1, 7)), (7, 2, 100)]
+    salaries.apply_raise_requests(warehouse, frame(spark, RAISE_REQUESTS, requests), wave_size=2)
+    assert by_key(warehouse.read(EMPLOYEES.name), "employee_id", "salary") == {1: 64, 2: 4, 3: 1}
+    assert warehouse.snapshot().version == 2
+    assert len(list(Path(tmp_path, "warehouse", "tables", EMPLOYEES.name).iterdir())) == 1
+
+
+def test_requests_that_concern_nobody_make_no_waves(spark):
+    requests = frame(spark, RAISE_REQUESTS, [(key, key % 3 or None, 1) for key in range(30)])
+    staff = frame(spark, EMPLOYEES, [employee(1), employee(2, department_id=2, is_active=False)])
+    waves = raise_waves(concerning_someone(requests, staff), wave_size=4)
+    ids = [sorted(key for (key,) in rows_of(wave, "request_id")) for wave in waves]
+    assert sum(ids, []) == [key for key in range(30) if key % 3 != 2]
+    assert [len(wave) for wave in ids] == [7, 8, 5]
+
+
 def test_a_queue_in_waves_resumes_after_a_stop(spark, stocked, awkward_dir):
     before = stocked.snapshot()
     requests = read_table(spark, awkward_dir, RAISE_REQUESTS)
-    with pytest.raises(Stopped), stop_at_commit(2):
+    with pytest.raises(Stopped), stop_at_commit(1):
         salaries.apply_raise_requests(stocked, requests, AS_OF, wave_size=6)
+    assert stocked.snapshot().version == before.version
+    with pytest.raises(Stopped), stop_at_commit(1, published=True):
+        salaries.apply_raise_requests(stocked, requests, AS_OF, wave_size=4)
     salaries.apply_raise_requests(stocked, requests, AS_OF, wave_size=9)
 
     _, expected = run_sql(awkward_dir, salaries_sql.APPLY_RAISE_REQUESTS)
