@@ -20,8 +20,7 @@ from staffledger.session import stash
 _QUANTILE_SKETCH_SIZE = 4096
 # 2^13 HyperLogLog registers take at most 8 KiB and have a standard error of 1.2%.
 _DISTINCT_SKETCH_BITS = 13
-# Departments up to this size are ranked exactly; larger ones against 2^8 - 1 salary cuts.
-_EXACT_RANK_HEADCOUNT = 1000
+# A department's salaries are cut into at most 2^8 bands.
 _CUT_BITS = 8
 
 
@@ -56,23 +55,27 @@ def approx_salary_bands(
 def approx_retention_risk(
     employees: DataFrame, departments: DataFrame, as_of: date | None = None
 ) -> DataFrame:
-    """Retention risk from pay ranks within 0.01 of exact, without sorting any large department."""
-    key = ["department_id"]
+    """Retention risk from pay ranks within 0.01 of exact, without sorting any department.
+
+    A sketch cuts each department's salaries into bands, and a rank counts the people in lower
+    bands. Where a department has no more people than bands, each salary has its own, and ranks are
+    exact.
+    """
+    key, steps = ["department_id"], 2**_CUT_BITS
     staff = active_staff(employees).select("employee_id", *key, "hire_date", "salary")
-    steps = 2**_CUT_BITS
-    large = _salary_sketches(staff).where(F.col("headcount") > _EXACT_RANK_HEADCOUNT)
-    cuts = large.select(*key, _cents_at([step / steps for step in range(1, steps)]).alias("cuts"))
+    cuts = F.array_distinct(_cents_at([step / steps for step in range(1, steps)])).alias("cuts")
     # A sketch is random, so the cuts are fixed before anyone is ranked against them.
-    cuts = stash(cuts)
-
-    exact_rank = F.percent_rank().over(Window.partitionBy(*key).orderBy("salary"))
-    exact = lookup(staff, cuts, key, "left_anti").withColumn("salary_percentile", exact_rank)
-    estimated = (
+    cuts = stash(_salary_sketches(staff).select(*key, cuts))
+    banded = (
         lookup(staff.withColumn("cents", to_cents(F.col("salary"))), cuts, key, "inner")
-        .withColumn("salary_percentile", _cuts_below(F.col("cents")) / (steps - 1))
+        .withColumn("band", _cuts_below(F.col("cents")))
         .drop("cuts", "cents")
     )
-    ranked = exact.unionByName(estimated)
+    department = Window.partitionBy(*key)
+    below = F.sum("count").over(department.orderBy("band")) - F.col("count")
+    others = F.greatest(F.sum("count").over(department) - 1, F.lit(1))
+    ranks = banded.groupBy(*key, "band").count().withColumn("salary_percentile", below / others)
+    ranked = lookup(banded, ranks, [*key, "band"])
     rated = ranked.select("employee_id", *key, "salary_percentile", *risk_columns(as_of))
     return in_known_department(rated, departments)
 
@@ -85,7 +88,7 @@ def people_paid_sketches(
         "employee_id", text_key("location").alias("location")
     )
     return (
-        with_payee(payroll, stash(located))
+        with_payee(payroll, located)
         .groupBy("location", pay_month())
         .agg(
             F.count("*").alias("payments"),

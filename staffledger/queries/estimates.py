@@ -20,7 +20,7 @@ def approx_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_retention_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention risk, with the pay ranks of large departments estimated."""
+    """Retention risk, with pay ranks estimated from sketches."""
     tables = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
     return sketches.approx_retention_risk(*tables, AS_OF)
 
@@ -60,7 +60,7 @@ def payroll_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payroll_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment, ranked by how unusual it is for the employee and their department."""
+    """Every payment, scored by how unusual it is for the employee and their department."""
     warehouse = scratch_warehouse(spark, data_dir, PAYROLL, EMPLOYEES)
     anomalies.run_anomaly_scores(warehouse)
     return warehouse.read(anomalies.ANOMALY_SCORES)

@@ -15,7 +15,7 @@ from staffledger.queries import estimates, shared_sql
 from staffledger.queries.catalog import STANDARD_QUERIES
 from staffledger.sources.parquet import read_tables
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL
-from tests.support import bag, employee, rows_of, run_sql, write_tables
+from tests.support import bag, employee, frame, rows_of, run_sql, write_tables
 
 PAYMENTS = f"WITH {shared_sql.PLACED_PAYMENTS} SELECT {{}} FROM placed"
 
@@ -82,6 +82,26 @@ def test_approximate_pay_ranks_are_close_and_in_order(spark, staff_dir):
         assert [by_salary[salary] for salary in sorted(by_salary)] == sorted(by_salary.values())
 
 
+def test_one_way_of_ranking_holds_at_every_size(spark):
+    sizes, draw = [1, 2, 256, 1000, 1001, 40_000], random.Random(9)
+    pay = {size: sorted(draw.sample(range(10**6), size)) for size in sizes}
+    pay |= {-size: sorted(draw.choices([0, 7, 7, *range(size // 9)], k=size)) for size in sizes}
+    people = [(key, salary) for key, salaries in pay.items() for salary in salaries]
+    result = sketches.approx_retention_risk(
+        frame(
+            spark, EMPLOYEES, [employee(n, salary, key) for n, (key, salary) in enumerate(people)]
+        ),
+        frame(spark, DEPARTMENTS, [(key, "", 0) for key in pay]),
+    )
+    ranks = defaultdict(set)
+    for person, rank in rows_of(result, "employee_id", "salary_percentile"):
+        key, salary = people[person]
+        exact = bisect_left(pay[key], salary) / max(abs(key) - 1, 1)
+        assert abs(rank - exact) <= (0 if abs(key) <= 256 else 0.01)
+        ranks[key].add(rank)
+    assert len(ranks[256]) == len(ranks[1000]) == len(ranks[1001]) == len(ranks[40_000])
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "large_dir"])
 def test_people_paid_are_estimated_within_a_few_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
