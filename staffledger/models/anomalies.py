@@ -1,9 +1,11 @@
-"""Payments ranked by how far they lie from what is normal for the employee and their department.
+"""Payments scored by how far they lie from what is normal for the employee and their department.
 
 Normal is the median of each amount, and distance is counted in spreads between the quartiles, so
-the outliers being looked for don't shift the yardstick. Someone with few payments is measured
-against their department. Nobody's spread counts as narrower than the department's usual one, which
-keeps an ordinary raise on a steady salary from standing out.
+the outliers being looked for don't shift the yardstick. Regular pay and off-cycle awards, which
+have no base, each have their own. Someone with few payments of a kind is measured against their
+department. Nobody's spread counts as narrower than the department's usual one, which keeps an
+ordinary raise on a steady salary from standing out. The number of regular payments in a month is
+scored like an amount, which brings out double postings.
 """
 
 from __future__ import annotations
@@ -12,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.functions.conditions import first_match
-from staffledger.functions.money import or_zero
-from staffledger.operators.ordering import with_consecutive_ids
-from staffledger.operators.skew import lookup
+from staffledger.functions.money import MONEY, or_zero
+from staffledger.operators.payments import PAY_MONTH, pay_month
+from staffledger.operators.skew import lookup, salted_join
 from staffledger.session import checkpoint
 from staffledger.sources.schemas import EMPLOYEES, PAYROLL
 from staffledger.sources.warehouse import Warehouse
@@ -22,14 +24,20 @@ from staffledger.sources.warehouse import Warehouse
 PAY_PROFILES, ANOMALY_SCORES = "pay_profiles", "payroll_anomaly_scores"
 
 _AMOUNTS = ("base_salary", "bonus", "deductions", "tax")
+_FREQUENCY = "payments_in_month"
 _FEWEST_PAYMENTS = 4
+_QUARTILES = [0.25, 0.5, 0.75]
 _QUARTILE_ACCURACY = 100
-# A spread is at least this share of the usual base salary, and at least one unit of money.
-_NARROWEST_SPREAD = 0.02
+# A spread is at least one unit of money, and at least these shares of the usual base salary.
+_NARROWEST_SPREAD, _NARROWEST_AWARD_SPREAD = 0.02, 0.1
+# The spread of a month's number of payments is at least this share of the usual number.
+_NARROWEST_FREQUENCY_SPREAD = 0.05
+# Stands in for a null employee id, so that those payments can be joined and salted like any others.
+_NOBODY = -(2**63)
 
 
 def run_anomaly_scores(warehouse: Warehouse) -> None:
-    """Commit the pay profiles, and every payment's score and place in the review queue."""
+    """Commit the pay profiles and every payment's score; the highest are to be reviewed first."""
     with warehouse.transaction() as transaction:
         payroll = transaction.read(PAYROLL.name)
         profiles = learn_profiles(payroll, transaction.read(EMPLOYEES.name))
@@ -38,77 +46,115 @@ def run_anomaly_scores(warehouse: Warehouse) -> None:
 
 
 def learn_profiles(payroll: DataFrame, employees: DataFrame) -> DataFrame:
-    """Per paid employee id, the ``usual_`` value and the ``spread_`` of each amount.
+    """Per paid employee id, what is normal for their ``regular`` pay, an ``award`` and a month.
 
-    Payments without an employee share one profile, and people without a department one peer group.
+    Each of the two kinds holds the ``usual_`` value and the ``spread_`` of every amount. Payments
+    without an employee share one profile, and people without a department one peer group.
     """
-    quartiles = (
-        F.percentile_approx(_paid(name), [0.25, 0.5, 0.75], _QUARTILE_ACCURACY).alias(name)
-        for name in _AMOUNTS
-    )
     own = checkpoint(
-        payroll.groupBy("employee_id")
-        .agg(F.count("*").alias("payments"), *quartiles)
+        payroll.groupBy("employee_id", _is_award().alias("is_award"))
+        .agg(F.count("*").alias("payments"), *(_quartiles(_paid(n)).alias(n) for n in _AMOUNTS))
         .join(employees.select("employee_id", "department_id"), "employee_id", "left")
     )
-    peers = own.groupBy("department_id").agg(
-        *(_median(_own_middle(name)).alias(f"peer_usual_{name}") for name in _AMOUNTS),
-        *(_median(_own_spread(name)).alias(f"peer_spread_{name}") for name in _AMOUNTS),
+    peers = own.groupBy("department_id", "is_award").agg(
+        *(_quartiles(_middle(name)).alias(f"peer_usual_{name}") for name in _AMOUNTS),
+        *(_quartiles(_spread(name)).alias(f"peer_spread_{name}") for name in _AMOUNTS),
     )
 
-    has_record = F.col("payments") >= _FEWEST_PAYMENTS
-
-    def usual(name: str) -> Column:
-        return F.when(has_record, _own_middle(name)).otherwise(F.col(f"peer_usual_{name}"))
-
-    def spread(name: str) -> Column:
-        narrowest = F.abs(usual("base_salary")) * _NARROWEST_SPREAD
-        own_spread = F.when(has_record, _own_spread(name))
-        return F.greatest(own_spread, f"peer_spread_{name}", narrowest, F.lit(1.0))
-
-    return lookup(own, peers, ["department_id"]).select(
-        "employee_id",
-        "department_id",
-        *(usual(name).alias(f"usual_{name}") for name in _AMOUNTS),
-        *(spread(name).alias(f"spread_{name}") for name in _AMOUNTS),
+    def yardstick(name: str) -> list[Column]:
+        has_record = F.col("payments") >= _FEWEST_PAYMENTS
+        quartiles = F.when(has_record, F.col(name)).otherwise(F.col(f"peer_usual_{name}"))
+        spread = F.greatest(_spread(quartiles), _middle(f"peer_spread_{name}"))
+        return [_middle(quartiles).alias(f"usual_{name}"), spread.alias(f"spread_{name}")]
+
+    normal = F.struct(*(column for name in _AMOUNTS for column in yardstick(name)))
+    amounts = (
+        lookup(own, peers, ["department_id", "is_award"])
+        .groupBy("employee_id", "department_id")
+        .agg(
+            F.max(F.when(~F.col("is_award"), normal)).alias("regular"),
+            F.max(F.when(F.col("is_award"), normal)).alias("award"),
+        )
     )
+    return lookup(amounts, _monthly_counts(payroll), ["employee_id"])
 
 
 def score(payroll: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every payment with its most unusual amount, its score and its ``review_rank`` from 1."""
+    """Every payment with its ``anomaly_score``, and the name and value of what stands out most."""
+    normal = F.col("normal")
+    scale = F.abs(F.coalesce("regular.usual_base_salary", "award.usual_bonus"))
+    narrowest = scale * F.when(_is_award(), _NARROWEST_AWARD_SPREAD).otherwise(_NARROWEST_SPREAD)
     deviations = {
-        f"deviation_{name}": F.abs(_paid(name) - F.col(f"usual_{name}")) / F.col(f"spread_{name}")
+        f"deviation_{name}": F.abs(_paid(name) - normal[f"usual_{name}"])
+        / F.greatest(normal[f"spread_{name}"], narrowest, F.lit(1.0))
         for name in _AMOUNTS
     }
+    surplus = F.col(_FREQUENCY) - F.col("usual_per_month")
+    deviations[f"deviation_{_FREQUENCY}"] = or_zero(surplus / F.col("spread_per_month"))
     worst = F.greatest(*deviations)
     is_worst = [F.col(deviation) == worst for deviation in deviations]
-    scored = (
-        lookup(payroll, profiles, ["employee_id"])
+    measures = [*_AMOUNTS, _FREQUENCY]
+
+    payee = F.coalesce("employee_id", F.lit(_NOBODY))
+    by_payee = profiles.withColumn("payee", payee).drop("employee_id")
+    in_month = F.when(F.col("base_salary") > 0, F.try_element_at("busy_months", pay_month()))
+    own_kind = F.when(_is_award(), F.col("award")).otherwise(F.col("regular"))
+    return (
+        salted_join(payroll.withColumn("payee", payee), by_payee, "payee", PAYROLL.key, "left")
+        .withColumns({"normal": own_kind, _FREQUENCY: in_month})
         .withColumns(deviations)
         .select(
             "payroll_id",
             "employee_id",
             "department_id",
             "pay_date",
-            first_match(zip(is_worst, _AMOUNTS)).alias("unusual_column"),
-            first_match(zip(is_worst, map(F.col, _AMOUNTS))).alias("amount"),
+            first_match(zip(is_worst, measures)).alias("unusual_column"),
+            first_match(zip(is_worst, map(F.col, measures))).cast(MONEY).alias("amount"),
             worst.alias("anomaly_score"),
         )
     )
-    return with_consecutive_ids(scored, "review_rank", [F.desc("anomaly_score"), "payroll_id"])
+
+
+def _monthly_counts(payroll: DataFrame) -> DataFrame:
+    """Per employee id, the usual number of regular payments in a month and the months above it."""
+    counts = payroll.where(F.col("base_salary") > 0).groupBy("employee_id", pay_month()).count()
+    has_record = F.size("months") >= _FEWEST_PAYMENTS
+    usual = F.when(has_record, _middle("quartiles")).otherwise(1)
+    spread = F.greatest(
+        F.when(has_record, _spread("quartiles")), usual * _NARROWEST_FREQUENCY_SPREAD
+    )
+    # The calendar bounds how many months one account has.
+    months = F.map_from_entries(F.collect_list(F.struct(PAY_MONTH, "count"))).alias("months")
+    in_order = F.sort_array(F.map_values("months"))
+    quartiles = [F.get(in_order, (F.size("months") * share).cast("int")) for share in _QUARTILES]
+    return (
+        counts.groupBy("employee_id")
+        .agg(months)
+        .withColumn("quartiles", F.array(*quartiles))
+        .select(
+            "employee_id",
+            usual.alias("usual_per_month"),
+            spread.alias("spread_per_month"),
+            F.map_filter("months", lambda _, count: count > usual).alias("busy_months"),
+        )
+    )
+
+
+def _is_award() -> Column:
+    return F.col("base_salary") == 0
 
 
 def _paid(name: str) -> Column:
     return or_zero(F.col(name).cast("double"))
 
 
-def _own_middle(name: str) -> Column:
-    return F.col(name)[1]
+def _quartiles(value: Column) -> Column:
+    return F.percentile_approx(value, _QUARTILES, _QUARTILE_ACCURACY)
 
 
-def _own_spread(name: str) -> Column:
-    return F.col(name)[2] - F.col(name)[0]
+def _middle(quartiles: Column | str) -> Column:
+    return F.get(quartiles, 1)
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, _QUARTILE_ACCURACY)
+def _spread(quartiles: Column | str) -> Column:
+    return F.get(quartiles, 2) - F.get(quartiles, 0)

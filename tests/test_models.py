@@ -136,7 +136,7 @@ def test_planted_errors_lead_the_review_queue(spark):
 
     payroll = frame(spark, PAYROLL, [*payments, first_and_only])
     profiles = anomalies.learn_profiles(payroll, frame(spark, EMPLOYEES, map(employee, range(21))))
-    leading = anomalies.score(payroll, profiles).where(F.col("review_rank") <= 4)
+    leading = anomalies.score(payroll, profiles).orderBy(F.desc("anomaly_score")).limit(4)
     assert by_key(leading, "payroll_id", "unusual_column") == {
         17: "base_salary",
         101: "tax",
@@ -145,9 +145,27 @@ def test_planted_errors_lead_the_review_queue(spark):
     }
 
 
-def test_every_payment_gets_a_score_and_a_place(spark, awkward_dir):
-    scores = estimates.payroll_anomaly_scores(spark, awkward_dir)
-    ranked = by_key(scores, "review_rank", "anomaly_score")
-    assert sorted(ranked) == list(range(1, read_table(spark, awkward_dir, PAYROLL).count() + 1))
-    assert [ranked[place] for place in sorted(ranked)] == sorted(ranked.values(), reverse=True)
-    assert all(math.isfinite(score) and score >= 0 for score in ranked.values())
+def test_a_double_posting_outranks_ordinary_awards(spark):
+    regular = [
+        (person, date(2024, month, 28), 4000 + 300 * person, 0, 100, 900)
+        for person in range(10)
+        for month in range(1, 13)
+    ]
+    awards = [(person, date(2024, 6, 15), 0, 300 + 90 * person, 0, 60) for person in range(10)]
+    payments = [(key, *payment) for key, payment in enumerate([regular[0], *regular, *awards])]
+    payroll = frame(spark, PAYROLL, payments)
+    profiles = anomalies.learn_profiles(payroll, frame(spark, EMPLOYEES, map(employee, range(10))))
+    scores = by_key(
+        anomalies.score(payroll, profiles), "payroll_id", "anomaly_score", "unusual_column"
+    )
+    doubled = [scores.pop(key) for key in (0, 1)]
+    assert {column for _, column in doubled} == {"payments_in_month"}
+    assert min(doubled)[0] > 10 * max(scores.values())[0]
+
+
+def test_every_payment_gets_a_score(spark, awkward_dir):
+    scores = by_key(
+        estimates.payroll_anomaly_scores(spark, awkward_dir), "payroll_id", "anomaly_score"
+    )
+    assert set(scores) == set(by_key(read_table(spark, awkward_dir, PAYROLL), "payroll_id"))
+    assert all(math.isfinite(score) and score >= 0 for score in scores.values())
