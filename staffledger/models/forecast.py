@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffledger.functions.dates import months_apart
 from staffledger.functions.money import total_or_zero
 from staffledger.functions.pay import gross_paid
-from staffledger.operators.payments import PAY_MONTH, with_payee
+from staffledger.operators.payments import PAY_MONTH, with_present_department
 from staffledger.operators.staff import in_known_department
 from staffledger.session import checkpoint
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL
@@ -86,10 +86,17 @@ def _monthly_series(
     month = F.col("month")
     span = range(-_YEAR - _LEVEL_MONTHS, months)
     gross = F.array(*(total_or_zero(F.when(month == number, F.col("paid"))) for number in span))
-    series = (
-        with_payee(payroll, employees)
-        .groupBy("department_id", months_apart(origin, "pay_date").alias("month"))
+    # Earlier months only show that a department was paid at all, so they fall into one.
+    paid_in = F.greatest(months_apart(origin, "pay_date"), F.lit(span.start - 1)).alias("month")
+    subtotals = (
+        payroll.where(F.col("pay_date") < F.add_months(origin, months))
+        .groupBy("employee_id", paid_in)
         .agg(F.sum(gross_paid()).alias("paid"))
+    )
+    series = (
+        with_present_department(subtotals, employees)
+        .groupBy("department_id", month)
+        .agg(F.sum("paid").alias("paid"))
         .groupBy("department_id")
         .agg(gross.alias("gross"), F.min(month).alias("first_paid"))
     )

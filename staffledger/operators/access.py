@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.functions.audit_text import AUDITED_TABLE
-from staffledger.functions.conditions import first_match
+from staffledger.functions.conditions import first_match, is_true
 from staffledger.functions.money import or_zero
 from staffledger.functions.text import text_key
-from staffledger.operators.skew import lookup
+from staffledger.operators.skew import lookup, salted_join
 
 HR_ADMINISTRATOR = "HR_Administrator"
 
@@ -62,16 +62,18 @@ def rights_held(role_members: DataFrame) -> DataFrame:
     return role_members.select(user, F.explode(rights).alias("right")).distinct()
 
 
-def with_granted(requests: DataFrame, role_members: DataFrame) -> DataFrame:
-    """Add ``granted`` to rows that have a ``user`` and a ``right``."""
-    held = rights_held(role_members).withColumn("granted", F.lit(True))
-    return lookup(requests, held, ["user", "right"]).fillna({"granted": False})
+def rights_by_user(role_members: DataFrame) -> DataFrame:
+    """Each ``user`` who has any right, with the list of those ``held``."""
+    return rights_held(role_members).groupBy("user").agg(F.collect_set("right").alias("held"))
 
 
 def access_review(access_log: DataFrame, role_members: DataFrame) -> DataFrame:
     """Each distinct request, marked as covered or not by the user's roles."""
-    requests = with_requested_right(access_log.distinct())
-    return with_granted(requests, role_members).select(*access_log.columns, "granted")
+    requests, held = with_requested_right(access_log.distinct()), rights_by_user(role_members)
+    users = with_requested_right(access_log)
+    granted = is_true(F.array_contains("held", F.col("right"))).alias("granted")
+    reviewed = salted_join(requests, held, "user", "request_id", "left", weigh=users)
+    return reviewed.select(*access_log.columns, granted)
 
 
 def unused_grants(role_members: DataFrame, access_log: DataFrame, since: datetime) -> DataFrame:

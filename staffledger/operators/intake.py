@@ -19,7 +19,7 @@ from staffledger.functions.fields import (
 )
 from staffledger.functions.money import total
 from staffledger.functions.text import text_key
-from staffledger.operators.skew import lookup
+from staffledger.operators.skew import lookup, salted_join
 from staffledger.sources.schemas import EMPLOYEES, PAYROLL, Table
 
 LOADED = "loaded"
@@ -85,7 +85,7 @@ def with_department_by_name(lines: DataFrame, departments: DataFrame) -> DataFra
 
 def screen_payroll_lines(lines: DataFrame, employees: DataFrame) -> DataFrame:
     """Screen payroll lines. A line may name no employee, but not an unknown one."""
-    return _reject_unknown_employees(convert_lines(lines, PAYROLL), employees)
+    return _reject_unknown_employees(convert_lines(lines, PAYROLL), lines, employees)
 
 
 def roll_back_bad_batches(screened: DataFrame) -> DataFrame:
@@ -129,7 +129,8 @@ def screen_corrections(lines: DataFrame, employees: DataFrame, departments: Data
     sent = F.array(*(F.when(~was_omitted(source), name) for name, source in _CORRECTABLE.items()))
     corrections = lines.where(F.col("employee_id").isNotNull())
     converted = convert_lines(corrections, EMPLOYEES, sets=F.array_compact(sent))
-    return _place_in_department(_reject_unknown_employees(converted, employees), departments)
+    of_employees = _reject_unknown_employees(converted, corrections, employees)
+    return _place_in_department(of_employees, departments)
 
 
 def apply_corrections(
@@ -164,10 +165,12 @@ def apply_corrections(
     )
 
 
-def _reject_unknown_employees(screened: DataFrame, employees: DataFrame) -> DataFrame:
+def _reject_unknown_employees(
+    screened: DataFrame, lines: DataFrame, employees: DataFrame
+) -> DataFrame:
     known = employees.select("employee_id", F.lit(True).alias("_known"))
     is_unknown = F.col("employee_id").isNotNull() & F.col("_known").isNull()
-    marked = lookup(screened, known, ["employee_id"])
+    marked = salted_join(screened, known, "employee_id", "line_id", "left", weigh=lines)
     return reject_if(marked, is_unknown, "unknown_employee").drop("_known")
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffledger.functions.conditions import any_of
 from staffledger.functions.dates import date_literal, month_start
 from staffledger.operators.skew import salted_join
 
@@ -30,18 +32,18 @@ def paid_between(payroll: DataFrame, first_month: date, last_month: date) -> Dat
     The date range reaches the Parquet scan. If payroll is stored by month, the other months'
     folders aren't opened at all.
     """
-    span = (date_literal(first_month.replace(day=1)), F.last_day(date_literal(last_month)))
-    selected = payroll.where(F.col("pay_date").between(*span))
-    if PAY_MONTH in payroll.columns:
-        return selected.where(F.col(PAY_MONTH).between(*span))
-    return selected
+    return payroll.where(_is_paid_between(payroll, first_month, last_month))
 
 
 def paid_in_months(payroll: DataFrame, months: Sequence[date]) -> DataFrame:
-    """The payments of some months, each given by its first day."""
-    month = F.col(PAY_MONTH) if PAY_MONTH in payroll.columns else month_start("pay_date")
-    in_span = paid_between(payroll, min(months), max(months))
-    return in_span.where(month.isin(*map(date_literal, months)))
+    """The payments of some months, each given by its first day.
+
+    Each run of consecutive months reaches the Parquet scan as a date range of its own.
+    """
+    numbered = enumerate(sorted(set(months)))
+    runs = groupby(numbered, lambda entry: entry[1].year * 12 + entry[1].month - entry[0])
+    spans = [[month for _, month in run] for _, run in runs]
+    return payroll.where(any_of(_is_paid_between(payroll, span[0], span[-1]) for span in spans))
 
 
 def with_payee(payments: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:
@@ -56,3 +58,9 @@ def with_present_department(rows: DataFrame, employees: DataFrame) -> DataFrame:
     """
     placed = employees.where(F.col("department_id").isNotNull())
     return rows.join(placed.select("employee_id", "department_id"), "employee_id")
+
+
+def _is_paid_between(payroll: DataFrame, first_month: date, last_month: date) -> Column:
+    span = (date_literal(first_month.replace(day=1)), F.last_day(date_literal(last_month)))
+    in_span = F.col("pay_date").between(*span)
+    return in_span & F.col(PAY_MONTH).between(*span) if PAY_MONTH in payroll.columns else in_span

@@ -86,14 +86,22 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "l
     return joined.drop(*summary_keys.values())
 
 
-def salted_join(rows: DataFrame, other: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    row_id: str,
+    how: str,
+    weigh: DataFrame | None = None,
+) -> DataFrame:
     """An inner, left or anti join in which the rows of heavy keys are dealt out by ``row_id``.
 
     Adaptive execution measures partitions by their compressed size. A few narrow columns of one key
     compress so well that it can overlook them, which is the case when payroll meets employees.
-    Only the heavy keys' rows of ``other`` are repeated, once per salt.
+    Only the heavy keys' rows of ``other`` are repeated, once per salt. ``weigh`` is as in
+    :func:`by_key_weight`.
     """
-    is_heavy, any_heavy = key_classes(rows, key)[-1]
+    is_heavy, any_heavy = key_classes(rows if weigh is None else weigh, key)[-1]
     if not any_heavy:
         return rows.join(other, key, how)
     salts = F.when(is_heavy, max(_shuffle_partitions(rows), _FEWEST_SALTS)).otherwise(1)

@@ -5,11 +5,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from staffledger.operators import ordering, skew
+from staffledger.models import anomalies, forecast
+from staffledger.operators import access, intake, ordering, skew
+from staffledger.operators.payments import paid_in_months
 from staffledger.operators.payroll_reports import monthly_payroll_report
 from staffledger.queries.catalog import STANDARD_QUERIES
+from staffledger.session import stash
 from staffledger.sources.parquet import read_tables
-from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL
+from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL, PAYROLL_INTAKE
 from tests.support import final_plan, frame, rows_of, session_settings
 
 ROW_COUNT = 60_000
@@ -88,6 +91,62 @@ def test_a_hot_keys_running_total_is_spread_over_tasks(skewed):
     assert largest_share(skew.by_key_weight(skewed, "team", number)) < 0.1
 
 
+@pytest.fixture
+def without_adaptive_execution(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+def test_anomaly_scores_spread_the_pooled_account_and_null_ids(
+    spark, skewed, without_adaptive_execution
+):
+    payroll = skewed.selectExpr(
+        "id AS payroll_id",
+        "if(id % 3 = 1, NULL, team) AS employee_id",
+        "DATE '2024-01-31' AS pay_date",
+        *(f"CAST(100 AS DECIMAL(18, 2)) AS {name}" for name in PAYROLL.columns[3:]),
+    )
+    profiles = stash(anomalies.learn_profiles(payroll, frame(spark, EMPLOYEES, [])))
+    assert largest_share(anomalies.score(payroll, profiles)) < 0.1
+
+
+def test_screening_spreads_the_pooled_account(spark, skewed, without_adaptive_execution):
+    sent = skewed.selectExpr("id AS line_id", "team AS employee_id")
+    lines = sent.unionByName(frame(spark, PAYROLL_INTAKE, []), allowMissingColumns=True)
+    employees = spark.range(-1, 500).toDF("employee_id")
+    assert largest_share(intake.screen_payroll_lines(lines, employees).drop("sent")) < 0.1
+
+
+def test_the_access_review_spreads_a_service_account(skewed, without_adaptive_execution):
+    requests = skewed.selectExpr(
+        "id AS request_id",
+        "string(team) AS user_name",
+        "'SELECT' AS privilege",
+        "'payroll' AS object_name",
+    )
+    members = requests.selectExpr("user_name", "'Payroll_Manager' AS role_name")
+    assert largest_share(access.access_review(requests, members)) < 0.1
+
+
+def test_each_run_of_refreshed_months_reaches_the_scan(spark, small_dir):
+    months = [date(2024, 1, 1), date(2022, 5, 1), date(2023, 12, 1)]
+    (payroll,) = read_tables(spark, small_dir, PAYROLL)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(paid_in_months(payroll, months))
+    spans = [("2022-05-01", "2022-05-31"), ("2023-12-01", "2024-01-31")]
+    pushed = "And(GreaterThanOrEqual(pay_date,{}),LessThanOrEqual(pay_date,{}))"
+    assert f"Or({','.join(pushed.format(*span) for span in spans)})" in plan
+
+
+def test_the_forecast_sums_before_joining_and_stops_at_its_horizon(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(forecast, "checkpoint", lambda rows: rows)
+    tables = read_tables(spark, small_dir, PAYROLL, EMPLOYEES, DEPARTMENTS)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(forecast.forecast(*tables, date(2024, 1, 1), months=2))
+    assert "LessThan(pay_date,2024-03-01)" in plan
+    assert "HashAggregate(keys=[employee_id" in plan
+
+
 def test_the_report_month_reaches_the_scan(spark, small_dir):
     tables = read_tables(spark, small_dir, PAYROLL, EMPLOYEES, DEPARTMENTS)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
