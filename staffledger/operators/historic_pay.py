@@ -55,8 +55,9 @@ def back_pay_owed(
 ) -> DataFrame:
     """The months in which an active employee's base pay, net of reversals, fell short.
 
-    Every month after that of hiring is due, at the salary that was in force when the month began.
-    Each side is first reduced to one row per employee and month, so no account is heavy.
+    Every month after that of hiring is due, at the salary in force on its last regular pay date, or
+    at its end if it had none. Payments are first reduced to one row per employee and month, and the
+    history to one per day, so no account is heavy.
     """
     key = ["employee_id", PAY_MONTH]
     first_due = month_start(F.greatest(F.add_months("hire_date", 1), F.lit(first_month)))
@@ -66,17 +67,20 @@ def back_pay_owed(
         .withColumn("month", F.explode(months))
         .select("employee_id", F.add_months(first_due, "month").alias(PAY_MONTH))
     )
-    next_month = F.add_months(month_start(F.to_date("modified_date")), 1).alias(PAY_MONTH)
-    opening = last_states(employee_history(audit_log), next_month).select(*key, "salary")
+    regular_date = F.when(F.col("base_salary") > 0, F.col("pay_date"))
     paid = (
         paid_between(payroll, first_month, last_month)
         .groupBy("employee_id", pay_month())
-        .agg(F.sum("base_salary").alias("paid"))
+        .agg(F.sum("base_salary").alias("paid"), F.max(regular_date).alias("day"))
     )
+    accounts = due.join(paid, key, "left").withColumn(
+        "day", F.coalesce("day", F.last_day(PAY_MONTH))
+    )
+    daily = last_states(employee_history(audit_log), F.to_date("modified_date").alias("day"))
+    salaries = daily.select("employee_id", "day", "salary")
     salary, base_paid = F.col("salary"), or_zero("paid")
     return (
-        as_of_join(due, opening, *key, heavy=False)
-        .join(paid, key, "left")
+        as_of_join(accounts, salaries, "employee_id", "day", heavy=False)
         .where(base_paid < salary)
         .select(
             *key,

@@ -6,7 +6,7 @@ value. Each employee's entries are ordered by time and then by id.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +37,7 @@ def employee_history(audit_log: DataFrame) -> DataFrame:
         "audit_id",
         F.col("record_id").alias("employee_id"),
         "modified_date",
+        "modified_by",
         "old_value",
         new_value,
         salary_in(new_value).alias("salary"),
@@ -64,25 +65,22 @@ def last_states(history: DataFrame, *periods: Column) -> DataFrame:
 
 def salary_history(audit_log: DataFrame) -> DataFrame:
     """Each employee's periods of unchanged salary and department. A deletion only ends one."""
-    state = F.struct("salary", "department_id")
+    periods = _per_employee(audit_log, ["salary", "department_id"], with_period_ends)
+    return periods.select(
+        "audit_id", "employee_id", "salary", "department_id", "valid_from", "valid_to"
+    )
 
-    def periods(entries: DataFrame, heavy: bool) -> DataFrame:
-        entries = with_previous(entries, _EMPLOYEE, _ORDER, "before", state, heavy)
-        turns = entries.where(~state.eqNullSafe(F.col("before"))).drop("before")
-        backwards = [F.desc(name) for name in _ORDER]
-        return with_previous(turns, _EMPLOYEE, backwards, "valid_to", F.col("modified_date"), heavy)
 
+def with_period_ends(entries: DataFrame, heavy: bool, order: Sequence[str] = _ORDER) -> DataFrame:
+    """The entries that begin a period, in each employee's ``order``, and its two bounds."""
+    state = F.struct("salary", "department_id")
+    entries = with_previous(entries, _EMPLOYEE, order, "before", state, heavy)
+    turns = entries.where(~state.eqNullSafe(F.col("before"))).drop("before")
+    backwards = [F.desc(name) for name in order]
     return (
-        _per_employee(audit_log, ["salary", "department_id"], periods)
+        with_previous(turns, _EMPLOYEE, backwards, "valid_to", F.col("modified_date"), heavy)
         .where(F.col("salary").isNotNull())
-        .select(
-            "audit_id",
-            "employee_id",
-            "salary",
-            "department_id",
-            F.col("modified_date").alias("valid_from"),
-            "valid_to",
-        )
+        .withColumnRenamed("modified_date", "valid_from")
     )
 
 
@@ -119,7 +117,8 @@ def overdue_raises(
 ) -> DataFrame:
     """Active employees whom the log shows without a raise for at least ``months`` up to ``as_of``.
 
-    The wait of someone who never had one counts from their first logged salary.
+    The wait of someone who never had one counts from their first logged salary. ``unlogged_raise``
+    marks those who now earn more than the log shows by then, and so may not be waiting at all.
     """
 
     def pair_up(entries: DataFrame, heavy: bool) -> DataFrame:
@@ -132,11 +131,16 @@ def overdue_raises(
     waiting = (
         _per_employee(audit_log, ["salary"], pair_up)
         .groupBy(*_EMPLOYEE)
-        .agg(last_raise.alias("last_raise_on"), waited.alias("months_waited"))
+        .agg(
+            last_raise.alias("last_raise_on"),
+            waited.alias("months_waited"),
+            F.max(F.struct(*_ORDER, "salary"))["salary"].alias("logged_salary"),
+        )
         .where(F.col("months_waited") >= months)
     )
     active = employees.where("is_active").select("employee_id", "department_id", "salary")
-    return active.join(waiting, "employee_id")
+    unlogged_raise = F.col("salary") > F.col("logged_salary")
+    return active.join(waiting, "employee_id").withColumn("unlogged_raise", unlogged_raise)
 
 
 def workforce_as_of(audit_log: DataFrame, employees: DataFrame, day: date) -> DataFrame:

@@ -47,7 +47,7 @@ REVIEWED_REQUESTS = f"""
                       AND lower(held_privilege) = {folded("privilege")}
     )"""
 
-_HISTORY = f"""
+HISTORY = f"""
     history AS (
         SELECT audit_id, record_id AS employee_id, modified_date, old_value, new_value,
                {_salary_in("new_value")} AS salary, {_department_in("new_value")} AS department_id,
@@ -57,7 +57,7 @@ _HISTORY = f"""
           AND regexp_full_match(new_value, {_STATE})
     )"""
 
-_PAYMENTS_THEN = f"""{_HISTORY},
+_PAYMENTS_THEN = f"""{HISTORY},
     payments_then AS (
         SELECT payroll.*, audit_id, salary, department_id
         FROM payroll
@@ -87,8 +87,45 @@ AUDIT_LOG_APPEND = f"""
     FROM (SELECT DISTINCT * FROM employee_changes) WHERE {IS_AUDITED}
 """
 
+COMMIT_EMPLOYEE_CHANGES = f"""
+    WITH judged AS (
+        SELECT *, coalesce(new_employee_id, old_employee_id) AS employee_id,
+               CASE WHEN new_employee_id IS NULL AND old_employee_id IS NULL THEN 'invalid'
+                    WHEN new_employee_id IS NULL
+                    THEN if(old_employee_id IN (SELECT payroll.employee_id FROM payroll),
+                            'has_payroll', 'applied')
+                    WHEN new_first_name IS NULL OR new_last_name IS NULL OR new_hire_date IS NULL
+                      OR new_salary IS NULL OR length(new_first_name) > 50
+                      OR length(new_last_name) > 50 OR length(new_email) > 100 THEN 'invalid'
+                    WHEN new_department_id IS NOT NULL
+                     AND new_department_id NOT IN (SELECT department_id FROM departments)
+                    THEN 'unknown_department'
+                    ELSE 'applied' END AS outcome
+        FROM (SELECT DISTINCT * FROM employee_changes)
+    ), states(employee_id, change_id, new_salary, new_department_id) AS (
+        SELECT employee_id, NULL, salary, department_id FROM employees
+        UNION ALL
+        SELECT employee_id, change_id, if(new_employee_id IS NULL, NULL, new_salary),
+               if(new_employee_id IS NULL, NULL, new_department_id)
+        FROM judged WHERE outcome = 'applied'
+    ), steps AS (
+        SELECT *, lag(new_salary) OVER career AS old_salary,
+               lag(new_department_id) OVER career AS old_department_id
+        FROM states WINDOW career AS (PARTITION BY employee_id ORDER BY change_id NULLS FIRST)
+    ), logged AS (
+        SELECT change_id, {_state_text("old")} AS old_value, {_state_text("new")} AS new_value,
+               (SELECT coalesce(max(audit_id), 0) FROM audit_log)
+                   + row_number() OVER (ORDER BY change_id) AS audit_id
+        FROM steps WHERE change_id IS NOT NULL AND {IS_AUDITED}
+    )
+    SELECT change_id, employee_id, outcome, audit_id, old_value, new_value,
+           if(audit_id IS NULL, NULL, coalesce(changed_by, 'audit_job')) AS modified_by,
+           if(audit_id IS NULL, NULL, changed_at) AS modified_date
+    FROM judged LEFT JOIN logged USING (change_id)
+"""
+
 SALARY_HISTORY = f"""
-    WITH {_HISTORY},
+    WITH {HISTORY},
     turns AS (
         SELECT * FROM history
         WINDOW timeline AS (PARTITION BY employee_id ORDER BY place)
@@ -101,7 +138,7 @@ SALARY_HISTORY = f"""
 """
 
 WORKFORCE_AS_OF = f"""
-    WITH {_HISTORY},
+    WITH {HISTORY},
     back_then AS (
         SELECT * FROM history WHERE CAST(modified_date AS DATE) <= DATE '2023-06-30'
         QUALIFY place = max(place) OVER (PARTITION BY employee_id)
@@ -113,7 +150,7 @@ WORKFORCE_AS_OF = f"""
 """
 
 HEADCOUNT_BY_MONTH = f"""
-    WITH {_HISTORY},
+    WITH {HISTORY},
     months AS (
         SELECT number, last_day(DATE '2022-01-01' + to_months(CAST(number AS INTEGER))) AS month_end
         FROM range(-1, 30) AS numbers(number)
@@ -157,7 +194,7 @@ DEPARTMENT_TRANSFERS = f"""
 """
 
 AUDIT_TRAIL_GAPS = f"""
-    WITH {_HISTORY}
+    WITH {HISTORY}
     SELECT entry.audit_id, entry.employee_id, earlier.audit_id AS previous_audit_id,
            CASE WHEN entry.place = 1 THEN 'no_insert'
                 WHEN entry.old_value IS NOT DISTINCT FROM earlier.old_value
@@ -171,7 +208,7 @@ AUDIT_TRAIL_GAPS = f"""
 """
 
 AUDIT_SNAPSHOT_RECONCILIATION = f"""
-    WITH {_HISTORY},
+    WITH {HISTORY},
     logged AS (
         SELECT employee_id, salary AS logged_salary, department_id AS logged_department_id
         FROM history QUALIFY place = max(place) OVER (PARTITION BY employee_id)
@@ -202,35 +239,35 @@ PAYROLL_SALARY_MISMATCH = f"""
 """
 
 BACK_PAY_OWED = f"""
-    WITH {_HISTORY},
+    WITH {HISTORY},
     months AS (
         SELECT CAST(DATE '2022-01-01' + to_months(CAST(number AS INTEGER)) AS DATE) AS pay_month
         FROM range(30) AS numbers(number)
-    ), due AS (
-        SELECT employee_id, pay_month, arg_max_null(history.salary, place) AS salary_due
-        FROM employees JOIN history USING (employee_id)
-        JOIN months ON pay_month > last_day(hire_date) AND pay_month > modified_date
-        WHERE is_active GROUP BY employee_id, pay_month
-    ), paid AS (
-        SELECT employee_id, CAST(date_trunc('month', pay_date) AS DATE) AS pay_month, base_salary
-        FROM payroll
+    ), accounts AS (
+        SELECT employees.employee_id, pay_month, coalesce(sum(base_salary), 0) AS base_paid,
+               coalesce(max(pay_date) FILTER (base_salary > 0), last_day(pay_month)) AS due_on
+        FROM employees JOIN months ON pay_month > last_day(hire_date)
+        LEFT JOIN payroll ON payroll.employee_id = employees.employee_id
+                         AND date_trunc('month', pay_date) = pay_month
+        WHERE is_active GROUP BY employees.employee_id, pay_month
     )
-    SELECT employee_id, pay_month, salary_due, coalesce(sum(base_salary), 0) AS base_paid,
+    SELECT employee_id, pay_month, arg_max_null(salary, place) AS salary_due, base_paid,
            salary_due - base_paid AS shortfall
-    FROM due LEFT JOIN paid USING (employee_id, pay_month)
-    GROUP BY employee_id, pay_month, salary_due HAVING shortfall > 0
+    FROM accounts JOIN history USING (employee_id) WHERE CAST(modified_date AS DATE) <= due_on
+    GROUP BY employee_id, pay_month, base_paid HAVING shortfall > 0
 """
 
 OVERDUE_RAISES = f"""
-    WITH {_HISTORY},
+    WITH {HISTORY},
     steps AS (
-        SELECT employee_id, CAST(modified_date AS DATE) AS logged_on,
+        SELECT employee_id, CAST(modified_date AS DATE) AS logged_on, place, salary AS logged,
                salary > lag(salary) OVER (PARTITION BY employee_id ORDER BY place) AS is_raise
         FROM history WHERE salary IS NOT NULL AND modified_date < DATE '2024-07-01'
     )
     SELECT employee_id, department_id, salary, max(logged_on) FILTER (is_raise) AS last_raise_on,
            date_diff('month', coalesce(last_raise_on, min(logged_on)), DATE '2024-06-30')
-               AS months_waited
+               AS months_waited,
+           arg_max(logged, place) AS logged_salary, salary > logged_salary AS unlogged_raise
     FROM employees JOIN steps USING (employee_id) WHERE is_active
     GROUP BY employee_id, department_id, salary HAVING months_waited >= 15
 """

@@ -29,18 +29,25 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def medium_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")

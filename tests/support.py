@@ -82,6 +82,11 @@ def bag(rows):
     )
 
 
+def assert_rows(result, expected):
+    """Check a DataFrame's rows, in any order."""
+    assert bag(rows_of(result)) == bag(expected)
+
+
 def run_sql(data_dir, statement):
     """The column names and rows that DuckDB gives for a statement over an input folder."""
     with duckdb.connect() as database:

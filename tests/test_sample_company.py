@@ -13,7 +13,7 @@ from tests.support import by_key, frame, rows_of
 
 AS_OF = date(2024, 6, 30)
 
-# The sample company, made up for testing: its departments, its people, and each person's
+# The made-up sample company of FIXTURES.md: its departments, its people, and each person's
 # deductions, tax and bonuses for the payments on the 15th of the first months of 2023.
 DEPARTMENTS = [
     (1, "Human Resources", 500_000, "West Wing"),
