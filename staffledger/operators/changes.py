@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from staffledger.functions.audit_text import AUDITED_TABLE, state_text
 from staffledger.functions.conditions import any_of
 from staffledger.functions.money import or_zero
+from staffledger.operators.ordering import with_previous
+from staffledger.operators.quality import breaks_value_rules
+from staffledger.operators.skew import by_key_weight, lookup
 from staffledger.sources.schemas import EMPLOYEES
 
 _AUDITED = ("salary", "department_id")
@@ -23,6 +26,13 @@ def changed_employee() -> Column:
     return F.coalesce("new_employee_id", "old_employee_id")
 
 
+def change_stamps(user: str | None) -> list[Column]:
+    """A change's author and time as audit columns. No author means ``user``, or the job's own."""
+    job_user = F.current_user() if user is None else F.lit(user)
+    author = F.coalesce("changed_by", job_user)
+    return [author.alias("modified_by"), F.col("changed_at").alias("modified_date")]
+
+
 def image(side: str, **replaced: Column) -> list[Column]:
     """An employee row's audited columns as the ``old`` or ``new`` side of a change."""
     return [replaced.get(name, F.col(name)).alias(f"{side}_{name}") for name in _IMAGE]
@@ -33,6 +43,11 @@ def insertions(employees: DataFrame) -> DataFrame:
     return employees.select(*image("old", **dict.fromkeys(_IMAGE, F.lit(None))), *image("new"))
 
 
+def deletions(employees: DataFrame) -> DataFrame:
+    """The changes that take these employees off file."""
+    return employees.select(*image("old"), *image("new", **dict.fromkeys(_IMAGE, F.lit(None))))
+
+
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Pair two versions of the employees table by id, unchanged employees included."""
     same_employee = F.col("old_employee_id") == F.col("new_employee_id")
@@ -87,3 +102,51 @@ def apply_deciding_changes(employees: DataFrame, decided: DataFrame) -> DataFram
     """The employees table with the outcome of :func:`deciding_changes` put in."""
     untouched = employees.join(decided, "employee_id", "left_anti").select(*EMPLOYEES.columns)
     return untouched.union(decided.where(~F.col("removed")).select(*EMPLOYEES.columns))
+
+
+def screen_changes(changes: DataFrame, departments: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Each distinct change with its ``employee_id``, and the first ``reason`` to refuse it, if any.
+
+    A new image must keep the value rules of employees and name a known department, if it names one.
+    Nobody who has been paid can be deleted.
+    """
+    is_delete = F.col("new_employee_id").isNull()
+    known = departments.select(F.col("department_id").alias("new_department_id"), _flag("_known"))
+    paid = payroll.select("employee_id", _flag("_paid")).distinct()
+    is_invalid = F.col("employee_id").isNull() | (
+        ~is_delete & breaks_value_rules(EMPLOYEES, "new_")
+    )
+    is_misplaced = ~is_delete & F.col("new_department_id").isNotNull() & F.col("_known").isNull()
+    reason = (
+        F.when(is_invalid, "invalid")
+        .when(is_misplaced, "unknown_department")
+        .when(is_delete & F.col("_paid"), "has_payroll")
+    )
+    named = changes.distinct().withColumn("employee_id", changed_employee())
+    looked_up = lookup(lookup(named, known, ["new_department_id"]), paid, ["employee_id"])
+    return looked_up.withColumn("reason", reason).drop("_known", "_paid")
+
+
+def replay_changes(changes: DataFrame, employees: DataFrame) -> DataFrame:
+    """Screened changes with the old image that each really meets when they are applied in order.
+
+    That is the new image of the employee's change before, or for the first their stored row. A
+    delete has no new image, whatever values came with it.
+    """
+
+    def look_back(rows: DataFrame, heavy: bool) -> DataFrame:
+        after = F.struct(*(F.col(f"new_{name}").alias(name) for name in _IMAGE))
+        return with_previous(rows, ["employee_id"], ["change_id"], "before", after, heavy)
+
+    kept = ["change_id", "changed_at", "changed_by", *(f"new_{name}" for name in _IMAGE)]
+    stays = F.col("new_employee_id").isNotNull()
+    images = changes.withColumns({f"new_{n}": F.when(stays, F.col(f"new_{n}")) for n in _AUDITED})
+    chained = by_key_weight(images.select("employee_id", *kept), "employee_id", look_back)
+    stored = employees.select("employee_id", F.struct(*_IMAGE).alias("stored"))
+    met = F.coalesce("before", "stored")
+    old_image = image("old", **{name: met[name] for name in _IMAGE})
+    return lookup(chained, stored, ["employee_id"]).select(*kept, *old_image)
+
+
+def _flag(name: str) -> Column:
+    return F.lit(True).alias(name)

@@ -44,7 +44,30 @@ def search_by_name(lines: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def duplicate_employee_groups(employees: DataFrame) -> DataFrame:
-    """Group the records that a chain of shared emails, or shared names and hire dates, connects.
+    """Group the records that a chain of shared emails, or shared names and hire dates, connects."""
+    members = _group_members(employees)
+    sizes = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.count_if("is_active").alias("active_records")
+    )
+    return lookup(members.select("employee_id", "group_id"), sizes, ["group_id"])
+
+
+def surviving_records(employees: DataFrame) -> DataFrame:
+    """Each surplus record of a group of duplicates, with the ``survivor_id`` that stands for it.
+
+    The survivor is the group's least active record, or its least if none is active.
+    """
+    members = _group_members(employees)
+    least_active = F.min(F.when(F.col("is_active"), F.col("employee_id")))
+    survivors = members.groupBy("group_id").agg(
+        F.coalesce(least_active, F.min("employee_id")).alias("survivor_id")
+    )
+    merged = lookup(members, survivors, ["group_id"]).select("employee_id", "survivor_id")
+    return merged.where(F.col("employee_id") != F.col("survivor_id"))
+
+
+def _group_members(employees: DataFrame) -> DataFrame:
+    """The records that share a value with another, with their ``group_id`` and ``is_active``.
 
     Everyone who shares a value is represented by the least id among them, so no pairs are formed.
     Only the records that share both kinds of value add a link between two such representatives.
@@ -59,11 +82,7 @@ def duplicate_employee_groups(employees: DataFrame) -> DataFrame:
         .where(F.col("node").isNotNull())
     )
     roots = connected_components(sharing, "by_email", "by_name")
-    members = lookup(sharing, roots, ["node"]).withColumn("group_id", F.coalesce("parent", "node"))
-    sizes = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.count_if("is_active").alias("active_records")
-    )
-    return lookup(members.select("employee_id", "group_id"), sizes, ["group_id"])
+    return lookup(sharing, roots, ["node"]).withColumn("group_id", F.coalesce("parent", "node"))
 
 
 def _representatives(records: DataFrame, shared: Sequence[str], name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffledger.functions.conditions import any_of, is_true
 from staffledger.functions.fields import carried_fields, is_missing, type_fault, typed_value
 from staffledger.functions.money import MONEY, TOTAL, total
 from staffledger.functions.text import text_key
@@ -88,6 +89,17 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(check.drop("occurrences", "missing_id") for check in found)
 
 
+def breaks_value_rules(table: Table, prefix: str = "") -> Column:
+    """Whether a row, its columns named with ``prefix``, lacks a required value or is too long."""
+    missing = [F.col(prefix + field.name).isNull() for field in table.fields if field.required]
+    too_long = [
+        F.length(prefix + field.name) > field.max_length
+        for field in table.fields
+        if field.max_length
+    ]
+    return is_true(any_of([*missing, *too_long]))
+
+
 def control_totals(rows: DataFrame, table: Table) -> DataFrame:
     """Per column, in one pass: rows, nulls, the sum of an amount and the longest text."""
 

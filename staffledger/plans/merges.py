@@ -12,16 +12,21 @@ from staffledger.operators import intake
 from staffledger.operators.changes import (
     apply_deciding_changes,
     audit_entries,
+    change_stamps,
     deciding_changes,
     image,
+    replay_changes,
+    screen_changes,
 )
+from staffledger.operators.skew import lookup
 from staffledger.plans.inserts import insert, log_changes, not_yet_in, with_next_ids
-from staffledger.session import checkpoint, side_by_side
-from staffledger.sources.schemas import AUDIT_LOG, DEPARTMENTS, EMPLOYEES
-from staffledger.sources.warehouse import Warehouse
+from staffledger.session import checkpoint, side_by_side, stash
+from staffledger.sources.schemas import AUDIT_LOG, DEPARTMENTS, EMPLOYEES, PAYROLL
+from staffledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
 CORRECTION_RECEIPTS, CORRECTION_QUARANTINE = "correction_receipts", "correction_quarantine"
 MERGED_CHANGES, AUDITED_CHANGES = "merged_changes", "audited_changes"
+CHANGE_RECEIPTS, CHANGE_QUARANTINE = "change_receipts", "change_quarantine"
 
 
 def merge_employee_changes(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -31,15 +36,7 @@ def merge_employee_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     repeated delivery undoes nothing that has happened since.
     """
     with warehouse.transaction() as transaction:
-        decided = deciding_changes(changes)
-        if transaction.has(MERGED_CHANGES):
-            newest = F.max("last_change_id").alias("merged_up_to")
-            merged = transaction.read(MERGED_CHANGES).groupBy("employee_id").agg(newest)
-            is_stale = is_true(F.col("last_change_id") <= F.col("merged_up_to"))
-            decided = decided.join(merged, "employee_id", "left").where(~is_stale)
-        decided = transaction.append(MERGED_CHANGES, decided)
-        employees = apply_deciding_changes(transaction.read(EMPLOYEES.name), decided)
-        transaction.replace(EMPLOYEES.name, employees)
+        _merge_feed(transaction, changes)
 
 
 def append_audit_log(warehouse: Warehouse, changes: DataFrame, user: str | None = None) -> None:
@@ -47,17 +44,66 @@ def append_audit_log(warehouse: Warehouse, changes: DataFrame, user: str | None
 
     A change without an author is put down to ``user``, by default the one who runs the job.
     """
-    job_user = F.current_user() if user is None else F.lit(user)
     with warehouse.transaction() as transaction:
-        entries = audit_entries(
-            not_yet_in(transaction, AUDITED_CHANGES, changes, "change_id"),
-            "change_id",
-            F.coalesce("changed_by", job_user).alias("modified_by"),
-            F.col("changed_at").alias("modified_date"),
+        log_feed(transaction, changes, user)
+
+
+def merge_and_log_changes(
+    warehouse: Warehouse, changes: DataFrame, user: str | None = None
+) -> None:
+    """:func:`merge_employee_changes` and :func:`append_audit_log` as one commit."""
+    with warehouse.transaction() as transaction:
+        side_by_side(
+            transaction.spark,
+            partial(_merge_feed, transaction, changes),
+            partial(log_feed, transaction, changes, user),
+        )
+
+
+def commit_employee_changes(
+    warehouse: Warehouse, changes: DataFrame, user: str | None = None
+) -> None:
+    """Apply the changes that keep the constraints of employees, and quarantine the others.
+
+    Unlike a plain merge, this trusts no old image: the audit entries show the rows as they really
+    were. The employees, the entries and a receipt for every change are one commit, so no change is
+    applied twice. One that arrives after a newer one for its employee is refused as ``superseded``.
+    """
+    with warehouse.transaction() as transaction:
+        employees, *referred_to = transaction.read_all(EMPLOYEES, DEPARTMENTS, PAYROLL)
+        new_changes = not_yet_in(transaction, CHANGE_RECEIPTS, changes, "change_id")
+        screened = _with_is_stale(
+            transaction, screen_changes(new_changes, *referred_to), "change_id"
+        )
+        screened = stash(
+            intake.reject_if(screened, F.col("is_stale"), "superseded").drop("is_stale")
         )
-        numbered = with_next_ids(transaction, AUDIT_LOG, entries.distinct(), ["change_id"])
-        insert(transaction, AUDIT_LOG, numbered)
-        transaction.append(AUDITED_CHANGES, numbered.select("change_id", AUDIT_LOG.key))
+        applied, refused = intake.accepted_lines(screened), screened.dropna(subset="reason")
+        logged, *_ = side_by_side(
+            transaction.spark,
+            partial(log_feed, transaction, replay_changes(applied, employees), user),
+            partial(_merge_feed, transaction, applied),
+            partial(transaction.append, CHANGE_QUARANTINE, refused),
+        )
+        outcome = F.coalesce("reason", F.lit("applied")).alias("outcome")
+        receipts = screened.select("change_id", "employee_id", outcome)
+        audit_ids = logged.select("change_id", AUDIT_LOG.key)
+        transaction.append(CHANGE_RECEIPTS, receipts.join(audit_ids, "change_id", "left"))
+
+
+def log_feed(transaction: Transaction, changes: DataFrame, user: str | None) -> DataFrame:
+    """Log the changes that no earlier run has logged, and return their entries and new values."""
+    entries = audit_entries(
+        not_yet_in(transaction, AUDITED_CHANGES, changes, "change_id"),
+        "change_id",
+        "new_salary",
+        "new_department_id",
+        *change_stamps(user),
+    )
+    numbered = with_next_ids(transaction, AUDIT_LOG, entries.distinct(), ["change_id"])
+    insert(transaction, AUDIT_LOG, numbered)
+    transaction.append(AUDITED_CHANGES, numbered.select("change_id", AUDIT_LOG.key))
+    return numbered
 
 
 def merge_employee_corrections(
@@ -83,3 +129,21 @@ def merge_employee_corrections(
             partial(transaction.append, CORRECTION_QUARANTINE, intake.rejected_lines(screened)),
             partial(transaction.append, CORRECTION_RECEIPTS, receipts),
         )
+
+
+def _merge_feed(transaction: Transaction, changes: DataFrame) -> None:
+    decided = _with_is_stale(transaction, deciding_changes(changes), "last_change_id")
+    decided = transaction.append(MERGED_CHANGES, decided.where(~F.col("is_stale")).drop("is_stale"))
+    employees = apply_deciding_changes(transaction.read(EMPLOYEES.name), decided)
+    transaction.replace(EMPLOYEES.name, employees)
+
+
+def _with_is_stale(tables: Snapshot, changes: DataFrame, change_id: str) -> DataFrame:
+    """Add whether an earlier run has merged a change for the employee that is at least as new."""
+    if not tables.has(MERGED_CHANGES):
+        return changes.withColumn("is_stale", F.lit(False))
+    newest = F.max("last_change_id").alias("merged_up_to")
+    merged = tables.read(MERGED_CHANGES).groupBy("employee_id").agg(newest)
+    is_stale = is_true(F.col(change_id) <= F.col("merged_up_to"))
+    marked = lookup(changes, merged, ["employee_id"]).withColumn("is_stale", is_stale)
+    return marked.drop("merged_up_to")

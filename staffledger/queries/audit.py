@@ -7,8 +7,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from staffledger.operators import access, changes, historic_pay, history
+from staffledger.operators.skew import lookup
 from staffledger.plans import merges, reports
-from staffledger.queries.standard import AS_OF, FIRST_MONTH, LAST_MONTH, scratch_warehouse
+from staffledger.queries.standard import (
+    AS_OF,
+    AUDIT_JOB,
+    FIRST_MONTH,
+    LAST_MONTH,
+    scratch_warehouse,
+)
 from staffledger.sources.parquet import read_table, read_tables
 from staffledger.sources.schemas import (
     ACCESS_LOG,
@@ -32,10 +39,20 @@ def audit_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log as written after the change feed has been logged."""
     warehouse = scratch_warehouse(spark, data_dir, AUDIT_LOG)
     feed = read_table(spark, data_dir, EMPLOYEE_CHANGES)
-    merges.append_audit_log(warehouse, feed, user="audit_job")
+    merges.append_audit_log(warehouse, feed, AUDIT_JOB)
     return warehouse.read(AUDIT_LOG.name)
 
 
+def commit_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each change under the constraints of employees, with its audit entry."""
+    warehouse = scratch_warehouse(spark, data_dir, EMPLOYEES, DEPARTMENTS, PAYROLL, AUDIT_LOG)
+    feed = read_table(spark, data_dir, EMPLOYEE_CHANGES)
+    merges.commit_employee_changes(warehouse, feed, AUDIT_JOB)
+    tables = warehouse.snapshot()
+    entries = tables.read(AUDIT_LOG.name).drop("table_name", "record_id", "operation_type")
+    return lookup(tables.read(merges.CHANGE_RECEIPTS), entries, [AUDIT_LOG.key])
+
+
 def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's periods of salary and department, as written from the audit log."""
     warehouse = scratch_warehouse(spark, data_dir, AUDIT_LOG)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from staffledger.operators import intake, quality
 from staffledger.operators.ordering import with_consecutive_ids
 from staffledger.operators.skew import union_all
-from staffledger.plans import loads, merges, setup
+from staffledger.plans import consolidation, loads, merges, migration, setup
 from staffledger.plans.inserts import greatest_id
 from staffledger.queries.standard import AS_OF, scratch_warehouse
+from staffledger.session import checkpoint, scratch_folder
 from staffledger.sources.parquet import read_table, read_tables
 from staffledger.sources.schemas import (
     CORE_TABLES,
@@ -34,6 +35,11 @@ def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(quality.control_totals, written, CORE_TABLES))
 
 
+def migrate_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the five core tables under all their constraints, and account for every row."""
+    return migration.migrate_stored_tables(spark, data_dir, scratch_folder(spark, "migration"))
+
+
 def insert_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the well-formed payroll lines as typed rows, with omitted amounts defaulted."""
     lines = intake.convert_lines(read_table(spark, data_dir, PAYROLL_INTAKE), PAYROLL)
@@ -48,9 +54,10 @@ def insert_with_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the payroll id that each incoming line would get if all were loaded."""
-    lines, payroll = read_tables(spark, data_dir, PAYROLL_INTAKE, PAYROLL)
-    line_ids = lines.select("line_id").distinct()
+    """A preview of the payroll id that loading would give each acceptable line."""
+    lines, payroll, employees = read_tables(spark, data_dir, PAYROLL_INTAKE, PAYROLL, EMPLOYEES)
+    screened = checkpoint(intake.screen_payroll_lines(lines, employees).select("line_id", "reason"))
+    line_ids = intake.accepted_lines(screened).drop("reason")
     return with_consecutive_ids(line_ids, PAYROLL.key, ["line_id"], greatest_id(payroll, PAYROLL))
 
 
@@ -132,3 +139,10 @@ def merge_employee_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, EMPLOYEES, DEPARTMENTS)
     merges.merge_employee_corrections(warehouse, read_table(spark, data_dir, EMPLOYEE_INTAKE))
     return warehouse.read(EMPLOYEES.name)
+
+
+def consolidate_duplicate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's records, payments and ratings once duplicate records have been folded."""
+    warehouse = scratch_warehouse(spark, data_dir, EMPLOYEES, PAYROLL, RATINGS)
+    consolidation.consolidate_duplicate_employees(warehouse)
+    return consolidation.records_per_employee(warehouse.snapshot())

@@ -11,6 +11,7 @@ from staffledger.queries.shared_sql import (
     left_out,
     looks_numeric,
 )
+from staffledger.queries.workforce_sql import DUPLICATE_EMPLOYEE_GROUPS
 from staffledger.sources.schemas import CORE_TABLES, TEXT
 
 _LAST_PAYROLL_ID = "(SELECT coalesce(max(payroll_id), 0) FROM payroll)"
@@ -95,8 +96,9 @@ INSERT_WITH_LOOKUP = f"""
 """
 
 ASSIGN_IDENTITY = f"""
+    WITH {PAYROLL_LINES}
     SELECT line_id, {_LAST_PAYROLL_ID} + row_number() OVER (ORDER BY line_id) AS payroll_id
-    FROM (SELECT DISTINCT line_id FROM payroll_intake)
+    FROM lines WHERE outcome = 'loaded'
 """
 
 CHECK_NOT_NULL = " UNION ALL ".join(
@@ -254,3 +256,65 @@ MERGE_EMPLOYEE_CORRECTIONS = f"""
            {_corrected("is_active", "is_active", "is_active")}
     FROM employees AS stored
 """
+
+MIGRATE_STORED_TABLES = f"""
+    WITH judged_departments AS (
+        SELECT department_id, budget,
+               if(department_name IS NULL OR budget IS NULL OR length(department_name) > 100
+                  OR length(location) > 100, 'invalid', 'migrated') AS outcome
+        FROM departments
+    ), placed AS (
+        SELECT employee_id, salary, {folded("email")} AS address,
+               CASE WHEN first_name IS NULL OR last_name IS NULL OR hire_date IS NULL
+                      OR salary IS NULL OR length(first_name) > 50 OR length(last_name) > 50
+                      OR length(email) > 100 THEN 'invalid'
+                    WHEN department_id IS NOT NULL AND outcome IS NULL THEN 'orphan'
+                    WHEN outcome <> 'migrated' THEN 'parent_rejected' END AS fault
+        FROM employees LEFT JOIN judged_departments USING (department_id)
+    ), judged_employees AS (
+        SELECT employee_id, salary,
+               coalesce(fault, if(row_number() OVER claims > 1, 'duplicate_email', 'migrated'))
+                   AS outcome
+        FROM placed WINDOW claims AS (PARTITION BY fault, address ORDER BY employee_id)
+    ), judged(table_name, outcome, amount) AS (
+        SELECT 'departments', outcome, budget FROM judged_departments
+        UNION ALL SELECT 'employees', outcome, salary FROM judged_employees
+        UNION ALL
+        SELECT 'payroll',
+               CASE WHEN pay_date IS NULL OR base_salary IS NULL OR tax IS NULL THEN 'invalid'
+                    WHEN employee_id IS NOT NULL AND outcome IS NULL THEN 'orphan'
+                    WHEN outcome <> 'migrated' THEN 'parent_rejected' ELSE 'migrated' END,
+               base_salary
+        FROM payroll LEFT JOIN judged_employees USING (employee_id)
+        UNION ALL
+        SELECT 'projects',
+               if(length(project_name) > 100 OR length(status) > 50, 'invalid', 'migrated'), NULL
+        FROM projects
+        UNION ALL
+        SELECT 'audit_log',
+               if(length(table_name) > 128 OR length(operation_type) > 10
+                  OR length(modified_by) > 128, 'invalid', 'migrated'), NULL
+        FROM audit_log
+    )
+    SELECT table_name, outcome, count(*) AS row_count, sum(amount) AS total FROM judged GROUP BY ALL
+"""
+
+CONSOLIDATE_DUPLICATE_EMPLOYEES = f"""
+    WITH fates AS (
+        SELECT employee_id AS record_id,
+               first_value(employee_id) OVER (
+                   PARTITION BY coalesce(group_id, employee_id)
+                   ORDER BY is_active IS NOT TRUE, employee_id
+               ) AS survivor_id
+        FROM employees LEFT JOIN ({DUPLICATE_EMPLOYEE_GROUPS}) USING (employee_id)
+    ), holdings AS (
+        SELECT survivor_id,
+               (SELECT count(*) FROM payroll WHERE employee_id = record_id) AS paid,
+               (SELECT count(*) FROM ratings WHERE employee_id = record_id) AS rated,
+               (SELECT sum(base_salary) FROM payroll WHERE employee_id = record_id) AS base
+        FROM fates
+    )
+    SELECT survivor_id AS employee_id, count(*) AS records, CAST(sum(paid) AS BIGINT) AS payments,
+           CAST(sum(rated) AS BIGINT) AS ratings, coalesce(sum(base), 0) AS total_base
+    FROM holdings GROUP BY survivor_id
+"""

@@ -19,6 +19,9 @@ RAISE_CAP = 10_000
 DEPARTMENT_RAISE = Raise(pct=10, department_id=1, max_adjustment=RAISE_CAP)
 LOW_PAY = 70_000
 
+# The user to whom a change without an author is put down.
+AUDIT_JOB = "audit_job"
+
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in the shared folder that starts from some tables of ``data_dir``."""
