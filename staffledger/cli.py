@@ -19,13 +19,24 @@ from staffledger.errors import StaffLedgerError
 from staffledger.models import anomalies, attrition, expected_salary, forecast
 from staffledger.operators import bonuses, budgets, headcount, payroll_reports, quality, staff
 from staffledger.operators.raises import Raise
-from staffledger.plans import layouts, loads, merges, month_end, reports, salaries, setup, views
+from staffledger.plans import (
+    consolidation,
+    layouts,
+    loads,
+    merges,
+    migration,
+    month_end,
+    reports,
+    salaries,
+    setup,
+    views,
+)
 from staffledger.queries.catalog import STANDARD_QUERIES
 from staffledger.session import build_session
 from staffledger.sources import schemas
 from staffledger.sources.parquet import read_feed, read_table, verify_schemas
 from staffledger.sources.warehouse import Warehouse
-from staffledger.streaming import access, employees, payroll
+from staffledger.streaming import access, employees, history, payroll
 
 
 def _number(text: str) -> Decimal:
@@ -50,6 +61,17 @@ def _row(text: str) -> dict[str, object]:
 
 
 _CORE_TABLES = {table.name: table for table in schemas.CORE_TABLES}
+_JOURNALS = {
+    journal.table: journal
+    for journal in (
+        employees.LIVE_EMPLOYEES,
+        employees.BUDGET_STATUS,
+        history.LIVE_SALARY_HISTORY,
+        payroll.LIVE_PAYROLL_REPORT,
+        access.DENIED_ACCESS_ALERTS,
+        access.UNEXPLAINED_CHANGES,
+    )
+}
 _ARGUMENTS = {
     "name": {"choices": STANDARD_QUERIES, "metavar": "NAME", "help": "see the list command"},
     "text": {"help": "a Spark SQL query"},
@@ -147,10 +169,12 @@ def _query(run: Run) -> DataFrame:
 
 @_command("sql", "text", "--warehouse", "--as-of", "--output")
 def _sql(run: Run) -> DataFrame:
-    """Answer SQL over the warehouse's tables and the standard views."""
+    """Answer SQL over the warehouse's tables, the streams' results and the standard views."""
     snapshot = run.warehouse.snapshot()
     names = {schemas.EMPLOYEES.name, schemas.DEPARTMENTS.name, *snapshot.table_names}
     tables = {name: snapshot.read(name) for name in names}
+    journals = [journal for name, journal in _JOURNALS.items() if snapshot.has(name)]
+    tables |= {journal.name: journal.current(snapshot) for journal in journals}
     return views.run_sql(tables, run.options.text, run.options.as_of)
 
 
@@ -160,6 +184,12 @@ def _setup(run: Run) -> None:
     setup.set_up_tables(run.warehouse, run.options.data)
 
 
+@_command("migrate", *_LOAD, "--output")
+def _migrate(run: Run) -> DataFrame:
+    """Start a warehouse from the rows of the core tables that keep every declared rule."""
+    return migration.migrate_stored_tables(run.spark, run.options.data, run.options.warehouse)
+
+
 @_command("check", "--warehouse", "--output")
 def _check(run: Run) -> DataFrame:
     """List the rows of the core tables that break a declared rule."""
@@ -175,9 +205,12 @@ def _insert(run: Run) -> None:
 
 @_command("compact", "table", "--warehouse")
 def _compact(run: Run) -> None:
-    """Rewrite a table that many small loads or micro-batches have fragmented."""
+    """Rewrite a table that many small loads have fragmented, or fold a stream's journal."""
     with run.warehouse.transaction() as transaction:
-        transaction.compact(run.options.table)
+        if run.options.table in _JOURNALS:
+            _JOURNALS[run.options.table].compact(transaction)
+        else:
+            transaction.compact(run.options.table)
 
 
 @_command("arrange", "--warehouse")
@@ -214,10 +247,23 @@ def _merge_corrections(run: Run) -> None:
 
 @_command("merge-changes", *_LOAD, "--user")
 def _merge_changes(run: Run) -> None:
-    """Log the feed of employee changes, then merge it into employees."""
+    """Merge the feed of changes into employees as it is, and log it in the same commit."""
+    changes = run.input(schemas.EMPLOYEE_CHANGES)
+    merges.merge_and_log_changes(run.warehouse, changes, run.options.user)
+
+
+@_command("commit-changes", *_LOAD, "--user")
+def _commit_changes(run: Run) -> None:
+    """Apply and audit the changes that keep the rules of employees; quarantine the others."""
     changes = run.input(schemas.EMPLOYEE_CHANGES)
-    merges.append_audit_log(run.warehouse, changes, run.options.user)
-    merges.merge_employee_changes(run.warehouse, changes)
+    merges.commit_employee_changes(run.warehouse, changes, run.options.user)
+
+
+@_command("consolidate-duplicates", *_LOAD, "--user")
+def _consolidate_duplicates(run: Run) -> None:
+    """Fold each person's duplicate records into one, with their payments and ratings."""
+    warehouse = run.warehouse.adopt(run.options.data, schemas.RATINGS)
+    consolidation.consolidate_duplicate_employees(warehouse, run.options.user)
 
 
 @_command("post-bonuses", *_LOAD, "--pay-date", "--output")
@@ -342,7 +388,7 @@ def _score_salaries(run: Run) -> None:
 
 @_command("score-payments", "--warehouse")
 def _score_payments(run: Run) -> None:
-    """Rank payments by how unusual they are."""
+    """Score payments by how unusual they are."""
     anomalies.run_anomaly_scores(run.warehouse)
 
 
@@ -352,11 +398,19 @@ def _forecast(run: Run) -> None:
     forecast.run_payroll_forecast(run.warehouse, run.options.month, run.options.months)
 
 
-@_command("stream-audit", *_STREAM)
+@_command("stream-audit", *_STREAM, "--user")
 def _stream_audit(run: Run) -> None:
     """Turn the stream of changes into audit entries."""
-    changes = run.feed(schemas.EMPLOYEE_CHANGES)
-    employees.audit_changes(run.warehouse, changes, run.options.every).awaitTermination()
+    changes, options = run.feed(schemas.EMPLOYEE_CHANGES), run.options
+    employees.audit_changes(run.warehouse, changes, options.user, options.every).awaitTermination()
+
+
+@_command("stream-history", *_STREAM, "--user")
+def _stream_history(run: Run) -> None:
+    """Keep the audit log and the salary history current from the stream of changes."""
+    changes, options = run.feed(schemas.EMPLOYEE_CHANGES), run.options
+    warehouse = run.warehouse.adopt(options.data, schemas.AUDIT_LOG)
+    history.track_salary_history(warehouse, changes, options.user, options.every).awaitTermination()
 
 
 @_command("stream-employees", *_STREAM)

@@ -16,6 +16,7 @@ from staffledger.operators.access import position_among
 from staffledger.operators.skew import lookup
 
 REACH_MINUTES = 5
+SLOTS_PER_DAY = 24 * 60 // REACH_MINUTES
 
 # The requests that can change an employee, as (privilege, object).
 WRITE_REQUESTS = [

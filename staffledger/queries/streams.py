@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffledger.queries.standard import scratch_warehouse
+from staffledger.queries.standard import AUDIT_JOB, scratch_warehouse
 from staffledger.sources.parquet import read_feed, read_table
 from staffledger.sources.schemas import (
     ACCESS_LOG,
+    AUDIT_LOG,
     DEPARTMENTS,
     EMPLOYEE_CHANGES,
     EMPLOYEES,
     PAYROLL_INTAKE,
     ROLE_MEMBERS,
 )
-from staffledger.streaming import access, employees, payroll
+from staffledger.streaming import access, employees, history, payroll
 
 
 def audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     changes = read_feed(spark, data_dir, EMPLOYEE_CHANGES)
     employees.audit_changes(warehouse, changes).awaitTermination()
-    return warehouse.read(employees.CHANGE_AUDIT)
+    return warehouse.read(employees.CHANGE_AUDIT).drop("modified_by", "modified_date")
 
 
 def stream_employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def stream_employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, EMPLOYEES)
     changes = read_feed(spark, data_dir, EMPLOYEE_CHANGES)
     employees.mirror_employees(warehouse, changes).awaitTermination()
-    return warehouse.read(employees.LIVE_EMPLOYEES)
+    return employees.LIVE_EMPLOYEES.current(warehouse)
 
 
 def stream_budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +39,22 @@ def stream_budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, EMPLOYEES, DEPARTMENTS)
     changes = read_feed(spark, data_dir, EMPLOYEE_CHANGES)
     employees.track_budget_status(warehouse, changes).awaitTermination()
-    return warehouse.read(employees.BUDGET_STATUS)
+    return employees.BUDGET_STATUS.current(warehouse)
+
+
+def stream_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's periods of salary and department, from the log and the stream of changes."""
+    warehouse = scratch_warehouse(spark, data_dir, AUDIT_LOG)
+    changes = read_feed(spark, data_dir, EMPLOYEE_CHANGES)
+    history.track_salary_history(warehouse, changes, AUDIT_JOB).awaitTermination()
+    return history.LIVE_SALARY_HISTORY.current(warehouse)
 
 
 def stream_payroll_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly department totals over the streamed payroll lines."""
     warehouse = scratch_warehouse(spark, data_dir, EMPLOYEES, DEPARTMENTS)
     payroll.report_payroll(warehouse, read_feed(spark, data_dir, PAYROLL_INTAKE)).awaitTermination()
-    return warehouse.read(payroll.LIVE_PAYROLL_REPORT)
+    return payroll.LIVE_PAYROLL_REPORT.current(warehouse)
 
 
 def stream_denied_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +63,7 @@ def stream_denied_access(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_feed(spark, data_dir, ACCESS_LOG)
     role_members = read_table(spark, data_dir, ROLE_MEMBERS)
     access.alert_on_denied_access(warehouse, requests, role_members).awaitTermination()
-    return warehouse.read(access.DENIED_ACCESS_ALERTS)
+    return access.DENIED_ACCESS_ALERTS.current(warehouse)
 
 
 def stream_unexplained_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +72,4 @@ def stream_unexplained_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_feed(spark, data_dir, EMPLOYEE_CHANGES)
     requests = read_feed(spark, data_dir, ACCESS_LOG)
     access.find_unexplained_changes(warehouse, changes, requests).awaitTermination()
-    return warehouse.read(access.UNEXPLAINED_CHANGES)
+    return access.UNEXPLAINED_CHANGES.current(warehouse)

@@ -1,6 +1,6 @@
 """DuckDB statements of the tables that the streaming jobs end on."""
 
-from staffledger.queries.audit_sql import AUDIT_COLUMNS, IS_AUDITED, REVIEWED_REQUESTS
+from staffledger.queries.audit_sql import AUDIT_COLUMNS, HISTORY, IS_AUDITED, REVIEWED_REQUESTS
 from staffledger.queries.shared_sql import (
     MERGED_EMPLOYEES,
     PAYROLL_LINES,
@@ -30,6 +30,30 @@ STREAM_BUDGET_STATUS = f"""
     GROUP BY department_id, budget
 """
 
+STREAM_SALARY_HISTORY = f"""
+    WITH {HISTORY},
+    entries AS (
+        SELECT 'audit_log' AS source_table, audit_id AS source_id, employee_id, salary,
+               department_id, history.modified_date AS valid_from, modified_by
+        FROM history JOIN audit_log USING (audit_id)
+        UNION
+        SELECT 'employee_changes', change_id, coalesce(new_employee_id, old_employee_id),
+               new_salary, new_department_id, changed_at, coalesce(changed_by, 'audit_job')
+        FROM employee_changes
+        WHERE coalesce(new_employee_id, old_employee_id) IS NOT NULL AND {IS_AUDITED}
+    ), turns AS (
+        SELECT *, row_number() OVER career AS place FROM entries
+        WINDOW career AS (
+            PARTITION BY employee_id ORDER BY valid_from, source_table <> 'audit_log', source_id
+        )
+        QUALIFY place = 1 OR salary IS DISTINCT FROM lag(salary) OVER career
+             OR department_id IS DISTINCT FROM lag(department_id) OVER career
+    )
+    SELECT source_table, source_id, employee_id, salary, department_id, valid_from,
+           lead(valid_from) OVER (PARTITION BY employee_id ORDER BY place) AS valid_to, modified_by
+    FROM turns QUALIFY salary IS NOT NULL
+"""
+
 STREAM_PAYROLL_REPORT = f"""
     WITH {PAYROLL_LINES}
     SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month, department_id, {REPORT_FIGURES}

@@ -12,9 +12,9 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +23,6 @@ from staffledger.sources.files import Folder
 from staffledger.sources.parquet import table_path, verify_schemas
 from staffledger.sources.schemas import Table
 
-# Upserts are written beside a table until this many have gathered; then the table is rewritten.
-MAX_PENDING_UPSERTS = 16
-
 
 @dataclass
 class StoredTable:
@@ -34,8 +31,6 @@ class StoredTable:
     schema: dict
     folders: list[str]
     partition_by: str | None = None
-    upsert_key: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -74,17 +69,7 @@ class Snapshot:
         if name not in self._tables:
             raise UnknownTable(f"{self._root.path} has no table {name}")
         table = self._tables[name]
-        rows = self._scan(name, table, table.folders)
-        if not table.upserts:
-            return rows
-        schema = StructType.fromJson(table.schema)
-        schema = schema.add("_deleted", "boolean").add("_order", "integer")
-        upserts = self.spark.read.schema(schema).parquet(*table.upserts)
-        if len(table.upserts) > 1:
-            newest = F.max_by(F.struct(*upserts.columns), "_order").alias("newest")
-            upserts = upserts.groupBy(*table.upsert_key).agg(newest).select("newest.*")
-        untouched = rows.join(upserts, table.upsert_key, "left_anti").select(*rows.columns)
-        return untouched.union(upserts.where(~F.col("_deleted")).select(*rows.columns))
+        return self._scan(name, table, table.folders)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         """Several declared tables, in the order given."""
@@ -115,9 +100,11 @@ class Transaction(Snapshot):
         """Record a step in this commit, so that a restarted job can skip it."""
         self._steps[step] = number
 
-    def declare(self, name: str, schema: StructType, *paths: str) -> None:
+    def declare(
+        self, name: str, schema: StructType, *paths: str, partition_by: str | None = None
+    ) -> None:
         """Create a table unless it exists: empty, or over existing Parquet data at ``paths``."""
-        self._tables.setdefault(name, StoredTable(schema.jsonValue(), list(paths)))
+        self._tables.setdefault(name, StoredTable(schema.jsonValue(), list(paths), partition_by))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -129,7 +116,7 @@ class Transaction(Snapshot):
         """Add ``rows`` to a table, creating it if need be, and return them as written."""
         if name not in self._tables:
             return self.replace(name, rows)
-        table = self._without_upserts(name)
+        table = self._tables[name]
         columns = StructType.fromJson(table.schema).names
         folders = self._write(name, rows.select(*columns), table.partition_by)
         table.folders += folders
@@ -137,32 +124,13 @@ class Transaction(Snapshot):
 
     def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[object]) -> None:
         """Put ``rows`` in the place of the partitions with the given values; keep the others."""
-        table = self._without_upserts(name)
+        table = self._tables[name]
         replaced = tuple(f"/{table.partition_by}={value}" for value in values)
         table.folders = [folder for folder in table.folders if not folder.endswith(replaced)]
         self.append(name, rows)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], delete: Column | None = None
-    ) -> None:
-        """Insert or overwrite rows by ``key``, or remove those for which ``delete`` is true.
-
-        ``rows`` must hold each key once, without nulls. Only these rows are written, so the cost
-        follows the size of the change and not of the table.
-        """
-        table = self._tables[name]
-        marked = rows.select(
-            *StructType.fromJson(table.schema).names,
-            (F.lit(False) if delete is None else delete.eqNullSafe(True)).alias("_deleted"),
-            F.lit(len(table.upserts)).alias("_order"),
-        )
-        table.upsert_key = list(key)
-        table.upserts += self._write(name, marked, None)
-        if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(name)
-
     def compact(self, name: str) -> None:
-        """Rewrite a table, with its appends and upserts, as a single write."""
+        """Rewrite a table, with all of its appends, as a single write."""
         self.replace(name, self.read(name), self._tables[name].partition_by)
 
     def commit(self) -> None:
@@ -173,11 +141,6 @@ class Transaction(Snapshot):
         if not self._root.publish_text(_commit_file(self.version + 1), commit):
             raise CommitConflict(f"{self._root.path} has moved on from version {self.version}")
 
-    def _without_upserts(self, name: str) -> StoredTable:
-        if self._tables[name].upserts:
-            self.compact(name)
-        return self._tables[name]
-
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = f"tables/{name}/write=w{uuid.uuid4().hex}"
         path = f"{self._root.path}/{folder}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +12,37 @@ from pyspark.sql.types import StructType
 from staffledger.functions.money import or_zero
 from staffledger.operators import access, write_requests
 from staffledger.operators.changes import changed_employee
-from staffledger.session import checkpoint
+from staffledger.session import checkpoint, side_by_side
 from staffledger.sources.warehouse import Transaction, Warehouse
+from staffledger.streaming.journals import Journal, latest_per_key
 from staffledger.streaming.runner import first_arrivals, start_stream
 
-DENIED_ACCESS_ALERTS = "denied_access_alerts"
-UNEXPLAINED_CHANGES, WRITE_COVER = "unexplained_changes", "write_request_cover"
-
-_ALERT_COLUMNS = "user_name string, window_start timestamp_ntz, denied bigint, requests bigint"
+# The tables of both streams have a folder per day.
+_DAY = "day"
+
+DENIED_ACCESS_ALERTS = Journal(
+    "denied_access_alerts", lambda rows: latest_per_key(rows, "user_name", "window_start"), (_DAY,)
+)
+UNEXPLAINED_CHANGES = Journal(
+    "unexplained_changes",
+    lambda rows: latest_per_key(rows, "change_id").where(~F.col("explained")),
+    ("explained", "slot", _DAY),
+)
+WRITE_COVER = "write_request_cover"
+
+_COLUMNS = {
+    DENIED_ACCESS_ALERTS.table: """
+        user_name string, window_start timestamp_ntz, denied bigint, requests bigint, batch bigint
+    """,
+    UNEXPLAINED_CHANGES.table: """
+        change_id bigint, changed_at timestamp_ntz, changed_by string, employee_id bigint,
+        explained boolean, slot bigint, batch bigint
+    """,
+    WRITE_COVER: """
+        user string, slot bigint, covered_until timestamp_ntz, covered_from timestamp_ntz
+    """,
+}
+_CHANGE = ["change_id", "changed_at", "changed_by", "employee_id"]
 
 
 def alert_on_denied_access(
@@ -43,14 +68,12 @@ def alert_on_denied_access(
             F.array(*(F.count_if(F.col("right") == right) for right in rights)).alias("by_right"),
         )
     )
-    held = (
-        access.rights_held(role_members).groupBy("user").agg(F.collect_set("right").alias("held"))
-    )
+    held = access.rights_by_user(role_members)
     granted = F.aggregate(
         "held", F.lit(0).cast("bigint"), lambda so_far, right: so_far + F.get("by_right", right)
     )
 
-    def update(transaction: Transaction, changed: DataFrame) -> None:
+    def update(transaction: Transaction, changed: DataFrame, number: int) -> None:
         alerts = (
             changed.where(F.col("requests") >= threshold)
             .join(held, "user", "left")
@@ -58,10 +81,11 @@ def alert_on_denied_access(
             .where(F.col("denied") >= threshold)
             .withColumnRenamed("user", "user_name")
         )
-        transaction.upsert(DENIED_ACCESS_ALERTS, alerts, ["user_name", "window_start"])
+        dated = alerts.withColumn(_DAY, F.to_date("window_start")).hint("rebalance", _DAY)
+        DENIED_ACCESS_ALERTS.append(transaction, dated, number)
 
-    warehouse.declare(DENIED_ACCESS_ALERTS, StructType.fromDDL(_ALERT_COLUMNS))
-    return start_stream(counts, warehouse, DENIED_ACCESS_ALERTS, update, every)
+    _declare(warehouse, DENIED_ACCESS_ALERTS.table)
+    return start_stream(counts, warehouse, DENIED_ACCESS_ALERTS.name, update, every)
 
 
 def find_unexplained_changes(
@@ -72,28 +96,53 @@ def find_unexplained_changes(
     A stream-to-stream join would have to give up on late requests before it could report anything.
     Here a change is reported at once, and withdrawn if its request arrives later.
     """
-    reported = changes.select(
-        "change_id", "changed_at", "changed_by", changed_employee().alias("employee_id")
-    )
-    warehouse.declare(UNEXPLAINED_CHANGES, reported.schema)
+    reported = changes.withColumn("employee_id", changed_employee()).select(*_CHANGE)
+    _declare(warehouse, UNEXPLAINED_CHANGES.table, WRITE_COVER)
     both_feeds = reported.unionByName(access_log, allowMissingColumns=True)
-    return start_stream(both_feeds, warehouse, UNEXPLAINED_CHANGES, _match_batch, every)
+    return start_stream(both_feeds, warehouse, UNEXPLAINED_CHANGES.name, _match_batch, every)
+
+
+def in_slots_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows in the slots that a batch touches. No other day's files are read."""
+    # One row per five minutes of the calendar comes back, however many rows the batch has.
+    slots = [slot for (slot,) in batch.select("slot").dropna().distinct().collect()]
+    if not slots:
+        return stored.limit(0)
+    days = {slot // write_requests.SLOTS_PER_DAY for slot in slots}
+    listed_days = ", ".join(f"date_from_unix_date({day})" for day in days)
+    return stored.where(f"{_DAY} IN ({listed_days}) AND slot IN ({', '.join(map(str, slots))})")
 
 
-def _match_batch(transaction: Transaction, batch: DataFrame) -> None:
+def _match_batch(transaction: Transaction, batch: DataFrame, number: int) -> None:
     """Check the new changes against all requests so far, and the open ones against the new."""
-    still_open = transaction.read(UNEXPLAINED_CHANGES)
-    is_change = F.col("change_id").isNotNull()
-    new_cover = transaction.append(WRITE_COVER, write_requests.write_cover(batch.where(~is_change)))
-    new_changes = checkpoint(batch.where(is_change).select(*still_open.columns).distinct())
-
-    # Each write of cover spans little time, so a range of slots lets the scan skip most of them.
-    slot = write_requests.time_slot("changed_at")
-    first, last = new_changes.agg(F.min(slot), F.max(slot)).first()
-    cover = transaction.read(WRITE_COVER).where(F.col("slot").between(F.lit(first), F.lit(last)))
-
-    explained = F.col("explained")
-    opened = write_requests.with_explained(new_changes, write_requests.combine_cover(cover))
-    withdrawn = write_requests.with_explained(still_open, new_cover)
-    verdicts = withdrawn.where(explained).unionByName(opened.where(~explained))
-    transaction.upsert(UNEXPLAINED_CHANGES, verdicts, ["change_id"], delete=explained)
+    is_change, explained = F.col("change_id").isNotNull(), F.col("explained")
+    slot = write_requests.time_slot("changed_at").alias("slot")
+    new_changes, new_cover = side_by_side(
+        transaction.spark,
+        partial(checkpoint, batch.where(is_change).select(*_CHANGE, slot).distinct()),
+        partial(checkpoint, write_requests.write_cover(batch.where(~is_change))),
+    )
+    cover = in_slots_of(transaction.read(WRITE_COVER), new_changes).drop(_DAY)
+    cover = write_requests.combine_cover(cover.unionByName(new_cover))
+    opened = write_requests.with_explained(new_changes, cover)
+    reported = in_slots_of(transaction.read(UNEXPLAINED_CHANGES.table), new_cover)
+    still_open = UNEXPLAINED_CHANGES.settle(reported).select(*new_changes.columns)
+    withdrawn = write_requests.with_explained(still_open, new_cover).where(explained)
+    verdicts = withdrawn.unionByName(opened.where(~explained))
+    side_by_side(
+        transaction.spark,
+        partial(transaction.append, WRITE_COVER, _in_slot_order(new_cover)),
+        partial(UNEXPLAINED_CHANGES.append, transaction, _in_slot_order(verdicts), number),
+    )
+
+
+def _in_slot_order(rows: DataFrame) -> DataFrame:
+    day = F.date_from_unix_date(F.floor(F.col("slot") / write_requests.SLOTS_PER_DAY).cast("int"))
+    return rows.withColumn(_DAY, day).hint("rebalance", _DAY).sortWithinPartitions(_DAY, "slot")
+
+
+def _declare(warehouse: Warehouse, *names: str) -> None:
+    with warehouse.transaction() as transaction:
+        for name in names:
+            schema = StructType.fromDDL(_COLUMNS[name]).add(_DAY, "date")
+            transaction.declare(name, schema, partition_by=_DAY)

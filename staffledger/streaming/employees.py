@@ -8,26 +8,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staffledger.functions import policy
 from staffledger.functions.money import TOTAL, or_zero
-from staffledger.operators.changes import audit_entries, deciding_changes
+from staffledger.operators.changes import audit_entries, change_stamps, deciding_changes
 from staffledger.operators.staff import staffing
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES
 from staffledger.sources.warehouse import Transaction, Warehouse
+from staffledger.streaming.journals import OPENING, Journal, latest_per_key
 from staffledger.streaming.runner import first_arrivals, start_stream
 
 CHANGE_AUDIT = "change_audit"
-LIVE_EMPLOYEES = "live_employees"
-BUDGET_STATUS, OPENING_BALANCES = "budget_status", "budget_opening_balances"
+OPENING_BALANCES = "budget_opening_balances"
+LIVE_EMPLOYEES = Journal(
+    "live_employees",
+    lambda rows: latest_per_key(rows, EMPLOYEES.key).where(~F.col("removed")),
+    ("removed",),
+)
+BUDGET_STATUS = Journal("budget_status", lambda rows: latest_per_key(rows, DEPARTMENTS.key))
 
 
 def audit_changes(
-    warehouse: Warehouse, changes: DataFrame, every: str | None = None
+    warehouse: Warehouse, changes: DataFrame, user: str | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Append an audit entry, with its ``change_id``, for each change of salary or department."""
+    """Append an audit entry for each change of salary or department, with its id, author and time.
+
+    A change without an author is put down to ``user``, by default the one who runs the job.
+    """
 
-    def append(transaction: Transaction, entries: DataFrame) -> None:
+    def append(transaction: Transaction, entries: DataFrame, number: int) -> None:
         transaction.append(CHANGE_AUDIT, entries)
 
-    entries = first_arrivals(audit_entries(changes, "change_id"), "change_id")
+    entries = first_arrivals(audit_entries(changes, "change_id", *change_stamps(user)), "change_id")
     warehouse.declare(CHANGE_AUDIT, entries.schema)
     return start_stream(entries, warehouse, CHANGE_AUDIT, append, every)
 
@@ -40,16 +49,13 @@ def mirror_employees(
     The stream's state holds each employee's newest change, deletions included, so an older change
     that comes late can neither overwrite a newer one nor bring anyone back.
     """
-
-    def upsert(transaction: Transaction, decided: DataFrame) -> None:
-        transaction.upsert(LIVE_EMPLOYEES, decided, [EMPLOYEES.key], delete=F.col("removed"))
-
     with warehouse.transaction() as transaction:
-        if not transaction.has(LIVE_EMPLOYEES):
-            stored = transaction.read(EMPLOYEES.name)
-            no_change = F.lit(None).cast("bigint")
-            transaction.replace(LIVE_EMPLOYEES, stored.withColumn("last_change_id", no_change))
-    return start_stream(deciding_changes(changes), warehouse, LIVE_EMPLOYEES, upsert, every)
+        if not transaction.has(LIVE_EMPLOYEES.table):
+            unchanged = {"last_change_id": F.lit(None).cast("bigint"), "removed": F.lit(False)}
+            stored = transaction.read(EMPLOYEES.name).withColumns(unchanged)
+            LIVE_EMPLOYEES.append(transaction, stored, OPENING)
+    decided = deciding_changes(changes)
+    return start_stream(decided, warehouse, LIVE_EMPLOYEES.name, LIVE_EMPLOYEES.append, every)
 
 
 def track_budget_status(
@@ -61,10 +67,10 @@ def track_budget_status(
     its active old image out of one department and its active new image into another.
     """
 
-    def update(transaction: Transaction, moved: DataFrame) -> None:
+    def update(transaction: Transaction, moved: DataFrame, number: int) -> None:
         balances = moved.join(transaction.read(OPENING_BALANCES), "department_id")
         headcount, bill = F.col("headcount") + F.col("people"), F.col("bill") + F.col("pay")
-        transaction.upsert(BUDGET_STATUS, _status(balances, headcount, bill), [DEPARTMENTS.key])
+        BUDGET_STATUS.append(transaction, _status(balances, headcount, bill), number)
 
     with warehouse.transaction() as transaction:
         if not transaction.has(OPENING_BALANCES):
@@ -77,7 +83,7 @@ def track_budget_status(
         .groupBy("department_id")
         .agg(F.sum("people").alias("people"), F.sum("pay").alias("pay"))
     )
-    return start_stream(movements, warehouse, BUDGET_STATUS, update, every)
+    return start_stream(movements, warehouse, BUDGET_STATUS.name, update, every)
 
 
 def _booking(side: str, sign: int) -> Column:
@@ -97,7 +103,7 @@ def _open_balances(transaction: Transaction) -> None:
         .select("department_id", "budget", "headcount", "bill")
     )
     balances = transaction.replace(OPENING_BALANCES, balances)
-    transaction.replace(BUDGET_STATUS, _status(balances, F.col("headcount"), F.col("bill")))
+    BUDGET_STATUS.append(transaction, _status(balances, F.col("headcount"), F.col("bill")), OPENING)
 
 
 def _status(balances: DataFrame, headcount: Column, bill: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,71 +14,79 @@ from staffledger.functions.pay import combined_report_totals, report_totals
 from staffledger.operators import intake
 from staffledger.operators.payments import PAY_MONTH, pay_month, with_present_department
 from staffledger.operators.staff import in_known_department
-from staffledger.session import checkpoint
+from staffledger.session import checkpoint, side_by_side, stash
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES
 from staffledger.sources.warehouse import Transaction, Warehouse
+from staffledger.streaming.journals import BATCH, Journal
 from staffledger.streaming.runner import first_arrivals, start_stream
 
-LIVE_PAYROLL_REPORT = "live_payroll_report"
 LINES_RECEIVED, LINES_QUARANTINE = "live_payroll_lines", "live_payroll_quarantine"
-EMPLOYEE_SUBTOTALS = "live_payroll_subtotals"
+PEOPLE_PAID = "live_payroll_people"
 
 _REPORT_KEY = [PAY_MONTH, "department_id"]
+_PERSON = [*_REPORT_KEY, "employee_id"]
+_PERSON_COLUMNS = "pay_month date, department_id bigint, employee_id bigint"
 _REPORT_COLUMNS = """
-    pay_month date, department_id bigint, employees_paid bigint,
-    total_gross decimal(38, 2), total_deductions decimal(38, 2), total_net decimal(38, 2)
+    pay_month date, department_id bigint, employees_paid bigint, total_gross decimal(38, 2),
+    total_deductions decimal(38, 2), total_net decimal(38, 2), batch bigint
 """
 
 
+def _add_up(amounts: DataFrame, *others: Column) -> DataFrame:
+    people = F.sum("employees_paid").alias("employees_paid")
+    return amounts.groupBy(*_REPORT_KEY).agg(people, *combined_report_totals(), *others)
+
+
+# Each micro-batch appends what it adds to the totals, so it never has to read them.
+LIVE_PAYROLL_REPORT = Journal(
+    "live_payroll_report", lambda rows: _add_up(rows, F.max(BATCH).alias(BATCH))
+)
+
+
 def report_payroll(
     warehouse: Warehouse, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Add each good line to its month's report once, and quarantine the bad ones.
 
-    A micro-batch rewrites only the report rows that it touches. Pay is charged to the department
-    that the warehouse shows for the employee when the line arrives.
+    Pay is charged to the department that the warehouse shows for the employee when the line
+    arrives.
     """
-    warehouse.declare(LIVE_PAYROLL_REPORT, StructType.fromDDL(_REPORT_COLUMNS))
+    by_month = {LIVE_PAYROLL_REPORT.table: _REPORT_COLUMNS, PEOPLE_PAID: _PERSON_COLUMNS}
+    with warehouse.transaction() as transaction:
+        for name, columns in by_month.items():
+            transaction.declare(name, StructType.fromDDL(columns), partition_by=PAY_MONTH)
     new_lines = first_arrivals(lines, "line_id")
-    return start_stream(new_lines, warehouse, LIVE_PAYROLL_REPORT, _add_lines, every)
+    return start_stream(new_lines, warehouse, LIVE_PAYROLL_REPORT.name, _add_lines, every)
 
 
-def _add_lines(transaction: Transaction, batch: DataFrame) -> None:
+def _add_lines(transaction: Transaction, batch: DataFrame, number: int) -> None:
+    employees, departments = transaction.read_all(EMPLOYEES, DEPARTMENTS)
     # Reading the lines back takes them out of the stateful plan, in which joins aren't adaptive.
     lines = transaction.append(LINES_RECEIVED, batch)
-    screened = checkpoint(intake.screen_payroll_lines(lines, transaction.read(EMPLOYEES.name)))
-    transaction.append(LINES_QUARANTINE, intake.rejected_lines(screened))
+    screened = checkpoint(intake.screen_payroll_lines(lines, employees))
+    subtotals = intake.accepted_lines(screened).groupBy("employee_id", pay_month())
+    subtotals = with_present_department(subtotals.agg(*report_totals()), employees)
+    subtotals = stash(in_known_department(subtotals, departments))
 
-    payments = intake.accepted_lines(screened)
-    # One row per calendar month comes back.
-    months = payments.select(pay_month()).distinct().collect()
-    in_months = F.col(PAY_MONTH).isin([date_literal(month) for (month,) in months])
-    subtotals = _book_subtotals(transaction, payments, in_months)
-    updated = (
-        transaction.read(LIVE_PAYROLL_REPORT)
-        .where(in_months)
-        .join(subtotals.select(*_REPORT_KEY).distinct(), _REPORT_KEY, "left_semi")
-        .unionByName(subtotals.drop("employee_id"))
-        .groupBy(*_REPORT_KEY)
-        .agg(F.sum("employees_paid").alias("employees_paid"), *combined_report_totals())
+    newcomers = _book_newcomers(transaction, subtotals.select(*_PERSON))
+    added = subtotals.withColumn("employees_paid", F.lit(0)).unionByName(
+        newcomers.withColumn("employees_paid", F.lit(1)), allowMissingColumns=True
+    )
+    side_by_side(
+        transaction.spark,
+        partial(transaction.append, LINES_QUARANTINE, intake.rejected_lines(screened)),
+        partial(LIVE_PAYROLL_REPORT.append, transaction, _add_up(added), number),
     )
-    updated = in_known_department(updated, transaction.read(DEPARTMENTS.name))
-    transaction.upsert(LIVE_PAYROLL_REPORT, updated, _REPORT_KEY)
 
 
-def _book_subtotals(transaction: Transaction, payments: DataFrame, in_months: Column) -> DataFrame:
-    """Write sums per employee and month; ``employees_paid`` is 1 only on a person's first.
+def _book_newcomers(transaction: Transaction, people: DataFrame) -> DataFrame:
+    """Note and return those of ``people`` who are paid for the first time in their month.
 
-    The files are sorted by month, so that later batches can skip the months they don't touch.
+    Only the folders of the batch's months are read, and only the batch's own people leave that
+    scan.
     """
-    person = [*_REPORT_KEY, "employee_id"]
-    subtotals = payments.groupBy("employee_id", pay_month()).agg(*report_totals())
-    subtotals = with_present_department(subtotals, transaction.read(EMPLOYEES.name))
-    is_first = F.lit(True)
-    if transaction.has(EMPLOYEE_SUBTOTALS):
-        earlier = transaction.read(EMPLOYEE_SUBTOTALS).where(in_months)
-        counted = earlier.where(F.col("employees_paid") == 1).select(*person, "employees_paid")
-        subtotals = subtotals.join(counted, person, "left")
-        is_first = F.col("employees_paid").isNull()
-    subtotals = subtotals.withColumn("employees_paid", is_first.cast("bigint"))
-    return transaction.append(EMPLOYEE_SUBTOTALS, subtotals.sortWithinPartitions(PAY_MONTH))
+    # One row per calendar month comes back.
+    months = [date_literal(month) for (month,) in people.select(PAY_MONTH).distinct().collect()]
+    earlier = transaction.read(PEOPLE_PAID).where(F.col(PAY_MONTH).isin(months))
+    newcomers = people.join(earlier.join(people, _PERSON, "left_semi"), _PERSON, "left_anti")
+    return transaction.append(PEOPLE_PAID, newcomers.hint("rebalance", PAY_MONTH))

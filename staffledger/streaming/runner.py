@@ -42,10 +42,10 @@ def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[Transaction, DataFrame], object],
+    apply_batch: Callable[[Transaction, DataFrame, int], object],
     every: str | None,
 ) -> StreamingQuery:
-    """Run ``apply_batch`` in one transaction for each micro-batch of new or updated rows.
+    """Run ``apply_batch`` in one transaction on each micro-batch of updated rows and its number.
 
     The commit records the batch's number. If Spark replays the batch because the job stopped
     before its own checkpoint caught up, nothing is written again.
@@ -58,7 +58,7 @@ def start_stream(
                 # Spark saves a batch's state only once all of its rows have been read.
                 batch.write.format("noop").mode("append").save()
             else:
-                apply_batch(transaction, batch)
+                apply_batch(transaction, batch, number)
                 transaction.mark_done(step, number)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -19,12 +19,16 @@ WORKDAY = [
     ("load-payroll-batches", True, "payroll_receipts"),
     ("load-payroll", True, "payroll_quarantine"),
     ("stream-audit", True, "change_audit"),
-    ("stream-employees --files-per-batch 1", True, "live_employees"),
-    ("stream-budgets", True, "budget_status"),
-    ("stream-payroll", True, "live_payroll_report"),
-    ("stream-denials", True, "denied_access_alerts"),
-    ("stream-unexplained", True, "unexplained_changes"),
-    ("merge-changes", True, "audited_changes"),
+    ("stream-employees --files-per-batch 1", True, "live_employees_journal"),
+    ("stream-budgets", True, "budget_status_journal"),
+    ("stream-payroll", True, "live_payroll_report_journal"),
+    ("stream-denials", True, "denied_access_alerts_journal"),
+    ("stream-unexplained", True, "unexplained_changes_journal"),
+    ("stream-history --user clerk", True, "live_salary_history_journal"),
+    ("compact live_employees_journal", False, "live_employees_journal"),
+    ("merge-changes", True, "merged_changes"),
+    ("commit-changes", True, "change_receipts"),
+    ("consolidate-duplicates", True, "consolidated_records"),
     ("load-hires --user clerk", True, "hire_receipts"),
     ("merge-corrections", True, "correction_receipts"),
     ("post-bonuses --pay-date 2024-06-30", True, "bonus_receipts"),
@@ -54,6 +58,8 @@ def test_all_jobs_share_one_warehouse(warehouse, small_dir, tmp_path):
     question = """
         SELECT (SELECT count(*) = count(DISTINCT employee_id) FROM employees) AS employees_unique,
                (SELECT count(*) = max(payroll_id) FROM payroll) AS payroll_gapless,
+               (SELECT count(*) FROM live_employees)
+                   = (SELECT count(*) FROM live_employees_journal) AS journal_folded,
                count(DISTINCT audit_id) = max(audit_id) AS audit_gapless,
                count_if(modified_by = 'lead') > 0 AS raise_logged
         FROM audit_log

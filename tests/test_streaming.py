@@ -2,6 +2,9 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,19 +12,29 @@ from pyspark.errors import StreamingQueryException
 
 from staffledger.errors import UnknownTable
 from staffledger.queries import streams_sql
-from staffledger.sources import warehouse as warehouse_module
+from staffledger.queries.standard import AUDIT_JOB
 from staffledger.sources.parquet import read_feed, read_table
 from staffledger.sources.schemas import (
     ACCESS_LOG,
+    AUDIT_LOG,
     CORE_TABLES,
     EMPLOYEE_CHANGES,
+    EMPLOYEES,
     FEEDS,
     PAYROLL_INTAKE,
     ROLE_MEMBERS,
 )
-from staffledger.streaming import access, employees, payroll
+from staffledger.streaming import access, employees, history, payroll
+from staffledger.streaming.journals import Journal
 from staffledger.streaming.runner import STATE_SETTINGS
-from tests.support import arrow_table, assert_matches_sql, rows_of, stop_at_commit
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    by_key,
+    rows_of,
+    session_settings,
+    stop_at_commit,
+)
 
 DELIVERIES = 4
 
@@ -40,6 +53,12 @@ STREAMS = [
         employees.BUDGET_STATUS,
         "STREAM_BUDGET_STATUS",
     ),
+    (
+        partial(history.track_salary_history, user=AUDIT_JOB),
+        [EMPLOYEE_CHANGES],
+        history.LIVE_SALARY_HISTORY,
+        "STREAM_SALARY_HISTORY",
+    ),
     (
         payroll.report_payroll,
         [PAYROLL_INTAKE],
@@ -86,9 +105,8 @@ def inbox(spark, tmp_path):
 
 @pytest.mark.parametrize(("job", "inputs", "table", "statement"), STREAMS)
 def test_shuffled_deliveries_with_stops(
-    spark, stocked, inbox, awkward_dir, monkeypatch, job, inputs, table, statement
+    spark, stocked, inbox, awkward_dir, job, inputs, table, statement
 ):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 3)
     arrivals = {}
     for feed in set(inputs).intersection(FEEDS):
         arrivals[feed] = pq.read_table(f"{awkward_dir}/{feed.name}.parquet").to_pylist()
@@ -108,8 +126,91 @@ def test_shuffled_deliveries_with_stops(
         deliver_and_run(1)
     with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_commit(2, published=True):
         deliver_and_run(2)
+    if isinstance(table, Journal):
+        with stocked.transaction() as transaction:
+            table.compact(transaction)
     deliver_and_run(3)
-    assert_matches_sql(stocked.read(table), awkward_dir, getattr(streams_sql, statement))
+    if isinstance(table, Journal):
+        result = table.current(stocked)
+    else:
+        result = stocked.read(table).drop("modified_by", "modified_date")
+    assert_matches_sql(result, awkward_dir, getattr(streams_sql, statement))
+
+
+def test_forty_micro_batches_write_forty_rows(spark, stocked, inbox):
+    for key in range(40):
+        inbox.deliver(
+            EMPLOYEE_CHANGES, [{"change_id": key, "new_employee_id": 1, "new_salary": key}]
+        )
+    changes = read_feed(spark, str(inbox.folder), EMPLOYEE_CHANGES, files_per_batch=1)
+    before = stocked.snapshot()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        employees.mirror_employees(stocked, changes).awaitTermination()
+
+    written = Path(urlparse(stocked.path).path, "tables").rglob("*.parquet")
+    stored = before.read(EMPLOYEES.name).count()
+    assert stocked.snapshot().version == before.version + 1 + 40
+    assert sum(pq.read_metadata(file).num_rows for file in written) == stored + 40
+    assert by_key(employees.LIVE_EMPLOYEES.current(stocked), "employee_id", "salary")[1] == 39
+
+
+def test_a_batch_reads_only_the_days_and_slots_that_it_touches(spark, warehouse, inbox):
+    # The user and the requests are made up for the test.
+    noons = [datetime(2024, 7, day, 12) for day in (1, 2, 3)]
+
+    def catch_up():
+        feeds = inbox.stream(EMPLOYEE_CHANGES), inbox.stream(ACCESS_LOG)
+        access.find_unexplained_changes(warehouse, *feeds).awaitTermination()
+
+    times = [*noons, noons[0] + timedelta(hours=1)]
+    inbox.deliver(EMPLOYEE_CHANGES, [(key, time, "ann") for key, time in enumerate(times)])
+    inbox.deliver(ACCESS_LOG, [(1, noons[1], "bob", "UPDATE", "employees")])
+    catch_up()
+    journal = warehouse.read(access.UNEXPLAINED_CHANGES.table)
+    touched = journal.where("change_id IN (0, 2)")
+    assert sorted(rows_of(access.in_slots_of(journal, touched), "change_id")) == [(0,), (2,)]
+
+    # The files of the day in between are deliberately corrupted, so reading them would fail.
+    between = {file: file.read_bytes() for file in inbox.folder.parent.rglob("day=*-02/*.parquet")}
+    assert len(between) == 2
+    for file in between:
+        file.write_bytes(b"unreadable")
+    inbox.deliver(EMPLOYEE_CHANGES, [(4, noons[0], "cy"), (5, noons[2], "ann")])
+    inbox.deliver(ACCESS_LOG, [(day, noons[day], "ann", "UPDATE", "employees") for day in (0, 2)])
+    catch_up()
+    for file, content in between.items():
+        file.write_bytes(content)
+    still_open = access.UNEXPLAINED_CHANGES.current(warehouse)
+    assert sorted(rows_of(still_open, "change_id")) == [(1,), (3,), (4,)]
+
+
+def test_streamed_audit_entries_carry_their_author_and_time(warehouse, inbox):
+    moment = datetime(2024, 7, 1, 9)
+    hire = {"changed_at": moment, "new_employee_id": 1, "new_salary": 5}
+    inbox.deliver(
+        EMPLOYEE_CHANGES, [hire | {"change_id": 1, "changed_by": "ann"}, hire | {"change_id": 2}]
+    )
+    employees.audit_changes(warehouse, inbox.stream(EMPLOYEE_CHANGES), "job").awaitTermination()
+    stamps = by_key(
+        warehouse.read(employees.CHANGE_AUDIT), "change_id", "modified_by", "modified_date"
+    )
+    assert stamps == {1: ("ann", moment), 2: ("job", moment)}
+
+
+def test_late_changes_end_and_revive_periods_of_the_history(warehouse, inbox, empty_dir):
+    def periods_after(day, salary):
+        change = {"change_id": day, "changed_at": datetime(2024, 7, day), "new_salary": salary}
+        inbox.deliver(EMPLOYEE_CHANGES, [change | {"new_employee_id": 1}] * 2)
+        history.track_salary_history(warehouse, inbox.stream(EMPLOYEE_CHANGES)).awaitTermination()
+        periods = history.LIVE_SALARY_HISTORY.current(warehouse)
+        return sorted(rows_of(periods.selectExpr("day(valid_from)", "day(valid_to)", "salary")))
+
+    warehouse.adopt(empty_dir, AUDIT_LOG)
+    assert periods_after(20, salary=100) == [(20, None, 100)]
+    assert periods_after(10, salary=100) == [(10, None, 100)]
+    assert periods_after(15, salary=70) == [(10, 15, 100), (15, 20, 70), (20, None, 100)]
+    logged = warehouse.read(AUDIT_LOG.name).selectExpr("audit_id", "day(modified_date)")
+    assert sorted(rows_of(logged)) == [(1, 20), (2, 10), (3, 15)]
 
 
 def test_a_late_request_withdraws_the_changes_that_it_explains(warehouse, inbox):
@@ -122,7 +223,7 @@ def test_a_late_request_withdraws_the_changes_that_it_explains(warehouse, inbox)
     def unexplained():
         feeds = inbox.stream(EMPLOYEE_CHANGES), inbox.stream(ACCESS_LOG)
         access.find_unexplained_changes(warehouse, *feeds).awaitTermination()
-        return sorted(row[0] for row in rows_of(warehouse.read(access.UNEXPLAINED_CHANGES)))
+        return sorted(row[0] for row in rows_of(access.UNEXPLAINED_CHANGES.current(warehouse)))
 
     assert unexplained() == []
     inbox.deliver(EMPLOYEE_CHANGES, changes)
@@ -140,7 +241,7 @@ def test_a_stream_whose_batches_match_nothing_still_resumes(warehouse, inbox, em
         hire = {"change_id": key, "new_department_id": key, "new_is_active": True}
         inbox.deliver(EMPLOYEE_CHANGES, [hire])
         employees.track_budget_status(warehouse, inbox.stream(EMPLOYEE_CHANGES)).awaitTermination()
-    assert warehouse.read(employees.BUDGET_STATUS).isEmpty()
+    assert employees.BUDGET_STATUS.current(warehouse).isEmpty()
 
 
 def test_bad_payroll_lines_are_quarantined_once(stocked, inbox):

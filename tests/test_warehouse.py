@@ -5,8 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staffledger.errors import CommitConflict, UnknownTable
-from staffledger.sources import warehouse as warehouse_module
 from staffledger.sources.schemas import DEPARTMENTS
+from staffledger.streaming.journals import Journal, latest_per_key
 from tests.support import by_key, contents, frame, rows_of, write_tables
 
 
@@ -88,16 +88,25 @@ def test_compacting_keeps_the_rows_and_the_partitions(warehouse, pairs):
     assert len({path.split("/key=")[0] for path in warehouse.read("table").inputFiles()}) == 1
 
 
-def test_upserts_read_the_same_before_and_after_they_are_folded_in(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 3)
-    expected = {1: "a", 2: "b", 3: None}
-    with warehouse.transaction() as transaction:
-        transaction.replace("table", pairs(*expected.items()))
-    for change in ({1: "gone", 4: "c"}, {1: "back", 4: "gone"}, {2: None, 9: "gone"}, {3: "gone"}):
-        with warehouse.transaction() as transaction:
-            transaction.upsert("table", pairs(*change.items()), ["key"], F.col("value") == "gone")
+def test_a_journal_reads_the_same_before_and_after_it_is_folded(warehouse, pairs):
+    is_gone = F.col("value").eqNullSafe("gone")
+    journal = Journal("pairs", lambda rows: latest_per_key(rows, "key").where(~is_gone))
+    changes = [
+        {1: "a", 2: "b", 3: None},
+        {1: "gone", 4: "c"},
+        {1: "back", 4: "gone"},
+        {2: None, 9: "gone"},
+        {3: "gone"},
+    ]
+    expected = {}
+    for batch, change in enumerate(changes):
         expected = {key: value for key, value in (expected | change).items() if value != "gone"}
-        assert by_key(warehouse.read("table"), "key", "value") == expected
+        with warehouse.transaction() as transaction:
+            journal.append(transaction, pairs(*change.items()), batch)
+            if batch % 2:
+                journal.compact(transaction)
+                assert transaction.read(journal.table).count() == len(expected)
+        assert by_key(journal.current(warehouse), "key", "value") == expected
 
 
 def test_adopted_input_is_extended_but_never_changed(spark, warehouse, tmp_path):
