@@ -7,6 +7,7 @@ import pytest
 
 from staffledger.queries import estimates
 from staffledger.queries.catalog import STANDARD_QUERIES
+from tests.result_types import RESULT_TYPES, SHORT_NAMES
 from tests.support import assert_matches_sql, rows_of, run_sql
 
 EXACT = [name for name, query in STANDARD_QUERIES.items() if query.__module__ != estimates.__name__]
@@ -26,6 +27,11 @@ WITH_A_HEAVY_PATH = [
     "payments_outside_employment",
     "performance_bonus",
     "check_foreign_keys",
+    "load_payroll",
+    "access_review",
+    "commit_employee_changes",
+    "migrate_stored_tables",
+    "stream_salary_history",
 ]
 
 
@@ -34,8 +40,14 @@ def statement(name):
     return getattr(statements, name.upper())
 
 
+def typed_result(spark, name, data_dir):
+    result = STANDARD_QUERIES[name](spark, data_dir)
+    assert [SHORT_NAMES.get(kind, kind) for _, kind in result.dtypes] == RESULT_TYPES[name].split()
+    return result
+
+
 def check(spark, name, data_dir):
-    return assert_matches_sql(STANDARD_QUERIES[name](spark, data_dir), data_dir, statement(name))
+    return assert_matches_sql(typed_result(spark, name, data_dir), data_dir, statement(name))
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -59,6 +71,11 @@ def test_same_rows(comparisons, folder, name):
     assert row_count > 0 or folder == "empty_dir"
 
 
+@pytest.mark.parametrize("name", [name for name in STANDARD_QUERIES if name not in EXACT])
+def test_estimates_have_their_types(spark, empty_dir, name):
+    typed_result(spark, name, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_A_HEAVY_PATH)
 def test_with_heavy_keys_split(spark, awkward_dir, heavy_keys, name):
     check(spark, name, awkward_dir)
