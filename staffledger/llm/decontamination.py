@@ -33,14 +33,15 @@ _WORD, _NUMBER, _NAME, _UNIT, _PRONOUN = range(5)
 
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-    thousand million billion dozen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion dozen
 """.split()
 _UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg lb lbs oz ml l ms sec min h hr mph kph usd eur".split()
 _UNIT_NOUNS = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile milligram
-    gram kilogram ton tonne ounce pound milliliter liter millilitre litre cup pint quart gallon second
-    minute hour day week month year cent dollar euro rupee degree watt volt joule newton acre hectare
+    gram kilogram ton tonne ounce pound milliliter liter millilitre litre cup pint quart gallon
+    second minute hour day week month year cent dollar euro rupee degree watt volt joule newton acre
+    hectare
 """.split()
 _UNITS = [
     *_UNIT_SYMBOLS,
@@ -126,8 +127,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
     Null and empty texts, in either table, match nothing, and very long ones are searched whole. Ids
     only label the result and may be null or repeat. Each copy of a repeated document gets the same
-    result, and a repeated item counts once. No documents give no rows, an empty benchmark leaves all
-    clean, and other columns are ignored.
+    result, and a repeated item counts once. No documents give no rows, an empty benchmark leaves
+    all clean, and other columns are ignored.
     """
     rank = F.struct((-F.col("matched_tokens")).alias("shortfall"), "item_id", "reparameterised")
     summary = (
@@ -159,7 +160,9 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         _windows(items.withColumn("tokens", F.explode(spellings)), window)
         .groupBy("key", "item_id", "item_key", "n_tokens", "position", "words")
         .agg(F.max("kinds"))
-        .toDF("key", "item_id", "item_key", "item_tokens", "item_position", "item_words", "item_kinds")
+        .toDF(
+            "key", "item_id", "item_key", "item_tokens", "item_position", "item_words", "item_kinds"
+        )
     )
 
 

@@ -59,15 +59,15 @@ def embedding_duplicates(
     border_sigmas: float = BORDER_SIGMAS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Group the rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
+    """Group rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
     Returns for each row ``vec_id``, ``n_links`` (the other rows linked with it directly),
     ``component_id`` (the least id that links reach) and ``kept`` (whether that is its own).
 
     The centroids are fitted on at most ``sample_size`` distinct vectors, and every vector is then
     placed. No link is false. Links across a border can be missed, the more rarely the greater
-    ``border_sigmas`` is, and never if it is infinite. Equal vectors are compared once, and a cell of
-    any size is multiplied out in blocks of about ``block_rows``.
+    ``border_sigmas`` is, and never if it is infinite. Equal vectors are compared once, and a cell
+    of any size is multiplied out in blocks of about ``block_rows``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Neither do vectors of unequal length, nor a row with a null id, which is kept under a null
@@ -90,7 +90,9 @@ def embedding_duplicates(
     found = materialize(_compare_within_cells(distinct, cells, threshold, block_rows))
     components = connected_components(found, "vec_id", "linked_id")
     partners = found.groupBy("vec_id").agg(F.sum("partners").alias("partners"))
-    classes = with_component(distinct.join(partners, "vec_id", "left"), "vec_id", components).select(
+    classes = with_component(
+        distinct.join(partners, "vec_id", "left"), "vec_id", components
+    ).select(
         "digest", "component", (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links")
     )
     component_id = F.coalesce("component", "vec_id")
@@ -167,7 +169,9 @@ def _compare_within_cells(
 
 def _compare_tile(tile: pa.Table, threshold: float) -> list:
     """Multiply a block of a cell's residents with a block of its residents or visitors."""
-    cell, width, left_block, right_block = (tile[key][0].as_py() for key in ("cell", "width", *TILE))
+    cell, width, left_block, right_block = (
+        tile[key][0].as_py() for key in ("cell", "width", *TILE)
+    )
     blocks, ids, copies = (tile[name].to_numpy() for name in ("block", "vec_id", "copies"))
     left, right = np.flatnonzero(blocks == left_block), np.flatnonzero(blocks == right_block)
     vectors = _unit_vectors(tile["embedding"].combine_chunks(), width)

@@ -40,7 +40,7 @@ def computed_once(value: Column) -> Column:
 
 
 def by_row_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs`` whose row key is (``left_semi``) or isn't (``left_anti``) in ``keys``."""
+    """The ``docs`` whose row key is (``left_semi``) or is not (``left_anti``) in ``keys``."""
     keys = materialize(keys.select(ROW_KEY))
     same_text = F.xxhash64(docs["text"].cast("string")) == keys["text_key"]
     return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & same_text, how)

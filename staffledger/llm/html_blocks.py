@@ -49,6 +49,7 @@ _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in wo
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-social" describe a page without naming one of its parts.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,9 +63,11 @@ class Block(NamedTuple):
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space made single spaces."""
+    html = (html or "").removeprefix("\N{BYTE ORDER MARK}")
+    # The parser refuses endless numbers and unknown marked sections, which browsers pass over.
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!-[")
     parser = _BlockParser()
-    # Browsers read a marked section as a comment, whereas the parser refuses unknown ones.
-    parser.feed((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+    parser.feed(html)
     parser.close()
     return parser.blocks()
 

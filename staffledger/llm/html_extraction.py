@@ -84,7 +84,7 @@ def label_pages(
     Those that mark up their article are labelled by that markup. The words of all are also set in
     about ``random_layouts`` other layouts, so that the field learns to do without such markup.
     """
-    sample = materialize(bounded_sample(_page_columns(pages), F.col("page_id"), sample_pages))
+    sample = materialize(bounded_sample(_page_columns(pages), F.struct("*"), sample_pages))
     sample = sample.where(F.col("html") != "")
     layouts_per_page = -(-random_layouts // max(sample.count(), 1))
 

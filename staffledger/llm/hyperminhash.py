@@ -40,7 +40,7 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """The runs of ``width`` words, A to Z lower-cased. A shorter text is one run, if it has words."""
+    """The runs of ``width`` words, A to Z lower-cased. Fewer words, if any, are one run."""
     words = split_words(pc.ascii_lower(texts))
     widths = np.minimum(np.diff(words.offsets), width)
     counts = np.where(widths > 0, np.diff(words.offsets) - widths + 1, 0)

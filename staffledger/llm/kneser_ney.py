@@ -99,7 +99,9 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterat
     for length in range(1, grams.shape[1] + 1):
         ending = list(grams[:, -length:].T)
         context = [*ending[:-1], np.zeros_like(ending[-1])]
-        levels.append([np.unique(gram_hashes(part), return_inverse=True) for part in (ending, context)])
+        levels.append(
+            [np.unique(gram_hashes(part), return_inverse=True) for part in (ending, context)]
+        )
     for model in models:
         interpolated = np.full(len(grams), 1 / _ALPHABET_SIZE)
         for (endings, ending_of), (contexts, context_of) in levels:

@@ -204,7 +204,9 @@ def _link_members(members: pa.Table, threshold: float, shingle_words: int) -> np
         size = sizes[row]
         may_reach = _reaches(np.minimum(sizes[:row], size), np.maximum(sizes[:row], size), ratio)
         others = np.flatnonzero(may_reach & (labels[:row] != labels[row]))
-        estimates, buckets = estimate_jaccard(registers[row], size, registers[others], sizes[others])
+        estimates, buckets = estimate_jaccard(
+            registers[row], size, registers[others], sizes[others]
+        )
         margins = _STANDARD_ERRORS * np.sqrt(threshold * (1 - threshold) / buckets) + 1 / buckets
         is_likely = estimates + margins >= threshold
         pending = others[is_likely][np.argsort(-estimates[is_likely])]

@@ -92,7 +92,9 @@ class RandomPage:
     def _part(self, part: str) -> str:
         """A part of the page that is not main text."""
         if part == "comments":
-            entry = self._random.choice(["div", "li", "article" if self._style == "tags" else "div"])
+            entry = self._random.choice(
+                ["div", "li", "article" if self._style == "tags" else "div"]
+            )
             content = f"<h3>{self._text(1, 3)}</h3>" * self._chance(0.5) + "".join(
                 f"<{entry}>{self._links(0, 1)}{self._paragraphs(1, 2, 3, 90)}</{entry}>"
                 for _ in range(self._random.randint(1, 4))
@@ -124,7 +126,9 @@ class RandomPage:
 
     def _links(self, fewest: int, most: int) -> str:
         count = self._random.randint(fewest, most)
-        links = [f'<a href="#">{self._text(1, self._random.choice([2, 8]))}</a>' for _ in range(count)]
+        links = [
+            f'<a href="#">{self._text(1, self._random.choice([2, 8]))}</a>' for _ in range(count)
+        ]
         if self._chance(0.3):
             return f"<div>{' | '.join(links)}</div>"
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"

@@ -40,13 +40,17 @@ class PieceModel:
     def __init__(self, processor: SentencePieceProcessor):
         self._processor = processor
         ids = range(processor.get_piece_size())
-        special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
+        special = (
+            processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
+        )
         ordinary = [piece for piece in ids if not any(is_kind(piece) for is_kind in special)]
         surfaces = [self._surface(piece) for piece in ids]
         self._surfaces = pa.array(surfaces, pa.binary())
         self._adds_space = processor.normalize("a").startswith(_SPACE_MARK)
         self.unknown = processor.unk_id()
-        self.byte_pieces = np.array(sorted(filter(processor.is_byte, ids), key=surfaces.__getitem__))
+        self.byte_pieces = np.array(
+            sorted(filter(processor.is_byte, ids), key=surfaces.__getitem__)
+        )
         self.splits_at_spaces = not any(b" " in surfaces[piece].lstrip(b" ") for piece in ordinary)
 
         known = self._log_probabilities(np.array(processor.get_score(ordinary)))
@@ -180,7 +184,9 @@ def _edges(model: PieceModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
     matches = []
     starts, reached = characters, np.full(len(characters), -1)
     while len(starts):
-        reached = model.trie.get_indexer(reached << 8 | data.take(starts + len(matches), mode="clip"))
+        reached = model.trie.get_indexer(
+            reached << 8 | data.take(starts + len(matches), mode="clip")
+        )
         goes_on = (reached >= 0) & (room[starts] > len(matches))
         starts, reached = starts[goes_on], reached[goes_on]
         matches.append((node_before[starts], model.piece_at_node[reached]))

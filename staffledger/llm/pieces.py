@@ -26,10 +26,10 @@ N_BEST = 4
 
 _SPACE = ord(" ")
 _ROWS_DECODED_AT_ONCE = 256
-_ENCODED = """
+_EDITS = "array<struct<start: int, end: int, ids: array<int>>>"
+_ENCODED = f"""
     doc_id long, ids array<int>, n_pieces long, score double,
-    alternatives array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>,
-    round_trip boolean
+    alternatives array<struct<score: double, edits: {_EDITS}>>, round_trip boolean
 """
 
 

@@ -15,7 +15,7 @@ import hashlib
 import hmac
 from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.errors import StaffLedgerError
@@ -48,14 +48,14 @@ def replace_pii(
     """Replace names, emails, phone, card, account and social security numbers, IPs and secrets.
 
     Returns for each row ``doc_id``, the new ``text``, ``n_entities`` and, in text order, the
-    ``kind`` and ``surrogate`` of its ``replacements``. Nothing in the result holds a real value, but
-    the intermediate tables in the shared folder do.
+    ``kind`` and ``surrogate`` of its ``replacements``. Nothing in the result holds a real value,
+    but the intermediate tables in the shared folder do.
 
     ``given_names`` lists at least two capitalised names for each script and gender. A given name
     becomes another of its list. A surname keeps its script, its pattern of vowels and its gendered
     ending, and a number its separators and the validity of its check digits. Only where a format
-    has too few values to go round does a surrogate outgrow it. The same key and corpus give the same
-    surrogates; if two entities draw the same one, the lesser keeps it.
+    has too few values to go round does a surrogate outgrow it. The same key and corpus give the
+    same surrogates; if two entities draw the same one, the lesser keeps it.
 
     A text without a mention, a null or empty one too, is returned unchanged, and a very long one is
     searched whole. Ids only label the result and may be null or repeat, and each copy of a repeated
@@ -84,14 +84,14 @@ def replace_pii(
         .groupBy(ROW_KEY)
         .agg(in_order.alias("replacements"))
     )
+    listed = F.coalesce("replacements", F.array().cast(_REPLACEMENTS))
     interleaved = F.zip_with(
-        "between", "replacements.surrogate", lambda kept, new: F.concat_ws("", kept, new)
+        "between", listed, lambda kept, new: F.concat_ws("", kept, new["surrogate"])
     )
     rewritten = lookup(touched, replacements, ROW_KEY).select(
         "doc_id", F.concat_ws("", interleaved).alias("text"), "replacements"
     )
     untouched = texts.where(text.isNull() | ~has_mention).select("doc_id", "text")
-    listed = F.coalesce("replacements", F.array().cast(_REPLACEMENTS))
     return rewritten.unionByName(untouched, allowMissingColumns=True).select(
         "doc_id",
         "text",
@@ -104,9 +104,13 @@ def _rotate_names(given_names: Mapping[Hashable, Sequence[str]], key: str) -> di
     """Map each given name to the next of its list in a keyed order: one to one, never to itself."""
     rotation = {}
     for names in given_names.values():
-        ring = sorted(set(names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        ring = sorted(
+            set(names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")
+        )
         if len(ring) < 2 or not rotation.keys().isdisjoint(ring):
-            raise ValueError("each list of given names needs two names, and none may be in two lists")
+            raise ValueError(
+                "each list of given names needs two names, and none may be in two lists"
+            )
         rotation.update(zip(ring, ring[1:] + ring[:1]))
     if not rotation:
         raise ValueError("at least one list of given names is needed")
@@ -115,7 +119,9 @@ def _rotate_names(given_names: Mapping[Hashable, Sequence[str]], key: str) -> di
 
 def _split_at_mentions(texts: DataFrame, given_names: list[str]) -> DataFrame:
     """Each text as its ``mentions`` and the pieces ``between`` them."""
-    surnames = F.array_distinct(F.regexp_extract_all("text", F.lit(surname_pattern(given_names)), 1))
+    surnames = F.array_distinct(
+        F.regexp_extract_all("text", F.lit(surname_pattern(given_names)), 1)
+    )
     # In falling order, a double-barrelled name is tried before its first half.
     own = F.sort_array(surnames, asc=False)
     head, tail = entity_pattern(given_names)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable
 from string import ascii_lowercase
 
-# Common given names that are not ordinary words as well. A surrogate comes from its name's own list.
+# Common given names that are not ordinary words as well. A surrogate comes from the same list.
 GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Amanda Anna Barbara Camille Carmen Catherine Claire Elena Elizabeth
-        Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia
-        Margaret Maria Marie Mary Monika Nancy Olivia Patricia Priya Sabine Sarah Sofia Sophie
-        Susan""".split(),
-    ("Latin", "male"): """Ahmed Andreas Andrew Anthony Antonio Carlos Charles Christopher Daniel David
-        Diego Edward François George Hans Henry Jacques James Javier John Joseph José Juan Klaus Luis
-        Matthew Michael Miguel Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas
-        William""".split(),
+    ("Latin", "female"): """
+        Alice Amanda Anna Barbara Camille Carmen Catherine Claire Elena Elizabeth Emily Emma Fatima
+        Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Margaret Maria Marie
+        Mary Monika Nancy Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan
+    """.split(),
+    ("Latin", "male"): """
+        Ahmed Andreas Andrew Anthony Antonio Carlos Charles Christopher Daniel David Diego Edward
+        François George Hans Henry Jacques James Javier John Joseph José Juan Klaus Luis Matthew
+        Michael Miguel Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William
+    """.split(),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία".split(),
@@ -28,6 +30,7 @@ _WORD_CHARACTER = r"[\p{Ll}\p{Lu}\p{N}_]"
 _START, _END = f"(?<!{_WORD_CHARACTER})", f"(?!{_WORD_CHARACTER})"
 # No entity starts at or within a plain lower-case word. Tested first, this dismisses most places.
 _NOT_PLAIN = f"(?<![{ascii_lowercase}])(?![{ascii_lowercase}]{{0,31}}+[,.]? )"
+_DOMAIN = r"(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _HEXTETS = f"{_HEXTET}(?::{_HEXTET}){{0,5}}"
@@ -39,14 +42,14 @@ COUNTRY_CODE = r"\+(?:[17]|\d\d)"
 
 # The entities that their own shape gives away, in the order in which they are tried.
 SHAPES = {
-    "email": r"[\p{Ll}\p{Lu}\d_][\p{Ll}\p{Lu}\d_.%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "email": rf"{_WORD_CHARACTER}[{_WORD_CHARACTER}.%+-]{{0,63}}+@{_DOMAIN}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEXTET}(?::{_HEXTET}){{7}}|(?=[0-9A-Fa-f]{{0,3}}\d){_HEXTETS}::{_HEXTETS}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|(?<!\d\.)\d{14,19}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
     ),
     "secret": rf"[0-9A-Fa-f]{{32,}}+|{SECRET_PREFIX}[A-Za-z0-9-]{{16,}}+",

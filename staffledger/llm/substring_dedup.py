@@ -186,14 +186,18 @@ def _repeats_of_group(packets: pa.Table, window: int) -> list:
     stretches = pc.list_flatten(packets["stretches"]).combine_chunks()
     counts = stretches.field("suffixes").to_numpy()
     decompressor = zstandard.ZstdDecompressor()
-    passages = [decompressor.decompress(words) for words in packets["words"].drop_null().to_pylist()]
+    passages = [
+        decompressor.decompress(words) for words in packets["words"].drop_null().to_pylist()
+    ]
     words = split_words(pa.array(passages, pa.large_binary()).view(pa.large_string())).values
 
     stretch_starts = offsets_of(counts + window - 1)[:-1]
     starts = ranges(stretch_starts, counts)
     # Known repeats came without words and were sorted to the end.
     searched = np.searchsorted(starts, len(words))
-    found = under_deep_nodes(words.dictionary_encode().indices.to_numpy(), starts[:searched], window)
+    found = under_deep_nodes(
+        words.dictionary_encode().indices.to_numpy(), starts[:searched], window
+    )
     repeated = np.concatenate([starts[found], starts[searched:]])
 
     owners = np.searchsorted(stretch_starts, repeated, side="right") - 1

@@ -21,10 +21,10 @@ KNOWN_REPEAT = -1
 class Suffixes:
     """The suffixes of some texts that are at least ``window`` words long.
 
-    A suffix's *anchor* is where, within its window, the run of ``ANCHOR_WORDS`` words with the least
-    hash begins. Equal windows have equal anchors, so reading prefixes there still brings all copies
-    of a window together. Neighbouring suffixes mostly share their anchor too, and can therefore
-    travel as one stretch of text instead of with a window of words each.
+    A suffix's *anchor* is where, within its window, the run of ``ANCHOR_WORDS`` words with the
+    least hash begins. Equal windows have equal anchors, so reading prefixes there still brings all
+    copies of a window together. Neighbouring suffixes mostly share their anchor too, and can
+    therefore travel as one stretch of text instead of with a window of words each.
     """
 
     def __init__(self, words: Words, window: int):

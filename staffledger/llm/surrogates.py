@@ -5,11 +5,10 @@ An entity is a ``kind`` and a canonical ``value``, which all spellings of it sha
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staffledger.functions.conditions import first_match
 from staffledger.llm.pii_patterns import CHINESE_SURNAMES, COUNTRY_CODE, SECRET_PREFIX
 
 # From this attempt on, a format is taken to have run out of values, and surrogates grow beyond it.
@@ -102,7 +101,9 @@ def _characters(text: Column) -> Column:
 
 
 def _kept_part(kind: Column, value: Column, patterns: dict[str, str]) -> Column:
-    parts = (F.when(kind == name, F.regexp_extract(value, kept, 0)) for name, kept in patterns.items())
+    parts = (
+        F.when(kind == name, F.regexp_extract(value, kept, 0)) for name, kept in patterns.items()
+    )
     return F.coalesce(*parts, F.lit(""))
 
 
@@ -113,9 +114,8 @@ def _redraw(text: Column, seed: Column, pools: dict[str, str]) -> Column:
         def pick(pool: str) -> Column:
             return F.lit(pool).substr(_below(len(pool), seed, index) + 1, F.lit(1))
 
-        return reduce(
-            lambda rule, entry: rule.when(character.rlike(entry[0]), pick(entry[1])), pools.items(), F
-        ).otherwise(character)
+        picks = ((character.rlike(members), pick(pool)) for members, pool in pools.items())
+        return first_match(picks, otherwise=character)
 
     return F.concat_ws("", F.transform(_characters(text), redraw))
 

@@ -120,4 +120,6 @@ def _require_plain_byte_level(tokenizer: Tokenizer) -> None:
         )
     )
     if not is_plain:
-        raise ValueError("only byte-level BPE without normaliser, prefix space or dropout is counted")
+        raise ValueError(
+            "only byte-level BPE without normaliser, prefix space or dropout is counted"
+        )
