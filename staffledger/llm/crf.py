@@ -19,7 +19,7 @@ from staffledger.llm.html_blocks import Block
 _ITERATIONS = 120
 _STEP_SIZE = 0.25
 # The inverse variance of the Gaussian prior on every weight.
-_REGULARISATION = 0.3
+_REGULARISATION = 1.0
 
 
 class BlockLabeller(NamedTuple):

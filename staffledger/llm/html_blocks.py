@@ -49,6 +49,9 @@ _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in wo
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-social" describe a page without naming one of its parts.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_FULL_STOPS = ".!?。"
+# From this many characters on, a block counts as prose even without a full stop.
+_PROSE_LENGTH = 80
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -120,7 +123,8 @@ class _BlockParser(HTMLParser):
         ancestry, nearest = parent.ancestry, parent.nearest_part
         if parts := _suggested_parts(tag, named):
             ancestry = ancestry.union(f"part={part}" for part in parts)
-            nearest = CONTENT if parts == {CONTENT} else "other"
+            # Unlike the other parts, a header may belong to the article.
+            nearest = max(parts) if parts <= {CONTENT, "header"} else "other"
         if tag in _BLOCK_TAGS:
             ancestry = ancestry | {f"in={tag}"}
             if not is_unseen:
@@ -157,25 +161,28 @@ class _BlockParser(HTMLParser):
         boxes = [holder.box for _, _, holder in self._leaves]
         containers = [box.parent.box for box in boxes]
         densest = max(containers, key=lambda container: container.prose, default=None)
-        headlines = [box.parent.box for box in boxes if box.tag == "h1"]
-        headed = max(headlines, key=lambda container: container.prose, default=None)
+        title = " ".join("".join(self._title).split())
+        headline, headed = self._headline(title)
         has_article = any("in=article" in box.ancestry for box in boxes)
         has_content = any(box.nearest_part == CONTENT for box in boxes)
-        title = " ".join("".join(self._title).split())
+        # A form or table around the whole page says nothing about any one block.
+        shared = frozenset.intersection(*{box.ancestry for box in boxes} or [frozenset()])
+        wrappers = shared - {"in=article", f"part={CONTENT}"} if headed else frozenset()
 
         blocks = []
         for position, (text, link_share, holder) in enumerate(self._leaves):
             features = [
-                *holder.ancestry,
+                *holder.ancestry - wrappers,
                 f"tag={holder.box.tag}",
                 f"nearest={holder.nearest_part}/{has_content}",
                 f"article={'in=article' in holder.ancestry}/{has_article}",
                 f"densest={_holds(densest, position)}/{holder.nearest_part}",
-                f"headed={_holds(headed, position)}/{holder.nearest_part}",
+                f"headed={headed and _holds(headed, position)}/{holder.nearest_part}",
+                f"headline={headed and (position > headline) - (position < headline)}",
                 f"beside_prose={containers[position] is densest}",
                 f"length={min(len(text).bit_length(), 10)}",
                 f"links={round(link_share * 3)}",
-                f"sentence={text[-1] in '.!?。'}",
+                f"sentence={text[-1] in _FULL_STOPS}",
                 f"copyright={'©' in text}",
                 f"title={title.startswith(text)}",
             ]
@@ -183,6 +190,27 @@ class _BlockParser(HTMLParser):
             blocks.append(Block(text, features, is_sibling))
         return blocks
 
+    def _headline(self, title: str) -> tuple[int, _Element | None]:
+        """The likeliest headline's position, and the least element that holds it and some prose.
+
+        Headings rank by how much of the title they are, then by being ``h1``, then by nearby prose.
+        """
+        best_rank, headline, first_prose, next_prose = (0, False, 0), None, None, None
+        for position, (text, link_share, holder) in reversed(list(enumerate(self._leaves))):
+            if holder.box.tag not in ("h1", "h2", "h3"):
+                is_prose = text[-1] in _FULL_STOPS or len(text) >= _PROSE_LENGTH
+                next_prose = position if is_prose and link_share < 0.5 else next_prose
+            elif next_prose is not None:
+                rank = len(text) * (text in title), holder.box.tag == "h1", position - next_prose
+                if rank >= best_rank:
+                    best_rank, headline, first_prose = rank, position, next_prose
+        if headline is None:
+            return 0, None
+        container = self._leaves[headline][2].box
+        while not _holds(container, first_prose):
+            container = container.parent.box
+        return headline, container
+
     def _end_implied(self, tag: str) -> None:
         while (box := self._open.box).tag == "p" or box.tag in _IMPLIED_ENDS.get(tag, ()):
             self.handle_endtag(box.tag)

@@ -19,7 +19,7 @@ from staffledger.llm.html_blocks import CONTENT, PART_WORDS, Block, leaf_blocks
 from staffledger.llm.page_layouts import RandomPage
 
 SAMPLE_PAGES = 300
-RANDOM_LAYOUTS = 600
+RANDOM_LAYOUTS = 1000
 MAX_CHAINS = 2000
 
 _CHAIN_BLOCKS = 48
@@ -81,10 +81,12 @@ def label_pages(
 ) -> DataFrame:
     """Labelled pages from a sample of at most ``sample_pages`` unlabelled ones.
 
-    Those that mark up their article are labelled by that markup. The words of all are also set in
-    about ``random_layouts`` other layouts, so that the field learns to do without such markup.
+    Those that mark up a single article are labelled by that markup. The words of all are also set
+    in about ``random_layouts`` other layouts, so that the field learns to do without such markup.
     """
-    sample = materialize(bounded_sample(_page_columns(pages), F.struct("*"), sample_pages))
+    sample = materialize(
+        bounded_sample(_page_columns(pages), F.struct("page_id", "html"), sample_pages)
+    )
     sample = sample.where(F.col("html") != "")
     layouts_per_page = -(-random_layouts // max(sample.count(), 1))
 
@@ -93,7 +95,7 @@ def label_pages(
         for html in batch["html"].to_pylist():
             blocks = leaf_blocks(html)
             marked = list(map(_is_marked_as_article, blocks))
-            if any(marked):
+            if any(marked) and html.lower().count("<article") == 1:
                 htmls.append(html)
                 labels.append(marked)
             words, random = " ".join(block.text for block in blocks).split(), Random(html)

@@ -33,7 +33,9 @@ class RandomPage:
         self._words, self._random = words, random
         self._style = random.choice(["tags", "tags", "names", "names", "bare"])
         self._bare_box = random.choice(["<div>{}</div>", "<table><tr><td>{}</td></tr></table>"])
+        self._paragraph_tags = random.choice([["p"], ["p"], ["p", "p", "div"], ["div"]])
         self.main_blocks: set[str] = set()
+        self._other_blocks: set[str] = set()
         headline = self._main(3, 12)
         article = self._article(headline)
         if self._style != "bare" and self._chance(0.4):
@@ -45,15 +47,15 @@ class RandomPage:
         self.html = f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
     def _article(self, headline: str) -> str:
-        heading = f"<h1>{headline}</h1>"
+        heading = f"<h1>{headline}</h1>" if self._chance(0.85) else f"<h2>{headline}</h2>"
         passages = [self._passage() for _ in range(self._random.choice([1, 2, 3, 5, 8, 12]))]
+        if self._chance(0.25):
+            heading = self._box("header", heading + self._paragraphs(0, 1, 2, 6))
         if self._style != "bare":
-            if self._chance(0.25):
-                heading = self._box("header", heading + self._paragraphs(0, 1, 2, 6))
-            for _ in range(self._random.randrange(3)):
+            for _ in range(self._random.randrange(5)):
                 part = self._part(self._random.choice(_WITHIN_ARTICLE))
                 passages.insert(self._random.randint(0, len(passages)), part)
-            passages.append(self._parts(("footer", "comments"), 0.25))
+            passages.append(self._parts(("footer", "comments"), 0.25, unnamed=0))
         body = "".join(passages)
         if self._chance(0.3):
             body = self._random.choice(["<div>{}</div>", "<section>{}</section>"]).format(body)
@@ -66,7 +68,7 @@ class RandomPage:
     def _passage(self) -> str:
         """A paragraph, or now and then a heading, list, table, quotation or caption."""
         if self._chance(0.7):
-            tag = "p" if self._chance(0.9) else "div"
+            tag = self._random.choice(self._paragraph_tags)
             words = self._main(1, self._random.choice([4, 20, 60, 150])).split(" ")
             if len(words) > 3 and self._chance(0.3):
                 words[1] = f'<a href="#">{words[1]}</a>'
@@ -86,10 +88,11 @@ class RandomPage:
         items = range(self._random.randint(1, most_items))
         return outer.format("".join(inner.format(self._main(1, most_words)) for _ in items))
 
-    def _parts(self, parts: Sequence[str], chance: float) -> str:
-        return "".join(self._part(part) for part in parts if self._chance(chance))
+    def _parts(self, parts: Sequence[str], chance: float, unnamed: float = 0.25) -> str:
+        chosen = [part for part in parts if self._chance(chance)]
+        return "".join(self._part(part, self._chance(unnamed)) for part in chosen)
 
-    def _part(self, part: str) -> str:
+    def _part(self, part: str, is_unnamed: bool = False) -> str:
         """A part of the page that is not main text."""
         if part == "comments":
             entry = self._random.choice(
@@ -99,29 +102,34 @@ class RandomPage:
                 f"<{entry}>{self._links(0, 1)}{self._paragraphs(1, 2, 3, 90)}</{entry}>"
                 for _ in range(self._random.randint(1, 4))
             )
+        elif part == "sidebar" and self._style == "tags" and self._chance(0.3):
+            teasers = (self._links(1, 1) + self._paragraphs(1, 1, 8, 30) for _ in range(3))
+            content = "".join(f"<article>{teaser}</article>" for teaser in teasers)
         elif part == "form":
             content = f"<form><label>{self._text(1, 12)}</label><input></form>"
         elif part == "menu":
             content = self._links(2, 7)
         elif part == "header":
-            tag = self._random.choice(["h1", "div", "p"])
+            tag = self._random.choice(["h1", "h2", "div", "p"])
             content = f"<{tag}>{self._text(1, 5)}</{tag}>{self._links(0, 4)}"
+        elif self._chance(0.4):
+            content = self._text(1, self._random.choice([8, 30]))
         else:
-            content = self._random.choice(
-                [self._text(1, 30), self._links(1, 5), f"<h3>{self._text(1, 4)}</h3>", ""]
-            )
+            content = self._random.choice([self._links(1, 5), f"<h3>{self._text(1, 4)}</h3>", ""])
             content += self._paragraphs(0 if content else 1, 2, 3, 40)
         if self._style != "bare" and part != "menu" and self._chance(0.15):
             content += self._paragraphs(2, 5, 30, 150)
-        sign = "&copy; " if part == "footer" and self._chance(0.5) else ""
-        return self._box(part, sign + content)
+        if part == "footer" and self._chance(0.5):
+            content = f"&copy; {content}"
+        return self._bare_box.format(content) if is_unnamed else self._box(part, content)
 
     def _box(self, part: str, content: str) -> str:
         if self._style == "tags" and part in _TAG_OF_PART and part != "comments":
             return f"<{_TAG_OF_PART[part]}>{content}</{_TAG_OF_PART[part]}>"
         if self._style == "bare":
             return self._bare_box.format(content)
-        tag = _TAG_OF_PART.get(part, "div") if self._chance(0.2) else "div"
+        tags = ["div", "div", "div" if "<" in content else "p", _TAG_OF_PART.get(part, "div")]
+        tag = self._random.choice(tags)
         return f'<{tag} class="{self._random.choice(PART_WORDS[part].split())}">{content}</{tag}>'
 
     def _links(self, fewest: int, most: int) -> str:
@@ -138,16 +146,19 @@ class RandomPage:
         return "".join(f"<p>{self._text(fewest_words, most_words)}</p>" for _ in range(count))
 
     def _main(self, fewest_words: int, most_words: int) -> str:
-        text = self._phrase(fewest_words, most_words)
-        self.main_blocks.add(text)
-        return escape(text)
+        return self._phrase(fewest_words, most_words, self.main_blocks, self._other_blocks)
 
     def _text(self, fewest_words: int, most_words: int) -> str:
-        return escape(self._phrase(fewest_words, most_words))
+        return self._phrase(fewest_words, most_words, self._other_blocks, self.main_blocks)
 
-    def _phrase(self, fewest_words: int, most_words: int) -> str:
+    def _phrase(self, fewest_words: int, most_words: int, own: set[str], taken: set[str]) -> str:
+        """Random words that no block of the other kind has, so that a text tells its label."""
         words = self._random.choices(self._words, k=self._random.randint(fewest_words, most_words))
-        return " ".join(words) + ("." if most_words > 15 and self._chance(0.8) else "")
+        text = " ".join(words) + ("." if most_words > 15 and self._chance(0.8) else "")
+        while text in taken:
+            text = f"{words[0]} {text}"
+        own.add(text)
+        return escape(text)
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

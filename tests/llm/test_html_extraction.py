@@ -48,6 +48,10 @@ LAYOUTS = {
         <article>{STORY.replace("<h2>", '<div class="ad-slot">Buy boats today.</div><h2>')}
         <form><label>Your email</label><input><button>Join</button></form>
         <div class="share">{MENU}</div><div class="comments"><p>{REMARK}</p></div></article>""",
+    "unnamed comments": f"<div>{STORY}</div><div><div><p>{REMARK}</p></div><p>{REMARK}</p></div>",
+    "teasers": f"""
+        <article>{STORY}</article>
+        <div><article><h3><a href="/next">Next</a></h3><p>{REMARK}</p></article></div>""",
     "wrapped": f'<form id="page"><nav>{MENU}</nav><article>{STORY}</article></form>',
 }
 
