@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.errors import StaffLedgerError
+from staffledger.functions.conditions import is_true
 from staffledger.llm.execution import ROW_KEY, computed_once, keyed_texts, materialize, spread
 from staffledger.llm.pii_patterns import (
     GIVEN_NAMES,
@@ -66,9 +67,9 @@ def replace_pii(
     # Query plans show their literals, so they get a key derived for this one purpose.
     key = hashlib.sha256(f"surrogates {key}".encode()).hexdigest()
     next_names = _rotate_names(given_names, key)
-    texts = spread(keyed_texts(docs))
-    text = F.col("text")
-    has_mention = text.rlike(any_mention_pattern(next_names))
+    found = is_true(F.col("text").rlike(any_mention_pattern(next_names)))
+    texts = spread(keyed_texts(docs)).withColumn("has_mention", computed_once(found))
+    has_mention = F.col("has_mention")
     touched = materialize(_split_at_mentions(texts.where(has_mention), list(next_names)))
     mentions = materialize(_classify_mentions(touched, list(next_names)))
     surrogates = _assign_surrogates(mentions.select(_ENTITY).distinct(), key, next_names)
@@ -91,7 +92,7 @@ def replace_pii(
     rewritten = lookup(touched, replacements, ROW_KEY).select(
         "doc_id", F.concat_ws("", interleaved).alias("text"), "replacements"
     )
-    untouched = texts.where(text.isNull() | ~has_mention).select("doc_id", "text")
+    untouched = texts.where(~has_mention).select("doc_id", "text")
     return rewritten.unionByName(untouched, allowMissingColumns=True).select(
         "doc_id",
         "text",
