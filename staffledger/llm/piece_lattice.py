@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -51,7 +51,9 @@ class PieceModel:
         self.byte_pieces = np.array(
             sorted(filter(processor.is_byte, ids), key=surfaces.__getitem__)
         )
-        self.splits_at_spaces = not any(b" " in surfaces[piece].lstrip(b" ") for piece in ordinary)
+        self._are_joined = np.zeros(1 << 16, bool)
+        pairs = [one << 8 | other for piece in ordinary for one, other in pairwise(surfaces[piece])]
+        self._are_joined[pairs] = self._are_joined.reshape(256, 256)[:, 0x80:0xC0] = True
 
         known = self._log_probabilities(np.array(processor.get_score(ordinary)))
         scores = np.full(len(ids), known.min() - _UNKNOWN_PENALTY)
@@ -74,6 +76,10 @@ class PieceModel:
         """The text as the model's own rules rewrite it before cutting."""
         return self._processor.normalize(text or "").replace(_SPACE_MARK, " ")
 
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """The places that no piece or character reaches across, and so every path goes through."""
+        return np.flatnonzero(~self._are_joined[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
+
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. An id that is null or names no piece reads as unknown."""
         pieces = ids.flatten().fill_null(self.unknown).to_numpy()

@@ -1,8 +1,8 @@
 """SentencePiece encoding into the n best segmentations of each text, and decoding.
 
-No piece reaches across the start of a word, so a text's lattice is a chain of its words' lattices,
-and each distinct word of a slice is worked on once. A text's n best paths leave the best one only
-within the n - 1 words whose own second-best paths lie closest. A* searches just those.
+A text falls into *words* wherever no piece can reach across, so its lattice is a chain of their
+lattices, and each distinct word of a slice is worked on once. A text's n best paths leave the best
+one only within the n - 1 words whose own second-best paths lie closest. A* searches just those.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from staffledger.llm.piece_lattice import SCORE_UNIT, Lattice, PieceModel
 
 N_BEST = 4
 
-_SPACE = ord(" ")
 _ROWS_DECODED_AT_ONCE = 256
 _EDITS = "array<struct<start: int, end: int, ids: array<int>>>"
 _ENCODED = f"""
@@ -90,8 +89,7 @@ def segmentation(rank: int) -> Column:
 def _encode_slice(batch: pa.RecordBatch, model: PieceModel, n_best: int) -> list:
     texts = batch["text"].fill_null("").to_pylist()
     data, offsets = utf8_bytes(pa.array(map(model.normalize, texts), pa.large_string()))
-    word_starts = np.flatnonzero((data[1:] == _SPACE) & (data[:-1] != _SPACE)) + 1
-    words = cut_into_chunks(data, offsets, word_starts if model.splits_at_spaces else offsets)
+    words = cut_into_chunks(data, offsets, model.word_starts(data))
     lattice = Lattice(model, words.distinct)
     best, word_scores, gaps = lattice.best_paths()
     piece_offsets = offsets_of(pc.list_value_length(best).to_numpy()[words.codes])

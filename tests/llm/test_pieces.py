@@ -77,7 +77,8 @@ def test_merge_ranks_become_log_probabilities(model, processor):
 
 
 def test_odd_rows_round_trip(spark, model, processor):
-    texts = ["", " ", "  a\tb \r\n", "<s>\x00😀", " " * 100, "z" * 5000, prose(300_000, 1)]
+    texts = ["", " ", "  a\tb \r\n", "<s>\x00😀", " " * 100, "z" * 5000]
+    texts += [prose(300_000, 1), "天气很好" * 100_000]
     rows = [*enumerate(texts), (None, None), (7, "twice"), (7, "twice")]
     encoded = encode_pieces(documents(spark, rows), model)
     result = rows_of(encoded, "doc_id", decode_pieces(F.col("ids"), model), "ids", "round_trip")
