@@ -77,7 +77,7 @@ def test_groups_equal_those_of_all_pairs_that_share_two_blocks(spark):
     }
 
 
-NOTICE, OTHER, LONG = prose(10, "notice"), prose(10, "other"), prose(20_000, "long")
+NOTICE, OTHER, LONG = prose(10, "notice"), prose(10, "other"), prose(200_000, "long")
 MANY = "\n".join(prose(6, seed) for seed in range(20_000))
 # Each case: its rows, and for each the remaining text and the counts of all and of removed lines.
 CASES = {
@@ -97,7 +97,7 @@ CASES = {
     "repeated id": (
         [(12, f"{NOTICE}\nleft"), (12, "right\nhere")], [("left", 2, 1), ("right\nhere", 2, 0)]
     ),
-    "long line": ([(13, LONG), (14, edited(LONG, 19_999))], [(LONG, 1, 0), ("", 1, 1)]),
+    "long line": ([(13, LONG), (14, edited(LONG, 199_999))], [(LONG, 1, 0), ("", 1, 1)]),
     "many lines": ([(15, f"{MANY}\n{MANY}")], [(MANY, 40_000, 20_000)]),
 }
 
