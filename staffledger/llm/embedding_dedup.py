@@ -139,7 +139,7 @@ def _fit_cells(distinct: DataFrame, threshold: float, sample_size: int, sigmas:
     # Of two linked vectors, one lies within half their distance of any border between them. Along
     # a given direction that distance shrinks with the root of the dimensions that the data fill.
     centred = vectors - vectors.mean(axis=0)
-    scatter = centred.T @ centred
+    scatter = centred.T @ centred if len(centred) > centred.shape[1] else centred @ centred.T
     dimensions = np.trace(scatter) ** 2 / np.square(scatter).sum() if scatter.any() else 1.0
     half_distance = math.sqrt(2 - 2 * threshold) / 2
     reach = half_distance * min(1.0, sigmas / math.sqrt(dimensions))

@@ -1,5 +1,6 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -58,6 +59,24 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert bag((key, processor.decode(ids)) for key, ids in encoded) == bag([*STAYING, TRIMMED])
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("language_id", [None, 3, 3]),
+        ("line_dedup", [None, 1, 2, 3, 3]),
+        ("minhash_near_dedup", [None, 1, 2, 3]),
+        ("decontamination", [None, 1, 2, 3, 3]),
+        ("sentencepiece", [None, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_by_itself_on_odd_rows(spark, tmp_path, name, staying):
+    rows = [(1, None), (2, ""), (None, NOTICE), *[(3, STORY, "kana", "web", 5)] * 2]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    docs = with_clashing_columns(frame(spark, SCHEMA, rows))
+    result = stage(spark, docs, input_folder(spark, tmp_path, []))
+    assert bag(rows_of(result, "doc_id")) == bag((key,) for key in staying)
+
+
 def test_a_run_without_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, input_folder(spark, tmp_path, []))
     assert result.isEmpty() and "ids" in result.columns
