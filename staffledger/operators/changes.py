@@ -14,7 +14,7 @@ from staffledger.functions.conditions import any_of
 from staffledger.functions.money import or_zero
 from staffledger.operators.ordering import with_previous
 from staffledger.operators.quality import breaks_value_rules
-from staffledger.operators.skew import by_key_weight, lookup
+from staffledger.operators.skew import by_key_weight, salted_join
 from staffledger.sources.schemas import EMPLOYEES
 
 _AUDITED = ("salary", "department_id")
@@ -122,9 +122,11 @@ def screen_changes(changes: DataFrame, departments: DataFrame, payroll: DataFram
         .when(is_misplaced, "unknown_department")
         .when(is_delete & F.col("_paid"), "has_payroll")
     )
-    named = changes.distinct().withColumn("employee_id", changed_employee())
-    looked_up = lookup(lookup(named, known, ["new_department_id"]), paid, ["employee_id"])
-    return looked_up.withColumn("reason", reason).drop("_known", "_paid")
+    named = changes.withColumn("employee_id", changed_employee())
+    looked_up = named.distinct()
+    for other, key in ((known, "new_department_id"), (paid, "employee_id")):
+        looked_up = salted_join(looked_up, other, key, "change_id", "left", weigh=named)
+    return looked_up.select(*named.columns, reason.alias("reason"))
 
 
 def replay_changes(changes: DataFrame, employees: DataFrame) -> DataFrame:
@@ -145,7 +147,8 @@ def replay_changes(changes: DataFrame, employees: DataFrame) -> DataFrame:
     stored = employees.select("employee_id", F.struct(*_IMAGE).alias("stored"))
     met = F.coalesce("before", "stored")
     old_image = image("old", **{name: met[name] for name in _IMAGE})
-    return lookup(chained, stored, ["employee_id"]).select(*kept, *old_image)
+    joined = salted_join(chained, stored, "employee_id", "change_id", "left", weigh=changes)
+    return joined.select(*kept, *old_image)
 
 
 def _flag(name: str) -> Column:

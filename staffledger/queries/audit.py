@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from staffledger.operators import access, changes, historic_pay, history
-from staffledger.operators.skew import lookup
+from staffledger.operators.skew import salted_join
 from staffledger.plans import merges, reports
 from staffledger.queries.standard import (
     AS_OF,
@@ -50,7 +50,9 @@ def commit_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     merges.commit_employee_changes(warehouse, feed, AUDIT_JOB)
     tables = warehouse.snapshot()
     entries = tables.read(AUDIT_LOG.name).drop("table_name", "record_id", "operation_type")
-    return lookup(tables.read(merges.CHANGE_RECEIPTS), entries, [AUDIT_LOG.key])
+    receipts = tables.read(merges.CHANGE_RECEIPTS)
+    joined = salted_join(receipts, entries, AUDIT_LOG.key, "change_id", "left")
+    return joined.select(*receipts.columns, *entries.columns[1:])
 
 
 def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
