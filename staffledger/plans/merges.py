@@ -72,12 +72,9 @@ def commit_employee_changes(
     with warehouse.transaction() as transaction:
         employees, *referred_to = transaction.read_all(EMPLOYEES, DEPARTMENTS, PAYROLL)
         new_changes = not_yet_in(transaction, CHANGE_RECEIPTS, changes, "change_id")
-        screened = _with_is_stale(
-            transaction, screen_changes(new_changes, *referred_to), "change_id"
-        )
-        screened = stash(
-            intake.reject_if(screened, F.col("is_stale"), "superseded").drop("is_stale")
-        )
+        screened = screen_changes(new_changes, *referred_to)
+        marked = _with_is_stale(transaction, screened, "change_id")
+        screened = stash(intake.reject_if(marked, F.col("is_stale"), "superseded").drop("is_stale"))
         applied, refused = intake.accepted_lines(screened), screened.dropna(subset="reason")
         logged, *_ = side_by_side(
             transaction.spark,
@@ -92,12 +89,10 @@ def commit_employee_changes(
 
 
 def log_feed(transaction: Transaction, changes: DataFrame, user: str | None) -> DataFrame:
-    """Log the changes that no earlier run has logged, and return their entries and new values."""
+    """Log the changes that no earlier run has logged, and return their numbered entries."""
     entries = audit_entries(
         not_yet_in(transaction, AUDITED_CHANGES, changes, "change_id"),
         "change_id",
-        "new_salary",
-        "new_department_id",
         *change_stamps(user),
     )
     numbered = with_next_ids(transaction, AUDIT_LOG, entries.distinct(), ["change_id"])

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staffledger.operators.changes import changed_employee
+from staffledger.operators.changes import audit_entries, change_stamps, changed_employee
 from staffledger.operators.history import employee_history, with_period_ends
 from staffledger.operators.skew import by_key_weight, lookup
+from staffledger.plans.inserts import not_yet_in
 from staffledger.plans.merges import log_feed
-from staffledger.session import stash
+from staffledger.session import side_by_side, stash
 from staffledger.sources.schemas import AUDIT_LOG, EMPLOYEE_CHANGES, Table
 from staffledger.sources.warehouse import Transaction, Warehouse
 from staffledger.streaming.journals import OPENING, Journal, latest_per_key
@@ -51,11 +52,22 @@ def track_salary_history(
 
 
 def _add_changes(transaction: Transaction, batch: DataFrame, number: int, user: str | None) -> None:
-    """Work out the periods of a batch's employees again, and note those that can have changed."""
-    logged = log_feed(transaction, batch, user).withColumnsRenamed(
-        {"record_id": "employee_id", "new_salary": "salary", "new_department_id": "department_id"}
+    side_by_side(
+        transaction.spark,
+        partial(log_feed, transaction, batch, user),
+        partial(_revise_history, transaction, batch, number, user),
     )
-    added = transaction.append(HISTORY_ENTRIES, _entries(logged, EMPLOYEE_CHANGES))
+
+
+def _revise_history(
+    transaction: Transaction, batch: DataFrame, number: int, user: str | None
+) -> None:
+    """Work out the periods of a batch's employees again, and note those that can have changed."""
+    state = [F.col(f"new_{name}").alias(name) for name in ("salary", "department_id")]
+    audited = audit_entries(batch, "change_id", *state, *change_stamps(user))
+    offered = _entries(audited.withColumnRenamed("record_id", "employee_id"), EMPLOYEE_CHANGES)
+    new_entries = not_yet_in(transaction, HISTORY_ENTRIES, offered, "source_id", "source_table")
+    added = transaction.append(HISTORY_ENTRIES, new_entries.distinct())
     touched = added.groupBy("employee_id").agg(F.min("modified_date").alias("changed_from"))
     entries = stash(lookup(transaction.read(HISTORY_ENTRIES), touched, ["employee_id"], "inner"))
 
