@@ -1,7 +1,7 @@
 """Fuzzy line dedup against comparing all pairs of lines."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 import xxhash
@@ -20,8 +20,11 @@ def simhash(line):
     """For each quarter of a line's words, the majority on each of 21 bits of their hashes."""
     split, blocks = line.split(), []
     for block in range(4):
-        quarter = set(split[len(split) * block // 4 : len(split) * (block + 1) // 4])
+        quarter = split[len(split) * block // 4 : len(split) * (block + 1) // 4]
         hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in quarter]
+        for place, (word, following) in enumerate(pairwise(quarter)):
+            if len(word) <= 3:
+                hashes[place] = xxhash.xxh64_intdigest(following.encode(), seed=hashes[place])
         bits = [lane + shift for lane in (0, 17, 34) for shift in range(7)]
         blocks.append([2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in bits])
     return blocks
@@ -45,6 +48,7 @@ def are_similar(one, other):
 
 def test_each_block_is_the_majority_vote_of_a_quarter(spark):
     lines = {length: prose(length, length) for length in (3, 4, 7, 30, 2001)}
+    lines[0] = "the cat and the hat sat on a mat for the rest of the day"
     found = by_key(line_fingerprints(keyed_texts(documents(spark, lines))), "doc_id", "simhash")
     assert found.pop(3) is None
     places = [lane + 16 - shift for lane in (0, 17, 34) for shift in range(7)]
