@@ -32,6 +32,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key's rows compress well, so its partition looks far less oversized than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A few months of daily folders are listed sooner directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

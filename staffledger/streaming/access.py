@@ -104,6 +104,8 @@ def find_unexplained_changes(
 
 def in_slots_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows in the slots that a batch touches. No other day's files are read."""
+    if not stored.inputFiles():
+        return stored
     # One row per five minutes of the calendar comes back, however many rows the batch has.
     slots = [slot for (slot,) in batch.select("slot").dropna().distinct().collect()]
     if not slots:
@@ -128,11 +130,11 @@ def _match_batch(transaction: Transaction, batch: DataFrame, number: int) -> Non
     reported = in_slots_of(transaction.read(UNEXPLAINED_CHANGES.table), new_cover)
     still_open = UNEXPLAINED_CHANGES.settle(reported).select(*new_changes.columns)
     withdrawn = write_requests.with_explained(still_open, new_cover).where(explained)
-    verdicts = withdrawn.unionByName(opened.where(~explained))
+    findings = withdrawn.unionByName(opened.where(~explained))
     side_by_side(
         transaction.spark,
         partial(transaction.append, WRITE_COVER, _in_slot_order(new_cover)),
-        partial(UNEXPLAINED_CHANGES.append, transaction, _in_slot_order(verdicts), number),
+        partial(UNEXPLAINED_CHANGES.append, transaction, _in_slot_order(findings), number),
     )
 
 
