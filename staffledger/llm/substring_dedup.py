@@ -145,14 +145,17 @@ def _sample_prefixes(batch: pa.RecordBatch, window: int, rate: float) -> list:
 def _pack_suffixes(batch: pa.RecordBatch, window: int, partitioning: Partitioning) -> list:
     """A packet for each group: its stretches of consecutive suffixes, and their compressed words.
 
-    Known repeats travel without words, to a group picked by the slice. A passage that a third of
-    the corpus shares therefore gathers nowhere.
+    Known repeats travel without words, in negative groups picked by their document. A passage that
+    a third of the corpus shares therefore gathers nowhere.
     """
     words = split_words(batch["text"])
     suffixes = Suffixes(words, window)
     groups = partitioning.assign(suffixes)
     rows = np.repeat(np.arange(len(batch)), np.diff(words.offsets))[suffixes.starts]
     firsts, counts = _runs(groups, rows)
+    known = firsts[groups[firsts] == KNOWN_REPEAT]
+    documents = batch["doc_id"].fill_null(0).to_numpy() ^ batch["text_key"].to_numpy()
+    groups[known] = ~(documents[rows[known]] % partitioning.groups)
     order = np.argsort(groups[firsts], kind="stable")
     firsts, counts = firsts[order], counts[order]
     groups, rows, starts = groups[firsts], rows[firsts], suffixes.starts[firsts]
@@ -167,10 +170,7 @@ def _pack_suffixes(batch: pa.RecordBatch, window: int, partitioning: Partitionin
         compressor.compress(b" ".join(passages[first:end])) if groups[first] >= 0 else None
         for first, end in pairwise(bounds)
     ]
-    any_group = hash((batch["doc_id"][0].as_py() or 0, batch["text_key"][0].as_py()))
-    targets = groups[bounds[:-1]]
-    targets[targets == KNOWN_REPEAT] = any_group % partitioning.groups
-    return [targets, packed, as_lists(stretches, bounds)]
+    return [groups[bounds[:-1]], packed, as_lists(stretches, bounds)]
 
 
 def _passages(words: pa.Array, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -182,29 +182,24 @@ def _passages(words: pa.Array, starts: np.ndarray, ends: np.ndarray) -> list[byt
 
 def _repeats_of_group(packets: pa.Table, window: int) -> list:
     """The ranges of words that the repeated suffixes of one group cover."""
-    packets = packets.take(pc.sort_indices(packets["words"].is_null()))
     stretches = pc.list_flatten(packets["stretches"]).combine_chunks()
-    counts = stretches.field("suffixes").to_numpy()
-    decompressor = zstandard.ZstdDecompressor()
-    passages = [
-        decompressor.decompress(words) for words in packets["words"].drop_null().to_pylist()
-    ]
+    doc_ids, text_keys, first_words, counts = stretches.flatten()
+    first_words, counts = first_words.to_numpy(), counts.to_numpy()
+    if packets["group"][0].as_py() < 0:
+        return [doc_ids, text_keys, first_words, first_words + counts + window - 1]
+    passages = map(zstandard.ZstdDecompressor().decompress, packets["words"].to_pylist())
     words = split_words(pa.array(passages, pa.large_binary()).view(pa.large_string())).values
 
     stretch_starts = offsets_of(counts + window - 1)[:-1]
     starts = ranges(stretch_starts, counts)
-    # Known repeats came without words and were sorted to the end.
-    searched = np.searchsorted(starts, len(words))
-    found = under_deep_nodes(
-        words.dictionary_encode().indices.to_numpy(), starts[:searched], window
-    )
-    repeated = np.concatenate([starts[found], starts[searched:]])
+    symbols = words.dictionary_encode().indices.to_numpy()
+    repeated = starts[under_deep_nodes(symbols, starts, window)]
 
     owners = np.searchsorted(stretch_starts, repeated, side="right") - 1
     firsts, lengths = _runs(owners, repeated - np.arange(len(repeated)))
-    chained = stretches.take(owners[firsts])
-    start = chained.field("start").to_numpy() + repeated[firsts] - stretch_starts[owners[firsts]]
-    return [chained.field("doc_id"), chained.field("text_key"), start, start + lengths + window - 1]
+    owners = owners[firsts]
+    start = first_words[owners] + repeated[firsts] - stretch_starts[owners]
+    return [doc_ids.take(owners), text_keys.take(owners), start, start + lengths + window - 1]
 
 
 def _cut_repeats(batch: pa.RecordBatch) -> list:
