@@ -1,6 +1,8 @@
 """The n best segmentations against listing all of them, and decoding as an exact round trip."""
 
 import math
+import random
+import struct
 
 import pyarrow as pa
 import pytest
@@ -70,6 +72,25 @@ def test_a_texts_n_best_are_the_best_of_all_its_segmentations(spark, model, proc
         assert all(path in everything for path in paths)
 
 
+def test_a_unigram_models_n_best_are_the_librarys_own(spark, tmp_path):
+    def entry(piece, score, kind=1):
+        """A piece in the model file's protocol buffer format. Kind 2 is the unknown piece."""
+        name = piece.encode()
+        fields = struct.pack(f"<BB{len(name)}sBfBB", 0x0A, len(name), name, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # The pieces and their scores are made up for the test.
+    draw, pieces = random.Random(1), "▁ a b c ▁a ab bc ▁ab abc ca ▁c cab".split()
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(p, -draw.uniform(1, 6)) for p in pieces))
+    texts = dict(enumerate(["abc", "abca  cb", "bcab x abb"]))
+    encoded = encode_pieces(documents(spark, texts), load_piece_model(str(path)), n_best=3)
+    library = SentencePieceProcessor(model_file=str(path))
+    assert by_key(encoded, "doc_id", F.array(*map(segmentation, (1, 2, 3)))) == {
+        key: library.nbest_encode(text, nbest_size=3) for key, text in texts.items()
+    }
+
+
 def test_merge_ranks_become_log_probabilities(model, processor):
     frequent, rare = (model.scores[processor.piece_to_id(piece)] for piece in ("▁the", "▁Harbor"))
     assert frequent > rare
