@@ -30,7 +30,6 @@ BLOCK_ROWS = 1024
 
 _ITERATIONS = 10
 _FEWEST_SAMPLES_PER_CELL = 8
-_PLACED = "vec_id long, copies long, embedding array<double>, cells array<int>"
 
 
 class Cells(NamedTuple):
@@ -118,7 +117,10 @@ def spherical_k_means(vectors: np.ndarray, count: int) -> np.ndarray:
 
 def _with_digest(embeddings: DataFrame) -> DataFrame:
     """Each row with a 128-bit digest of its vector, which is null if it can link with nothing."""
-    vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
+    vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding")
+    # Single precision is widened only within tasks, which halves what is stored and shuffled.
+    if dict(embeddings.dtypes)["embedding"] != "array<float>":
+        vector = vector.cast("array<double>")
     is_usable = (
         vec_id.isNotNull()
         & F.forall(vector, lambda value: F.abs(value) < math.inf)
@@ -155,10 +157,12 @@ def _compare_within_cells(
         for batch in batches:
             for first in range(0, len(batch), BLOCK_ROWS):
                 part = batch.slice(first, BLOCK_ROWS)
-                vectors = _unit_vectors(part["embedding"], cells.centroids.shape[1])
-                yield part.append_column("cells", cells.locate(vectors))
+                units = _unit_vectors(part["embedding"], cells.centroids.shape[1])
+                yield part.append_column("cells", cells.locate(units))
 
-    placed = materialize(distinct.drop("digest").mapInArrow(place, _PLACED))
+    vectors = distinct.drop("digest")
+    with_cells = vectors.withColumn("cells", F.lit(None).cast("array<int>")).schema
+    placed = materialize(vectors.mapInArrow(place, with_cells))
     members = placed.withColumns({"cell": F.explode("cells"), "width": F.size("embedding")})
     is_resident = F.col("cell") == F.col("cells")[0]
     tiles = into_tiles(members, "cell", "vec_id", is_resident, F.lit(1 / block_rows))

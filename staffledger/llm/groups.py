@@ -28,7 +28,7 @@ def into_tiles(members: DataFrame, group: str, node: str, leads: Column, load: C
     block = F.when(leads, F.pmod(draw, leading)).otherwise(leading + F.pmod(draw, others))
     partners = F.when(leads, leading + others).otherwise(leading)
     return (
-        lookup(members, block_counts.where(leading > 0), [group], "inner")
+        lookup(members, materialize(block_counts.where(leading > 0)), [group], "inner")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("left_block", F.least("block", "partner"))
