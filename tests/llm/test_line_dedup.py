@@ -30,6 +30,15 @@ def simhash(line):
     return blocks
 
 
+def telling_classes(line):
+    """The words of each class of hashes, for the classes whose words weigh enough."""
+    classes = [[], [], []]
+    for word in sorted(line.split()):
+        signed = int.from_bytes(xxhash.xxh64_digest(word.encode(), seed=42), signed=True)
+        classes[signed % 3].append(word)
+    return {tuple(own) for own in classes if sum(len(word[2:6]) for word in own) >= 8}
+
+
 def word_distance(one, other):
     row = list(range(len(other) + 1))
     for word in one:
@@ -56,12 +65,13 @@ def test_each_block_is_the_majority_vote_of_a_quarter(spark):
         assert [[bool(block >> at & 1) for at in places] for block in blocks] == simhash(lines[key])
 
 
-def test_groups_equal_those_of_all_pairs_that_share_two_blocks(spark):
+def test_groups_equal_those_of_all_pairs_that_share_a_bucket(spark):
     draw, template = random.Random(4), prose(20, "template")
     strays = [edited(template, *draw.sample(range(10, 20), 8)) for _ in range(8)]
     lines = [
         *(edited(template, *draw.sample(range(20), draw.randint(1, 5))) for _ in range(50)),
         *(edited(stray, *draw.sample(range(10, 20), 2)) for stray in strays * 3),
+        *(f"{prose(draw.randint(1, 6), stray)} {stray}" for stray in strays),
     ]
     draw.shuffle(lines)
     fingerprints = list(map(simhash, lines))
@@ -69,7 +79,8 @@ def test_groups_equal_those_of_all_pairs_that_share_two_blocks(spark):
         (one, other)
         for one, other in combinations(range(len(lines)), 2)
         if sum(a == b for a, b in zip(fingerprints[one], fingerprints[other])) >= 2
-        and are_similar(lines[one], lines[other])
+        or telling_classes(lines[one]) & telling_classes(lines[other])
+        if are_similar(lines[one], lines[other])
     ]
     keepers = set(least_reachable(range(len(lines)), links).values())
     firsts = range(0, len(lines), 2)
@@ -81,6 +92,15 @@ def test_groups_equal_those_of_all_pairs_that_share_two_blocks(spark):
     }
 
 
+def with_two_more_words(line):
+    draw, split = random.Random(line), line.split()
+    for word in prose(2, line).split():
+        split.insert(draw.randint(0, len(split)), word)
+    return " ".join(split)
+
+
+PLAIN = "\n".join(prose(length, f"plain {length}") for length in range(24, 200))
+LENGTHENED = "\n".join(map(with_two_more_words, PLAIN.split("\n")))
 NOTICE, OTHER, LONG = prose(10, "notice"), prose(10, "other"), prose(200_000, "long")
 MANY = "\n".join(prose(6, seed) for seed in range(20_000))
 # Each case: its rows, and for each the remaining text and the counts of all and of removed lines.
@@ -102,6 +122,7 @@ CASES = {
         [(12, f"{NOTICE}\nleft"), (12, "right\nhere")], [("left", 2, 1), ("right\nhere", 2, 0)]
     ),
     "long line": ([(13, LONG), (14, edited(LONG, 199_999))], [(LONG, 1, 0), ("", 1, 1)]),
+    "two words anywhere": ([(16, PLAIN), (17, LENGTHENED)], [(PLAIN, 176, 0), ("", 176, 176)]),
     "many lines": ([(15, f"{MANY}\n{MANY}")], [(MANY, 40_000, 20_000)]),
 }
 
