@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from staffledger.llm.arrays import as_lists, offsets_of, ranges, utf8_bytes
+from staffledger.llm.arrays import as_lists, list_sums, offsets_of, ranges, utf8_bytes
+from staffledger.llm.piece_merges import Merger
 
 SCORE_UNIT = 2.0**-20
 # Below the score of any path, yet safe to add to one.
@@ -35,6 +36,7 @@ class PieceModel:
 
     A unigram model's scores are log-probabilities and are used as they are. A BPE model's only rank
     its pieces by frequency, so they are turned into log-probabilities by the Zipf-Mandelbrot law.
+    Such a model also has a ``merger``, which finds the cuts that it makes by itself.
     """
 
     def __init__(self, processor: SentencePieceProcessor):
@@ -55,7 +57,11 @@ class PieceModel:
         pairs = [one << 8 | other for piece in ordinary for one, other in pairwise(surfaces[piece])]
         self._are_joined[pairs] = self._are_joined.reshape(256, 256)[:, 0x80:0xC0] = True
 
-        known = self._log_probabilities(np.array(processor.get_score(ordinary)))
+        known, self.merger = np.array(processor.get_score(ordinary)), None
+        are_ranks = (known == np.round(known)).all()
+        if are_ranks:
+            ranks = dict(zip((surfaces[piece].decode() for piece in ordinary), (-known).tolist()))
+            known, self.merger = _log_probabilities(known), Merger(ranks, len(self.byte_pieces) > 0)
         scores = np.full(len(ids), known.min() - _UNKNOWN_PENALTY)
         scores[ordinary] = known
         # The last entry is the score of _NO_PIECE.
@@ -97,19 +103,15 @@ class PieceModel:
             return self._processor.decode([piece]).encode()
         return name.replace(_SPACE_MARK, " ").encode()
 
-    def _log_probabilities(self, scores: np.ndarray) -> np.ndarray:
-        are_ranks = (scores == np.round(scores)).all()
-        if not are_ranks:
-            return scores
-        weights = 1 / (_FIRST_MERGE_RANK + np.argsort(np.argsort(-scores, kind="stable")))
-        return np.log(weights / weights.sum())
-
 
 class Lattice:
     """The lattices of many non-empty words side by side, after the forward Viterbi pass.
 
     A word of n bytes has n + 1 consecutive nodes. ``pieces[node, k]`` is the piece of k + 1 bytes
     that ends at a node, and ``forward[node]`` the score of the best path from the word's start.
+
+    Under a BPE model, every path starts with the log-probability of the word's merged pieces, and
+    pays only for the other pieces that it takes. The model's own cuts therefore come first.
     """
 
     def __init__(self, model: PieceModel, words: pa.Array):
@@ -120,6 +122,9 @@ class Lattice:
         self._lasts = self._firsts + lengths
         self._pieces = _edges(model, data, offsets)
         self._forward = np.zeros(len(self._pieces), np.int64)
+        self._prepaid_sizes = np.zeros(len(self._pieces), np.uint8)
+        if model.merger:
+            self._prepay(model.merger.piece_sizes(words.to_numpy(zero_copy_only=False).tolist()))
         growing = np.arange(len(words))
         for position in range(1, lengths.max(initial=0) + 1):
             growing = growing[lengths[growing] >= position]
@@ -154,6 +159,7 @@ class Lattice:
         """
         first, last = int(self._firsts[word]), int(self._lasts[word])
         forward = self._forward[first : last + 1].tolist()
+        prepaid_sizes = self._prepaid_sizes[first : last + 1].tolist()
         latest = count(0, -1)
         agenda = [(-forward[-1], next(latest), last - first, 0, None)]
         while agenda:
@@ -163,20 +169,37 @@ class Lattice:
                 while tail:
                     piece, tail = tail
                     pieces.append(piece)
-                yield score, pieces
+                yield forward[0] + score, pieces
                 continue
             arriving = self._pieces[first + position, :position].tolist()
             for start, piece in enumerate(reversed(arriving), position - len(arriving)):
                 if piece != _NO_PIECE:
-                    extended = score + int(self._scores[piece])
+                    is_prepaid = position - start == prepaid_sizes[position]
+                    extended = score if is_prepaid else score + int(self._scores[piece])
                     priority = -(forward[start] + extended)
                     heapq.heappush(agenda, (priority, next(latest), start, extended, (piece, tail)))
 
+    def _prepay(self, piece_sizes: list[bytes]) -> None:
+        """Charge each word's start with the pieces of the given sizes, and mark where they end."""
+        sizes, offsets = utf8_bytes(pa.array(piece_sizes, pa.large_binary()))
+        words = np.repeat(np.arange(len(piece_sizes)), np.diff(offsets))
+        ends = offsets_of(sizes)[1:] + words
+        self._prepaid_sizes[ends] = sizes
+        scores = self._scores[self._pieces[ends, sizes - 1]]
+        self._forward[self._firsts] = list_sums(scores, offsets)
+
     def _arrivals(self, nodes: np.ndarray, longest: int) -> np.ndarray:
         """The best score on reaching each node (columns) by a piece of each length (rows)."""
         pieces = np.ascontiguousarray(self._pieces[nodes, :longest].T)
-        origins = nodes - np.arange(1, len(pieces) + 1)[:, None]
-        return self._forward.take(origins, mode="clip") + self._scores[pieces]
+        sizes = np.arange(1, len(pieces) + 1)[:, None]
+        scores = self._scores[pieces]
+        scores[sizes == self._prepaid_sizes[nodes]] = 0
+        return self._forward.take(nodes - sizes, mode="clip") + scores
+
+
+def _log_probabilities(rank_scores: np.ndarray) -> np.ndarray:
+    weights = 1 / (_FIRST_MERGE_RANK + np.argsort(np.argsort(-rank_scores, kind="stable")))
+    return np.log(weights / weights.sum())
 
 
 def _edges(model: PieceModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -46,8 +46,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, n_best: int = N_BEST) -> D
     ``ids`` that it replaces; :func:`segmentation` spells it out.
 
     For a unigram model these are SentencePiece's own n best. For a BPE model, of which
-    SentencePiece offers none, they are the likeliest under :class:`PieceModel`'s scores, and the
-    best can differ from the result of merging in rank order.
+    SentencePiece offers none, ``ids`` are those of SentencePiece's own encoding, and an alternative
+    scores lower by the log-probability of each piece that it brings in.
 
     A character without a piece becomes its bytes, or the unknown piece if the model has none for
     bytes. Of tied segmentations the best is the one with shorter pieces towards the end. A null

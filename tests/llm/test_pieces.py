@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -41,6 +42,24 @@ def all_segmentations(processor, marked):
         yield from (head + rest for rest in all_segmentations(processor, marked[end:]))
 
 
+def score_of(model, processor, path, merged):
+    """The log-probability of the ``merged`` pieces and of all others that ``path`` takes."""
+
+    def size(piece):
+        name = processor.id_to_piece(piece).replace("▁", " ")
+        return 1 if processor.is_byte(piece) else len(name.encode())
+
+    edges = {edge for ids in (path, merged) for edge in zip(accumulate(map(size, ids)), ids)}
+    return sum(model.scores[piece] for _, piece in edges)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("aeinrst  .-=\né天", min_size=1, max_size=60) | st.text(min_size=1))
+def test_the_best_path_is_the_librarys_own_encoding(model, processor, text):
+    best, _, _ = Lattice(model, pa.array([model.normalize(text)])).best_paths()
+    assert best[0].as_py() == processor.encode(text)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("thering é①.", min_size=1, max_size=9), min_size=1, max_size=4))
 def test_a_star_lists_every_path_in_order_of_score(model, processor, words):
@@ -49,7 +68,7 @@ def test_a_star_lists_every_path_in_order_of_score(model, processor, words):
     for number, word in enumerate(words):
         scores, paths = zip(*lattice.paths(number))
         assert sorted(paths) == sorted(all_segmentations(processor, word.replace(" ", "▁")))
-        assert list(scores) == [model.scores[path].sum() for path in paths]
+        assert list(scores) == [score_of(model, processor, path, paths[0]) for path in paths]
         assert list(scores) == sorted(scores, reverse=True)
         assert (best[number].as_py(), best_scores[number]) == (paths[0], scores[0])
         assert len(paths) == 1 or gaps[number] == scores[0] - scores[1]
@@ -63,11 +82,11 @@ def test_a_texts_n_best_are_the_best_of_all_its_segmentations(spark, model, proc
     spelled_out = F.array_compact(F.array(*map(segmentation, ranks)))
     for key, found, paths in rows_of(encoded, "doc_id", scores, spelled_out):
         everything = list(all_segmentations(processor, processor.normalize(texts[key])))
-        expected = sorted(
-            (model.scores[path].sum() * SCORE_UNIT for path in everything), reverse=True
-        )
-        assert found == expected[: len(ranks)]
-        assert found == [model.scores[path].sum() * SCORE_UNIT for path in paths]
+        merged = processor.encode(texts[key])
+        expected = [score_of(model, processor, path, merged) * SCORE_UNIT for path in everything]
+        assert paths[0] == merged
+        assert found == sorted(expected, reverse=True)[: len(ranks)]
+        assert found == [score_of(model, processor, path, merged) * SCORE_UNIT for path in paths]
         assert len(set(map(tuple, paths))) == len(paths)
         assert all(path in everything for path in paths)
 
@@ -105,6 +124,7 @@ def test_odd_rows_round_trip(spark, model, processor):
     result = rows_of(encoded, "doc_id", decode_pieces(F.col("ids"), model), "ids", "round_trip")
     assert bag(row[:2] for row in result) == bag((key, text or "") for key, text in rows)
     assert all(whole and processor.decode(ids) == text for _, text, ids, whole in result)
+    assert all(ids == processor.encode(text) for _, text, ids, _ in result)
 
 
 def test_the_models_own_space_mark_is_reported_as_not_coming_back(spark, model):
@@ -125,9 +145,8 @@ def test_no_rows(spark, model):
     assert encode_pieces(documents(spark, []), model).isEmpty()
 
 
-def test_the_standard_run_decodes_in_the_library_and_is_as_compact(spark, small_dir, processor):
+def test_the_standard_run_encodes_and_decodes_as_the_library(spark, small_dir, processor):
     texts = by_key(queries.read_corpus_table(spark, small_dir, "documents"), "doc_id", "text")
     encoded = by_key(queries.piece_segmentations(spark, small_dir), "doc_id", "ids")
     assert {key: processor.decode(ids) for key, ids in encoded.items()} == texts
-    merged = sum(len(processor.encode(text)) for text in texts.values())
-    assert sum(map(len, encoded.values())) <= 1.01 * merged
+    assert encoded == {key: processor.encode(text) for key, text in texts.items()}
