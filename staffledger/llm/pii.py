@@ -1,7 +1,7 @@
 """Replacing personal data by realistic surrogates, in Spark's own functions only.
 
-1. Patterns find the mentions. A surname that a title or a given name gives away is also found
-   wherever else it stands in that document.
+1. Patterns find the mentions. A name that a title, a given name or an introduction gives away is
+   also found wherever else it stands in that document, in capitals too.
 2. Each distinct entity of the corpus draws a surrogate from a secret key. A draw that collides with
    a real entity or with another's surrogate is repeated, so different entities stay different.
 3. Every mention takes its entity's surrogate in its own format, so equal entities stay equal.
@@ -22,12 +22,13 @@ from staffledger.errors import StaffLedgerError
 from staffledger.functions.conditions import is_true
 from staffledger.llm.execution import ROW_KEY, computed_once, keyed_texts, materialize, spread
 from staffledger.llm.pii_patterns import (
+    CONTEXT_SHAPES,
     GIVEN_NAMES,
-    NAME_SHAPES,
     SHAPES,
+    TITLES,
     any_mention_pattern,
     entity_pattern,
-    surname_pattern,
+    full_name_pattern,
 )
 from staffledger.llm.surrogates import (
     canonical,
@@ -46,7 +47,7 @@ _REPLACEMENTS = "array<struct<kind: string, surrogate: string>>"
 def replace_pii(
     docs: DataFrame, key: str, given_names: Mapping[Hashable, Sequence[str]] = GIVEN_NAMES
 ) -> DataFrame:
-    """Replace names, emails, phone, card, account and social security numbers, IPs and secrets.
+    """Replace names, streets, emails, IPs, secrets, and phone, card, account and identity numbers.
 
     Returns for each row ``doc_id``, the new ``text``, ``n_entities`` and, in text order, the
     ``kind`` and ``surrogate`` of its ``replacements``. Nothing in the result holds a real value,
@@ -120,11 +121,13 @@ def _rotate_names(given_names: Mapping[Hashable, Sequence[str]], key: str) -> di
 
 def _split_at_mentions(texts: DataFrame, given_names: list[str]) -> DataFrame:
     """Each text as its ``mentions`` and the pieces ``between`` them."""
-    surnames = F.array_distinct(
-        F.regexp_extract_all("text", F.lit(surname_pattern(given_names)), 1)
+    full_names = F.regexp_extract_all("text", F.lit(full_name_pattern(given_names)), 0)
+    parts = F.regexp_extract_all(F.concat_ws(" ", full_names), F.lit("[^. ]{2,}"), 0)
+    spellings = F.transform(
+        F.array_except(parts, F.lit(TITLES)), lambda name: F.array(name, F.upper(name))
     )
     # In falling order, a double-barrelled name is tried before its first half.
-    own = F.sort_array(surnames, asc=False)
+    own = F.sort_array(F.flatten(spellings), asc=False)
     head, tail = entity_pattern(given_names)
     pattern = F.concat(F.concat_ws("|", F.lit(head), own), F.lit(tail))
     return texts.withColumn("pattern", computed_once(pattern)).select(
@@ -137,8 +140,8 @@ def _split_at_mentions(texts: DataFrame, given_names: list[str]) -> DataFrame:
 def _classify_mentions(touched: DataFrame, given_names: list[str]) -> DataFrame:
     """A row per mention, with its ``number`` within the text and the entity that it names."""
     mention = F.col("mention")
-    kind = F.when(mention.isin(given_names), "given_name")
-    for name, shape in (SHAPES | NAME_SHAPES).items():
+    kind = F.when(F.lower(mention).isin([name.lower() for name in given_names]), "given_name")
+    for name, shape in (SHAPES | CONTEXT_SHAPES).items():
         kind = kind.when(mention.rlike(f"^(?:{shape})$"), name)
     return (
         touched.select(*ROW_KEY, F.posexplode("mentions").alias("number", "mention"))

@@ -24,7 +24,10 @@ GIVEN_NAMES = {
 }
 CHINESE_SURNAMES = "王李张刘陈杨黄赵吴周徐孙朱胡郭何林罗郑梁"
 
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra Г-н Г-жа".split()
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra Г-н Г-жа".split()
+# What people say before their own name, and the words that end the name of a street.
+_INTRODUCTIONS = "my name is|mein name ist|ich heiße|je m'appelle|me llamo|меня зовут"
+_STREET_WORDS = "Street|Road|Avenue|Lane|Drive|Boulevard|Square|St|Rd|Ave|Blvd"
 # Chinese and Japanese set no spaces, so their signs may touch an entity.
 _WORD_CHARACTER = r"[\p{Ll}\p{Lu}\p{N}_]"
 _START, _END = f"(?<!{_WORD_CHARACTER})", f"(?!{_WORD_CHARACTER})"
@@ -38,7 +41,8 @@ _SURNAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _CHINESE_NAME = rf"[{CHINESE_SURNAMES}]\p{{IsHan}}{{0,2}}?"
 
 SECRET_PREFIX = "(?:AKIA|gh[opsu]_|[sp]k[-_](?:live_|test_)?|xox[abp]-)"
-COUNTRY_CODE = r"\+(?:[17]|\d\d)"
+# A country code, or the 0 that stands for it at home. North American numbers have no such 0.
+DIALLING_PREFIX = r"(?:\+(?:[17]|\d\d)|0(?!\d\d[ .-]\d{3}[ .-]\d{4}$))"
 
 # The entities that their own shape gives away, in the order in which they are tried.
 SHAPES = {
@@ -51,15 +55,22 @@ SHAPES = {
     "phone": (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
+        r"|0[1-9](?:\d{0,3}[ -]\d{3,4}[ -]\d{4}|(?:[ .]\d\d){4})"
     ),
     "secret": rf"[0-9A-Fa-f]{{32,}}+|{SECRET_PREFIX}[A-Za-z0-9-]{{16,}}+",
 }
-# The shapes of the names that are found by their context.
-NAME_SHAPES = {"surname": _SURNAME, "chinese_name": _CHINESE_NAME}
+# The shapes of the entities that are found by their context.
+CONTEXT_SHAPES = {
+    "surname": rf"{_SURNAME}|\p{{Lu}}[\p{{Lu}}'’-]+",
+    "chinese_name": _CHINESE_NAME,
+    "street": r"[1-9]\d{0,4}(?: \p{Lu}\p{Ll}{1,30}){1,3}",
+}
 
-_ASSIGNED_SECRET = (
-    r"""(?<=["'])(?<=(?i:password|passwd|secret|token|key)["']? ?[=:] ?["'])[^\s"']{8,}+(?=["'])"""
-)
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|key)["']? ?[=:] ?"""
+_QUOTED_SECRET = rf"""(?<=["'])(?<={_ASSIGNMENT}["'])[^\s"']{{8,}}+(?=["'])"""
+# Without quotes, only a digit tells a secret from the name of a variable.
+_BARE_SECRET = rf"(?=[A-Za-z_+/-]{{0,63}}+\d)(?<={_ASSIGNMENT})[\w+/-]{{8,}}+(?![(\[]|\.\w)"
+_STREET = f"{CONTEXT_SHAPES['street']}(?= (?:{_STREET_WORDS}){_END})"
 _HONOURED_NAME = f"{_CHINESE_NAME}(?=先生|女士|小姐)"
 
 
@@ -67,22 +78,26 @@ def _any_of(words: Iterable[str]) -> str:
     return rf"(?=\p{{Lu}})(?:{'|'.join(rf'\Q{word}\E' for word in words)})"
 
 
-def _introduced_surname(given_names: Iterable[str]) -> str:
-    opener = rf"(?:{_any_of(_TITLES)}\.?|{_any_of(given_names)})"
-    return rf"(?:{opener} ){{1,4}}+(?:\p{{Lu}}\. )?({_SURNAME})"
+def _full_name(given_names: Iterable[str]) -> str:
+    """An unlisted word after a title or an introduction may be a given name, so two are taken."""
+    title, given, initial = rf"{_any_of(TITLES)}\.? ", f"{_any_of(given_names)} ", r"(?:\p{Lu}\. )?"
+    introduced = rf"(?:(?:{title}){{1,3}}+|(?=\p{{Lu}})(?<=\p{{L}} )(?<=(?iu:{_INTRODUCTIONS}) ))"
+    unlisted = f"{introduced}(?!{given})(?:{_SURNAME} (?!{title}))?"
+    return f"(?:(?:{given}){{1,4}}+|{unlisted}){initial}{_SURNAME}"
 
 
-def surname_pattern(given_names: Iterable[str]) -> str:
-    """Captures the capitalised word after a title or given names, and any middle initial."""
-    return f"{_NOT_PLAIN}{_START}{_introduced_surname(given_names)}{_END}"
+def full_name_pattern(given_names: Iterable[str]) -> str:
+    """Matches a name that a title, a listed given name or an introduction gives away."""
+    return f"{_NOT_PLAIN}{_START}{_full_name(given_names)}{_END}"
 
 
 def entity_pattern(given_names: Iterable[str]) -> tuple[str, str]:
     """The pattern of all entities but surnames, in two halves between which those may be listed."""
-    alternatives = "|".join([*SHAPES.values(), _ASSIGNED_SECRET, _any_of(given_names)])
+    by_context = [_QUOTED_SECRET, _BARE_SECRET, _STREET]
+    alternatives = "|".join([*SHAPES.values(), *by_context, _any_of(given_names)])
     return f"{_NOT_PLAIN}(?:{_START}(?:{alternatives}", f"){_END}|{_HONOURED_NAME})"
 
 
 def any_mention_pattern(given_names: Iterable[str]) -> str:
     """Matches somewhere in a text exactly if it holds an entity or a surname."""
-    return f"|{_introduced_surname(given_names)}".join(entity_pattern(given_names))
+    return f"|{_full_name(given_names)}".join(entity_pattern(given_names))

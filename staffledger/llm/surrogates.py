@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staffledger.functions.conditions import first_match
-from staffledger.llm.pii_patterns import CHINESE_SURNAMES, COUNTRY_CODE, SECRET_PREFIX
+from staffledger.llm.pii_patterns import CHINESE_SURNAMES, DIALLING_PREFIX, SECRET_PREFIX
 
 # From this attempt on, a format is taken to have run out of values, and surrogates grow beyond it.
 WIDEN_FROM_ATTEMPT = 6
@@ -36,10 +36,12 @@ _KEPT_ENDS = {
 
 
 def canonical(kind: Column, mention: Column) -> Column:
-    """A mention without its case, and for numbers without separators and country code."""
-    digits = F.regexp_replace(mention, rf"^{COUNTRY_CODE}|\D", "")
-    folded = F.lower(F.replace(mention, F.lit(" ")))
-    return F.when(kind.isin(*_DIGIT_KINDS), digits).otherwise(folded)
+    """A mention without its case, and for numbers without separators and dialling prefix."""
+    return (
+        F.when(kind == "phone", F.regexp_replace(mention, rf"^{DIALLING_PREFIX}|\D", ""))
+        .when(kind.isin(*_DIGIT_KINDS, "iban"), F.lower(F.translate(mention, " -", "")))
+        .otherwise(F.lower(mention))
+    )
 
 
 def keyed_seed(key: str, *parts: Column) -> Column:
@@ -59,8 +61,12 @@ def draw_surrogate(kind: Column, value: Column, seed: Column, attempt: int) -> C
     redrawn = F.when(is_hex, _redraw(widened, seed, {"[a-f]": _HEX_LETTERS, **_POOLS})).otherwise(
         _redraw(widened, seed, _POOLS)
     )
-    address = _draw_ipv4(value, seed, any_width=growth > 0)
-    return F.when(kind == "ipv4", address).otherwise(F.concat(start, redrawn, end))
+    drawn = F.concat(start, redrawn, end)
+    return (
+        F.when(kind == "ipv4", _draw_ipv4(value, seed, any_width=growth > 0))
+        .when(kind == "street", F.regexp_replace(drawn, "^0", "1"))
+        .otherwise(drawn)
+    )
 
 
 def with_check_digits(kind: Column, value: Column, surrogate: Column) -> Column:
@@ -89,7 +95,8 @@ def in_format_of(kind: Column, mention: Column, value: Column, surrogate: Column
         return F.when(is_slot, filling).otherwise(character)
 
     def recase(new: Column, old: Column) -> Column:
-        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+        model = F.coalesce(old, F.right(mention, F.lit(1)))
+        return F.when(model != F.lower(model), F.upper(new)).otherwise(new)
 
     laid_out = F.transform(_characters(mention), fill)
     recased = F.zip_with(_characters(surrogate), _characters(mention), recase)
