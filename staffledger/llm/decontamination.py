@@ -1,7 +1,8 @@
 """Finding benchmark questions in a corpus, even re-parameterised, in Spark's own functions only.
 
 1. A text becomes a *template*: its lower-cased words, with a typed placeholder for each number,
-   name, unit and gendered pronoun. "Ann ran 5 km" and "Bo ran 12 miles" have the same template.
+   name, unit and gendered pronoun. "Ann ran 5 km" and "Bo Li ran twenty-one miles" have the same
+   template.
 2. The windows of every document's template are hash-joined with those of the benchmark.
 3. Matches at the same offset between a document and an item form an alignment. It is a leak if it
    is long enough and its slots are consistent, that is, if it could come from filling the item's
@@ -10,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffledger.llm.execution import (
@@ -27,15 +28,15 @@ WINDOW_TOKENS = 6
 LEAK_TOKENS = 13
 MAX_BROADCAST_WINDOWS = 2_000_000
 
-# A Chinese or kana sign, a word, or a number with its inner separators.
-_TOKEN = r"[\x{3040}-\x{9FFF}]|[\p{L}\p{M}]+|[0-9]+(?:[.,:/][0-9]+){0,8}"
 _WORD, _NUMBER, _NAME, _UNIT, _PRONOUN = range(5)
 
-_NUMBER_WORDS = """
+_SMALL_NUMBERS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
+    sixteen seventeen eighteen nineteen
 """.split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_SCALES = "hundred thousand million billion dozen".split()
+_NUMBER_WORDS = [*_SMALL_NUMBERS, *_TENS, *_SCALES]
 _UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg lb lbs oz ml l ms sec min h hr mph kph usd eur".split()
 _UNIT_NOUNS = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile milligram
@@ -56,6 +57,21 @@ _OPENERS = """
     there these they this to was we were what when where which while who why will with you
 """.split()
 
+_NO_NAME = "|".join([*_OPENERS, *_NUMBER_WORDS, *_UNITS, *_PRONOUNS])
+_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
+_NAME_PART = rf"(?={_CAPITALISED})(?!(?i:{_NO_NAME})\b){_CAPITALISED}"
+_FULL_NAME = rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NAME_PART}(?:[ -]{_NAME_PART}){{1,30}}"
+# A number goes on after a ten or a scale, or with a scale. Each branch starts with a cheap test.
+_MORE_OF_NUMBER = (
+    rf"(?<=[ydn])(?<={'|'.join(_TENS + _SCALES)})[ -](?:{'|'.join(_NUMBER_WORDS)})\b"
+    rf"|(?= (?:{'|'.join(_SCALES)})\b)(?<=[0-9]|\b(?:{'|'.join(_NUMBER_WORDS)})) [a-z]+"
+)
+# A Chinese or kana sign, a name of several words, a word, or a number with all of its parts.
+_TOKEN = (
+    rf"[\x{{3040}}-\x{{9FFF}}]|{_FULL_NAME}"
+    rf"|(?:[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,:/][0-9]++){{0,8}})(?i:{_MORE_OF_NUMBER}){{0,8}}"
+)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -69,7 +85,8 @@ def find_leaks(
     The columns are the document's row key, ``item_id``, ``first_token`` (from 0),
     ``matched_tokens`` and ``reparameterised``. Matching windows of ``window`` tokens must cover
     ``leak_tokens`` of the item, or all of a shorter one. Equal numbers, names and units of the item
-    must have become equal ones, and different names different ones. An item shorter than a window
+    must have become equal ones, and different names different ones. A name or number of several
+    words is one token, and a full name may recur as its first word. An item shorter than a window
     identifies nothing and is never found.
 
     The benchmark's window hashes are broadcast if there are at most ``max_broadcast_windows``, so
@@ -98,22 +115,35 @@ def find_leaks(
         )
     )
 
-    def distinct(condition: Column, *names: str) -> Column:
-        return F.size(F.collect_set(F.when(condition, F.concat_ws(" ", *names))))
+    def distinct(condition: Column, *values: Column) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.concat_ws("=", *values))))
 
     is_slot, is_name = kind.isin(_NUMBER, _NAME, _UNIT), kind == _NAME
-    keeps_equals = distinct(is_slot, "expected", "found") == distinct(is_slot, "expected")
-    keeps_names_apart = distinct(is_name, "expected", "found") == distinct(is_name, "found")
+    expected, found = (F.translate(side, "-", " ") for side in ("expected", "found"))
+    # A heading just before an item runs into the name that opens it.
+    is_same = (found == expected) | (is_name & found.endswith(F.concat(F.lit(" "), expected)))
+    old, new = (
+        F.when(is_name, F.substring_index(value, " ", 1)).otherwise(value)
+        for value in (expected, F.when(is_same, expected).otherwise(found))
+    )
+    keeps_equals = distinct(is_slot, old, new) == distinct(is_slot, old)
+    keeps_names_apart = distinct(is_name, old, new) == distinct(is_name, new)
+    # Case decides where names end. Of an item's readings, the one that matches furthest counts.
+    best_reading = F.max(F.struct("matched_tokens", "item_tokens")).over(
+        Window.partitionBy(*ROW_KEY, "item_id", "item_key")
+    )
     is_long = F.col("matched_tokens") >= F.least("item_tokens", F.lit(leak_tokens))
     return (
         aligned.groupBy(*ROW_KEY, "item_id", "item_key", "item_tokens", "shift")
         .agg(
             F.min("position").alias("first_token"),
             F.size(F.collect_set("position")).alias("matched_tokens"),
-            F.bool_or(F.col("expected") != F.col("found")).alias("reparameterised"),
+            F.bool_or(~is_same).alias("reparameterised"),
             (keeps_equals & keeps_names_apart).alias("is_consistent"),
         )
-        .where(is_long & F.col("is_consistent"))
+        .where(is_long)
+        .withColumn("best", best_reading)
+        .where((F.col("item_tokens") == F.col("best.item_tokens")) & F.col("is_consistent"))
         .select(*ROW_KEY, "item_id", "first_token", "matched_tokens", "reparameterised")
     )
 
@@ -152,14 +182,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The distinct windows of each item, as it is written and as it reads all in one case."""
+    """The distinct windows of each item, as it is written, all in one case and in title case."""
     text = F.col("text").cast("string")
-    items = _tokens(benchmark.select("item_id", F.xxhash64(text).alias("item_key"), text))
-    spellings = F.array("tokens", F.transform("tokens", lambda token: F.lower(token)))
+    readings = F.explode(F.array(text, F.lower(text), F.initcap(text))).alias("text")
+    items = benchmark.select("item_id", F.xxhash64(text).alias("item_key"), readings)
+    items = items.withColumn("is_as_written", F.xxhash64("text") == F.col("item_key"))
     return (
-        _windows(items.withColumn("tokens", F.explode(spellings)), window)
+        _windows(_tokens(items), window)
         .groupBy("key", "item_id", "item_key", "n_tokens", "position", "words")
-        .agg(F.max("kinds"))
+        .agg(F.max(F.struct("is_as_written", "kinds"))["kinds"])
         .toDF(
             "key", "item_id", "item_key", "item_tokens", "item_position", "item_words", "item_kinds"
         )
@@ -167,15 +198,16 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _tokens(texts: DataFrame) -> DataFrame:
-    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+    tokens = F.regexp_extract_all(F.replace("text", F.lit("\n"), F.lit(" ")), F.lit(_TOKEN), 0)
     return texts.withColumn("tokens", computed_once(tokens)).drop("text")
 
 
 def _kind(token: Column, word: Column) -> Column:
     """The placeholder for a token whose lower case is ``word``, or ``_WORD`` if it stays itself."""
     is_capitalised = (token != word) & (token != F.upper(token))
+    first_word = F.substring_index(F.substring_index(word, " ", 1), "-", 1)
     return (
-        F.when((token < "A") | word.isin(_NUMBER_WORDS), _NUMBER)
+        F.when((token < "A") | first_word.isin(_NUMBER_WORDS), _NUMBER)
         .when(word.isin(_UNITS), _UNIT)
         .when(word.isin(_PRONOUNS), _PRONOUN)
         .when(is_capitalised & ~word.isin(_OPENERS), _NAME)

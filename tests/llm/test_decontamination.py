@@ -14,10 +14,14 @@ RACE = (
 )
 QUESTION = RACE.format("Alice", "Bruno", 5, 3, "km", "she")
 SHORT, SUMS = "Which planet has the most moons of all?", "2 + 3 = 5, 4 + 7 = 11, so 6 + 8 = ?"
+MARKET = (
+    "Mary Smith went out and paid $12.50 for 4 kg of rice at the market near her house. What does "
+    "1 kg cost?"
+)
 PASSAGE = words(40, "passage")
 ITEMS = [
     *[(1, QUESTION), (1, QUESTION), (3, SHORT), (2, SHORT), (4, SUMS), (None, " ".join(PASSAGE))],
-    *[(5, None), (6, ""), (7, "Yes.")],
+    *[(5, None), (6, ""), (7, "Yes."), (8, MARKET)],
 ]
 
 CLEAN = (False, 0, None, 0, False)
@@ -27,6 +31,22 @@ CASES = {
     "other values": (
         RACE.format("Omar", "Li", "12.5", "ten", "miles", "he"), (True, 1, 1, 31, True)
     ),
+    "longer values": (
+        RACE.format("Jean Paul", "Li Wei-Ming", "twenty-five", "3 million", "feet", "he"),
+        (True, 1, 1, 31, True),
+    ),
+    "a full name, then its first word": (
+        RACE.format("Omar", "Li", 5, 3, "km", "he").replace("Omar", "Omar Haddad", 1),
+        (True, 1, 1, 31, True),
+    ),
+    "a shorter name": (MARKET.replace("Mary Smith", "Bo"), (True, 1, 8, 22, True)),
+    "a name across lines": (MARKET.replace(" ", "\n", 1), (True, 1, 8, 22, False)),
+    "a full name in upper case": (MARKET.upper(), (True, 1, 8, 23, False)),
+    "title case": (MARKET.title(), (True, 1, 8, 19, False)),
+    "under a heading": (f"Weekly Quiz\n{QUESTION}", (True, 1, 1, 31, False)),
+    "two long numbers for one": (
+        QUESTION.replace("5", "twenty-one", 1).replace("5", "twenty-two"), CLEAN
+    ),
     "other layout": (QUESTION.upper().replace(" ", " |\n"), (True, 1, 1, 31, False)),
     "lower case": (QUESTION.lower(), (True, 1, 1, 31, False)),
     "twice": (f"{QUESTION} {QUESTION}", (True, 2, 1, 31, False)),
@@ -34,6 +54,7 @@ CASES = {
     "two numbers for one": (QUESTION.replace("5", "9", 1), CLEAN),
     "two units for one": (QUESTION.replace("km", "kg", 1), CLEAN),
     "short item, tied": (SHORT, (True, 2, 2, 8, False)),
+    "short item under a heading": (f"Weekly Quiz\n{SHORT}", (True, 2, 2, 8, False)),
     "part of a short item": ("Which planet has the most moons, then?", CLEAN),
     "mostly numbers": (SUMS, (True, 1, 4, 9, False)),
     "other numbers only": ("1 2 3 4 5 6 so 7 8", CLEAN),
