@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -46,19 +46,25 @@ def by_row_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & same_text, how)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and release the shuffle files that made them.
 
     Later steps then survive the loss of any executor, and a job needs local disk for its largest
-    step rather than for all of them.
+    step rather than for all of them. ``settings`` hold for this step only.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEAN_UP_SHUFFLES)
-    settings.set(_CLEAN_UP_SHUFFLES, "true")
+    session = rows.sparkSession.conf
+    settings = {_CLEAN_UP_SHUFFLES: "true", **(settings or {})}
+    before = {name: session.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            session.set(name, value)
         return stash(rows)
     finally:
-        settings.set(_CLEAN_UP_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                session.unset(name)
+            else:
+                session.set(name, value)
 
 
 def spread(rows: DataFrame) -> DataFrame:
