@@ -30,15 +30,6 @@ def simhash(line):
     return blocks
 
 
-def telling_classes(line):
-    """The words of each class of hashes, for the classes whose words weigh enough."""
-    classes = [[], [], []]
-    for word in sorted(line.split()):
-        signed = int.from_bytes(xxhash.xxh64_digest(word.encode(), seed=42), signed=True)
-        classes[signed % 3].append(word)
-    return {tuple(own) for own in classes if sum(len(word[2:6]) for word in own) >= 8}
-
-
 def word_distance(one, other):
     row = list(range(len(other) + 1))
     for word in one:
@@ -65,7 +56,7 @@ def test_each_block_is_the_majority_vote_of_a_quarter(spark):
         assert [[bool(block >> at & 1) for at in places] for block in blocks] == simhash(lines[key])
 
 
-def test_groups_equal_those_of_all_pairs_that_share_a_bucket(spark):
+def test_groups_equal_those_of_all_pairs(spark):
     draw, template = random.Random(4), prose(20, "template")
     strays = [edited(template, *draw.sample(range(10, 20), 8)) for _ in range(8)]
     lines = [
@@ -74,12 +65,9 @@ def test_groups_equal_those_of_all_pairs_that_share_a_bucket(spark):
         *(f"{prose(draw.randint(1, 6), stray)} {stray}" for stray in strays),
     ]
     draw.shuffle(lines)
-    fingerprints = list(map(simhash, lines))
     links = [
         (one, other)
         for one, other in combinations(range(len(lines)), 2)
-        if sum(a == b for a, b in zip(fingerprints[one], fingerprints[other])) >= 2
-        or telling_classes(lines[one]) & telling_classes(lines[other])
         if are_similar(lines[one], lines[other])
     ]
     keepers = set(least_reachable(range(len(lines)), links).values())
@@ -92,6 +80,28 @@ def test_groups_equal_those_of_all_pairs_that_share_a_bucket(spark):
     }
 
 
+@pytest.mark.parametrize("tenths", [8, 6, 4])
+def test_no_pair_is_missed_around_the_threshold(spark, tenths):
+    draw, lines = random.Random(tenths), []
+    vocabulary = [word[: draw.randint(1, 7)] for word in prose(150, "vocabulary").split()]
+    for length in range(4, 50):
+        line = draw.choices(vocabulary, k=length)
+        variant = list(line)
+        for _ in range(length * (10 - tenths) // 10 + 1):
+            at = draw.randrange(len(variant))
+            dropped, added = draw.choice([(0, 1), (1, 0), (1, 1)])
+            variant[at : at + dropped] = draw.choices(vocabulary, k=added)
+        lines += [each for each in (line, variant) if len(each) >= 4]
+    links = [
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(lines), 2)
+        if 10 * word_distance(a, b) <= (10 - tenths) * max(len(a), len(b))
+    ]
+    least = least_reachable(range(len(lines)), links)
+    result = remove_duplicate_lines(documents(spark, enumerate(map(" ".join, lines))), tenths / 10)
+    assert by_key(result, "doc_id", "n_removed") == {key: int(least[key] != key) for key in least}
+
+
 def with_two_more_words(line):
     draw, split = random.Random(line), line.split()
     for word in prose(2, line).split():
