@@ -59,6 +59,17 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert bag((key, processor.decode(ids)) for key, ids in encoded) == bag([*STAYING, TRIMMED])
 
 
+def test_a_near_copy_of_long_lines_with_scattered_edits_vanishes(spark, tmp_path):
+    lines = [speech("kana", length, f"long {length}").split() for length in range(100, 201, 10)]
+    copies = [
+        [f"{word}kami" if at % 40 == 10 else word for at, word in enumerate(line)] for line in lines
+    ]
+    original, copy = ("\n".join(map(" ".join, text)) for text in (lines, copies))
+    folder = input_folder(spark, tmp_path, [*CLEAN, (1, original), (2, copy)])
+    kept = rows_of(corpus_pipeline.run(spark, folder), "doc_id")
+    assert bag(kept) == bag((key,) for key, _ in [*CLEAN, (1, original)])
+
+
 @pytest.mark.parametrize(
     ("name", "staying"),
     [
