@@ -4,9 +4,9 @@
    name, unit and gendered pronoun. "Ann ran 5 km" and "Bo Li ran twenty-one miles" have the same
    template.
 2. The windows of every document's template are hash-joined with those of the benchmark.
-3. Matches at the same offset between a document and an item form an alignment. It is a leak if it
-   is long enough and its slots are consistent, that is, if it could come from filling the item's
-   template with other values.
+3. A match only says where an item may lie. There the two templates are compared token by token.
+4. The runs of equal tokens form an alignment. It is a leak if it is long enough and its slots are
+   consistent, that is, if it could come from filling the item's template with other values.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ LEAK_TOKENS = 13
 MAX_BROADCAST_WINDOWS = 2_000_000
 
 _WORD, _NUMBER, _NAME, _UNIT, _PRONOUN = range(5)
+_READING = ["item_id", "item_key", "item_tokens", "reading"]
+_PAIR = [*ROW_KEY, *_READING]
 
 _SMALL_NUMBERS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -83,37 +85,24 @@ def find_leaks(
     """One row for each place where a document holds a ``benchmark`` item (``item_id``, ``text``).
 
     The columns are the document's row key, ``item_id``, ``first_token`` (from 0),
-    ``matched_tokens`` and ``reparameterised``. Matching windows of ``window`` tokens must cover
-    ``leak_tokens`` of the item, or all of a shorter one. Equal numbers, names and units of the item
-    must have become equal ones, and different names different ones. A name or number of several
-    words is one token, and a full name may recur as its first word. An item shorter than a window
-    identifies nothing and is never found.
+    ``matched_tokens`` and ``reparameterised``. Runs of at least ``window`` matching tokens must
+    cover ``leak_tokens`` of the item, or all of a shorter one. Equal numbers, names and units of
+    the item must have become equal ones, and different names different ones. A name or number of
+    several words is one token, and a full name may recur as its first word. Any table of numbers
+    fits an alignment with less than half a window of plain words, so there only unchanged tokens
+    count. An item shorter than a window identifies nothing and is never found.
 
     The benchmark's window hashes are broadcast if there are at most ``max_broadcast_windows``, so
     that only matches are shuffled. A larger benchmark is joined by a shuffle, with equal results.
     """
     if not 1 <= window <= leak_tokens:
         raise ValueError("a window must have from 1 to leak_tokens tokens")
-    items = materialize(_item_windows(benchmark, window))
-    windows = _windows(_tokens(spread(keyed_texts(docs))), window)
-    if items.count() <= max_broadcast_windows:
-        windows = windows.join(F.broadcast(items.select("key").distinct()), "key", "left_semi")
-    offset, kind = F.col("offset"), F.col("kind")
-    aligned = (
-        lookup(windows.drop("kinds", "n_tokens"), items, ["key"], "inner")
-        .select("*", F.posexplode("item_kinds").alias("offset", "kind"))
-        .select(
-            *ROW_KEY,
-            "item_id",
-            "item_key",
-            "item_tokens",
-            "kind",
-            (F.col("position") - F.col("item_position")).alias("shift"),
-            (F.col("position") + offset).alias("position"),
-            F.col("item_words")[offset].alias("expected"),
-            F.col("words")[offset].alias("found"),
-        )
-    )
+    items = materialize(_readings(benchmark))
+    texts = keyed_texts(docs)
+    seeds = _seeds(texts, items, window, max_broadcast_windows)
+    runs = _runs(texts, items, seeds).where(F.size("run") >= window)
+    aligned = runs.select(*_PAIR, "shift", F.inline("run"))
+    kind = F.col("kind")
 
     def distinct(condition: Column, *values: Column) -> Column:
         return F.size(F.collect_set(F.when(condition, F.concat_ws("=", *values))))
@@ -132,17 +121,27 @@ def find_leaks(
     best_reading = F.max(F.struct("matched_tokens", "item_tokens")).over(
         Window.partitionBy(*ROW_KEY, "item_id", "item_key")
     )
-    is_long = F.col("matched_tokens") >= F.least("item_tokens", F.lit(leak_tokens))
+    rank_in_place = F.row_number().over(
+        Window.partitionBy(*ROW_KEY, "item_id", "item_key", "item_tokens", "shift").orderBy(
+            F.desc("matched_tokens"), F.desc("is_consistent"), "reparameterised", "first_token"
+        )
+    )
+    needed = F.least("item_tokens", F.lit(leak_tokens))
+    is_long = F.col("matched_tokens") >= needed
+    is_telling = (F.col("plain_words") * 2 >= window) | (F.col("unchanged") >= needed)
     return (
-        aligned.groupBy(*ROW_KEY, "item_id", "item_key", "item_tokens", "shift")
+        aligned.groupBy(*_PAIR, "shift")
         .agg(
             F.min("position").alias("first_token"),
             F.size(F.collect_set("position")).alias("matched_tokens"),
+            F.count_if(kind == _WORD).alias("plain_words"),
+            F.count_if(is_same).alias("unchanged"),
             F.bool_or(~is_same).alias("reparameterised"),
             (keeps_equals & keeps_names_apart).alias("is_consistent"),
         )
-        .where(is_long)
-        .withColumn("best", best_reading)
+        .where(is_long & is_telling)
+        .withColumns({"best": best_reading, "rank": rank_in_place})
+        .where(F.col("rank") == 1)
         .where((F.col("item_tokens") == F.col("best.item_tokens")) & F.col("is_consistent"))
         .select(*ROW_KEY, "item_id", "first_token", "matched_tokens", "reparameterised")
     )
@@ -181,25 +180,92 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return by_row_key(docs, find_leaks(docs, benchmark, **options), "left_anti")
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The distinct windows of each item, as it is written, all in one case and in title case."""
+def _readings(benchmark: DataFrame) -> DataFrame:
+    """The distinct templates of each item, as it is written, all in one case and in title case."""
     text = F.col("text").cast("string")
     readings = F.explode(F.array(text, F.lower(text), F.initcap(text))).alias("text")
     items = benchmark.select("item_id", F.xxhash64(text).alias("item_key"), readings)
-    items = items.withColumn("is_as_written", F.xxhash64("text") == F.col("item_key"))
     return (
-        _windows(_tokens(items), window)
-        .groupBy("key", "item_id", "item_key", "n_tokens", "position", "words")
-        .agg(F.max(F.struct("is_as_written", "kinds"))["kinds"])
-        .toDF(
-            "key", "item_id", "item_key", "item_tokens", "item_position", "item_words", "item_kinds"
+        _templates(items)
+        .distinct()
+        .withColumns({"item_tokens": F.size("words"), "reading": F.xxhash64("words", "kinds")})
+        .withColumnsRenamed({"words": "item_words", "kinds": "item_kinds"})
+    )
+
+
+def _seeds(
+    texts: DataFrame, items: DataFrame, window: int, max_broadcast_windows: int
+) -> DataFrame:
+    """For each document and reading, the ``shifts`` at which they have a window in common."""
+    sought = materialize(
+        _windows(items, F.col("item_words"), F.col("item_kinds"), window).select(
+            "key", *_READING, F.col("position").alias("item_position")
         )
     )
+    windows = _windows(_templates(spread(texts)), F.col("words"), F.col("kinds"), window)
+    if sought.count() <= max_broadcast_windows:
+        windows = windows.join(F.broadcast(sought.select("key").distinct()), "key", "left_semi")
+    return (
+        lookup(windows.select("key", *ROW_KEY, "position"), sought, ["key"], "inner")
+        .groupBy(_PAIR)
+        .agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts"))
+    )
+
+
+def _runs(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
+    """At each ``shift``, every unbroken ``run`` of tokens on which both templates agree.
+
+    It reaches from the item's token ``first`` to its token ``last``.
+    """
+    wanted = seeds.groupBy(ROW_KEY).agg(
+        F.collect_list(F.struct(*_READING, "shifts")).alias("seeds")
+    )
+    suspects = _templates(lookup(texts, wanted, ROW_KEY, "inner").dropDuplicates(ROW_KEY))
+    shift, start, agreed = F.col("shift"), F.col("start"), F.col("agreed")
 
+    def agrees(kind: Column, at: Column) -> Column:
+        own_kind, word = (F.get(name, at + shift - start) for name in ("kinds", "words"))
+        return own_kind.eqNullSafe(kind) & ((kind != _WORD) | (word == F.get("item_words", at)))
 
-def _tokens(texts: DataFrame) -> DataFrame:
+    def ends(step: int) -> Column:
+        return F.filter(
+            F.sequence(F.lit(0), F.col("item_tokens") - 1),
+            lambda at: agreed[at] & ~F.get(agreed, at + step).eqNullSafe(True),
+        )
+
+    def token(at: Column) -> Column:
+        return F.struct(
+            (at + shift).alias("position"),
+            F.get("item_kinds", at).alias("kind"),
+            F.get("item_words", at).alias("expected"),
+            F.get("words", at + shift - start).alias("found"),
+        )
+
+    # Only the stretch of a document that lies opposite the item travels on.
+    stretches = (
+        suspects.select(*ROW_KEY, "words", "kinds", F.inline("seeds"))
+        .withColumn("shift", F.explode("shifts"))
+        .withColumn("start", F.greatest(shift, F.lit(0)))
+        .withColumns({n: F.slice(n, start + 1, F.col("item_tokens")) for n in ("words", "kinds")})
+    )
+    return (
+        lookup(stretches, items, _READING, "inner")
+        .withColumn("agreed", computed_once(F.transform("item_kinds", agrees)))
+        .select("*", F.inline(F.arrays_zip(ends(-1), ends(1))).alias("first", "last"))
+        .withColumn("run", F.transform(F.sequence("first", "last"), token))
+        .select(*_PAIR, "shift", "first", "last", "run")
+    )
+
+
+def _templates(texts: DataFrame) -> DataFrame:
+    """In place of ``text``, its tokens in lower case as ``words``, and their ``kinds``."""
     tokens = F.regexp_extract_all(F.replace("text", F.lit("\n"), F.lit(" ")), F.lit(_TOKEN), 0)
-    return texts.withColumn("tokens", computed_once(tokens)).drop("text")
+    return (
+        texts.withColumn("tokens", computed_once(tokens))
+        .withColumn("words", computed_once(F.transform("tokens", lambda token: F.lower(token))))
+        .withColumn("kinds", F.zip_with("tokens", "words", _kind))
+        .drop("text", "tokens")
+    )
 
 
 def _kind(token: Column, word: Column) -> Column:
@@ -215,14 +281,14 @@ def _kind(token: Column, word: Column) -> Column:
     )
 
 
-def _windows(rows: DataFrame, window: int) -> DataFrame:
-    """Each window of ``tokens``: its ``position``, ``words``, their ``kinds`` and a hash ``key``.
+def _windows(rows: DataFrame, words: Column, kinds: Column, window: int) -> DataFrame:
+    """Each window of a template: its ``position`` and a hash ``key``.
 
-    A window that is mostly placeholders says too little as a template, so its own words are hashed.
+    Placeholders alone would match in every table of numbers, so such a window's own words are
+    hashed. With other values it is reached from the nearest window that has a plain word.
     """
-    words, kinds, position = F.col("words"), F.col("kinds"), F.col("position")
-    places = [position + offset for offset in range(window)]
-    is_telling = sum((kinds[place] != _WORD).cast("int") for place in places) * 2 <= window
+    places = [F.col("position") + offset for offset in range(window)]
+    has_word = sum((kinds[place] == _WORD).cast("int") for place in places) > 0
     # Hashing passes over nulls, so each place adds either its word or its placeholder.
     template = [
         part
@@ -231,17 +297,7 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
     ]
     literal = [words[place] for place in places]
     return (
-        rows.where(F.size("tokens") >= window)
-        .withColumn("words", computed_once(F.transform("tokens", lambda token: F.lower(token))))
-        .withColumn("kinds", F.zip_with("tokens", words, _kind))
-        .drop("tokens")
+        rows.where(F.size(words) >= window)
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.size(words) - window)))
-        .withColumns(
-            {
-                "key": F.when(is_telling, F.xxhash64(*template)).otherwise(F.xxhash64(*literal)),
-                "n_tokens": F.size(words),
-                "words": F.slice(words, position + 1, window),
-                "kinds": F.slice(kinds, position + 1, window),
-            }
-        )
+        .withColumn("key", F.when(has_word, F.xxhash64(*template)).otherwise(F.xxhash64(*literal)))
     )

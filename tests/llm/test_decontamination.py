@@ -18,10 +18,15 @@ MARKET = (
     "Mary Smith went out and paid $12.50 for 4 kg of rice at the market near her house. What does "
     "1 kg cost?"
 )
+SPEED = "{} ran {} km in {} minutes. What was {} average speed?"
+LAPS = "{} swam {} km in {} hours and {} miles in {} days"
+MEAN = "What is the mean of {}?"
 PASSAGE = words(40, "passage")
 ITEMS = [
     *[(1, QUESTION), (1, QUESTION), (3, SHORT), (2, SHORT), (4, SUMS), (None, " ".join(PASSAGE))],
     *[(5, None), (6, ""), (7, "Yes."), (8, MARKET)],
+    *[(9, SPEED.format("Tom", 5, 20, "his")), (10, LAPS.format("Tom", 1, 2, 3, 4))],
+    (11, MEAN.format(list(range(10, 20)))),
 ]
 
 CLEAN = (False, 0, None, 0, False)
@@ -58,6 +63,10 @@ CASES = {
     "part of a short item": ("Which planet has the most moons, then?", CLEAN),
     "mostly numbers": (SUMS, (True, 1, 4, 9, False)),
     "other numbers only": ("1 2 3 4 5 6 so 7 8", CLEAN),
+    "dense in values": (SPEED.format("Ann", 7, 30, "her"), (True, 1, 9, 12, True)),
+    "dense in values throughout": (LAPS.format("Ann", 5, 6, 7, 8), (True, 1, 10, 13, True)),
+    "a long list of values": (MEAN.format(list(range(30, 40))), (True, 1, 11, 15, True)),
+    "the values of another question": ("Ann ran 7 km in 30 minutes. What was her name?", CLEAN),
     "thirteen tokens": (" ".join(PASSAGE[9:22]), (True, 1, None, 13, False)),
     "twelve tokens": (" ".join(PASSAGE[9:21]), CLEAN),
     "at the end of a long text": (f"{prose(200_000, 1)} {QUESTION}", (True, 1, 1, 31, False)),
