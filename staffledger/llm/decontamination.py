@@ -5,8 +5,9 @@
    template.
 2. The windows of every document's template are hash-joined with those of the benchmark.
 3. A match only says where an item may lie. There the two templates are compared token by token.
-4. The runs of equal tokens form an alignment. It is a leak if it is long enough and its slots are
-   consistent, that is, if it could come from filling the item's template with other values.
+4. The runs of equal tokens form an alignment, also across added or dropped words. It is a leak if
+   it is long enough and its slots are consistent, that is, if it could come from filling the item's
+   template with other values.
 """
 
 from __future__ import annotations
@@ -92,6 +93,9 @@ def find_leaks(
     fits an alignment with less than half a window of plain words, so there only unchanged tokens
     count. An item shorter than a window identifies nothing and is never found.
 
+    Runs count together if their offsets to the item differ by less than a window, and a shorter run
+    counts if just one added or dropped token parts it from a full one.
+
     The benchmark's window hashes are broadcast if there are at most ``max_broadcast_windows``, so
     that only matches are shuffled. A larger benchmark is joined by a shuffle, with equal results.
     """
@@ -100,8 +104,7 @@ def find_leaks(
     items = materialize(_readings(benchmark))
     texts = keyed_texts(docs)
     seeds = _seeds(texts, items, window, max_broadcast_windows)
-    runs = _runs(texts, items, seeds).where(F.size("run") >= window)
-    aligned = runs.select(*_PAIR, "shift", F.inline("run"))
+    aligned = _alignments(_runs(texts, items, seeds), window)
     kind = F.col("kind")
 
     def distinct(condition: Column, *values: Column) -> Column:
@@ -117,12 +120,18 @@ def find_leaks(
     )
     keeps_equals = distinct(is_slot, old, new) == distinct(is_slot, old)
     keeps_names_apart = distinct(is_name, old, new) == distinct(is_name, new)
+    # A part that is a leak by itself stays one, whatever values stand beyond a gap.
+    rank_of_part = F.row_number().over(
+        Window.partitionBy(*_PAIR, "place").orderBy(
+            F.desc("is_consistent"), F.desc("matched_tokens"), "reparameterised", "first_token"
+        )
+    )
     # Case decides where names end. Of an item's readings, the one that matches furthest counts.
     best_reading = F.max(F.struct("matched_tokens", "item_tokens")).over(
         Window.partitionBy(*ROW_KEY, "item_id", "item_key")
     )
     rank_in_place = F.row_number().over(
-        Window.partitionBy(*ROW_KEY, "item_id", "item_key", "item_tokens", "shift").orderBy(
+        Window.partitionBy(*ROW_KEY, "item_id", "item_key", "item_tokens", "place").orderBy(
             F.desc("matched_tokens"), F.desc("is_consistent"), "reparameterised", "first_token"
         )
     )
@@ -130,7 +139,7 @@ def find_leaks(
     is_long = F.col("matched_tokens") >= needed
     is_telling = (F.col("plain_words") * 2 >= window) | (F.col("unchanged") >= needed)
     return (
-        aligned.groupBy(*_PAIR, "shift")
+        aligned.groupBy(*_PAIR, "place", "part")
         .agg(
             F.min("position").alias("first_token"),
             F.size(F.collect_set("position")).alias("matched_tokens"),
@@ -140,6 +149,8 @@ def find_leaks(
             (keeps_equals & keeps_names_apart).alias("is_consistent"),
         )
         .where(is_long & is_telling)
+        .withColumn("rank", rank_of_part)
+        .where(F.col("rank") == 1)
         .withColumns({"best": best_reading, "rank": rank_in_place})
         .where(F.col("rank") == 1)
         .where((F.col("item_tokens") == F.col("best.item_tokens")) & F.col("is_consistent"))
@@ -213,7 +224,7 @@ def _seeds(
 
 
 def _runs(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
-    """At each ``shift``, every unbroken ``run`` of tokens on which both templates agree.
+    """At and beside each seed's ``shift``, every ``run`` of tokens on which the templates agree.
 
     It reaches from the item's token ``first`` to its token ``last``.
     """
@@ -241,10 +252,11 @@ def _runs(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
             F.get("words", at + shift - start).alias("found"),
         )
 
+    nearby = F.flatten(F.transform("shifts", lambda seed: F.sequence(seed - 1, seed + 1)))
     # Only the stretch of a document that lies opposite the item travels on.
     stretches = (
         suspects.select(*ROW_KEY, "words", "kinds", F.inline("seeds"))
-        .withColumn("shift", F.explode("shifts"))
+        .withColumn("shift", F.explode(F.array_distinct(nearby)))
         .withColumn("start", F.greatest(shift, F.lit(0)))
         .withColumns({n: F.slice(n, start + 1, F.col("item_tokens")) for n in ("words", "kinds")})
     )
@@ -257,6 +269,42 @@ def _runs(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def _alignments(runs: DataFrame, window: int) -> DataFrame:
+    """The tokens of the runs that count, with one ``place`` for neighbouring shifts.
+
+    Each shift is a ``part`` of its place. The null part is the whole, which takes each token of the
+    item from the longest run that has it.
+    """
+    shift, first, last = F.col("shift"), F.col("first"), F.col("last")
+    is_full = last - first + 1 >= window
+    neighbours = F.collect_list(F.when(is_full, F.struct(shift, first, last))).over(
+        Window.partitionBy(_PAIR).orderBy(shift).rangeBetween(-1, 1)
+    )
+
+    def continues(full: Column) -> Column:
+        """Whether a run goes on from a ``full`` one, beyond one added or dropped token."""
+        step = shift - full["shift"]
+        after = full["last"] + F.when(step > 0, 1).otherwise(2)
+        before = full["first"] - F.when(step < 0, 1).otherwise(2)
+        return (step != 0) & (after.between(first, last) | before.between(first, last))
+
+    by_shift = Window.partitionBy(*ROW_KEY, "item_id", "item_key", "item_tokens").orderBy(shift)
+    is_apart = F.count("*").over(by_shift.rangeBetween(-max(window - 1, 1), -1)) == 0
+    by_length = Window.partitionBy(*_PAIR, "place", F.col("position") - shift).orderBy(
+        first - last, shift
+    )
+    parts = F.when(F.row_number().over(by_length) == 1, F.array(shift, F.lit(None)))
+    return (
+        runs.withColumn("neighbours", neighbours)
+        .where(is_full | F.exists("neighbours", continues))
+        .withColumn("opening", F.when(is_apart, shift))
+        .withColumn("place", F.max("opening").over(by_shift))
+        .select(*_PAIR, "place", shift, first, last, F.inline("run"))
+        .withColumn("parts", parts.otherwise(F.array(shift)))
+        .withColumn("part", F.explode("parts"))
+    )
+
+
 def _templates(texts: DataFrame) -> DataFrame:
     """In place of ``text``, its tokens in lower case as ``words``, and their ``kinds``."""
     tokens = F.regexp_extract_all(F.replace("text", F.lit("\n"), F.lit(" ")), F.lit(_TOKEN), 0)

@@ -21,12 +21,14 @@ MARKET = (
 SPEED = "{} ran {} km in {} minutes. What was {} average speed?"
 LAPS = "{} swam {} km in {} hours and {} miles in {} days"
 MEAN = "What is the mean of {}?"
+RIDDLE = words(16, "riddle")
 PASSAGE = words(40, "passage")
 ITEMS = [
     *[(1, QUESTION), (1, QUESTION), (3, SHORT), (2, SHORT), (4, SUMS), (None, " ".join(PASSAGE))],
     *[(5, None), (6, ""), (7, "Yes."), (8, MARKET)],
     *[(9, SPEED.format("Tom", 5, 20, "his")), (10, LAPS.format("Tom", 1, 2, 3, 4))],
     (11, MEAN.format(list(range(10, 20)))),
+    (12, " ".join(RIDDLE)),
 ]
 
 CLEAN = (False, 0, None, 0, False)
@@ -67,6 +69,12 @@ CASES = {
     "dense in values throughout": (LAPS.format("Ann", 5, 6, 7, 8), (True, 1, 10, 13, True)),
     "a long list of values": (MEAN.format(list(range(30, 40))), (True, 1, 11, 15, True)),
     "the values of another question": ("Ann ran 7 km in 30 minutes. What was her name?", CLEAN),
+    "a word added": (" ".join([*RIDDLE[:8], "so", *RIDDLE[8:]]), (True, 1, 12, 16, False)),
+    "a word dropped": (" ".join(RIDDLE[:8] + RIDDLE[9:]), (True, 1, 12, 15, False)),
+    "a word added early": (" ".join([*RIDDLE[:4], "so", *RIDDLE[4:]]), (True, 1, 12, 16, False)),
+    "a word dropped late": (" ".join(RIDDLE[:11] + RIDDLE[12:]), (True, 1, 12, 15, False)),
+    "halves far apart": (" ".join([*RIDDLE[:8], prose(20, 3), *RIDDLE[8:]]), CLEAN),
+    "twelve tokens around a gap": (" ".join(RIDDLE[:6] + RIDDLE[7:13]), CLEAN),
     "thirteen tokens": (" ".join(PASSAGE[9:22]), (True, 1, None, 13, False)),
     "twelve tokens": (" ".join(PASSAGE[9:21]), CLEAN),
     "at the end of a long text": (f"{prose(200_000, 1)} {QUESTION}", (True, 1, 1, 31, False)),
