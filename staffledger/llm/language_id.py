@@ -90,7 +90,7 @@ def train_language_model(
     Nine in ten texts, chosen by their hash, give the n-gram counts. The others calibrate the
     rejection so that at most ``false_rejection_rate`` of them are rejected; a language without such
     texts rejects none. All languages together keep at most ``max_ngrams`` of their most frequent
-    n-grams, which bounds the model that every task receives.
+    n-grams, which bounds the model that every task receives. None is pruned while all fit.
 
     Rows without a language or without a letter teach nothing, and repeated rows count each time.
     With nothing to learn from, the model knows no language.
@@ -212,10 +212,10 @@ def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, Chara
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not histograms:
         return {}
-    quota = max_ngrams // len(histograms)
+    lowest = _floors({row.level: row.sizes for row in histograms}, max_ngrams)
     levels = F.lit([row.level for row in histograms])
     discounts = F.map_from_arrays(levels, F.lit([_discount(row.sizes) for row in histograms]))
-    floors = F.map_from_arrays(levels, F.lit([_floor(row.sizes, quota) for row in histograms]))
+    floors = F.map_from_arrays(levels, F.lit([lowest[row.level] for row in histograms]))
     probability = ((F.col("count") - discounts[level]) / F.col("total")).alias("probability")
     kept = counts.where(count_class >= floors[level]).select("lang", "gram", probability).toArrow()
     models = {}
@@ -231,13 +231,26 @@ def _discount(class_sizes: dict[int, int]) -> float:
     return min(max((once + 3) / (once + 2 * twice + 4), 0.1), 0.9)
 
 
-def _floor(class_sizes: dict[int, int], quota: int) -> int:
-    """The lowest class of counts from which upwards there are at most ``quota`` n-grams."""
-    for count_class in sorted(class_sizes, reverse=True):
-        quota -= class_sizes[count_class]
-        if quota < 0:
-            return count_class + 1
-    return 0
+def _floors(class_sizes: dict[str, dict[int, int]], room: int) -> dict[str, int]:
+    """Each level's lowest class of counts to keep, for at most ``room`` n-grams in all.
+
+    Levels grow evenly, a class at a time from their most frequent, until their next class no longer
+    fits. What one leaves unused goes to the others, so nothing is pruned while everything fits.
+    """
+    floors, steps = {}, []
+    for level, sizes in class_sizes.items():
+        floors[level], held = max(sizes) + 1, 0
+        for count_class in sorted(sizes, reverse=True):
+            held += sizes[count_class]
+            steps.append((held, level, count_class))
+    full = set()
+    for _, level, count_class in sorted(steps):
+        if level in full or class_sizes[level][count_class] > room:
+            full.add(level)
+        else:
+            room -= class_sizes[level][count_class]
+            floors[level] = count_class
+    return floors
 
 
 def _calibrate(model: LanguageModel, held_out: DataFrame, rejection_rate: float) -> LanguageModel:

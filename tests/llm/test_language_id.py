@@ -84,6 +84,13 @@ def test_a_pruned_model_keeps_its_bound_and_sums_to_one(examples):
     assert [each.sum() for each in probabilities(pruned.models, grams)] == pytest.approx([1, 1])
 
 
+def test_long_orders_get_the_room_that_short_ones_leave(examples, model):
+    def size(trained):
+        return sum(len(language.grams.hashes) for language in trained.models)
+
+    assert size(train_language_model(examples, max_ngrams=size(model))) == size(model)
+
+
 def test_known_languages_are_accepted_and_others_rejected(spark, model):
     known = {seed: lang for seed, lang in enumerate(list(SYLLABLES) * 30, 1000)}
     foreign = {1: "This sentence is in neither of the languages.", 2: "Это совсем другой язык"}
