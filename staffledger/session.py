@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +39,11 @@ TUNING_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+# The folders that this process made for its stashes. No other path is ever removed.
+_STASH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The stashes that end with the innermost open lifetime.
+_SHORT_LIVED: ContextVar[set[DataFrame] | None] = ContextVar("short_lived", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` adds to or overrides them."""
@@ -82,15 +90,58 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def stash(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, with Parquet's ``options``, and read them back.
 
     Unlike a checkpoint, this tells Spark their true size, so it broadcasts them if, and only if,
-    they turn out to be small.
+    they turn out to be small. The files stay until :func:`release` or a :func:`stash_lifetime`
+    removes them.
     """
     folder = scratch_folder(rows.sparkSession, "stash")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.options(**options).parquet(folder, partitionBy=partition_by)
+    stashed = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _STASH_FOLDERS[stashed] = folder
+    _join_lifetime({stashed})
+    return stashed
+
+
+def release(*stashes: DataFrame) -> None:
+    """Remove the files of stashes whose last reader has run.
+
+    Only the very DataFrames that :func:`stash` returned have any effect, and each only once.
+    """
+    for stashed in stashes:
+        if folder := _STASH_FOLDERS.pop(stashed, None):
+            spark = stashed.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def stash_lifetime() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all that this thread stashes within a block when the block ends, or fails.
+
+    The block is given a function ``keep``, which returns the stash passed to it and hands it on to
+    the enclosing lifetime, if there is one.
+    """
+    short_lived, kept = set(), set()
+
+    def keep(stashed: DataFrame) -> DataFrame:
+        kept.add(stashed)
+        return stashed
+
+    opening = _SHORT_LIVED.set(short_lived)
+    try:
+        yield keep
+    finally:
+        _SHORT_LIVED.reset(opening)
+        _join_lifetime(short_lived & kept)
+        release(*short_lived - kept)
+
+
+def _join_lifetime(stashes: set[DataFrame]) -> None:
+    if (short_lived := _SHORT_LIVED.get()) is not None:
+        short_lived |= stashes
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

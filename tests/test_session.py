@@ -1,6 +1,8 @@
 """The session's defaults, and where intermediate results are kept."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -31,6 +33,36 @@ def test_a_stash_reads_back_from_the_shared_folder(spark):
     assert all(folder in path for path in stashed.inputFiles())
 
 
+def folder_of(table):
+    return Path(urlparse(table.inputFiles()[0]).path).parent
+
+
+def test_a_stash_ends_with_its_lifetime_unless_it_is_handed_on(spark):
+    earlier = session.stash(spark.range(1))
+    with session.stash_lifetime():
+        with session.stash_lifetime() as keep:
+            step = session.stash(spark.range(4))
+            result = keep(session.stash(step.union(keep(earlier))))
+        assert not folder_of(step).exists() and result.count() == 5
+    assert not folder_of(result).exists() and earlier.count() == 1
+
+
+def test_a_failing_job_releases_its_stashes(spark):
+    with pytest.raises(ZeroDivisionError), session.stash_lifetime():
+        step = session.stash(spark.range(4))
+        raise ZeroDivisionError
+    assert not folder_of(step).exists()
+
+
+def test_only_stashes_can_be_released(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "input"))
+    given, step = spark.read.parquet(str(tmp_path / "input")), session.stash(spark.range(3))
+    session.release(given, step.select("id"), spark.read.parquet(str(folder_of(step))))
+    assert given.count() == 2 and step.count() == 3
+    session.release(step, step)
+    assert not folder_of(step).exists() and folder_of(step).parent.exists()
+
+
 def test_defaults_yield_to_the_clusters_own_settings(spark):
     factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
     with session_settings(spark, {factor: "7"}):
