@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staffledger.session import stash
+from staffledger.session import apply_defaults, stash
 
 # The columns that tell rows apart even if their ids are null or repeat.
 ROW_KEY = ["doc_id", "text_key"]
+# Parquet options for tables of hashes, which gain nothing from a dictionary, and for whole texts.
+HASHES = {"parquet.enable.dictionary": "false"}
+TEXTS = {"compression": "zstd"}
 
 _SLICE_BYTES = 2 << 20
 _BYTES_WORTH_A_TASK = 8 << 20
@@ -46,25 +50,25 @@ def by_row_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & same_text, how)
 
 
-def materialize(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, and release the shuffle files that made them.
+def materialize(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
+    """Stash ``rows`` in the shared folder, and release the shuffle files that made them.
 
     Later steps then survive the loss of any executor, and a job needs local disk for its largest
-    step rather than for all of them. ``settings`` hold for this step only.
+    step rather than for all of them.
     """
-    session = rows.sparkSession.conf
-    settings = {_CLEAN_UP_SHUFFLES: "true", **(settings or {})}
-    before = {name: session.get(name, None) for name in settings}
+    with _shuffles_cleaned_up(rows.sparkSession):
+        return stash(rows, partition_by, **options)
+
+
+@contextmanager
+def _shuffles_cleaned_up(spark: SparkSession) -> Iterator[None]:
+    """Spark offers this only for a whole session, whose own choice is respected."""
+    applied = apply_defaults(spark, {_CLEAN_UP_SHUFFLES: "true"})
     try:
-        for name, value in settings.items():
-            session.set(name, value)
-        return stash(rows)
+        yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                session.unset(name)
-            else:
-                session.set(name, value)
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -106,6 +110,19 @@ def map_slices(
     return rows.mapInArrow(transform_all, schema)
 
 
+def map_batches(
+    rows: DataFrame, transform: Callable[[pa.RecordBatch], Sequence], schema: str
+) -> DataFrame:
+    """Apply ``transform``, which returns the columns of ``schema``, to batches of narrow rows."""
+    arrow_schema = _arrow_schema(schema)
+
+    def transform_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch(list(transform(batch)), schema=arrow_schema)
+
+    return rows.mapInArrow(transform_all, schema)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], transform: Callable[[pa.Table], Sequence], schema: str
 ) -> DataFrame:

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from staffledger.errors import StaffLedgerError
 from staffledger.llm.decontamination import flag_contamination
 from staffledger.llm.embedding_dedup import embedding_duplicates
+from staffledger.llm.execution import materialize
 from staffledger.llm.html_extraction import extract_main_text, label_pages, train_labeller
+from staffledger.llm.importance import importance_scores
 from staffledger.llm.language_id import identify_languages, train_language_model
 from staffledger.llm.line_dedup import remove_duplicate_lines
 from staffledger.llm.near_dedup import near_duplicates
 from staffledger.llm.pieces import encode_pieces, load_piece_model
 from staffledger.llm.pii import replace_pii
+from staffledger.llm.sharding import assign_shards, write_shards
 from staffledger.llm.substring_dedup import remove_repeated_passages
 from staffledger.llm.token_counts import count_tokens
+from staffledger.llm.vector_codes import encode_vectors, train_codebooks
+from staffledger.operators.skew import lookup
+from staffledger.session import scratch_folder, stash_lifetime
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -103,5 +109,49 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out, "lang_pred", "score", "cross_entropy", "rejected")
 
 
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the tenth drawn."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = importance_scores(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return scores.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's code, the error of it and of its label, and a digest of the codebooks."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    codes = materialize(encode_vectors(vectors, codebooks, "label"))
+    by_label = materialize(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return lookup(codes, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, size and checksum, read from shard files in the shared folder.
+
+    The shards are balanced by rows, and are cut anew if their number changes, so no document has a
+    ``grown_shard``. A null text has the size and checksum of an empty one.
+    """
+    with stash_lifetime():
+        placed = assign_shards(read_corpus_table(spark, data_dir, "documents"))
+        written = write_shards(placed, scratch_folder(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    return written.select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -71,3 +71,91 @@ NEAR_DUPLICATE_EMBEDDINGS = f"""
            coalesce(min(reached), vec_id) AS component_id, component_id = vec_id AS kept
     FROM embeddings LEFT JOIN reach ON here = vec_id GROUP BY vec_id
 """
+
+_FEATURE = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+# The CRC-32 of ``word``, bit by bit. 3988292384 is the checksum's reversed polynomial.
+_CRC32 = """
+    xor(4294967295, list_reduce(
+        [CAST('0x' || hex(encode(word))[bit // 8 * 2 + 1 : bit // 8 * 2 + 2] AS BIGINT) >> (bit % 8)
+         FOR bit IN range(8 * strlen(word))],
+        lambda crc, bits: xor(crc >> 1, (xor(crc, bits) & 1) * 3988292384), 4294967295
+    ))"""
+
+IMPORTANCE_RESAMPLING = f"""
+    WITH features AS (
+        SELECT doc_id, false AS in_target,
+               unnest(regexp_extract_all({_LOWER_CASE}, {_FEATURE})) AS word FROM documents
+        UNION ALL
+        SELECT NULL, true, unnest(regexp_extract_all({_LOWER_CASE}, {_FEATURE})) FROM benchmark
+    ), hashed AS (
+        SELECT * FROM features JOIN (
+            SELECT word, {_CRC32} % 10000 AS bucket FROM (SELECT DISTINCT word FROM features)
+        ) USING (word)
+    ), counts AS (
+        SELECT bucket, count_if(in_target) AS t, count_if(NOT in_target) AS s
+        FROM hashed GROUP BY bucket
+    ), gains AS (
+        SELECT bucket, floor(1000 * ln(CAST(t + 1 AS DOUBLE) * (sum(s) OVER () + 10000)
+                                    / (CAST(s + 1 AS DOUBLE) * (sum(t) OVER () + 10000)))) AS gain
+        FROM counts
+    ), weights AS (
+        SELECT doc_id, count(*) AS n_features, sum(gain) AS weight
+        FROM hashed JOIN gains USING (bucket) WHERE NOT in_target GROUP BY doc_id
+    ), scored AS (
+        SELECT doc_id, coalesce(n_features, 0) AS n_features,
+               CAST(coalesce(weights.weight, 0) AS BIGINT) AS weight,
+               CAST(coalesce(weights.weight, 0) + floor(-1000 * ln(-ln(
+                   (CAST(CAST('0x' || sha256('2024:' || doc_id)[:8] AS BIGINT) AS DOUBLE) + 0.5)
+                   / 4294967296
+               ))) AS BIGINT) AS score
+        FROM documents LEFT JOIN weights USING (doc_id)
+    ), drawn AS (
+        SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+        FROM scored WHERE n_features >= 20 QUALIFY rank <= count(*) OVER () // 10
+    )
+    SELECT * FROM scored LEFT JOIN drawn USING (doc_id)
+"""
+
+
+def _nearest_entries(number: int) -> str:
+    return f"""
+    nearest_{number} AS MATERIALIZED (
+        SELECT vec_id, position, entry, distance FROM (
+            SELECT vec_id, position, entry, sum((value - centre) * (value - centre)) AS distance
+            FROM components JOIN codebooks_{number} USING (position, place) GROUP BY ALL
+        ) QUALIFY row_number() OVER (PARTITION BY vec_id, position ORDER BY distance, entry) = 1
+    )"""
+
+
+def _codebook_round(number: int) -> str:
+    return f"""{_nearest_entries(number)}, codebooks_{number + 1} AS MATERIALIZED (
+        SELECT position, place, entry, coalesce(mean, centre) AS centre
+        FROM codebooks_{number} LEFT JOIN (
+            SELECT place, entry, CAST(floor(sum(value) / count(*)) AS BIGINT) AS mean
+            FROM components JOIN nearest_{number} USING (vec_id, position) GROUP BY ALL
+        ) USING (place, entry)
+    )"""
+
+
+VECTOR_CODES = f"""
+    WITH usable AS (
+        SELECT vec_id, embedding, label, row_number() OVER (ORDER BY vec_id) - 1 AS number
+        FROM embeddings
+        WHERE len(list_filter(embedding, lambda value: isfinite(value))) = len(embedding)
+    ), components AS MATERIALIZED (
+        SELECT vec_id, number, place, place // width AS position,
+               CAST(floor(4096 * CAST(component AS DOUBLE)) AS BIGINT) AS value
+        FROM (SELECT vec_id, number, len(embedding) // 8 AS width, unnest(embedding) AS component,
+                     unnest(range(len(embedding))) AS place FROM usable)
+    ), codebooks_0 AS (
+        SELECT position, place, number AS entry, value AS centre FROM components WHERE number < 16
+    ), {",".join(map(_codebook_round, range(6)))}, {_nearest_entries(6)}, codes AS (
+        SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY position) AS code,
+               CAST(sum(distance) AS BIGINT) AS error
+        FROM nearest_6 GROUP BY vec_id
+    )
+    SELECT vec_id, code, error, CAST(sum(error) OVER (PARTITION BY label) AS BIGINT) AS label_error,
+           (SELECT sha256(string_agg(centre, ',' ORDER BY position, entry, place)) FROM codebooks_6)
+               AS codebooks_sha256
+    FROM codes JOIN usable USING (vec_id)
+"""

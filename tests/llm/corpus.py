@@ -12,7 +12,7 @@ from tests.support import bag, frame, rows_of
 CLASHING_NAMES = """
     text_key line lines words tokens kinds key kind value count digest bucket block component parent
     node first surplus others repeats score ids pattern mentions calibrates copies cells is_main
-    kept
+    kept rank weight buckets counts n_words code error position part shard slot number size copy
 """.split()
 
 
@@ -53,9 +53,10 @@ def least_reachable(nodes, links):
     return least
 
 
-def assert_matches_corpus_sql(result, data_dir, table, statement):
+def assert_matches_corpus_sql(result, data_dir, tables, statement):
     with duckdb.connect() as database:
-        database.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
+        for table in tables.split():
+            database.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
         expected = database.sql(statement)
         assert result.columns == expected.columns
         assert bag(rows_of(result)) == bag(expected.fetchall())
