@@ -18,7 +18,7 @@ from staffledger.llm.arrays import offsets_of, ranges, utf8_bytes
 # A word is a run of anything but ASCII's controls, spaces, punctuation and capitals.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The pre-tokeniser keeps tables for every byte, and is fastest while they fit the processor's cache.
+# The pre-tokeniser keeps tables for every byte, and is fastest while they fit in the CPU's cache.
 _CHUNK_BYTES = 1024
 
 

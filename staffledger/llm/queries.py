@@ -117,7 +117,7 @@ def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable vector's code, the error of it and of its label, and a digest of the codebooks."""
+    """Each usable vector's code, its own and its label's error, and the codebooks' digest."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     codebooks = train_codebooks(vectors)
     codes = materialize(encode_vectors(vectors, codebooks, "label"))

@@ -51,8 +51,10 @@ def assign_shards(
     with stash_lifetime() as keep:
         keys = materialize(rows.groupBy(_IDENTITY).agg(F.count("*").alias("copies")), **HASHES)
         places = materialize(_cut(_interleave(keys, seed), shards), **HASHES)
-        placed = lookup(places, _each_once(rows, keys), _IDENTITY, "inner")
-        return keep(materialize(placed.select("doc_id", "text", "source", "shard", "slot"), **TEXTS))
+        placed = lookup(places, _each_once(rows, keys), _IDENTITY, "inner").select(
+            "doc_id", "text", "source", "shard", "slot"
+        )
+        return keep(materialize(placed, **TEXTS))
 
 
 def write_shards(placed: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:

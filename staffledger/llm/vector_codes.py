@@ -109,7 +109,8 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks, *carried: str) -> D
             nearest = trie.assign(book)
             codes[:, position] = nearest.entry[trie.leaf_of_row]
             errors += nearest.distance[trie.leaf_of_row]
-        packed = pa.Array.from_buffers(pa.binary(len(books)), len(rows), [None, pa.py_buffer(codes)])
+        buffers = [None, pa.py_buffer(codes)]
+        packed = pa.Array.from_buffers(pa.binary(len(books)), len(rows), buffers)
         return [*rows.drop_columns("embedding").columns, packed.cast(pa.binary()), errors]
 
     labels = usable.drop("embedding").schema.toDDL()
@@ -203,8 +204,8 @@ def _moved_entries(distinct: DataFrame, books: np.ndarray) -> np.ndarray:
                 assigned = PartTrie(parts[here], copies[here]).assign(books[position])
                 weights[position] += assigned.weights[:, None]
                 sums[position] += assigned.sums
-        cells = np.flatnonzero(weights)
-        yield pa.record_batch({"cell": cells, "sum": sums.flat[cells], "weight": weights.flat[cells]})
+        used = np.flatnonzero(weights)
+        yield pa.record_batch({"cell": used, "sum": sums.flat[used], "weight": weights.flat[used]})
 
     shares = distinct.mapInArrow(attract, "cell long, sum long, weight long")
     moved = books.copy()

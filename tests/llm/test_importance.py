@@ -61,10 +61,11 @@ def plain_scores(rows, targets, features, percent, min_words):
 )
 def test_histograms_equal_plain_counts_wherever_the_chunks_end(texts, repeats, features):
     texts = [text and text * repeats for text in texts]
-    n_words, buckets, counts, offsets = features.count(pa.array(["skipped", *texts], pa.string())[1:])
+    n_words, buckets, counts, offsets = features.count(pa.array(["skipped", *texts])[1:])
     assert list(n_words) == [len(split(text)) for text in texts]
     for text, first, end in zip(texts, offsets, offsets[1:]):
-        assert dict(zip(buckets[first:end], counts[first:end])) == Counter(buckets_of(text, features))
+        histogram = dict(zip(buckets[first:end], counts[first:end]))
+        assert histogram == Counter(buckets_of(text, features))
 
 
 VOCABULARY = [*words(60, "vocabulary"), "École", "école", "A_b", "中文", "x-1"]
