@@ -18,8 +18,12 @@ from staffledger.session import apply_defaults, stash
 
 # The columns that tell rows apart even if their ids are null or repeat.
 ROW_KEY = ["doc_id", "text_key"]
-# Parquet options for tables of hashes, which gain nothing from a dictionary, and for whole texts.
-HASHES = {"parquet.enable.dictionary": "false"}
+# Parquet options for hashes, which gain nothing from dictionaries and statistics, and for texts.
+HASHES = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 TEXTS = {"compression": "zstd"}
 
 _SLICE_BYTES = 2 << 20
@@ -43,6 +47,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once. This also serves within an expression."""
+    return F.transform(F.array(value), lambda held: use(held))[0]
+
+
 def by_row_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The ``docs`` whose row key is (``left_semi``) or is not (``left_anti``) in ``keys``."""
     keys = materialize(keys.select(ROW_KEY))

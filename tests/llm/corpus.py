@@ -1,11 +1,15 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import functions as F
 
+from staffledger.llm import execution
+from staffledger.session import stash
 from tests.support import bag, frame, rows_of
 
 # Names that the operators use for columns of their own.
@@ -53,6 +57,19 @@ def least_reachable(nodes, links):
     return least
 
 
+@contextmanager
+def stashed_plans():
+    """Gather the physical plan of every step that is written to the shared folder."""
+    plans = []
+
+    def note_and_stash(rows, *arguments, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stash(rows, *arguments, **options)
+
+    with patch.object(execution, "stash", note_and_stash):
+        yield plans
+
+
 def assert_matches_corpus_sql(result, data_dir, tables, statement):
     with duckdb.connect() as database:
         for table in tables.split():

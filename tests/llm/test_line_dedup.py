@@ -1,33 +1,37 @@
 """Fuzzy line dedup against comparing all pairs of lines."""
 
 import random
-from itertools import combinations, pairwise
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
+import regex
 import xxhash
+from pyspark.sql import functions as F
 
-from staffledger.llm.execution import keyed_texts
+from staffledger.llm import line_fingerprints as fingerprinting
+from staffledger.llm import queries, word_edits
+from staffledger.llm.execution import keyed_texts, materialize
 from staffledger.llm.line_dedup import (
+    LineSearch,
+    bucket_members,
+    candidate_pairs,
     drop_duplicate_lines,
-    line_fingerprints,
     remove_duplicate_lines,
 )
-from tests.llm.corpus import documents, edited, least_reachable, prose
-from tests.support import bag, by_key, final_plan, rows_of
+from tests.llm.corpus import documents, edited, least_reachable, prose, stashed_plans, words
+from tests.support import bag, by_key, final_plan, frame, rows_of
 
 
-def simhash(line):
-    """For each quarter of a line's words, the majority on each of 21 bits of their hashes."""
-    split, blocks = line.split(), []
-    for block in range(4):
-        quarter = split[len(split) * block // 4 : len(split) * (block + 1) // 4]
-        hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in quarter]
-        for place, (word, following) in enumerate(pairwise(quarter)):
-            if len(word) <= 3:
-                hashes[place] = xxhash.xxh64_intdigest(following.encode(), seed=hashes[place])
-        bits = [lane + shift for lane in (0, 17, 34) for shift in range(7)]
-        blocks.append([2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in bits])
-    return blocks
+def simhash(segment):
+    """The bits that most of the words' hashes have set, as a signed number."""
+    hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in segment]
+    bits = sum((sum(value >> bit & 1 for value in hashes) >= 2) << bit for bit in range(64))
+    return bits - (bits >> 63 << 64)
+
+
+def fingerprints(spark, lines, **options):
+    return fingerprinting.line_fingerprints(keyed_texts(documents(spark, lines)), 0.8, **options)
 
 
 def word_distance(one, other):
@@ -46,14 +50,18 @@ def are_similar(one, other):
     return 5 * word_distance(one, other) <= max(len(one), len(other))
 
 
-def test_each_block_is_the_majority_vote_of_a_quarter(spark):
-    lines = {length: prose(length, length) for length in (3, 4, 7, 30, 2001)}
-    lines[0] = "the cat and the hat sat on a mat for the rest of the day"
-    found = by_key(line_fingerprints(keyed_texts(documents(spark, lines))), "doc_id", "simhash")
-    assert found.pop(3) is None
-    places = [lane + 16 - shift for lane in (0, 17, 34) for shift in range(7)]
-    for key, blocks in found.items():
-        assert [[bool(block >> at & 1) for at in places] for block in blocks] == simhash(lines[key])
+def test_each_block_is_the_majority_vote_of_a_segment(spark):
+    line = words(30, "line")
+    blocks = by_key(fingerprints(spark, {1: " ".join(line)}, all_blocks=True), "position", "block")
+    assert len(blocks) == len(line)
+    assert all(blocks[at] == simhash(line[at - 1 : at + 2]) for at in range(1, len(line) - 1))
+
+
+def test_the_kept_blocks_grow_with_the_allowed_edits(spark):
+    lines = [prose(length, f"{length} {n}") for length in (3, 6, 30, 300, 3000) for n in range(40)]
+    kept = fingerprints(spark, enumerate(lines)).groupBy("length").agg(F.count("block").alias("n"))
+    usual = {length: count / 40 for length, count in by_key(kept, "length", "n").items()}
+    assert usual == pytest.approx({3: 0, 6: 6, 30: 8.5, 300: 14.5, 3000: 33}, rel=0.15)
 
 
 def test_groups_equal_those_of_all_pairs(spark):
@@ -73,35 +81,97 @@ def test_groups_equal_those_of_all_pairs(spark):
     keepers = set(least_reachable(range(len(lines)), links).values())
     firsts = range(0, len(lines), 2)
     docs = documents(spark, {first: "\n".join(lines[first : first + 2]) for first in firsts})
-    assert by_key(remove_duplicate_lines(docs, block_lines=5), "doc_id", "text") == {
+    result = remove_duplicate_lines(docs, exhaustive=True, block_lines=5)
+    assert by_key(result, "doc_id", "text") == {
         first: "\n".join(
             lines[at] for at in (first, first + 1) if at in keepers
         ) for first in firsts
     }
 
 
+def with_random_edits(line, edits, vocabulary, draw):
+    variant = list(line)
+    for _ in range(edits):
+        at = draw.randrange(len(variant))
+        dropped, added = draw.choice([(0, 1), (1, 1), (1, len(variant) == 1)])
+        variant[at : at + dropped] = draw.choices(vocabulary, k=added)
+    return variant
+
+
 @pytest.mark.parametrize("tenths", [8, 6, 4])
-def test_no_pair_is_missed_around_the_threshold(spark, tenths):
+def test_an_exhaustive_search_misses_no_pair_around_the_threshold(spark, tenths):
     draw, lines = random.Random(tenths), []
     vocabulary = [word[: draw.randint(1, 7)] for word in prose(150, "vocabulary").split()]
-    for length in range(4, 50):
-        line = draw.choices(vocabulary, k=length)
-        variant = list(line)
-        for _ in range(length * (10 - tenths) // 10 + 1):
-            at = draw.randrange(len(variant))
-            dropped, added = draw.choice([(0, 1), (1, 0), (1, 1)])
-            variant[at : at + dropped] = draw.choices(vocabulary, k=added)
-        lines += [each for each in (line, variant) if len(each) >= 4]
+    for length in [*range(1, 50), *[1, 2, 3] * 5]:
+        line, allowed = draw.choices(vocabulary, k=length), length * (10 - tenths) // 10
+        lines += [line, with_random_edits(line, allowed + 1, vocabulary, draw)]
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(enumerate(lines), 2)
         if 10 * word_distance(a, b) <= (10 - tenths) * max(len(a), len(b))
     ]
     least = least_reachable(range(len(lines)), links)
-    result = remove_duplicate_lines(documents(spark, enumerate(map(" ".join, lines))), tenths / 10)
+    docs = documents(spark, enumerate(map(" ".join, lines)))
+    result = remove_duplicate_lines(docs, tenths / 10, exhaustive=True)
     assert by_key(result, "doc_id", "n_removed") == {key: int(least[key] != key) for key in least}
 
 
+def test_edit_similarity_is_exact_whatever_the_edits(spark):
+    draw, pairs = random.Random(1), []
+    for size in (3, 300):
+        vocabulary = [*words(size, size), "é", "语"]
+        for length in draw.choices(range(1, 130), k=150):
+            line, moved = draw.choices(vocabulary, k=length), draw.choice([0, 0, length // 12])
+            variant = with_random_edits(line, draw.randint(0, length // 3 + 1), vocabulary, draw)
+            pairs.append((line, variant[moved:] + variant[:moved]))
+    is_similar = word_edits.are_similar(F.col("one"), F.col("other"), 0.8)
+    found = rows_of(frame(spark, "one array<string>, other array<string>", pairs), is_similar)
+    assert found == [(are_similar(*map(" ".join, pair)),) for pair in pairs]
+
+
+def recall_at_the_threshold(spark):
+    """By length, the share of lines that go after as many random edits as they are allowed."""
+    draw, vocabulary, docs = random.Random(2), words(5000, "vocabulary"), {}
+    vocabulary = [word[: draw.randint(2, 7)] for word in vocabulary]
+    for length in (5, 10, 20, 100, 400):
+        lines = [draw.choices(vocabulary, k=length) for _ in range(100)]
+        variants = [with_random_edits(line, length // 5, vocabulary, draw) for line in lines]
+        for key, side in ((-length, lines), (length, variants)):
+            docs[key] = "\n".join(map(" ".join, side))
+    removed = by_key(remove_duplicate_lines(documents(spark, docs)), "doc_id", "n_removed")
+    return [count / 100 for key, count in removed.items() if key > 0]
+
+
+def test_nearly_all_pairs_right_at_the_threshold_are_found_at_any_length(spark):
+    assert min(recall_at_the_threshold(spark)) >= 0.95
+
+
+def test_no_link_is_found_without_the_simhash(spark, monkeypatch):
+    scrambled = F.xxhash64("line", "position")
+    monkeypatch.setattr(fingerprinting, "segment_simhash", lambda *_: scrambled)
+    assert max(recall_at_the_threshold(spark)) == 0
+
+
+def test_different_words_never_pass_for_equal_ones(spark):
+    # Each pair differs in two words of six. With any one of them mistaken, it would be similar.
+    def side(name):
+        return F.format_string(f"a%1$d b%1$d c%1$d d%1$d {name}%1$d %1$d{name}", "id")
+
+    lines = spark.range(40_000).select("id", F.concat_ws("\n", side("x"), side("y")))
+    assert remove_duplicate_lines(lines.toDF("doc_id", "text")).where("n_removed > 0").isEmpty()
+
+
+def test_lines_that_share_a_phrase_make_pairs_in_proportion(spark):
+    def pairs(count):
+        phrase = "copyright international publishers association all rights reserved"
+        lines = enumerate(f"{prose(12, number)} {phrase}" for number in range(count))
+        members = materialize(bucket_members(fingerprints(spark, lines)))
+        return candidate_pairs(members, LineSearch()).count()
+
+    few, many = pairs(2000), pairs(8000)
+    assert 0 < few <= 3 * 2000 and many <= 4.5 * few
+
+
 def with_two_more_words(line):
     draw, split = random.Random(line), line.split()
     for word in prose(2, line).split():
@@ -113,6 +183,9 @@ PLAIN = "\n".join(prose(length, f"plain {length}") for length in range(24, 200))
 LENGTHENED = "\n".join(map(with_two_more_words, PLAIN.split("\n")))
 NOTICE, OTHER, LONG = prose(10, "notice"), prose(10, "other"), prose(200_000, "long")
 MANY = "\n".join(prose(6, seed) for seed in range(20_000))
+INVOICES = "the invoice total is 231 euros\nthe invoice total is 203 dollars"
+FLOODED = prose(80, "flooded")
+FLOOD = "\n".join(edited(FLOODED, *places) for places in list(combinations(range(80), 2))[:3000])
 # Each case: its rows, and for each the remaining text and the counts of all and of removed lines.
 CASES = {
     "first stays": ([(1, f"{NOTICE}\nown line\n{NOTICE}")], [(f"{NOTICE}\nown line", 3, 1)]),
@@ -132,6 +205,13 @@ CASES = {
         [(12, f"{NOTICE}\nleft"), (12, "right\nhere")], [("left", 2, 1), ("right\nhere", 2, 0)]
     ),
     "long line": ([(13, LONG), (14, edited(LONG, 199_999))], [(LONG, 1, 0), ("", 1, 1)]),
+    "long line, shifted": ([(18, f"so {LONG}"), (19, f"{prose(90, 1)} {LONG}")], [("", 1, 1)] * 2),
+    "other values": ([(20, INVOICES)], [(INVOICES, 2, 0)]),
+    "a line that repeats itself": (
+        [(21, "buy it now " * 300), (22, "buy it now " * 280)],
+        [("buy it now " * 300, 1, 0), ("", 1, 1)],
+    ),
+    "a flood of variants": ([(23, f"{FLOODED}\n{FLOOD}")], [(FLOODED, 3001, 3000)]),
     "two words anywhere": ([(16, PLAIN), (17, LENGTHENED)], [(PLAIN, 176, 0), ("", 176, 176)]),
     "many lines": ([(15, f"{MANY}\n{MANY}")], [(MANY, 40_000, 20_000)]),
 }
@@ -155,8 +235,10 @@ def test_cases(results, case):
     assert bag(row[1:] for row in results if row[0] in ids) == bag(expected)
 
 
-def test_no_python_on_executors(cleaned):
-    assert not any(word in final_plan(cleaned) for word in ("Python", "Pandas", "MapInArrow"))
+def test_no_python_on_executors(spark):
+    with stashed_plans() as plans:
+        plans.append(final_plan(remove_duplicate_lines(documents(spark, {1: NOTICE}))))
+    assert not any(word in "".join(plans) for word in ("Python", "Pandas", "MapInArrow"))
 
 
 def test_dropping_keeps_all_columns_and_only_loses_emptied_documents(spark):
@@ -170,3 +252,31 @@ def test_dropping_keeps_all_columns_and_only_loses_emptied_documents(spark):
 
 def test_no_rows(spark):
     assert remove_duplicate_lines(documents(spark, [])).isEmpty()
+
+
+def all_similar_pairs(lines):
+    """Two lines within e edits share one of the e + 1 rarest words of each, so no pair is lost."""
+    holders, frequency = defaultdict(set), Counter(word for line in lines for word in line)
+    for number, line in enumerate(lines):
+        for word in sorted(line, key=lambda word: (frequency[word], word))[: len(line) // 4 + 1]:
+            holders[word].add(number)
+    for one, other in {pair for own in holders.values() for pair in combinations(sorted(own), 2)}:
+        shorter, longer = sorted((lines[one], lines[other]), key=len)
+        unshared, allowed = Counter(longer) - Counter(shorter), len(longer) // 5
+        if unshared.total() <= allowed and word_distance(shorter, longer) <= allowed:
+            yield one, other
+
+
+def test_the_standard_run_removes_no_line_wrongly_and_nearly_all_that_should_go(spark, medium_dir):
+    def lines_of(result):
+        raw = "\n".join(text for _, text in sorted(rows_of(result, "doc_id", "text"))).split("\n")
+        found = (tuple(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower())) for line in raw)
+        return list(filter(None, found))
+
+    lines = list(dict.fromkeys(lines_of(queries.read_corpus_table(spark, medium_dir, "documents"))))
+    least = least_reachable(range(len(lines)), list(all_similar_pairs(lines)))
+    surplus = {line for number, line in enumerate(lines) if least[number] != number}
+    remaining = lines_of(queries.fuzzy_line_dedup(spark, medium_dir))
+    missed = surplus.intersection(remaining)
+    assert remaining == [line for line in lines if line in missed or line not in surplus]
+    assert len(missed) <= len(surplus) / 100
