@@ -23,7 +23,10 @@ def main(words: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder of tables named <table>.parquet")
     parser.add_argument("--output", help="new folder for the result (default: show a preview)")
     options = parser.parse_args(words)
-    result = _QUERIES[options.name](build_session(), options.data)
+    query, spark = _QUERIES[options.name], build_session()
+    if query is queries.pii_surrogates and not spark.conf.get(queries.SURROGATE_SECRET, None):
+        parser.error(f"set {queries.SURROGATE_SECRET}; the trial key would protect nothing")
+    result = query(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -1,63 +1,69 @@
 """Replacing personal data by realistic surrogates, in Spark's own functions only.
 
-1. Patterns find the mentions. A name that a title, a given name or an introduction gives away is
-   also found wherever else it stands in that document, in capitals too.
-2. Each distinct entity of the corpus draws a surrogate from a secret key. A draw that collides with
-   a real entity or with another's surrogate is repeated, so different entities stay different.
+1. A join with a table of names, and patterns, find the mentions. A name that a listed one, a title
+   or an introduction gives away is also found wherever else it stands in that document, inflected
+   or in capitals too.
+2. Each distinct entity of the corpus draws a surrogate from a secret key. A draw is repeated if it
+   still holds the real value, or collides with a real entity or with another's surrogate. Listed
+   names instead trade places within their script and gender. So different entities stay different.
 3. Every mention takes its entity's surrogate in its own format, so equal entities stay equal.
-
-Only the documents that hold a mention are shuffled.
 """
 
 from __future__ import annotations
 
 import hashlib
-import hmac
-from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffledger.errors import StaffLedgerError
-from staffledger.functions.conditions import is_true
+from staffledger.functions.conditions import first_match
 from staffledger.llm.execution import ROW_KEY, computed_once, keyed_texts, materialize, spread
+from staffledger.llm.names import NAME_CLASS, declined, listed_names, name_forms, starter_names
 from staffledger.llm.pii_patterns import (
+    ANY_MENTION,
+    ASSIGNMENT,
     CONTEXT_SHAPES,
-    GIVEN_NAMES,
+    COUNTRY_CODE,
     SHAPES,
-    TITLES,
-    any_mention_pattern,
-    entity_pattern,
-    full_name_pattern,
+    mention_pattern,
+    name_parts,
+    titled_given_names,
 )
 from staffledger.llm.surrogates import (
     canonical,
     draw_surrogate,
     in_format_of,
     keyed_seed,
+    reveals,
     with_check_digits,
 )
 from staffledger.operators.skew import lookup, union_all
+from staffledger.session import stash_lifetime
 
 _MAX_ATTEMPTS = 40
-_ENTITY = ["kind", "value"]
+_ENTITY = ["kind", "value", "country"]
 _REPLACEMENTS = "array<struct<kind: string, surrogate: string>>"
+_GENDERS = ("female", "male")
+_SCRIPTS_WITH_CAPITALS = ("Latin", "Cyrillic", "Greek", "Armenian")
+# So many characters before a mention show whether it is assigned as a secret.
+_CONTEXT_LENGTH = 16
 
 
-def replace_pii(
-    docs: DataFrame, key: str, given_names: Mapping[Hashable, Sequence[str]] = GIVEN_NAMES
-) -> DataFrame:
+def replace_pii(docs: DataFrame, key: str, names: DataFrame | None = None) -> DataFrame:
     """Replace names, streets, emails, IPs, secrets, and phone, card, account and identity numbers.
 
     Returns for each row ``doc_id``, the new ``text``, ``n_entities`` and, in text order, the
-    ``kind`` and ``surrogate`` of its ``replacements``. Nothing in the result holds a real value,
-    but the intermediate tables in the shared folder do.
+    ``kind`` and ``surrogate`` of its ``replacements``. No surrogate holds its real value, and the
+    intermediate tables that do are removed before this returns.
 
-    ``given_names`` lists at least two capitalised names for each script and gender. A given name
-    becomes another of its list. A surname keeps its script, its pattern of vowels and its gendered
-    ending, and a number its separators and the validity of its check digits. Only where a format
-    has too few values to go round does a surrogate outgrow it. The same key and corpus give the
-    same surrogates; if two entities draw the same one, the lesser keeps it.
+    ``names`` is a name table as :mod:`staffledger.llm.names` describes it, by default the small
+    starter table. A listed name becomes another of its script and gender, in the same grammatical
+    case; it is one that the corpus lacks, as long as the table has enough of those. An unlisted
+    given name takes its gender from a title. A surname keeps its script, its pattern of vowels and
+    its ending, and a number its separators and the validity of its check digits. Only where a
+    format has too few values to go round does a surrogate outgrow it. The same key, table and
+    corpus give the same surrogates; if two entities draw the same one, the lesser keeps it.
 
     A text without a mention, a null or empty one too, is returned unchanged, and a very long one is
     searched whole. Ids only label the result and may be null or repeat, and each copy of a repeated
@@ -67,112 +73,202 @@ def replace_pii(
         raise ValueError("surrogates need a secret key")
     # Query plans show their literals, so they get a key derived for this one purpose.
     key = hashlib.sha256(f"surrogates {key}".encode()).hexdigest()
-    next_names = _rotate_names(given_names, key)
-    found = is_true(F.col("text").rlike(any_mention_pattern(next_names)))
-    texts = spread(keyed_texts(docs)).withColumn("has_mention", computed_once(found))
-    has_mention = F.col("has_mention")
-    touched = materialize(_split_at_mentions(texts.where(has_mention), list(next_names)))
-    mentions = materialize(_classify_mentions(touched, list(next_names)))
-    surrogates = _assign_surrogates(mentions.select(_ENTITY).distinct(), key, next_names)
-
-    written = in_format_of(*map(F.col, ("kind", "mention", "value", "surrogate")))
-    entry = F.struct("number", "kind", written.alias("surrogate"))
-    in_order = F.transform(
-        F.array_sort(F.collect_list("entry")), lambda entry: entry.dropFields("number")
+    texts = keyed_texts(docs)
+    with stash_lifetime() as keep:
+        names = materialize(declined(starter_names(docs.sparkSession) if names is None else names))
+        forms = materialize(name_forms(names))
+        touched = materialize(_split_at_mentions(spread(texts), forms))
+        mentions = materialize(_resolve_mentions(_classify_mentions(touched), forms))
+        surrogates = _assign_surrogates(mentions, names, key)
+        rewritten = keep(materialize(_rewrite(touched, mentions, surrogates)))
+    replacements = F.coalesce("replacements", F.array().cast(_REPLACEMENTS))
+    return lookup(texts, rewritten, ROW_KEY).select(
+        "doc_id",
+        F.coalesce("new_text", "text").alias("text"),
+        F.size(replacements).cast("long").alias("n_entities"),
+        replacements.alias("replacements"),
     )
-    replacements = (
-        lookup(mentions, surrogates, _ENTITY, "inner")
-        .select(*ROW_KEY, entry.alias("entry"))
-        .groupBy(ROW_KEY)
-        .agg(in_order.alias("replacements"))
+
+
+def _split_at_mentions(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """Each text that has any as its ``mentions`` and the pieces ``between`` them.
+
+    Under each gender stand the given names that a title shows to have it.
+    """
+    text, pattern = F.col("text"), F.col("pattern")
+    own_names = F.concat(name_parts(text, F.col("listed")), F.coalesce("sure", F.array()))
+    return (
+        lookup(texts, materialize(listed_names(texts, forms)), ROW_KEY)
+        .where(F.col("listed").isNotNull() | text.rlike(ANY_MENTION))
+        .withColumn("own_names", computed_once(own_names))
+        .withColumn("pattern", computed_once(mention_pattern(F.col("own_names"))))
+        .withColumn("mentions", computed_once(F.regexp_extract_all(text, pattern, 0)))
+        .where(F.size("mentions") > 0)
+        .select(
+            *ROW_KEY,
+            "mentions",
+            F.split(text, pattern).alias("between"),
+            *(titled_given_names(text, gender).alias(gender) for gender in _GENDERS),
+        )
+        .dropDuplicates(ROW_KEY)
     )
-    listed = F.coalesce("replacements", F.array().cast(_REPLACEMENTS))
-    interleaved = F.zip_with(
-        "between", listed, lambda kept, new: F.concat_ws("", kept, new["surrogate"])
+
+
+def _classify_mentions(touched: DataFrame) -> DataFrame:
+    """A row per mention, with its ``number`` within the text and the entity that it seems to be."""
+    mention, kind = F.col("mention"), F.col("kind")
+    before = F.right(F.col("between")[F.col("number")], F.lit(_CONTEXT_LENGTH))
+
+    def by_shape(shapes: dict[str, str]) -> list:
+        return [(mention.rlike(f"^(?:{shape})$"), name) for name, shape in shapes.items()]
+
+    is_assigned = before.rlike(f"""{ASSIGNMENT}["']$""")
+    kinds = [*by_shape(SHAPES), (is_assigned, "secret"), *by_shape(CONTEXT_SHAPES)]
+    genders = ((F.array_contains(gender, mention), gender) for gender in _GENDERS)
+    return materialize(
+        touched.select("*", F.posexplode("mentions").alias("number", "mention"))
+        .withColumn("kind", computed_once(first_match(kinds, otherwise="secret")))
+        .select(
+            *ROW_KEY,
+            "number",
+            "mention",
+            "kind",
+            canonical(kind, mention).alias("value"),
+            F.when(kind == "phone", F.regexp_substr(mention, F.lit(COUNTRY_CODE))).alias("country"),
+            first_match(genders).alias("gender"),
+        )
     )
-    rewritten = lookup(touched, replacements, ROW_KEY).select(
-        "doc_id", F.concat_ws("", interleaved).alias("text"), "replacements"
+
+
+def _resolve_mentions(mentions: DataFrame, forms: DataFrame) -> DataFrame:
+    """Settle which entity each mention names, from the table of names and the rest of the corpus.
+
+    A word is a given name everywhere if a title shows it to be one anywhere. A phone number without
+    a country code has the one that the corpus gives it elsewhere, of several the least.
+    """
+    kind, form = F.col("kind"), F.col("form")
+    mentions = mentions.withColumn(
+        "form",
+        F.when(kind == "phone", F.col("value"))
+        .when(kind == "surname", F.lower("mention"))
+        .when(kind == "full_name", F.substring("value", 2, 2)),
     )
-    untouched = texts.where(~has_mention).select("doc_id", "text")
-    return rewritten.unionByName(untouched, allowMissingColumns=True).select(
-        "doc_id",
-        "text",
-        F.size(listed).cast("long").alias("n_entities"),
-        listed.alias("replacements"),
+    script = first_match((form.rlike(rf"^\p{{Is{name}}}"), name) for name in _SCRIPTS_WITH_CAPITALS)
+    is_name = F.col("gender").isNotNull()
+    shown = (
+        mentions.where(form.isNotNull() & (is_name | F.col("country").isNotNull()))
+        .groupBy("form")
+        .agg(F.min("gender").alias("gender"), F.min("country").alias("country"))
+        .withColumns({"kind": F.when(is_name, "given_name"), "value": form, "script": script})
+    )
+    known = forms.unionByName(shown.join(forms, "form", "left_anti"), allowMissingColumns=True)
+    known = materialize(known.select("form", F.struct(*known.columns).alias("known")))
+    is_listed = (kind == "surname") & F.col("known").isNotNull()
+    return lookup(mentions, known, ["form"]).select(
+        *ROW_KEY,
+        "number",
+        "mention",
+        *(
+            F.when(is_listed, F.col("known")[name]).otherwise(F.col(name)).alias(name)
+            for name in ("kind", "value")
+        ),
+        F.coalesce("country", "known.country", F.lit("")).alias("country"),
+        "known.script",
+        "known.gender",
+        F.zeroifnull("known.case").alias("case"),
     )
 
 
-def _rotate_names(given_names: Mapping[Hashable, Sequence[str]], key: str) -> dict[str, str]:
-    """Map each given name to the next of its list in a keyed order: one to one, never to itself."""
-    rotation = {}
-    for names in given_names.values():
-        ring = sorted(
-            set(names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")
-        )
-        if len(ring) < 2 or not rotation.keys().isdisjoint(ring):
-            raise ValueError(
-                "each list of given names needs two names, and none may be in two lists"
-            )
-        rotation.update(zip(ring, ring[1:] + ring[:1]))
-    if not rotation:
-        raise ValueError("at least one list of given names is needed")
-    return rotation
-
-
-def _split_at_mentions(texts: DataFrame, given_names: list[str]) -> DataFrame:
-    """Each text as its ``mentions`` and the pieces ``between`` them."""
-    full_names = F.regexp_extract_all("text", F.lit(full_name_pattern(given_names)), 0)
-    parts = F.regexp_extract_all(F.concat_ws(" ", full_names), F.lit("[^. ]{2,}"), 0)
-    spellings = F.transform(
-        F.array_except(parts, F.lit(TITLES)), lambda name: F.array(name, F.upper(name))
+def _assign_surrogates(mentions: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """Give each entity the ``forms`` of a surrogate that no other has, one per grammatical case."""
+    entities = materialize(
+        mentions.groupBy(_ENTITY).agg(*(F.min(name).alias(name) for name in ("script", "gender")))
     )
-    # In falling order, a double-barrelled name is tried before its first half.
-    own = F.sort_array(F.flatten(spellings), asc=False)
-    head, tail = entity_pattern(given_names)
-    pattern = F.concat(F.concat_ws("|", F.lit(head), own), F.lit(tail))
-    return texts.withColumn("pattern", computed_once(pattern)).select(
-        *ROW_KEY,
-        F.regexp_extract_all("text", F.col("pattern"), 0).alias("mentions"),
-        F.split("text", F.col("pattern")).alias("between"),
+    rings = materialize(_rings(names, entities, key))
+    seats = rings.select(*NAME_CLASS, F.col("seat").alias("new_seat"), "forms")
+    traded = materialize(
+        lookup(rings.where("is_used AND new_seat != seat").drop("forms"), seats, seats.columns[:-1])
+        .withColumn("country", F.lit(""))
+        .select(*_ENTITY, "forms")
     )
+    pending = _with_models(entities.join(traded, _ENTITY, "left_anti"), rings, key)
+    taken = entities.select("kind", "value").union(traded.select("kind", F.col("forms")[0]))
+    drawn = _draw_until_distinct(materialize(pending), taken.toDF("kind", "surrogate"), key)
+    forms = F.array("surrogate").alias("forms")
+    return union_all([traded, *(winners.select(*_ENTITY, forms) for winners in drawn)])
+
 
+def _rings(names: DataFrame, entities: DataFrame, key: str) -> DataFrame:
+    """Seat the names of each class in a keyed ring, those that the corpus uses first.
 
-def _classify_mentions(touched: DataFrame, given_names: list[str]) -> DataFrame:
-    """A row per mention, with its ``number`` within the text and the entity that it names."""
-    mention = F.col("mention")
-    kind = F.when(F.lower(mention).isin([name.lower() for name in given_names]), "given_name")
-    for name, shape in (SHAPES | CONTEXT_SHAPES).items():
-        kind = kind.when(mention.rlike(f"^(?:{shape})$"), name)
+    Each moves on by as many seats as are used, and so lands on an unused name if one is left.
+    """
+    used = entities.select("kind", "value", F.lit(True).alias("is_used"))
+    ring = Window.partitionBy(NAME_CLASS)
+    order = ring.orderBy(F.desc("is_used"), keyed_seed(key, F.col("value")))
+    steps = F.least(F.count("is_used").over(ring), F.col("seats") - 1)
     return (
-        touched.select(*ROW_KEY, F.posexplode("mentions").alias("number", "mention"))
-        .distinct()
-        .withColumn("kind", kind.otherwise("secret"))
-        .withColumn("value", canonical(F.col("kind"), mention))
+        names.join(used, ["kind", "value"], "left")
+        .withColumns({"seat": F.row_number().over(order) - 1, "seats": F.count("*").over(ring)})
+        .withColumn("new_seat", (F.col("seat") + steps) % F.col("seats"))
     )
 
 
-def _assign_surrogates(entities: DataFrame, key: str, next_names: dict[str, str]) -> DataFrame:
-    """Give each entity a ``surrogate`` that no other has."""
-    kind, value = F.col("kind"), F.col("value")
-    entities = materialize(entities)
-    rotation = F.map_from_arrays(
-        F.lit([name.lower() for name in next_names]), F.lit(list(next_names.values()))
-    )
-    assigned = [entities.where(kind == "given_name").withColumn("surrogate", rotation[value])]
-    real = entities.withColumn("surrogate", value)
-    pending = entities.where(kind != "given_name")
+def _with_models(entities: DataFrame, rings: DataFrame, key: str) -> DataFrame:
+    """Add ``model``: for an entity with a gender, a listed given name of its script and gender."""
+    given = rings.where((F.col("kind") == "given_name") & F.col("gender").isNotNull())
+    sizes = given.select("script", "gender", "seats").distinct()
+    models = given.select("script", "gender", "seat", F.col("value").alias("model"))
+    seat = F.pmod(F.xxhash64(keyed_seed(key, F.col("value"))), F.col("seats"))
+    seated = lookup(entities, sizes, ["script", "gender"]).withColumn("seat", seat)
+    return lookup(seated, models, ["script", "gender", "seat"]).select(*_ENTITY, "model")
+
+
+def _draw_until_distinct(pending: DataFrame, taken: DataFrame, key: str) -> list[DataFrame]:
+    """For each attempt, the entities that drew a ``surrogate`` which is theirs alone."""
+    kind, value, surrogate = F.col("kind"), F.col("value"), F.col("surrogate")
+    # One row per character comes back, so Unicode bounds them.
+    characters = pending.select(F.explode(F.split(value, ""))).distinct()
+    alphabet = [character for (character,) in characters.collect()]
+    assigned = []
     for attempt in range(_MAX_ATTEMPTS):
         if pending.isEmpty():
-            return union_all(assigned)
-        draw = draw_surrogate(kind, value, F.col("seed"), attempt)
+            return assigned
+        seed = keyed_seed(key, *map(F.col, _ENTITY), F.lit(attempt))
+        draw = draw_surrogate(kind, value, F.col("model"), F.col("seed"), attempt, alphabet)
         winners = materialize(
-            pending.withColumn("seed", computed_once(keyed_seed(key, kind, value, F.lit(attempt))))
+            pending.withColumn("seed", computed_once(seed))
             .withColumn("draw", computed_once(draw))
             .withColumn("surrogate", computed_once(with_check_digits(kind, value, F.col("draw"))))
-            .join(union_all([real, *assigned]).drop("value"), ["kind", "surrogate"], "left_anti")
-            .groupBy("kind", "surrogate")
-            .agg(F.min(value).alias("value"))
+            .where(~reveals(kind, value, surrogate))
+            .join(taken, taken.columns, "left_anti")
+            .groupBy(taken.columns)
+            .agg(F.min(F.struct("value", "country")).alias("winner"))
+            .select(*taken.columns, "winner.*")
         )
         assigned.append(winners)
+        taken = taken.union(winners.select(taken.columns))
         pending = materialize(pending.join(winners, _ENTITY, "left_anti"))
     raise StaffLedgerError("some kind of entity has too few values left for distinct surrogates")
+
+
+def _rewrite(touched: DataFrame, mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
+    """For each text with a mention, its ``new_text`` and its ``replacements``."""
+    surrogate = F.coalesce(F.get("forms", "case"), F.col("forms")[0])
+    written = in_format_of(*map(F.col, ("kind", "mention", "value")), surrogate)
+    entry = F.struct("number", "kind", written.alias("surrogate"))
+    in_order = F.transform(
+        F.sort_array(F.collect_list("entry")), lambda entry: entry.dropFields("number")
+    )
+    replacements = (
+        lookup(mentions, surrogates, _ENTITY, "inner")
+        .select(*ROW_KEY, entry.alias("entry"))
+        .groupBy(ROW_KEY)
+        .agg(in_order.alias("replacements"))
+    )
+    interleaved = F.zip_with(
+        "between", "replacements", lambda kept, new: F.concat_ws("", kept, new["surrogate"])
+    )
+    return lookup(touched, replacements, ROW_KEY, "inner").select(
+        *ROW_KEY, F.concat_ws("", interleaved).alias("new_text"), "replacements"
+    )

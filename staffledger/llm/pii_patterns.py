@@ -1,55 +1,85 @@
-"""What counts as personal data: patterns in Java's syntax, and given names by script and gender."""
+"""What counts as personal data, as patterns in Java's syntax.
+
+No pattern lists names. Those that involve them are put together for each text, from the names that
+a join or an earlier pattern has found in it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from itertools import chain
 from string import ascii_lowercase
 
-# Common given names that are not ordinary words as well. A surrogate comes from the same list.
-GIVEN_NAMES = {
-    ("Latin", "female"): """
-        Alice Amanda Anna Barbara Camille Carmen Catherine Claire Elena Elizabeth Emily Emma Fatima
-        Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Margaret Maria Marie
-        Mary Monika Nancy Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan
-    """.split(),
-    ("Latin", "male"): """
-        Ahmed Andreas Andrew Anthony Antonio Carlos Charles Christopher Daniel David Diego Edward
-        François George Hans Henry Jacques James Javier John Joseph José Juan Klaus Luis Matthew
-        Michael Miguel Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William
-    """.split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
-    ("Greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία".split(),
-    ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος".split(),
-}
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The commonest Chinese and Korean surnames. Each is one sign, joined to the given name after it.
 CHINESE_SURNAMES = "王李张刘陈杨黄赵吴周徐孙朱胡郭何林罗郑梁"
+KOREAN_SURNAMES = "김이박최정강조윤장임한오서신권황안송류홍"
 
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra Г-н Г-жа".split()
-# What people say before their own name, and the words that end the name of a street.
+# Forms of address, by the gender that they tell.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Signora Г-жа السيدة श्रीमती".split(),
+    "male": "Mr Sir Herr Monsieur Señor Signor Г-н السيد श्री".split(),
+    None: "Dr Prof".split(),
+}
+ALL_TITLES = list(chain.from_iterable(TITLES.values()))
+# What people say before their own name, the particles of surnames, and the words for a street.
 _INTRODUCTIONS = "my name is|mein name ist|ich heiße|je m'appelle|me llamo|меня зовут"
+_PARTICLES = "van|von|de|del|della|der|den|da|di|dos|la|bin"
 _STREET_WORDS = "Street|Road|Avenue|Lane|Drive|Boulevard|Square|St|Rd|Ave|Blvd"
-# Chinese and Japanese set no spaces, so their signs may touch an entity.
-_WORD_CHARACTER = r"[\p{Ll}\p{Lu}\p{N}_]"
+# What case and gender add to the stem of a Russian or Greek surname or patronymic.
+SURNAME_INFLECTION = (
+    "(?iu:(?<=.[оеё]в|..ин)(?:ыми|ым|ых|ой|а|у|е|ы)"
+    "|(?<=.[сц]к)(?:ого|ому|ими|ий|ая|ой|ую|им|ом|ие|их)"
+    "|(?<=[ое]вич)(?:ем|а|у|е)|(?<=[ое]вн)(?:ой|а|у|е|ы)"
+    r"|(?<=\p{IsGreek}{3})(?:ος|ου|ης|ας|ο|η|α))"
+)
+
+# Thai, Chinese, Japanese and Korean signs may touch an entity, as they need no space after a word.
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_&&[^\x{0E00}-\x{0E7F}\x{3040}-\x{D7FF}]]"
 _START, _END = f"(?<!{_WORD_CHARACTER})", f"(?!{_WORD_CHARACTER})"
 # No entity starts at or within a plain lower-case word. Tested first, this dismisses most places.
 _NOT_PLAIN = f"(?<![{ascii_lowercase}])(?![{ascii_lowercase}]{{0,31}}+[,.]? )"
-_DOMAIN = r"(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+_DOMAIN = r"(?:[\p{L}\p{M}\d-]{1,63}\.){1,8}(?:[A-Za-z]{2,24}|[\p{L}\p{M}]{2,24})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _HEXTETS = f"{_HEXTET}(?::{_HEXTET}){{0,5}}"
-_SURNAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
-_CHINESE_NAME = rf"[{CHINESE_SURNAMES}]\p{{IsHan}}{{0,2}}?"
 
-SECRET_PREFIX = "(?:AKIA|gh[opsu]_|[sp]k[-_](?:live_|test_)?|xox[abp]-)"
+_CAPITALISED = r"\p{Lu}[\p{Ll}\p{M}]{1,30}"
+_IN_CAPITALS = r"\p{Lu}[\p{Lu}'’-]*\p{Lu}"
+_SURNAME = rf"(?:\p{{Lu}}['’])?{_CAPITALISED}(?:-?{_CAPITALISED})?"
+# A word in one of the scripts from Hebrew to Sinhala, which have spaces but no capitals.
+_CASELESS_WORD = r"[\x{0590}-\x{0DFF}&&[\p{L}\p{M}]]{2,30}+"
+_NAME_PART = f"{_SURNAME}|{_IN_CAPITALS}|{_CASELESS_WORD}"
+_CHINESE_SURNAME, _KOREAN_SURNAME = f"[{CHINESE_SURNAMES}]", rf"(?<!\p{{L}})[{KOREAN_SURNAMES}]"
+_ONE_SIGN_SURNAME = f"(?:{_CHINESE_SURNAME}|{_KOREAN_SURNAME})"
+_HONOURED_NAME = (
+    rf"{_CHINESE_SURNAME}\p{{IsHan}}{{0,2}}?(?=先生|女士|小姐)"
+    rf"|{_KOREAN_SURNAME}\p{{IsHangul}}{{2}}(?= ?씨)"
+)
+_AT_A_SIGN = r"(?=[\x{3400}-\x{D7FF}])"
+
+# Whatever is worth looking up in a table of names.
+NAME_CANDIDATE = (
+    rf"(?![ {ascii_lowercase}])(?:\p{{Lu}}[\p{{L}}\p{{M}}]{{1,30}}+|{_CASELESS_WORD}"
+    rf"|{_AT_A_SIGN}(?<={_ONE_SIGN_SURNAME})\p{{Lo}}{{2}})"
+)
+
+SECRET_PREFIX = "(?:AKIA|gh[opsu]_|[sp]k[-_](?:live_|test_|proj[-_])?|xox[abp]-)"
+COUNTRY_CODE = r"\+(?:[17]|\d\d)"
 # A country code, or the 0 that stands for it at home. North American numbers have no such 0.
-DIALLING_PREFIX = r"(?:\+(?:[17]|\d\d)|0(?!\d\d[ .-]\d{3}[ .-]\d{4}$))"
+DIALLING_PREFIX = rf"(?:{COUNTRY_CODE}|0(?!\d\d[ .-]\d{{3}}[ .-]\d{{4}}$))"
 
 # The entities that their own shape gives away, in the order in which they are tried.
 SHAPES = {
     "email": rf"{_WORD_CHARACTER}[{_WORD_CHARACTER}.%+-]{{0,63}}+@{_DOMAIN}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEXTET}(?::{_HEXTET}){{7}}|(?=[0-9A-Fa-f]{{0,3}}\d){_HEXTETS}::{_HEXTETS}",
-    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+    # Only the bank's group may be without a digit, which keeps a following word out.
+    "iban": (
+        r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}"
+        r"(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?"
+    ),
     "card": r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|(?<!\d\.)\d{14,19}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
@@ -57,47 +87,78 @@ SHAPES = {
         r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
         r"|0[1-9](?:\d{0,3}[ -]\d{3,4}[ -]\d{4}|(?:[ .]\d\d){4})"
     ),
-    "secret": rf"[0-9A-Fa-f]{{32,}}+|{SECRET_PREFIX}[A-Za-z0-9-]{{16,}}+",
+    "secret": (
+        rf"[0-9A-Fa-f]{{32,}}+|{SECRET_PREFIX}(?=[\w-]{{0,63}}\d|[A-Za-z-]{{16}})[\w-]{{16,}}+"
+    ),
 }
 # The shapes of the entities that are found by their context.
 CONTEXT_SHAPES = {
-    "surname": rf"{_SURNAME}|\p{{Lu}}[\p{{Lu}}'’-]+",
-    "chinese_name": _CHINESE_NAME,
+    "surname": _NAME_PART,
+    "full_name": rf"{_ONE_SIGN_SURNAME}\p{{Lo}}{{0,2}}",
     "street": r"[1-9]\d{0,4}(?: \p{Lu}\p{Ll}{1,30}){1,3}",
 }
 
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|key)["']? ?[=:] ?"""
-_QUOTED_SECRET = rf"""(?<=["'])(?<={_ASSIGNMENT}["'])[^\s"']{{8,}}+(?=["'])"""
+ASSIGNMENT = r"""(?i:password|passwd|secret|token|key)["']? ?[=:] ?"""
+_QUOTED_SECRET = rf"""(?<=["'])(?<={ASSIGNMENT}["'])[^\s"']{{8,}}+(?=["'])"""
 # Without quotes, only a digit tells a secret from the name of a variable.
-_BARE_SECRET = rf"(?=[A-Za-z_+/-]{{0,63}}+\d)(?<={_ASSIGNMENT})[\w+/-]{{8,}}+(?![(\[]|\.\w)"
+_BARE_SECRET = rf"(?=[A-Za-z_+/-]{{0,63}}+\d)(?<={ASSIGNMENT})[\w+/-]{{8,}}+(?![(\[]|\.\w)"
 _STREET = f"{CONTEXT_SHAPES['street']}(?= (?:{_STREET_WORDS}){_END})"
-_HONOURED_NAME = f"{_CHINESE_NAME}(?=先生|女士|小姐)"
-
-
-def _any_of(words: Iterable[str]) -> str:
-    return rf"(?=\p{{Lu}})(?:{'|'.join(rf'\Q{word}\E' for word in words)})"
-
-
-def _full_name(given_names: Iterable[str]) -> str:
-    """An unlisted word after a title or an introduction may be a given name, so two are taken."""
-    title, given, initial = rf"{_any_of(TITLES)}\.? ", f"{_any_of(given_names)} ", r"(?:\p{Lu}\. )?"
-    introduced = rf"(?:(?:{title}){{1,3}}+|(?=\p{{Lu}})(?<=\p{{L}} )(?<=(?iu:{_INTRODUCTIONS}) ))"
-    unlisted = f"{introduced}(?!{given})(?:{_SURNAME} (?!{title}))?"
-    return f"(?:(?:{given}){{1,4}}+|{unlisted}){initial}{_SURNAME}"
-
-
-def full_name_pattern(given_names: Iterable[str]) -> str:
-    """Matches a name that a title, a listed given name or an introduction gives away."""
-    return f"{_NOT_PLAIN}{_START}{_full_name(given_names)}{_END}"
-
-
-def entity_pattern(given_names: Iterable[str]) -> tuple[str, str]:
-    """The pattern of all entities but surnames, in two halves between which those may be listed."""
-    by_context = [_QUOTED_SECRET, _BARE_SECRET, _STREET]
-    alternatives = "|".join([*SHAPES.values(), *by_context, _any_of(given_names)])
-    return f"{_NOT_PLAIN}(?:{_START}(?:{alternatives}", f"){_END}|{_HONOURED_NAME})"
-
-
-def any_mention_pattern(given_names: Iterable[str]) -> str:
-    """Matches somewhere in a text exactly if it holds an entity or a surname."""
-    return f"|{_full_name(given_names)}".join(entity_pattern(given_names))
+_NO_NAME = "|".join([_QUOTED_SECRET, *SHAPES.values(), _BARE_SECRET, _STREET])
+
+# Marks the places in a pattern at which a text's own names are put in.
+_LISTED, _OWN = "<listed>", "<own>"
+_NOTHING = "(?!)"
+_TITLE = rf"(?:{'|'.join(ALL_TITLES)})\.? "
+_INTRODUCED = rf"(?:(?:{_TITLE}){{1,3}}+|(?=\p{{Lu}})(?<=\p{{L}} )(?<=(?iu:{_INTRODUCTIONS}) ))"
+_FURTHER_NAME = (
+    rf"(?:\p{{Lu}}\. ){{0,2}}(?:(?:{_PARTICLES}) |[ae]l-){{0,2}}"
+    f"(?!{_TITLE}|(?:{_STREET_WORDS}){_END}){_SURNAME}"
+)
+_FULL_NAME = (
+    # One or two more names after listed ones, a title or an introduction.
+    f"(?:{_INTRODUCED}(?:{_LISTED}[ -]){{0,4}}|(?:{_CAPITALISED}-)?(?:{_LISTED}[ -]){{1,4}})"
+    f"{_FURTHER_NAME}(?: {_FURTHER_NAME})?"
+    rf"|{_LISTED}(?<=\p{{Lu}}) {_IN_CAPITALS}"
+    # Without capitals: the word after a title, or an Arabic name of origin after a listed name.
+    rf"|{_TITLE}{_CASELESS_WORD}|{_LISTED} ال\p{{Lo}}{{2,20}}ي"
+)
+
+
+def _anywhere(spaced: str, joined: str) -> str:
+    """Matches ``spaced`` as whole words, and ``joined`` within a run of Chinese or Korean."""
+    return f"{_NOT_PLAIN}(?:{_START}(?:{spaced}){_END}|{_AT_A_SIGN}(?:{joined}))"
+
+
+# Matches somewhere in a text exactly if it holds a mention that needs no table of names.
+ANY_MENTION = _anywhere(f"{_NO_NAME}|{_FULL_NAME}".replace(_LISTED, _NOTHING), _HONOURED_NAME)
+
+
+def name_parts(text: Column, listed: Column) -> Column:
+    """The words of the names that a title, an introduction or a ``listed`` name gives away."""
+    pattern = _anywhere(_FULL_NAME, f"{_HONOURED_NAME}|{_ONE_SIGN_SURNAME}{_LISTED}")
+    full_names = F.regexp_extract_all(text, _with_names(pattern, _LISTED, listed), 0)
+    part = F.lit(rf"{_NAME_PART}|{_AT_A_SIGN}\p{{Lo}}{{2,}}")
+    parts = F.regexp_extract_all(F.concat_ws(" ", full_names), part, 0)
+    return F.array_except(parts, F.split(F.lit(" ".join(ALL_TITLES)), " "))
+
+
+def titled_given_names(text: Column, gender: str) -> Column:
+    """The words that stand between a title of that ``gender`` and a further name."""
+    title = rf"{_NOT_PLAIN}{_START}(?:{'|'.join(TITLES[gender])})\.? (?:{_TITLE})?+"
+    return F.regexp_extract_all(text, F.lit(f"{title}({_CAPITALISED}) {_FURTHER_NAME}"), 1)
+
+
+def mention_pattern(own_names: Column) -> Column:
+    """Matches each mention in a text that has these names, inflected and in capitals too."""
+    ending = f"{SURNAME_INFLECTION}$"
+    stems = F.transform(own_names, lambda name: F.regexp_replace(name, ending, ""))
+    spellings = F.flatten(F.transform(stems, lambda stem: F.array(stem, F.upper(stem))))
+    pattern = _anywhere(f"{_NO_NAME}|{_OWN}{SURNAME_INFLECTION}?", f"{_HONOURED_NAME}|{_OWN}")
+    return _with_names(pattern, _OWN, spellings)
+
+
+def _with_names(pattern: str, mark: str, names: Column) -> Column:
+    """In falling order, a double-barrelled name is tried before its first half."""
+    quoted = F.concat_ws(r"\E|\Q", F.sort_array(F.array_distinct(names), asc=False))
+    choice = F.when(quoted == "", _NOTHING).otherwise(F.format_string(r"(?:\Q%s\E)", quoted))
+    return F.replace(F.lit(pattern), F.lit(mark), choice)

@@ -5,41 +5,47 @@ An entity is a ``kind`` and a canonical ``value``, which all spellings of it sha
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staffledger.functions.conditions import first_match
-from staffledger.llm.pii_patterns import CHINESE_SURNAMES, DIALLING_PREFIX, SECRET_PREFIX
+from staffledger.llm.alphabets import pools_for
+from staffledger.llm.execution import with_value
+from staffledger.llm.pii_patterns import DIALLING_PREFIX, SECRET_PREFIX, SURNAME_INFLECTION
 
 # From this attempt on, a format is taken to have run out of values, and surrogates grow beyond it.
 WIDEN_FROM_ATTEMPT = 6
 
 _DIGIT_KINDS = ("phone", "card", "ssn")
-# Each character is replaced from the pool of the first class that it belongs to, or else stays.
-_POOLS = {
-    "[0-9]": "0123456789",
-    "[aeiouà-æè-ïò-öø-ü]": "aeiou",
-    r"\p{IsLatin}": "bcdfghklmnprstvz",
-    "[аеёиоуыэюя]": "аеиоу",
-    r"\p{IsCyrillic}": "бвгдзклмнпрст",
-    "[αάεέηήιίοόυύωώ]": "αεηιο",
-    r"\p{IsGreek}": "βγδκλμνπρτ",
-    r"\p{IsHan}": CHINESE_SURNAMES,
-}
+_NAME_KINDS = ("given_name", "surname", "full_name")
 _HEX_LETTERS = "abcdef"
+_HEXADECIMAL = "^(?:[0-9a-f:]+|[0-9A-F:]+)$"
+_LETTER_OR_DIGIT = r"[\p{L}\p{M}\p{N}]"
+# In a secret of this shape, hyphens and underscores are format. In any other, symbols are content.
+_GROUPED = f"^{_LETTER_OR_DIGIT}++(?:[-_]{_LETTER_OR_DIGIT}++)*+$"
 # The start and the end of a value that say what sort of thing it is rather than whose, and so stay.
-_KEPT_STARTS = {"card": r"^\d", "iban": "^..", "secret": f"(?i)^{SECRET_PREFIX}(?=.{{16}})"}
+_KEPT_STARTS = {"card": r"^\d", "iban": "^..", "secret": f"^{SECRET_PREFIX}(?=.{{16}})"}
 _KEPT_ENDS = {
-    "email": r"\.[a-z]+$",
-    "surname": "(?<=..)(?:ov|ova|ová|ski|ska|son|dóttir|[ое]ва?|ина?|ский|ская|ος|ου|ης|ας)$",
+    "email": r"\.[^.]+$",
+    "surname": "(?<=..)(?:ov|ova|ová|ski|ska|son|dóttir|[оеё]в(?:ич|н)?|ин|[сц]к|յան)$",
 }
+# Pools are numbered by characters from here on, so that one ``translate`` finds those of a value.
+_FIRST_POOL = 0x100
 
 
 def canonical(kind: Column, mention: Column) -> Column:
-    """A mention without its case, and for numbers without separators and dialling prefix."""
+    """What all spellings of an entity share.
+
+    A number loses its separators and dialling prefix, and a surname its inflection. Case counts
+    only in a secret that is not hexadecimal.
+    """
     return (
         F.when(kind == "phone", F.regexp_replace(mention, rf"^{DIALLING_PREFIX}|\D", ""))
         .when(kind.isin(*_DIGIT_KINDS, "iban"), F.lower(F.translate(mention, " -", "")))
+        .when(kind == "surname", F.lower(F.regexp_replace(mention, f"{SURNAME_INFLECTION}$", "")))
+        .when(_has_own_case(kind, mention), mention)
         .otherwise(F.lower(mention))
     )
 
@@ -50,25 +56,46 @@ def keyed_seed(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat(F.lit(key), inner), 256)
 
 
-def draw_surrogate(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
-    """A canonical value of the same kind, script and format as ``value``, chosen by ``seed``."""
+def draw_surrogate(
+    kind: Column, value: Column, model: Column, seed: Column, attempt: int, alphabet: Iterable[str]
+) -> Column:
+    """A canonical value of the same kind, script and format as ``value``, chosen by ``seed``.
+
+    ``alphabet`` holds all characters of the values. A name that should show a gender has a listed
+    name as its ``model``, which is taken as it is at first and later gets a drawn second half.
+    """
     start, end = _kept_part(kind, value, _KEPT_STARTS), _kept_part(kind, value, _KEPT_ENDS)
-    own = value.substr(F.length(start) + 1, F.length(value) - F.length(start) - F.length(end))
     growth = max(attempt - WIDEN_FROM_ATTEMPT + 1, 0)
-    filler = F.when(kind.isin("surname", "chinese_name"), own).otherwise("0")
-    widened = F.concat(F.right(F.repeat(filler, growth), F.lit(growth)), own)
-    is_hex = kind.isin("secret", "ipv6") & value.rlike("^[0-9a-f:]+$")
-    redrawn = F.when(is_hex, _redraw(widened, seed, {"[a-f]": _HEX_LETTERS, **_POOLS})).otherwise(
-        _redraw(widened, seed, _POOLS)
-    )
-    drawn = F.concat(start, redrawn, end)
-    return (
-        F.when(kind == "ipv4", _draw_ipv4(value, seed, any_width=growth > 0))
-        .when(kind == "street", F.regexp_replace(drawn, "^0", "1"))
-        .otherwise(drawn)
+
+    def widened(own: Column) -> Column:
+        filler = F.when(kind.isin(*_NAME_KINDS), own).otherwise("0")
+        return F.concat(F.left(F.repeat(filler, growth), F.lit(growth)), own)
+
+    def finished(drawn: Column) -> Column:
+        second_half = F.when(F.lit(attempt > 0), drawn)
+        return (
+            F.when(kind == "street", F.regexp_replace(drawn, "^0", "1"))
+            .when(model.isNull(), drawn)
+            .when(kind == "given_name", F.concat_ws("-", model, second_half))
+            .otherwise(F.concat(F.left(drawn, F.lit(1 + growth)), model))
+        )
+
+    is_hex = kind.isin("secret", "ipv6") & value.rlike(_HEXADECIMAL)
+    keeps_symbols = (kind != "secret") | value.rlike(_GROUPED)
+    own = with_value(_own_part(kind, value), widened)
+    redrawn = _redraw(own, seed, pools_for({"0", *alphabet}), is_hex, keeps_symbols)
+    return F.when(kind == "ipv4", _draw_ipv4(value, seed, any_width=growth > 0)).otherwise(
+        with_value(F.concat(start, redrawn, end), finished)
     )
 
 
+def reveals(kind: Column, value: Column, surrogate: Column) -> Column:
+    """Whether a surrogate still holds the real value, or an email's real mailbox, in any case."""
+    mailboxes = (F.substring_index(address, "@", 1) for address in (value, surrogate))
+    holds_value = F.contains(F.lower(surrogate), F.lower(_own_part(kind, value)))
+    return holds_value | ((kind == "email") & F.equal_null(*mailboxes))
+
+
 def with_check_digits(kind: Column, value: Column, surrogate: Column) -> Column:
     """Mend a card's or an IBAN's check digits, so that it is valid exactly if the real one is."""
     body = F.left(surrogate, F.length(surrogate) - 1)
@@ -84,7 +111,7 @@ def with_check_digits(kind: Column, value: Column, surrogate: Column) -> Column:
 
 
 def in_format_of(kind: Column, mention: Column, value: Column, surrogate: Column) -> Column:
-    """Write a surrogate with the separators, country code and case of the mention of ``value``."""
+    """Write a surrogate with the separators, prefix, inflection and case of a mention."""
 
     def fill(character: Column, index: Column) -> Column:
         from_end = F.regexp_count(F.substr(mention, index + 1), F.lit("[0-9A-Z]"))
@@ -98,9 +125,21 @@ def in_format_of(kind: Column, mention: Column, value: Column, surrogate: Column
         model = F.coalesce(old, F.right(mention, F.lit(1)))
         return F.when(model != F.lower(model), F.upper(new)).otherwise(new)
 
+    inflection = F.when(kind == "surname", F.regexp_extract(mention, f"{SURNAME_INFLECTION}$", 0))
+    inflected = F.concat_ws("", surrogate, inflection)
     laid_out = F.transform(_characters(mention), fill)
-    recased = F.zip_with(_characters(surrogate), _characters(mention), recase)
-    return F.concat_ws("", F.when(kind.isin(*_DIGIT_KINDS, "iban"), laid_out).otherwise(recased))
+    recased = F.zip_with(_characters(inflected), _characters(mention), recase)
+    capitalised = F.replace(F.initcap(F.translate(surrogate, "-", " ")), F.lit(" "), F.lit("-"))
+    return (
+        F.when(kind.isin(*_DIGIT_KINDS, "iban"), F.concat_ws("", laid_out))
+        .when(_has_own_case(kind, mention), surrogate)
+        .when((kind == "given_name") & (mention != F.upper(mention)), capitalised)
+        .otherwise(F.concat_ws("", recased))
+    )
+
+
+def _has_own_case(kind: Column, mention: Column) -> Column:
+    return (kind == "secret") & ~mention.rlike(_HEXADECIMAL)
 
 
 def _characters(text: Column) -> Column:
@@ -114,17 +153,38 @@ def _kept_part(kind: Column, value: Column, patterns: dict[str, str]) -> Column:
     return F.coalesce(*parts, F.lit(""))
 
 
-def _redraw(text: Column, seed: Column, pools: dict[str, str]) -> Column:
-    """Replace each character by a random one of its class."""
+def _own_part(kind: Column, value: Column) -> Column:
+    start, end = (F.length(_kept_part(kind, value, kept)) for kept in (_KEPT_STARTS, _KEPT_ENDS))
+    return value.substr(start + 1, F.length(value) - start - end)
+
+
+def _redraw(
+    text: Column, seed: Column, pools: dict[str, str], is_hex: Column, keeps_symbols: Column
+) -> Column:
+    """Replace each character by a random one of its pool."""
+    numbers = {pool: chr(_FIRST_POOL + number) for number, pool in enumerate(pools)}
+    numbered = json.dumps({number: pool for pool, number in numbers.items()})
+    pool_of_number = F.from_json(F.lit(numbered), "map<string, string>")
+    numbering = "".join(numbers[pool] * len(members) for pool, members in pools.items())
 
-    def redraw(character: Column, index: Column) -> Column:
-        def pick(pool: str) -> Column:
-            return F.lit(pool).substr(_below(len(pool), seed, index) + 1, F.lit(1))
+    def redraw_all(given: Column) -> Column:
+        def redraw(pair: Column, index: Column) -> Column:
+            character = pair["0"]
+            pool = (
+                F.when(given["keeps_symbols"] & ~character.rlike(_LETTER_OR_DIGIT), character)
+                .when(given["is_hex"] & character.between("a", "f"), _HEX_LETTERS)
+                .otherwise(pool_of_number[pair["1"]])
+            )
+            return with_value(
+                pool, lambda own: own.substr(_below(F.length(own), seed, index) + 1, F.lit(1))
+            )
 
-        picks = ((character.rlike(members), pick(pool)) for members, pool in pools.items())
-        return first_match(picks, otherwise=character)
+        pool_numbers = F.translate(given["text"], "".join(pools.values()), numbering)
+        pairs = F.arrays_zip(_characters(given["text"]), _characters(pool_numbers))
+        return F.concat_ws("", F.transform(pairs, redraw))
 
-    return F.concat_ws("", F.transform(_characters(text), redraw))
+    flags = is_hex.alias("is_hex"), keeps_symbols.alias("keeps_symbols")
+    return with_value(F.struct(text.alias("text"), *flags), redraw_all)
 
 
 def _draw_ipv4(address: Column, seed: Column, any_width: bool) -> Column:
@@ -142,7 +202,7 @@ def _draw_ipv4(address: Column, seed: Column, any_width: bool) -> Column:
     return F.concat_ws(".", F.transform(F.split(address, r"\."), redraw).cast("array<string>"))
 
 
-def _below(bound: int, seed: Column, index: Column) -> Column:
+def _below(bound: Column | int, seed: Column, index: Column) -> Column:
     return F.pmod(F.xxhash64(seed, index), F.lit(bound)).cast("int")
 
 

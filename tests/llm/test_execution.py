@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from staffledger.llm.__main__ import main
@@ -39,3 +40,9 @@ def test_the_command_line_writes_a_whole_result(spark, small_dir, tmp_path):
     main(["token_counts", "--data", small_dir, "--output", str(tmp_path / "counts")])
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     assert spark.read.parquet(str(tmp_path / "counts")).count() == documents.count()
+
+
+def test_the_command_line_makes_no_surrogates_without_a_secret(spark, small_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["pii_surrogates", "--data", small_dir])
+    assert "surrogateSecret" in capsys.readouterr().err
