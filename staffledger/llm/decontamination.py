@@ -1,10 +1,10 @@
 """Finding benchmark questions in a corpus, even re-parameterised, in Spark's own functions only.
 
-1. A text becomes a *template*: its lower-cased words, with a typed placeholder for each number,
-   name, unit and gendered pronoun. "Ann ran 5 km" and "Bo Li ran twenty-one miles" have the same
-   template.
-2. The windows of every document's template are hash-joined with those of the benchmark.
-3. A match only says where an item may lie. There the two templates are compared token by token.
+1. A text is read twice: as a template, with placeholders for its numbers, names and units, and
+   literally, word by word. The second finds a copy whatever its case makes of the names in it.
+2. The windows of every document's readings are hash-joined with those of the benchmark. Short items
+   have narrower windows, and documents are cut into those of every width in use.
+3. A match only says where an item may lie. There the two readings are compared token by token.
 4. The runs of equal tokens form an alignment, also across added or dropped words. It is a leak if
    it is long enough and its slots are consistent, that is, if it could come from filling the item's
    template with other values.
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffledger.functions.conditions import first_match, is_true
 from staffledger.llm.execution import (
     ROW_KEY,
     by_row_key,
@@ -23,58 +24,20 @@ from staffledger.llm.execution import (
     materialize,
     spread,
 )
-from staffledger.operators.skew import lookup
+from staffledger.llm.templates import NAME, NUMBER, UNIT, WORD, as_templates, as_words
+from staffledger.operators.skew import lookup, union_all
+from staffledger.session import stash_lifetime
 
 WINDOW_TOKENS = 6
 LEAK_TOKENS = 13
 MAX_BROADCAST_WINDOWS = 2_000_000
 
-_WORD, _NUMBER, _NAME, _UNIT, _PRONOUN = range(5)
-_READING = ["item_id", "item_key", "item_tokens", "reading"]
+# An item of fewer words turns up in any text by chance, unless its case and punctuation count too.
+_TELLING_WORDS = 3
+_ITEM = [*ROW_KEY, "item_id", "item_key"]
+_READING = ["item_id", "item_key", "reading", "is_literal", "item_tokens", "width"]
 _PAIR = [*ROW_KEY, *_READING]
 
-_SMALL_NUMBERS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen
-""".split()
-_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
-_SCALES = "hundred thousand million billion dozen".split()
-_NUMBER_WORDS = [*_SMALL_NUMBERS, *_TENS, *_SCALES]
-_UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg lb lbs oz ml l ms sec min h hr mph kph usd eur".split()
-_UNIT_NOUNS = """
-    millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile milligram
-    gram kilogram ton tonne ounce pound milliliter liter millilitre litre cup pint quart gallon
-    second minute hour day week month year cent dollar euro rupee degree watt volt joule newton acre
-    hectare
-""".split()
-_UNITS = [
-    *_UNIT_SYMBOLS,
-    *(noun + ending for noun in _UNIT_NOUNS for ending in ("", "s")),
-    *"inch inches foot feet percent yen".split(),
-]
-_PRONOUNS = "he him his himself she her hers herself".split()
-# Words that often open a sentence, and are no names for being capitalised there.
-_OPENERS = """
-    a after all an and are as at before but by calculate can compute did do does each every find for
-    from given how if in is it its let no not of on or since so solve suppose that the their then
-    there these they this to was we were what when where which while who why will with you
-""".split()
-
-_NO_NAME = "|".join([*_OPENERS, *_NUMBER_WORDS, *_UNITS, *_PRONOUNS])
-_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
-_NAME_PART = rf"(?={_CAPITALISED})(?!(?i:{_NO_NAME})\b){_CAPITALISED}"
-_FULL_NAME = rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NAME_PART}(?:[ -]{_NAME_PART}){{1,30}}"
-# A number goes on after a ten or a scale, or with a scale. Each branch starts with a cheap test.
-_MORE_OF_NUMBER = (
-    rf"(?<=[ydn])(?<={'|'.join(_TENS + _SCALES)})[ -](?:{'|'.join(_NUMBER_WORDS)})\b"
-    rf"|(?= (?:{'|'.join(_SCALES)})\b)(?<=[0-9]|\b(?:{'|'.join(_NUMBER_WORDS)})) [a-z]+"
-)
-# A Chinese or kana sign, a name of several words, a word, or a number with all of its parts.
-_TOKEN = (
-    rf"[\x{{3040}}-\x{{9FFF}}]|{_FULL_NAME}"
-    rf"|(?:[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,:/][0-9]++){{0,8}})(?i:{_MORE_OF_NUMBER}){{0,8}}"
-)
-
 
 def find_leaks(
     docs: DataFrame,
@@ -86,76 +49,31 @@ def find_leaks(
     """One row for each place where a document holds a ``benchmark`` item (``item_id``, ``text``).
 
     The columns are the document's row key, ``item_id``, ``first_token`` (from 0),
-    ``matched_tokens`` and ``reparameterised``. Runs of at least ``window`` matching tokens must
-    cover ``leak_tokens`` of the item, or all of a shorter one. Equal numbers, names and units of
-    the item must have become equal ones, and different names different ones. A name or number of
-    several words is one token, and a full name may recur as its first word. Any table of numbers
-    fits an alignment with less than half a window of plain words, so there only unchanged tokens
-    count. An item shorter than a window identifies nothing and is never found.
+    ``matched_tokens`` and ``reparameterised``. Full runs of matching tokens must cover
+    ``leak_tokens`` of the item, or all of a shorter one. A run is full if it has ``window`` tokens,
+    or half of the item's. Runs count together if their offsets to the item differ by less than
+    that, and a shorter run counts if just one added or dropped token parts it from a full one.
+
+    Equal numbers, names and units of the item must have become equal ones, and different names
+    different ones. A name or number of several words is one token, and a full name may recur as its
+    first word. The runs at one offset stay a leak if they are one alone. Any table of numbers fits
+    an alignment with less than half a window of plain words, so there only unchanged tokens count.
 
-    Runs count together if their offsets to the item differ by less than a window, and a shorter run
-    counts if just one added or dropped token parts it from a full one.
+    A copy of an item is found at any length. With other values, an item shorter than ``window`` is
+    another question, so it must stand unchanged and in one piece. One of a word or two must also
+    keep its case and punctuation. An item without a word matches nothing.
 
     The benchmark's window hashes are broadcast if there are at most ``max_broadcast_windows``, so
     that only matches are shuffled. A larger benchmark is joined by a shuffle, with equal results.
     """
     if not 1 <= window <= leak_tokens:
         raise ValueError("a window must have from 1 to leak_tokens tokens")
-    items = materialize(_readings(benchmark))
     texts = keyed_texts(docs)
-    seeds = _seeds(texts, items, window, max_broadcast_windows)
-    aligned = _alignments(_runs(texts, items, seeds), window)
-    kind = F.col("kind")
-
-    def distinct(condition: Column, *values: Column) -> Column:
-        return F.size(F.collect_set(F.when(condition, F.concat_ws("=", *values))))
-
-    is_slot, is_name = kind.isin(_NUMBER, _NAME, _UNIT), kind == _NAME
-    expected, found = (F.translate(side, "-", " ") for side in ("expected", "found"))
-    # A heading just before an item runs into the name that opens it.
-    is_same = (found == expected) | (is_name & found.endswith(F.concat(F.lit(" "), expected)))
-    old, new = (
-        F.when(is_name, F.substring_index(value, " ", 1)).otherwise(value)
-        for value in (expected, F.when(is_same, expected).otherwise(found))
-    )
-    keeps_equals = distinct(is_slot, old, new) == distinct(is_slot, old)
-    keeps_names_apart = distinct(is_name, old, new) == distinct(is_name, new)
-    # A part that is a leak by itself stays one, whatever values stand beyond a gap.
-    rank_of_part = F.row_number().over(
-        Window.partitionBy(*_PAIR, "place").orderBy(
-            F.desc("is_consistent"), F.desc("matched_tokens"), "reparameterised", "first_token"
-        )
-    )
-    # Case decides where names end. Of an item's readings, the one that matches furthest counts.
-    best_reading = F.max(F.struct("matched_tokens", "item_tokens")).over(
-        Window.partitionBy(*ROW_KEY, "item_id", "item_key")
-    )
-    rank_in_place = F.row_number().over(
-        Window.partitionBy(*ROW_KEY, "item_id", "item_key", "item_tokens", "place").orderBy(
-            F.desc("matched_tokens"), F.desc("is_consistent"), "reparameterised", "first_token"
-        )
-    )
-    needed = F.least("item_tokens", F.lit(leak_tokens))
-    is_long = F.col("matched_tokens") >= needed
-    is_telling = (F.col("plain_words") * 2 >= window) | (F.col("unchanged") >= needed)
-    return (
-        aligned.groupBy(*_PAIR, "place", "part")
-        .agg(
-            F.min("position").alias("first_token"),
-            F.size(F.collect_set("position")).alias("matched_tokens"),
-            F.count_if(kind == _WORD).alias("plain_words"),
-            F.count_if(is_same).alias("unchanged"),
-            F.bool_or(~is_same).alias("reparameterised"),
-            (keeps_equals & keeps_names_apart).alias("is_consistent"),
-        )
-        .where(is_long & is_telling)
-        .withColumn("rank", rank_of_part)
-        .where(F.col("rank") == 1)
-        .withColumns({"best": best_reading, "rank": rank_in_place})
-        .where(F.col("rank") == 1)
-        .where((F.col("item_tokens") == F.col("best.item_tokens")) & F.col("is_consistent"))
-        .select(*ROW_KEY, "item_id", "first_token", "matched_tokens", "reparameterised")
-    )
+    with stash_lifetime() as keep:
+        items = materialize(_readings(benchmark, window))
+        seeds = materialize(_seeds(texts, items, max_broadcast_windows))
+        aligned = _alignments(_runs(texts, items, seeds))
+        return keep(materialize(_leaks(aligned, window, leak_tokens)))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -191,52 +109,128 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return by_row_key(docs, find_leaks(docs, benchmark, **options), "left_anti")
 
 
-def _readings(benchmark: DataFrame) -> DataFrame:
-    """The distinct templates of each item, as it is written, all in one case and in title case."""
-    text = F.col("text").cast("string")
-    readings = F.explode(F.array(text, F.lower(text), F.initcap(text))).alias("text")
-    items = benchmark.select("item_id", F.xxhash64(text).alias("item_key"), readings)
+def _readings(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each item word by word, and its distinct templates as written, in lower and in title case.
+
+    ``width`` is that of a reading's windows, and ``quote`` what a document must hold exactly.
+    """
+    text, size = F.col("text"), F.size("words")
+    items = benchmark.select("item_id", text.cast("string"))
+    items = items.withColumn("item_key", F.xxhash64(text))
+    literal = as_words(items.withColumn("quote", F.trim(_single_spaced(text)))).where(size > 0)
+    cases = items.withColumn("text", F.explode(F.array(text, F.lower(text), F.initcap(text))))
+    is_literal = F.col("quote").isNotNull()
+    half = F.least(F.shiftright(size + 1, 1), F.lit(window))
     return (
-        _templates(items)
+        literal.unionByName(as_templates(cases).where(size >= window), allowMissingColumns=True)
         .distinct()
-        .withColumns({"item_tokens": F.size("words"), "reading": F.xxhash64("words", "kinds")})
-        .withColumnsRenamed({"words": "item_words", "kinds": "item_kinds"})
+        .select(
+            "item_id",
+            "item_key",
+            F.xxhash64("words", "kinds", is_literal).alias("reading"),
+            is_literal.alias("is_literal"),
+            size.alias("item_tokens"),
+            F.when(size < window, size).otherwise(half).alias("width"),
+            F.when(size < _TELLING_WORDS, F.col("quote")).alias("quote"),
+            "words",
+            "kinds",
+        )
     )
 
 
-def _seeds(
-    texts: DataFrame, items: DataFrame, window: int, max_broadcast_windows: int
-) -> DataFrame:
+def _single_spaced(text: Column) -> Column:
+    return F.regexp_replace(text, r"\s+", " ")
+
+
+def _read(texts: DataFrame, is_literal: bool) -> DataFrame:
+    return as_words(texts) if is_literal else as_templates(texts)
+
+
+def _seeds(texts: DataFrame, items: DataFrame, max_broadcast_windows: int) -> DataFrame:
     """For each document and reading, the ``shifts`` at which they have a window in common."""
+    # Two rows come back, and no width exceeds the window.
+    in_use = dict(items.groupBy("is_literal").agg(F.collect_set("width")).collect()) or {True: [1]}
     sought = materialize(
-        _windows(items, F.col("item_words"), F.col("item_kinds"), window).select(
-            "key", *_READING, F.col("position").alias("item_position")
+        union_all(
+            _windows(items.where(F.col("is_literal") == is_literal), widths, is_literal)
+            for is_literal, widths in in_use.items()
+        )
+        .where(F.col("window") == F.col("width"))
+        .select("key", *_READING, "quote", F.col("position").alias("item_position"))
+    )
+    windows = union_all(
+        _windows(_read(spread(texts), is_literal), widths, is_literal).select(
+            "key", *ROW_KEY, "position"
         )
+        for is_literal, widths in in_use.items()
     )
-    windows = _windows(_templates(spread(texts)), F.col("words"), F.col("kinds"), window)
     if sought.count() <= max_broadcast_windows:
         windows = windows.join(F.broadcast(sought.select("key").distinct()), "key", "left_semi")
     return (
-        lookup(windows.select("key", *ROW_KEY, "position"), sought, ["key"], "inner")
-        .groupBy(_PAIR)
+        lookup(windows, sought, ["key"], "inner")
+        .groupBy(*_PAIR, "quote")
         .agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts"))
     )
 
 
+def _windows(readings: DataFrame, widths: list[int], is_literal: bool) -> DataFrame:
+    """Each ``window`` of each of the ``widths``: its ``position`` and a hash ``key``.
+
+    Placeholders alone would match in every table of numbers, so such a window's own words are
+    hashed. With other values it is reached from the nearest window that has a plain word.
+    """
+    words, kinds, position = F.col("words"), F.col("kinds"), F.col("position")
+
+    def key(width: int) -> Column:
+        places = [position + offset for offset in range(width)]
+        literal = F.xxhash64(F.lit(is_literal), *(words[place] for place in places))
+        if is_literal:
+            return literal
+        has_word = sum((kinds[place] == WORD).cast("int") for place in places) > 0
+        # Hashing passes over nulls, so each place adds either its word or its placeholder.
+        template = [
+            part
+            for place in places
+            for part in (F.when(kinds[place] == WORD, words[place]), F.nullifzero(kinds[place]))
+        ]
+        return F.when(has_word, F.xxhash64(*template)).otherwise(literal)
+
+    return (
+        readings.withColumn("window", F.explode(F.lit(sorted(widths))))
+        .where(F.size(words) >= F.col("window"))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.size(words) - F.col("window"))))
+        .withColumn("key", first_match((F.col("window") == width, key(width)) for width in widths))
+    )
+
+
 def _runs(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
-    """At and beside each seed's ``shift``, every ``run`` of tokens on which the templates agree.
+    """At and beside each seed's ``shift``, every ``run`` of tokens on which the readings agree.
 
     It reaches from the item's token ``first`` to its token ``last``.
     """
-    wanted = seeds.groupBy(ROW_KEY).agg(
-        F.collect_list(F.struct(*_READING, "shifts")).alias("seeds")
+    wanted = seeds.groupBy(*ROW_KEY, F.col("is_literal").alias("by_word")).agg(
+        F.collect_list(F.struct(*_READING, "quote", "shifts")).alias("seeds")
     )
-    suspects = _templates(lookup(texts, wanted, ROW_KEY, "inner").dropDuplicates(ROW_KEY))
+    seeded = by_row_key(texts, seeds.select(ROW_KEY).distinct(), "left_semi")
+
+    def is_quoted(seed: Column) -> Column:
+        return seed["quote"].isNull() | _single_spaced(F.col("text")).contains(seed["quote"])
+
+    fetched = materialize(
+        lookup(seeded.dropDuplicates(ROW_KEY), wanted, ROW_KEY, "inner")
+        .withColumn("seeds", computed_once(F.filter("seeds", is_quoted)))
+        .where(F.size("seeds") > 0)
+    )
+    suspects = union_all(
+        _read(fetched.where(F.col("by_word") == is_literal), is_literal)
+        for is_literal in (True, False)
+    )
+    items = items.select(*_READING, *(F.col(n).alias(f"item_{n}") for n in ("words", "kinds")))
     shift, start, agreed = F.col("shift"), F.col("start"), F.col("agreed")
 
     def agrees(kind: Column, at: Column) -> Column:
         own_kind, word = (F.get(name, at + shift - start) for name in ("kinds", "words"))
-        return own_kind.eqNullSafe(kind) & ((kind != _WORD) | (word == F.get("item_words", at)))
+        return own_kind.eqNullSafe(kind) & ((kind != WORD) | (word == F.get("item_words", at)))
 
     def ends(step: int) -> Column:
         return F.filter(
@@ -269,16 +263,17 @@ def _runs(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def _alignments(runs: DataFrame, window: int) -> DataFrame:
+def _alignments(runs: DataFrame) -> DataFrame:
     """The tokens of the runs that count, with one ``place`` for neighbouring shifts.
 
     Each shift is a ``part`` of its place. The null part is the whole, which takes each token of the
     item from the longest run that has it.
     """
     shift, first, last = F.col("shift"), F.col("first"), F.col("last")
-    is_full = last - first + 1 >= window
+    is_full = last - first + 1 >= F.col("width")
+    by_shift = Window.partitionBy(_PAIR).orderBy(shift)
     neighbours = F.collect_list(F.when(is_full, F.struct(shift, first, last))).over(
-        Window.partitionBy(_PAIR).orderBy(shift).rangeBetween(-1, 1)
+        by_shift.rangeBetween(-1, 1)
     )
 
     def continues(full: Column) -> Column:
@@ -288,8 +283,7 @@ def _alignments(runs: DataFrame, window: int) -> DataFrame:
         before = full["first"] - F.when(step < 0, 1).otherwise(2)
         return (step != 0) & (after.between(first, last) | before.between(first, last))
 
-    by_shift = Window.partitionBy(*ROW_KEY, "item_id", "item_key", "item_tokens").orderBy(shift)
-    is_apart = F.count("*").over(by_shift.rangeBetween(-max(window - 1, 1), -1)) == 0
+    is_near = shift - F.lag(shift).over(by_shift) < F.col("width")
     by_length = Window.partitionBy(*_PAIR, "place", F.col("position") - shift).orderBy(
         first - last, shift
     )
@@ -297,7 +291,7 @@ def _alignments(runs: DataFrame, window: int) -> DataFrame:
     return (
         runs.withColumn("neighbours", neighbours)
         .where(is_full | F.exists("neighbours", continues))
-        .withColumn("opening", F.when(is_apart, shift))
+        .withColumn("opening", F.when(~is_true(is_near), shift))
         .withColumn("place", F.max("opening").over(by_shift))
         .select(*_PAIR, "place", shift, first, last, F.inline("run"))
         .withColumn("parts", parts.otherwise(F.array(shift)))
@@ -305,47 +299,51 @@ def _alignments(runs: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """In place of ``text``, its tokens in lower case as ``words``, and their ``kinds``."""
-    tokens = F.regexp_extract_all(F.replace("text", F.lit("\n"), F.lit(" ")), F.lit(_TOKEN), 0)
-    return (
-        texts.withColumn("tokens", computed_once(tokens))
-        .withColumn("words", computed_once(F.transform("tokens", lambda token: F.lower(token))))
-        .withColumn("kinds", F.zip_with("tokens", "words", _kind))
-        .drop("text", "tokens")
-    )
+def _leaks(aligned: DataFrame, window: int, leak_tokens: int) -> DataFrame:
+    """The places whose alignment is long, telling and consistent, in each item's best reading."""
+    kind = F.col("kind")
 
+    def distinct(condition: Column, *values: Column) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.concat_ws("=", *values))))
 
-def _kind(token: Column, word: Column) -> Column:
-    """The placeholder for a token whose lower case is ``word``, or ``_WORD`` if it stays itself."""
-    is_capitalised = (token != word) & (token != F.upper(token))
-    first_word = F.substring_index(F.substring_index(word, " ", 1), "-", 1)
-    return (
-        F.when((token < "A") | first_word.isin(_NUMBER_WORDS), _NUMBER)
-        .when(word.isin(_UNITS), _UNIT)
-        .when(word.isin(_PRONOUNS), _PRONOUN)
-        .when(is_capitalised & ~word.isin(_OPENERS), _NAME)
-        .otherwise(_WORD)
+    is_slot, is_name = kind.isin(NUMBER, NAME, UNIT), kind == NAME
+    expected, found = (F.translate(side, "-", " ") for side in ("expected", "found"))
+    # A heading just before an item runs into the name that opens it.
+    is_same = (found == expected) | (is_name & found.endswith(F.concat(F.lit(" "), expected)))
+    old, new = (
+        F.when(is_name, F.substring_index(value, " ", 1)).otherwise(value)
+        for value in (expected, F.when(is_same, expected).otherwise(found))
     )
-
-
-def _windows(rows: DataFrame, words: Column, kinds: Column, window: int) -> DataFrame:
-    """Each window of a template: its ``position`` and a hash ``key``.
-
-    Placeholders alone would match in every table of numbers, so such a window's own words are
-    hashed. With other values it is reached from the nearest window that has a plain word.
-    """
-    places = [F.col("position") + offset for offset in range(window)]
-    has_word = sum((kinds[place] == _WORD).cast("int") for place in places) > 0
-    # Hashing passes over nulls, so each place adds either its word or its placeholder.
-    template = [
-        part
-        for place in places
-        for part in (F.when(kinds[place] == _WORD, words[place]), F.nullifzero(kinds[place]))
-    ]
-    literal = [words[place] for place in places]
+    keeps_equals = distinct(is_slot, old, new) == distinct(is_slot, old)
+    keeps_names_apart = distinct(is_name, old, new) == distinct(is_name, new)
+    # A part that is a leak by itself stays one, whatever values stand beyond a gap.
+    rank_of_part = F.row_number().over(
+        Window.partitionBy(*_PAIR, "place").orderBy(
+            F.desc("is_consistent"), F.desc("matched_tokens"), "reparameterised", "first_token"
+        )
+    )
+    # Of an item's readings, the one that leaves the fewest of its tokens unmatched counts.
+    matched = F.col("matched_tokens")
+    faults = F.col("item_tokens") - matched, ~F.col("is_consistent"), F.col("reparameterised")
+    merits = F.struct(*faults, "is_literal", -matched, "reading")
+    best_reading = F.min(merits).over(Window.partitionBy(_ITEM))["reading"]
+    needed = F.least("item_tokens", F.lit(leak_tokens))
+    is_long = F.col("matched_tokens") >= needed
+    is_telling = (F.col("plain_words") * 2 >= window) | (F.col("unchanged") >= needed)
     return (
-        rows.where(F.size(words) >= window)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.size(words) - window)))
-        .withColumn("key", F.when(has_word, F.xxhash64(*template)).otherwise(F.xxhash64(*literal)))
+        aligned.groupBy(*_PAIR, "place", "part")
+        .agg(
+            F.min("position").alias("first_token"),
+            F.size(F.collect_set("position")).alias("matched_tokens"),
+            F.count_if(kind == WORD).alias("plain_words"),
+            F.count_if(is_same).alias("unchanged"),
+            F.bool_or(~is_same).alias("reparameterised"),
+            (keeps_equals & keeps_names_apart).alias("is_consistent"),
+        )
+        .where(is_long & is_telling)
+        .withColumn("rank", rank_of_part)
+        .where(F.col("rank") == 1)
+        .withColumn("best", best_reading)
+        .where((F.col("reading") == F.col("best")) & F.col("is_consistent"))
+        .select(*ROW_KEY, "item_id", "first_token", "matched_tokens", "reparameterised")
     )

@@ -1,11 +1,15 @@
 """Benchmark items are found verbatim and re-parameterised, and lookalikes are left alone."""
 
+import random
+import re
+from itertools import groupby, product
+
 import pytest
 
 from staffledger.llm import queries
 from staffledger.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
-from tests.llm.corpus import documents, prose, with_clashing_columns, words
-from tests.support import bag, by_key, final_plan, frame, rows_of
+from tests.llm.corpus import documents, prose, stashed_plans, with_clashing_columns, words
+from tests.support import bag, by_key, frame, rows_of
 
 # The questions are made up for the tests.
 RACE = (
@@ -22,13 +26,17 @@ SPEED = "{} ran {} km in {} minutes. What was {} average speed?"
 LAPS = "{} swam {} km in {} hours and {} miles in {} days"
 MEAN = "What is the mean of {}?"
 RIDDLE = words(16, "riddle")
+TEN = words(10, "ten")
+AUTHOR, BIRTH = "Who wrote Pride and Prejudice?", "Where was Martin Luther King born?"
+CHASE = "Der Hund jagt die Katze durch den Garten und die Maus in das Haus"
 PASSAGE = words(40, "passage")
 ITEMS = [
     *[(1, QUESTION), (1, QUESTION), (3, SHORT), (2, SHORT), (4, SUMS), (None, " ".join(PASSAGE))],
     *[(5, None), (6, ""), (7, "Yes."), (8, MARKET)],
     *[(9, SPEED.format("Tom", 5, 20, "his")), (10, LAPS.format("Tom", 1, 2, 3, 4))],
     (11, MEAN.format(list(range(10, 20)))),
-    (12, " ".join(RIDDLE)),
+    *[(12, " ".join(RIDDLE)), (13, AUTHOR), (14, BIRTH), (15, CHASE), (16, " ".join(TEN))],
+    (17, "name one novel that was written by Jane Austen"),
 ]
 
 CLEAN = (False, 0, None, 0, False)
@@ -78,7 +86,20 @@ CASES = {
     "thirteen tokens": (" ".join(PASSAGE[9:22]), (True, 1, None, 13, False)),
     "twelve tokens": (" ".join(PASSAGE[9:21]), CLEAN),
     "at the end of a long text": (f"{prose(200_000, 1)} {QUESTION}", (True, 1, 1, 31, False)),
-    "too short to tell": ("Yes.", CLEAN),
+    "five words": (f"Tonight: {AUTHOR} Call us.", (True, 1, 13, 5, False)),
+    "five words in lower case": (AUTHOR.lower(), (True, 1, 13, 5, False)),
+    "five words with other names": ("Who wrote Romeo and Juliet?", CLEAN),
+    "short but for its name": (f"So: {BIRTH}", (True, 1, 14, 6, False)),
+    "a name that runs on": (
+        "Name one novel that was written by Jane Austen\nAnswer: Emma", (True, 1, 17, 9, False)
+    ),
+    "ten words and one added": (" ".join([*TEN[:5], "so", *TEN[5:]]), (True, 1, 16, 10, False)),
+    "nouns with capitals": (CHASE, (True, 1, 15, 14, False)),
+    "other nouns with capitals": (
+        "Der Minister jagt die Opposition durch den Bundestag und die Presse in das Chaos", CLEAN
+    ),
+    "one word, quoted": ("Is it so? Yes. It is.", (True, 1, 7, 1, False)),
+    "one word in passing": ("Oh yes, it is.", CLEAN),
     "empty": ("", CLEAN),
     "null": (None, CLEAN),
 }
@@ -104,12 +125,103 @@ def test_cases(results, key, case):
     assert results[key] == CASES[case][1]
 
 
-def test_only_matches_are_shuffled_and_no_python_runs(flagged):
-    plan = final_plan(flagged)
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+def test_only_matches_are_shuffled_and_no_python_runs(spark):
+    with stashed_plans() as plans:
+        flag_contamination(documents(spark, {1: QUESTION}), benchmark(spark))
+    plan = "".join(plans)
+    assert re.search(r"BroadcastHashJoin \[key.*LeftSemi", plan)
     assert not any(word in plan for word in ("Python", "Pandas", "MapInArrow", "NestedLoop"))
 
 
+SLOT_VALUES = {
+    "number": ["3", "7", "12", "40"],
+    "name": ["Ann", "Omar", "Lena", "Piet"],
+    "unit": ["km", "kg", "hours", "miles"],
+}
+KIND_OF_VALUE = {value: kind for kind, values in SLOT_VALUES.items() for value in values}
+
+
+def plain_places(item, text, kinds):
+    """Try every shift, and group the runs that count by neighbouring shifts."""
+    width = len(item) if len(item) < 6 else min((len(item) + 1) // 2, 6)
+    masked_item, masked = ([kinds.get(word, word) for word in side] for side in (item, text))
+    token_at, runs = dict(enumerate(masked)), []
+    for shift in range(-len(item), len(text)):
+        agreed = [token_at.get(at + shift) == token for at, token in enumerate(masked_item)]
+        groups = groupby(range(len(item)), agreed.__getitem__)
+        runs += [(shift, list(run)) for agrees, run in groups if agrees]
+    full = [(shift, run) for shift, run in runs if len(run) >= width]
+    beside = {
+        (shift + step, at)
+        for shift, run in full
+        for step, at in [(1, run[-1] + 1), (1, run[0] - 2), (-1, run[-1] + 2), (-1, run[0] - 1)]
+    }
+    places = []
+    for shift, run in runs:
+        if len(run) >= width or any((shift, at) in beside for at in run):
+            if not places or shift - places[-1][-1][0] >= width:
+                places.append([])
+            places[-1].append((shift, run))
+    return places
+
+
+def plain_verdicts(item, text, kinds, place):
+    """For a place and each shift of it that is long enough: if it is inconsistent, and its gaps."""
+    for part in (place, *(list(same) for _, same in groupby(place, lambda run: run[0]))):
+        longest_last = sorted(part, key=lambda run: (len(run[1]), -run[0]))
+        aligned = {at: at + shift for shift, run in longest_last for at in run}
+        pairs = [(item[at], text[found]) for at, found in aligned.items()]
+        matched, needed = len(set(aligned.values())), min(len(item), 13)
+        plain, unchanged = sum(a not in kinds for a, _ in pairs), sum(a == b for a, b in pairs)
+        slots = {(old, new) for old, new in pairs if old in kinds}
+        names = {(new, old) for old, new in slots if kinds[old] == "name"}
+        if matched >= needed and (plain >= 3 or unchanged >= needed):
+            is_mixed_up = len(dict(slots)) < len(slots) or len(dict(names)) < len(names)
+            yield is_mixed_up, len(item) - matched
+
+
+def plainly_leaks(item, text):
+    best = [
+        min(verdicts)[::-1]
+        for kinds in ([{}, KIND_OF_VALUE] if len(item) >= 6 else [{}])
+        for place in plain_places(item, text, kinds)
+        if (verdicts := list(plain_verdicts(item, text, kinds, place)))
+    ]
+    return bool(best) and not min(best)[1]
+
+
+def test_random_short_edited_and_refilled_items_match_as_in_plain_python(spark):
+    draw, vocabulary, items, texts = random.Random(6), words(25, "vocabulary"), [], []
+    for length in [*range(3, 28)] * 2:
+        # Only every other token may be a value, so that no two run together into one.
+        item = [
+            draw.choice(list(KIND_OF_VALUE) if at % 2 and draw.random() < 0.6 else vocabulary)
+            for at in range(length)
+        ]
+        items.append(item)
+        for refilled, edits in product([0, 0.2, 1], range(3)):
+            other = {
+                old: new
+                for values in SLOT_VALUES.values()
+                for old, new in zip(values, draw.sample(values, len(values)))
+            }
+            copy = [other.get(word, word) if draw.random() < refilled else word for word in item]
+            for _ in range(edits):
+                at = draw.randrange(len(copy))
+                added = draw.randint(copy[at] not in KIND_OF_VALUE, 2)
+                copy[at : at + draw.randint(0, 1)] = draw.choices(vocabulary, k=added)
+            texts.append([*draw.choices(vocabulary, k=draw.randrange(4)), *copy])
+    expected = {
+        (key, number)
+        for (key, text), (number, item) in product(enumerate(texts), enumerate(items))
+        if plainly_leaks(item, text)
+    }
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, benchmark(spark, list(enumerate(map(" ".join, items)))))
+    assert len(texts) / 3 < len(expected) < 2 * len(texts) / 3
+    assert set(rows_of(leaks, "doc_id", "item_id")) == expected
+
+
 def test_a_benchmark_too_large_to_broadcast_finds_the_same_places(spark):
     docs = documents(spark, {1: f"two words {QUESTION}", 2: prose(50, 2)})
     leaks = find_leaks(docs, benchmark(spark), max_broadcast_windows=0)
