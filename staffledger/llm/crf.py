@@ -18,8 +18,10 @@ from staffledger.llm.html_blocks import Block
 
 _ITERATIONS = 120
 _STEP_SIZE = 0.25
-# The inverse variance of the Gaussian prior on every weight.
-_REGULARISATION = 1.0
+# The inverse variances of the Gaussian priors. Labels come in long runs, so free transitions would
+# explain most of them alone, and leave the features too weak to single out an advert in an article.
+_FEATURE_REGULARISATION = 1.0
+_TRANSITION_REGULARISATION = 300.0
 
 
 class BlockLabeller(NamedTuple):
@@ -58,7 +60,7 @@ def fit_labeller(chains: pa.ListArray) -> BlockLabeller:
         return BlockLabeller({}, np.zeros((2, 2, 2)).tolist())
     blocks, lengths = chains.flatten(), pc.list_value_length(chains).to_numpy()
     features = blocks.field("features").flatten().dictionary_encode()
-    codes, count = features.indices.to_numpy(), len(features.dictionary)
+    codes, count = features.indices.to_numpy().astype(np.int64), len(features.dictionary)
     owners = pc.list_parent_indices(blocks.field("features")).to_numpy()
     is_block = np.arange(lengths.max()) < lengths[:, None]
     labels, kinds = np.zeros((2, *is_block.shape), np.int64)
@@ -67,6 +69,7 @@ def fit_labeller(chains: pa.ListArray) -> BlockLabeller:
     is_step = is_block[:, 1:]
     steps = (kinds[:, 1:] * 4 + labels[:, :-1] * 2 + labels[:, 1:])[is_step]
     seen_steps = np.bincount(steps, minlength=8)
+    priors = np.repeat([_FEATURE_REGULARISATION, _TRANSITION_REGULARISATION], [count, 8])
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         emissions = np.zeros(is_block.shape)
@@ -76,7 +79,7 @@ def fit_labeller(chains: pa.ListArray) -> BlockLabeller:
         expected_steps = [pairs[is_step & (kinds[:, 1:] == kind)].sum(axis=0) for kind in (0, 1)]
         by_feature = np.bincount(codes, (labels - main)[is_block][owners], count)
         by_step = seen_steps - np.ravel(expected_steps)
-        return np.concatenate([by_feature, by_step]) - _REGULARISATION * parameters
+        return np.concatenate([by_feature, by_step]) - priors * parameters
 
     parameters, mean, spread = np.zeros((3, count + 8))
     for iteration in range(1, _ITERATIONS + 1):

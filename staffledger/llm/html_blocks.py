@@ -1,249 +1,249 @@
 """A web page as the sequence of its leaf blocks, each with features of its ancestors and its text.
 
-A leaf block is a run of text that no block-level tag interrupts.
+A leaf block is a line of the page, or a fragment of one. No feature says what a class name or a
+heading means: they enter as their words and character n-grams, whose weights are learned.
+
+The elements around the headline are the page's *spine*. They hold the article, so their names say
+nothing about any one block. An element that hangs from the spine is a *branch*, and a block is
+described by what lies between it and the spine.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
-_BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
-    pre section summary table tbody td tfoot th thead tr ul""".split()
-)
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements whose content a reader does not see as text.
-_UNSEEN_TAGS = frozenset(
-    """audio button canvas datalist iframe noscript object script select style svg template textarea
-    title video""".split()
-)
-# The open elements that a start tag ends, besides a paragraph.
-_IMPLIED_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-
-# The parts of a page, and the tags and the words in class names, ids and roles that suggest them.
-CONTENT = "content"
-PART_WORDS = {
-    CONTENT: "article main content post entry story",
-    "menu": "nav menu navbar navigation breadcrumb breadcrumbs pagination pager toolbar",
-    "header": "header masthead topbar",
-    "footer": "footer contentinfo copyright legal",
-    "sidebar": "aside sidebar side complementary widget related recommended share social tags",
-    "notice": "dialog notice cookie cookies consent gdpr alert popup modal banner",
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo",
-    "form": "form search login signup subscribe newsletter",
-    "comments": "comment comments reply replies discussion respond responses",
-}
-_PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
+from staffledger.llm.html_tree import Element, Line, Page, parse_page
+
+# The features of the blocks in the headline's ``article`` element, and of those that no name marks.
+IN_ARTICLE, UNNAMED = "article=own", "named=False"
+
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as "has-sidebar" or "tag-social" describe a page without naming one of its parts.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_TEXT_WORD = re.compile(r"[^\W\d_]+")
 _FULL_STOPS = ".!?。"
 # From this many characters on, a block counts as prose even without a full stop.
 _PROSE_LENGTH = 80
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Up to this many characters, a text may be a label that says what follows it.
+_LABEL_LENGTH = 32
+_GRAM = 4
+_DEEPEST_LEVEL = 8
+_JOINTS = ("", " ", "\n")
 
 
 class Block(NamedTuple):
-    """A leaf block: its text, its features, and whether it has the parent of the block before."""
+    """A leaf block: its text and features, and how it stands to the block before.
+
+    It ``is_sibling`` if both have one parent and the same names. ``joint`` is the white space
+    between them.
+    """
 
     text: str
     features: list[str]
     is_sibling: bool
+    joint: str = "\n"
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space made single spaces."""
-    html = (html or "").removeprefix("\N{BYTE ORDER MARK}")
-    # The parser refuses endless numbers and unknown marked sections, which browsers pass over.
-    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!-[")
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    return parser.blocks()
-
-
-@dataclass(slots=True, eq=False)
-class _Element:
-    """An element, with what it inherits and the range of blocks that lie within it."""
-
-    tag: str
-    parent: _Element | None
-    ancestry: frozenset[str]
-    nearest_part: str
-    is_unseen: bool
-    is_link: bool
-    first_block: int
-    end_block: int = 0
-    prose: int = 0
-    box: _Element | None = None
-
-
-class _BlockParser(HTMLParser):
-    """Follows the open elements as leniently as a browser, and gathers the text between blocks."""
-
-    def __init__(self):
-        super().__init__()
-        self._root = self._open = _Element("", None, frozenset(), "none", False, False, 0)
-        self._root.box = self._root.parent = self._root
-        self._open_tags: Counter[str] = Counter()
-        self._title: list[str] = []
-        self._pieces: list[str] = []
-        self._link_characters = 0
-        self._holder, self._held = self._root, 0
-        self._leaves: list[tuple[str, float, _Element]] = []
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS:
-            self._end_implied(tag)
-        if tag in _VOID_TAGS:
-            self.handle_data(" " if tag == "br" else "")
-            if tag in _BLOCK_TAGS:
-                self._end_block()
-            return
-        parent, named = self._open, dict(attrs)
-        is_unseen = (
-            parent.is_unseen
-            or tag in _UNSEEN_TAGS
-            or "hidden" in named
-            or _HIDDEN_STYLE.search(named.get("style") or "") is not None
-        )
-        ancestry, nearest = parent.ancestry, parent.nearest_part
-        if parts := _suggested_parts(tag, named):
-            ancestry = ancestry.union(f"part={part}" for part in parts)
-            # Unlike the other parts, a header may belong to the article.
-            nearest = max(parts) if parts <= {CONTENT, "header"} else "other"
-        if tag in _BLOCK_TAGS:
-            ancestry = ancestry | {f"in={tag}"}
-            if not is_unseen:
-                self._end_block()
-        is_link = parent.is_link or (tag == "a" and "href" in named)
-        self._open = _Element(tag, parent, ancestry, nearest, is_unseen, is_link, len(self._leaves))
-        self._open.box = self._open if tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS else parent.box
-        self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            while self._close_innermost() != tag:
-                continue
-        elif tag == "p" and not self._open.is_unseen:
-            self._end_block()
-
-    def handle_data(self, data: str) -> None:
-        if self._open.tag == "title":
-            self._title.append(data)
-        if self._open.is_unseen:
-            return
-        self._pieces.append(data)
-        size = len(data.strip())
-        self._link_characters += size if self._open.is_link else 0
-        if size > self._held:
-            self._holder, self._held = self._open, size
-
-    def blocks(self) -> list[Block]:
-        """End the page, and describe each block within it."""
-        while self._open is not self._root:
-            self._close_innermost()
-        self._end_block()
-        self._root.end_block = len(self._leaves)
-        boxes = [holder.box for _, _, holder in self._leaves]
-        containers = [box.parent.box for box in boxes]
-        densest = max(containers, key=lambda container: container.prose, default=None)
-        title = " ".join("".join(self._title).split())
-        headline, headed = self._headline(title)
-        has_article = any("in=article" in box.ancestry for box in boxes)
-        has_content = any(box.nearest_part == CONTENT for box in boxes)
-        # A form or table around the whole page says nothing about any one block.
-        shared = frozenset.intersection(*{box.ancestry for box in boxes} or [frozenset()])
-        wrappers = shared - {"in=article", f"part={CONTENT}"} if headed else frozenset()
-
-        blocks = []
-        for position, (text, link_share, holder) in enumerate(self._leaves):
+    page = parse_page(html)
+    return list(_Layout(page).blocks()) if page.lines else []
+
+
+def joined_text(blocks: Sequence[Block], chosen: Sequence[bool]) -> str:
+    """The chosen blocks, parted by the widest of the joints that lay between them."""
+    pieces, joint = [], ""
+    for block, is_chosen in zip(blocks, chosen):
+        joint = max(joint, block.joint, key=_JOINTS.index)
+        if is_chosen:
+            pieces += [joint, block.text]
+            joint = ""
+    return "".join(pieces[1:])
+
+
+class _Path(NamedTuple):
+    """The way from the spine down to an element: its branch, its levels and their features."""
+
+    branch: Element
+    depth: int
+    features: frozenset[str]
+    is_named: bool
+
+
+class _Layout:
+    """Where a page's headline and its prose lie."""
+
+    def __init__(self, page: Page):
+        self._title, boxes, self._lines = page
+        self._containers = [line.box.parent.box for line in self._lines]
+        self._prose_before = [0, *accumulate(map(_is_prose, self._lines))]
+        self._size_before = [0, *accumulate(len(line.text) for line in self._lines)]
+        self._links_before = [0, *accumulate(len(x.text) * x.link_share for x in self._lines)]
+        prose = Counter()
+        for line, container in zip(self._lines, self._containers):
+            prose[container] += len(line.text) * (1 - line.link_share)
+        self._densest = max(prose, key=prose.get)
+
+        self._headline, self._core = self._find_headline()
+        start = self._core if self._headline is None else self._lines[self._headline].box
+        spine = list(_ancestry(start))
+        self._article = next((box for box in spine if box.tag == "article"), None)
+        self._has_article = any(box.tag == "article" for box in boxes)
+        self._core = self._article or self._core
+        self._paths = self._trace_paths(boxes, set(spine))
+
+    def blocks(self) -> Iterator[Block]:
+        """Describe each fragment of each line."""
+        label, reach, last_setting = [], 0, None
+        for position, line in enumerate(self._lines):
+            container = self._containers[position]
+            words = _label_words(line.text)
+            if line.box.tag in _HEADINGS and position != self._headline:
+                label, reach = [f"heading={word}" for word in words], container.end
             features = [
-                *holder.ancestry - wrappers,
-                f"tag={holder.box.tag}",
-                f"nearest={holder.nearest_part}/{has_content}",
-                f"article={'in=article' in holder.ancestry}/{has_article}",
-                f"densest={_holds(densest, position)}/{holder.nearest_part}",
-                f"headed={headed and _holds(headed, position)}/{holder.nearest_part}",
-                f"headline={headed and (position > headline) - (position < headline)}",
-                f"beside_prose={containers[position] is densest}",
-                f"length={min(len(text).bit_length(), 10)}",
-                f"links={round(link_share * 3)}",
-                f"sentence={text[-1] in _FULL_STOPS}",
-                f"copyright={'©' in text}",
-                f"title={title.startswith(text)}",
+                *self._of_place(position, line.box),
+                *_of_text(line, self._title),
+                *(f"word={word}" for word in words),
+                *(label if position < reach else ()),
             ]
-            is_sibling = position > 0 and containers[position] is containers[position - 1]
-            blocks.append(Block(text, features, is_sibling))
-        return blocks
-
-    def _headline(self, title: str) -> tuple[int, _Element | None]:
+            for text, joint, span in line.fragments:
+                own = _of_names(span) if span else ()
+                if span and len(line.fragments) > 1:
+                    own = ["inline", *(f"inline {feature}" for feature in own)]
+                setting = container, line.box.names, span and span.names
+                yield Block(text, [*features, *own], setting == last_setting, joint)
+                last_setting = setting
+
+    def _find_headline(self) -> tuple[int | None, Element]:
         """The likeliest headline's position, and the least element that holds it and some prose.
 
-        Headings rank by how much of the title they are, then by being ``h1``, then by nearby prose.
+        Headings rank by lying in an article, by how much of the title they are, by being ``h1`` and
+        by nearby prose. Without one that is ``h1`` or in the title, the densest prose stands in.
         """
-        best_rank, headline, first_prose, next_prose = (0, False, 0), None, None, None
-        for position, (text, link_share, holder) in reversed(list(enumerate(self._leaves))):
-            if holder.box.tag not in ("h1", "h2", "h3"):
-                is_prose = text[-1] in _FULL_STOPS or len(text) >= _PROSE_LENGTH
-                next_prose = position if is_prose and link_share < 0.5 else next_prose
-            elif next_prose is not None:
-                rank = len(text) * (text in title), holder.box.tag == "h1", position - next_prose
+        best_rank, headline, first_prose, next_prose = (), None, None, None
+        for position, line in reversed(list(enumerate(self._lines))):
+            if line.box.tag not in _HEADINGS[:3]:
+                next_prose = position if _is_prose(line) else next_prose
+            elif line.box.tag == "h1" or line.text in self._title:
+                near = zip(_ancestry(line.box), range(_DEEPEST_LEVEL))
+                prose = position if next_prose is None else next_prose
+                rank = (
+                    any(box.tag == "article" for box, _ in near) and line.link_share < 1,
+                    len(line.text) * (line.text in self._title),
+                    line.box.tag == "h1",
+                    position - (next_prose or len(self._lines)),
+                )
                 if rank >= best_rank:
-                    best_rank, headline, first_prose = rank, position, next_prose
+                    best_rank, headline, first_prose = rank, position, prose
         if headline is None:
-            return 0, None
-        container = self._leaves[headline][2].box
-        while not _holds(container, first_prose):
-            container = container.parent.box
-        return headline, container
-
-    def _end_implied(self, tag: str) -> None:
-        while (box := self._open.box).tag == "p" or box.tag in _IMPLIED_ENDS.get(tag, ()):
-            self.handle_endtag(box.tag)
-
-    def _close_innermost(self) -> str:
-        element = self._open
-        if element.tag in _BLOCK_TAGS and not element.is_unseen:
-            self._end_block()
-        element.end_block = len(self._leaves)
-        self._open = element.parent
-        self._open_tags[element.tag] -= 1
-        return element.tag
-
-    def _end_block(self) -> None:
-        if self._held:
-            text = " ".join("".join(self._pieces).split())
-            link_share = min(self._link_characters / len(text), 1.0)
-            # An inline element speaks for a block only if it holds all of it.
-            holder = self._holder if self._held >= len(text) else self._open.box
-            holder.box.parent.box.prose += round(len(text) * (1 - link_share))
-            self._leaves.append((text, link_share, holder))
-        self._pieces, self._link_characters, self._held = [], 0, 0
-
-
-def _suggested_parts(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    if tag in ("html", "body"):
-        return set()
-    words = [tag]
-    for name in ("class", "id", "role", "itemprop"):
-        if value := attributes.get(name):
-            words += map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value)))
-    return {_PART_OF_WORD[word] for word in words if word in _PART_OF_WORD}
-
-
-def _holds(container: _Element | None, position: int) -> bool:
-    return container is not None and container.first_block <= position < container.end_block
+            return None, self._densest
+        around = _ancestry(self._containers[headline])
+        return headline, next(box for box in around if box.holds(first_prose))
+
+    def _trace_paths(self, boxes: list[Element], spine: set[Element]) -> dict[Element, _Path]:
+        def signature(box: Element) -> tuple:
+            return box.parent.box, box.tag, dict(box.names).get("class", "").partition(" ")[0]
+
+        records = Counter(signature(box) for box in boxes if box.end - box.first > 1)
+        paths = {}
+        for box in boxes:
+            if box in spine:
+                paths[box] = _Path(box, 0, frozenset(), False)
+                continue
+            branch, depth, features, is_named = paths[box] = paths[box.parent.box]
+            if depth < _DEEPEST_LEVEL and box.end > box.first:
+                names = _of_names(box)
+                own = [f"in={box.tag}", *names]
+                if box.end - box.first > 1 and records[signature(box)] > 1:
+                    own.append(f"repeated={box.tag}")
+                branch = branch if depth else box
+                paths[box] = _Path(branch, depth + 1, features.union(own), is_named or bool(names))
+        return paths
+
+    def _of_place(self, position: int, box: Element) -> list[str]:
+        branch, depth, inherited, is_named = self._paths[box]
+        core, prose, size = self._core, self._prose_before, self._size_before
+        # A headline with one sentence may be just the head of an article that goes on after it.
+        is_thin = prose[core.end] - prose[core.first] < 2 and not self._article
+        if position < core.first:
+            zone = "before"
+        elif position >= core.end:
+            zone = "after" if is_thin else "beyond"
+        elif self._headline is not None and position <= self._headline:
+            zone = "headline" if position == self._headline else "above"
+        elif prose[branch.first] <= prose[core.first]:
+            zone = "opening"
+        else:
+            zone = "within" if prose[branch.end] < prose[core.end] else "closing"
+        article = "own" if self._article and self._article.holds(position) else self._has_article
+        links = self._links_before[branch.end] - self._links_before[branch.first]
+        link_share = links / (size[branch.end] - size[branch.first])
+        opens_with_heading = self._lines[branch.first].box.tag in _HEADINGS
+        return [
+            *inherited,
+            *(f"fitting={fitting}" for fitting in (branch.fittings if depth else ())),
+            *(f"own_fitting={fitting}" for fitting in box.fittings),
+            f"tag={box.tag}",
+            f"named={is_named}",
+            f"article={article}",
+            f"article={article}/{is_named}",
+            f"zone={zone}",
+            f"zone={zone}/{is_named}",
+            f"depth={min(depth, 4)}/{core.holds(position)}",
+            f"branch={branch.tag}/{core.holds(position)}/{is_named}/{opens_with_heading}",
+            f"branch_links={round(link_share * 3)}",
+            f"densest={self._densest.holds(position)}/{zone}/{is_thin}",
+            f"beside_prose={self._containers[position] is self._densest}/{bool(box.names)}",
+        ]
+
+
+def _ancestry(box: Element) -> Iterator[Element]:
+    """A block-level element, and those around it up to the root."""
+    yield box
+    while box.parent is not box:
+        box = box.parent.box
+        yield box
+
+
+def _is_prose(line: Line) -> bool:
+    is_sentence = line.text[-1] in _FULL_STOPS or len(line.text) >= _PROSE_LENGTH
+    return is_sentence and line.link_share < 0.5 and line.box.tag not in _HEADINGS
+
+
+def _of_text(line: Line, title: str) -> list[str]:
+    return [
+        f"length={min(len(line.text).bit_length(), 10)}",
+        f"links={round(line.link_share * 3)}",
+        f"sentence={line.text[-1] in _FULL_STOPS}",
+        f"copyright={'©' in line.text}",
+        f"title={title.startswith(line.text)}",
+    ]
+
+
+def _label_words(text: str) -> list[str]:
+    """The words of a short text, and all of them together."""
+    words = _TEXT_WORD.findall(text.lower()) if len(text) <= _LABEL_LENGTH else []
+    return [*words, f"^{' '.join(words)}$"] if words else []
+
+
+def _of_names(element: Element) -> list[str]:
+    """An element's names: whole, by word and by character n-gram.
+
+    The id of a heading or a section is an anchor. It names the topic, unless it is one of the
+    few that are known as a whole, so its words stand apart from those of other names.
+    """
+    features = set()
+    for attribute, value in element.names:
+        for name in value.split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            features.add(f"name={' '.join(words)}")
+            if attribute == "id" and element.tag in ("section", *_HEADINGS):
+                features.update([f"anchor={min(len(words), 2)}", *(f"anchor={w}" for w in words)])
+                continue
+            for word in (f"^{word}$" for word in words):
+                grams = (word[at : at + _GRAM] for at in range(len(word) - _GRAM + 1))
+                features.update(f"name~{part}" for part in (word, *grams))
+    return sorted(features)

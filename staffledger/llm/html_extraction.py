@@ -7,6 +7,7 @@ some from the crawl itself.
 
 from __future__ import annotations
 
+from itertools import compress
 from random import Random
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staffledger.llm.crf import BlockLabeller, fit_labeller
 from staffledger.llm.execution import bounded_sample, map_slices, materialize, spread
-from staffledger.llm.html_blocks import CONTENT, PART_WORDS, Block, leaf_blocks
+from staffledger.llm.html_blocks import IN_ARTICLE, UNNAMED, Block, joined_text, leaf_blocks
 from staffledger.llm.page_layouts import RandomPage
 
 SAMPLE_PAGES = 300
@@ -23,7 +24,8 @@ RANDOM_LAYOUTS = 1000
 MAX_CHAINS = 2000
 
 _CHAIN_BLOCKS = 48
-_OTHER_PARTS = frozenset(f"part={part}" for part in PART_WORDS if part != CONTENT)
+# The elements that HTML itself sets apart from the article around them.
+_SET_APART = frozenset(f"in={tag}" for tag in "article aside dialog footer form nav".split())
 _CHAINS = "chain array<struct<features: array<string>, is_sibling: boolean, is_main: boolean>>"
 
 
@@ -31,7 +33,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """For each page ``page_id``, ``url``, ``text``, ``n_blocks`` and ``n_main_blocks``.
 
     The text is the main blocks in page order, joined by line breaks, with character references
-    decoded and white space within a block made one space. It takes one pass and no shuffle.
+    decoded and white space within a block made one space. The fragments of a line stay one line.
+    Where both labels are equally likely, a block is left out. It takes one pass and no shuffle.
 
     A page whose ``html`` is null, empty or without main blocks gets an empty text. Broken markup is
     read as leniently as by a browser, and a very long page is read whole. Pages are independent, so
@@ -43,7 +46,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
         for html in batch["html"].to_pylist():
             blocks = leaf_blocks(html)
             labels = labeller.viterbi(blocks)
-            texts.append("\n".join(block.text for block, is_main in zip(blocks, labels) if is_main))
+            texts.append(joined_text(blocks, labels))
             n_blocks.append(len(blocks))
             n_main_blocks.append(sum(labels))
         return [batch["page_id"], batch["url"], texts, n_blocks, n_main_blocks]
@@ -81,8 +84,9 @@ def label_pages(
 ) -> DataFrame:
     """Labelled pages from a sample of at most ``sample_pages`` unlabelled ones.
 
-    Those that mark up a single article are labelled by that markup. The words of all are also set
-    in about ``random_layouts`` other layouts, so that the field learns to do without such markup.
+    Those whose tags alone say what the article is are labelled by them, and so teach what this
+    crawl calls the other parts. The words of all are also set in about ``random_layouts`` other
+    layouts, so that the field learns to do without such tags. No label depends on a class name.
     """
     sample = materialize(
         bounded_sample(_page_columns(pages), F.struct("page_id", "html"), sample_pages)
@@ -94,8 +98,7 @@ def label_pages(
         htmls, labels = [], []
         for html in batch["html"].to_pylist():
             blocks = leaf_blocks(html)
-            marked = list(map(_is_marked_as_article, blocks))
-            if any(marked) and html.lower().count("<article") == 1:
+            if marked := _labels_by_tags(blocks):
                 htmls.append(html)
                 labels.append(marked)
             words, random = " ".join(block.text for block in blocks).split(), Random(html)
@@ -125,7 +128,8 @@ def _page_columns(pages: DataFrame) -> DataFrame:
     )
 
 
-def _is_marked_as_article(block: Block) -> bool:
-    """Whether a block is in an ``article`` element, as its headline or in no other part."""
-    is_own = "tag=h1" in block.features or _OTHER_PARTS.isdisjoint(block.features)
-    return is_own and "in=article" in block.features
+def _labels_by_tags(blocks: list[Block]) -> list[bool] | None:
+    """Whether each block is in the headline's article; None if a name there casts doubt on it."""
+    labels = [IN_ARTICLE in own and _SET_APART.isdisjoint(own) for _, own, *_ in blocks]
+    is_certain = all(UNNAMED in block.features for block in compress(blocks, labels))
+    return labels if any(labels) and is_certain else None

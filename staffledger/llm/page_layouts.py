@@ -1,7 +1,8 @@
 """Setting a page's own words in a random layout, which gives a page whose labels are certain.
 
 A crawl's well-marked pages teach only their own few layouts. These teach the others: parts named by
-class rather than tag or not named at all, and adverts, forms and comments within the article.
+class rather than tag, or not at all; articles and sections with misleading names; and adverts,
+forms and comments within the article, or within one of its paragraphs.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from collections.abc import Sequence
 from html import escape
 from random import Random
 
-from staffledger.llm.html_blocks import CONTENT, PART_WORDS
+from staffledger.llm import page_names
+from staffledger.llm.page_names import CONTENT, PASSAGE, PHRASE
 
 _TAG_OF_PART = {
-    CONTENT: "article",
     "menu": "nav",
     "header": "header",
     "footer": "footer",
@@ -22,7 +23,7 @@ _TAG_OF_PART = {
     "comments": "section",
 }
 _BEFORE_ARTICLE = ("notice", "header", "menu", "form", "advert", "sidebar")
-_WITHIN_ARTICLE = ("advert", "sidebar", "form", "notice", "menu")
+_WITHIN_ARTICLE = ("advert", "advert", "sidebar", "form", "notice", "menu")
 _AFTER_ARTICLE = ("comments", "form", "sidebar", "advert", "menu", "footer", "notice")
 
 
@@ -48,31 +49,57 @@ class RandomPage:
 
     def _article(self, headline: str) -> str:
         heading = f"<h1>{headline}</h1>" if self._chance(0.85) else f"<h2>{headline}</h2>"
-        passages = [self._passage() for _ in range(self._random.choice([1, 2, 3, 5, 8, 12]))]
         if self._chance(0.25):
-            heading = self._box("header", heading + self._paragraphs(0, 1, 2, 6))
+            standfirst = f"<p>{self._main(10, 30)}</p>" * self._chance(0.4)
+            tag = "div" if self._style == "bare" else self._random.choice(["header", "div"])
+            heading = f"<{tag}>{heading}{standfirst}</{tag}>"
+        passages = [self._passage() for _ in range(self._random.choice([1, 2, 3, 5, 8]))]
+        for _ in range(self._random.choice([0, 0, 1, 3])):
+            passages.insert(self._random.randint(1, len(passages)), self._section())
         if self._style != "bare":
-            for _ in range(self._random.randrange(5)):
+            for _ in range(self._random.randrange(4)):
                 part = self._part(self._random.choice(_WITHIN_ARTICLE))
                 passages.insert(self._random.randint(0, len(passages)), part)
-            passages.append(self._parts(("footer", "comments"), 0.25, unnamed=0))
         body = "".join(passages)
-        if self._chance(0.3):
-            body = self._random.choice(["<div>{}</div>", "<section>{}</section>"]).format(body)
-        content = heading + body if self._chance(0.9) else body
-        if self._chance(0.15):
-            return f"<div>{content}</div>"
-        is_main = self._style == "tags" and self._chance(0.2)
-        return f"<main>{content}</main>" if is_main else self._box(CONTENT, content)
+        if self._chance(0.35):
+            tag = self._random.choice(["div", "div", "section"])
+            body = f"<{tag}{self._own_name(CONTENT, 0.7)}>{body}</{tag}>"
+        if self._style != "bare":
+            body += self._parts(["footer"], 0.2, unnamed=0) + self._parts(["comments"], 0.35)
+        content = heading + body if self._chance(0.93) else body
+        if self._style == "bare":
+            return self._bare_box.format(content)
+        articles = ["article"] * (5 if self._style == "tags" else 1)
+        tag = self._random.choice([*articles, "main", "div"])
+        return f"<{tag}{self._own_name(CONTENT, 0.6)}>{content}</{tag}>"
+
+    def _section(self) -> str:
+        """A heading and some passages, with an anchor on the one or around all."""
+        anchor = f' id="{page_names.topic_anchor(self._random)}"' * self._chance(0.7)
+        passages = "".join(self._passage() for _ in range(self._random.randint(1, 3)))
+        tag, heading = self._random.choice(["section", "section", "div", ""]), self._main(1, 5)
+        if not tag:
+            return f"<h2{anchor}>{heading}</h2>{passages}"
+        name = anchor if tag == "section" else self._own_name(PASSAGE, 0.7)
+        return f"<{tag}{name}>{f'<h2>{heading}</h2>' * self._chance(0.85)}{passages}</{tag}>"
+
+    def _paragraph_text(self) -> str:
+        """Main text, which a link, a marked phrase or an advert may interrupt."""
+        words = self._main(1, self._random.choice([4, 20, 60, 150])).split(" ")
+        if len(words) > 3 and self._chance(0.3):
+            words[1] = f'<a href="#">{words[1]}</a>'
+        if self._style != "bare" and self._chance(0.3):
+            tag, is_advert = self._random.choice(["span", "span", "a"]), self._chance(0.5)
+            name = self._attribute("advert") if is_advert else self._own_name(PHRASE, 1)
+            words.append(f"<{tag}{name}>{(self._text if is_advert else self._main)(1, 9)}</{tag}>")
+            words += [self._main(1, 40)] * self._chance(0.7)
+        return " ".join(words)
 
     def _passage(self) -> str:
         """A paragraph, or now and then a heading, list, table, quotation or caption."""
         if self._chance(0.7):
             tag = self._random.choice(self._paragraph_tags)
-            words = self._main(1, self._random.choice([4, 20, 60, 150])).split(" ")
-            if len(words) > 3 and self._chance(0.3):
-                words[1] = f'<a href="#">{words[1]}</a>'
-            return f"<{tag}>{' '.join(words)}</{tag}>"
+            return f"<{tag}{self._own_name(PASSAGE, 0.2)}>{self._paragraph_text()}</{tag}>"
         outer, inner, most_items, most_words = self._random.choice(
             [
                 ("{}", "<h2>{}</h2>", 1, 8),
@@ -86,6 +113,7 @@ class RandomPage:
             ]
         )
         items = range(self._random.randint(1, most_items))
+        outer = outer.replace(">", f"{self._own_name(PASSAGE, 0.2)}>", 1)
         return outer.format("".join(inner.format(self._main(1, most_words)) for _ in items))
 
     def _parts(self, parts: Sequence[str], chance: float, unnamed: float = 0.25) -> str:
@@ -95,13 +123,7 @@ class RandomPage:
     def _part(self, part: str, is_unnamed: bool = False) -> str:
         """A part of the page that is not main text."""
         if part == "comments":
-            entry = self._random.choice(
-                ["div", "li", "article" if self._style == "tags" else "div"]
-            )
-            content = f"<h3>{self._text(1, 3)}</h3>" * self._chance(0.5) + "".join(
-                f"<{entry}>{self._links(0, 1)}{self._paragraphs(1, 2, 3, 90)}</{entry}>"
-                for _ in range(self._random.randint(1, 4))
-            )
+            content = self._comments()
         elif part == "sidebar" and self._style == "tags" and self._chance(0.3):
             teasers = (self._links(1, 1) + self._paragraphs(1, 1, 8, 30) for _ in range(3))
             content = "".join(f"<article>{teaser}</article>" for teaser in teasers)
@@ -112,8 +134,8 @@ class RandomPage:
         elif part == "header":
             tag = self._random.choice(["h1", "h2", "div", "p"])
             content = f"<{tag}>{self._text(1, 5)}</{tag}>{self._links(0, 4)}"
-        elif self._chance(0.4):
-            content = self._text(1, self._random.choice([8, 30]))
+        elif self._chance(0.5):
+            content = self._text(1, self._random.choice([8, 16, 50]))
         else:
             content = self._random.choice([self._links(1, 5), f"<h3>{self._text(1, 4)}</h3>", ""])
             content += self._paragraphs(0 if content else 1, 2, 3, 40)
@@ -121,16 +143,55 @@ class RandomPage:
             content += self._paragraphs(2, 5, 30, 150)
         if part == "footer" and self._chance(0.5):
             content = f"&copy; {content}"
-        return self._bare_box.format(content) if is_unnamed else self._box(part, content)
+        heading = page_names.heading_for(part, self._random)
+        if heading and heading not in self.main_blocks and self._chance(0.9 if is_unnamed else 0.3):
+            self._other_blocks.add(heading)
+            content = "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3"]), heading) + content
+        return self._box(part, content, is_unnamed)
+
+    def _comments(self) -> str:
+        tag = self._random.choice(["div", "li", "div" if self._style == "bare" else "article"])
+        name = self._attribute("comments") * (self._style != "bare" and self._chance(0.4))
+        inner = self._random.choice(["{}", f"<div{self._own_name(CONTENT, 0.7)}>{{}}</div>"])
+        has_author, has_time = self._chance(0.5), self._chance(0.3)
+        entries = "".join(
+            f"<{tag}{name}>{self._links(1, 1) * has_author}"
+            f"{f'<div><time>{self._text(1, 3)}</time></div>' * has_time}"
+            f"{inner.format(self._paragraphs(1, 2, 3, 90))}</{tag}>"
+            for _ in range(self._random.randint(1, 4))
+        )
+        return f"<ol>{entries}</ol>" if tag == "li" else entries
 
-    def _box(self, part: str, content: str) -> str:
-        if self._style == "tags" and part in _TAG_OF_PART and part != "comments":
-            return f"<{_TAG_OF_PART[part]}>{content}</{_TAG_OF_PART[part]}>"
+    def _box(self, part: str, content: str, is_unnamed: bool) -> str:
         if self._style == "bare":
             return self._bare_box.format(content)
+        if is_unnamed:
+            tag = self._random.choice(["div", "section"])
+            name = f' class="{page_names.meaningless_name(self._random)}"' * self._chance(0.4)
+            return f"<{tag}{name}>{content}</{tag}>"
+        if self._style == "tags" and part in _TAG_OF_PART and part != "comments":
+            return f"<{_TAG_OF_PART[part]}>{content}</{_TAG_OF_PART[part]}>"
+        if content.startswith(("<ol>", "<ul>")) and content.endswith("l>") and self._chance(0.7):
+            return content.replace(">", f"{self._attribute(part)}>", 1)
         tags = ["div", "div", "div" if "<" in content else "p", _TAG_OF_PART.get(part, "div")]
         tag = self._random.choice(tags)
-        return f'<{tag} class="{self._random.choice(PART_WORDS[part].split())}">{content}</{tag}>'
+        embed = "<script></script>" * (part == "advert" and self._chance(0.3))
+        return f"<{tag}{self._attribute(part)}>{content}{embed}</{tag}>"
+
+    def _attribute(self, part: str) -> str:
+        attribute = "id" if self._chance(0.25) else "class"
+        return f' {attribute}="{page_names.name_for(part, self._random)}"'
+
+    def _own_name(self, part: str, chance: float) -> str:
+        """Perhaps a class for something in the article: telling, meaningless or misleading."""
+        if self._style == "bare" or not self._chance(chance):
+            return ""
+        names = [page_names.name_for(part, self._random)]
+        if self._chance(0.3):
+            names = [page_names.meaningless_name(self._random)]
+        if part == CONTENT and self._chance(0.25):
+            names.append(page_names.misleading_class(self._random))
+        return f' class="{" ".join(names)}"'
 
     def _links(self, fewest: int, most: int) -> str:
         count = self._random.randint(fewest, most)

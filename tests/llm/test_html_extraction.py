@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staffledger.llm import queries
 from staffledger.llm.crf import BlockLabeller, marginals
-from staffledger.llm.html_blocks import Block, leaf_blocks
+from staffledger.llm.html_blocks import Block, joined_text, leaf_blocks
 from staffledger.llm.html_extraction import (
     extract_main_text,
     label_pages,
@@ -24,6 +24,7 @@ from staffledger.llm.html_extraction import (
 )
 from staffledger.llm.page_layouts import RandomPage
 from tests.llm.corpus import prose, with_clashing_columns, words
+from tests.llm.held_out_pages import HEADLINE, HELD_OUT_PAGES
 from tests.support import bag, by_key, frame, rows_of
 
 FIRST, SECOND, REMARK = (f"{prose(45, seed)}." for seed in range(3))
@@ -53,6 +54,21 @@ LAYOUTS = {
         <article>{STORY}</article>
         <div><article><h3><a href="/next">Next</a></h3><p>{REMARK}</p></article></div>""",
     "wrapped": f'<form id="page"><nav>{MENU}</nav><article>{STORY}</article></form>',
+    "comments open": f'{MENU}<article class="post comments-open">{STORY}</article>',
+    **{
+        name: f"<nav>{MENU}</nav><article>{story}</article><footer>&copy; The Daily</footer>"
+        for name, story in {
+            "side effects": STORY.replace("<h2>", '<section id="side-effects"><h2>'),
+            "legal background": STORY.replace("</ul>", '</ul><section id="legal-background">'),
+            "social impact": STORY.replace("<h2>", '<h2 id="social-impact">'),
+            "comment list": f'{STORY}<ol class="commentlist"><li><p>{REMARK}</p></li></ol>',
+            "comment service": f'{STORY}<div id="disqus_thread"><p>{REMARK}</p></div>',
+            "nested article": f"{STORY}<section><h2>Comments</h2><article><p>{REMARK}</article>",
+            "ad service": STORY.replace("<h2>", '<div class="adsbygoogle">Buy a boat.</div><h2>'),
+            "inline advert": STORY.replace(" ", ' <span class="advert">Buy a boat.</span> ', 1),
+            "inline names": STORY.replace("The sun", '<b class="term">The</b> s<i id="x">un</i>'),
+        }.items()
+    },
 }
 
 
@@ -102,11 +118,31 @@ def test_viterbi_and_marginals_equal_enumeration(seed):
     assert main == pytest.approx(np.average(list(weights), axis=0, weights=list(weights.values())))
 
 
+def main_text(labeller, html):
+    blocks = leaf_blocks(html)
+    return joined_text(blocks, labeller.viterbi(blocks))
+
+
+def test_a_tie_goes_against_main_text():
+    undecided = BlockLabeller({"tag=p": 1.0}, np.zeros((2, 2, 2)).tolist())
+    assert main_text(undecided, "<div>tied</div><p>likelier</p><div>tied</div>") == "likelier"
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_hand_written_layouts(labeller, layout):
-    blocks = leaf_blocks(LAYOUTS[layout])
-    main = [block.text for block, label in zip(blocks, labeller.viterbi(blocks)) if label]
-    assert "\n".join(main) == STORY_TEXT
+    assert main_text(labeller, LAYOUTS[layout]) == STORY_TEXT
+
+
+def test_accuracy_on_held_out_hand_written_pages(labeller):
+    exact = 0
+    for marked in HELD_OUT_PAGES.values():
+        lines = (re.sub("<[^>]*>", "", line) for line in re.findall(r"(?s)\[(.*?)\]", marked))
+        expected = [" ".join(line.split()) for line in lines]
+        html = f"<title>{HEADLINE} | Quay Notes</title>" + re.sub(r"[\[\]]", "", marked)
+        found = main_text(labeller, html).split("\n")
+        assert [line for line in found if line in expected] == expected
+        exact += found == expected
+    assert exact >= 0.9 * len(HELD_OUT_PAGES)
 
 
 def test_accuracy_on_held_out_random_layouts(labeller):
