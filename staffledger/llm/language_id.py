@@ -7,7 +7,6 @@ rejected if even that is far above what held-out texts of the language reach.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,10 +19,11 @@ from pyspark.sql import functions as F
 from staffledger.llm.execution import keyed_texts, map_slices, materialize, slices, spread
 from staffledger.llm.kneser_ney import CharacterModel, character_model, probabilities, text_grams
 from staffledger.operators.skew import lookup
+from staffledger.session import stash_lifetime
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_NGRAMS = 2_000_000
+MAX_CHARACTERS = 20_000_000
 MAX_LANGUAGES = 1000
 FALSE_REJECTION_RATE = 0.001
 
@@ -34,8 +34,8 @@ _SHORT_TEXT = 200
 _LEAST_TOLERANCE = 1.0
 # The characters of a text are not independent, so each counts as this much of one observation.
 _EVIDENCE_PER_CHARACTER = 0.5
-# N-grams are pruned by whole classes of counts, of which there are so many per doubling.
-_CLASSES_PER_DOUBLING = 4
+# Texts join the sample in lots by their hash. So many further lots double its size.
+_LOTS_PER_DOUBLING = 4
 _COUNTS_HELD_BY_A_TASK = 500_000
 
 
@@ -82,15 +82,16 @@ class LanguageModel(NamedTuple):
 def train_language_model(
     docs: DataFrame,
     order: int = ORDER,
-    max_ngrams: int = MAX_NGRAMS,
+    max_characters: int = MAX_CHARACTERS,
     false_rejection_rate: float = FALSE_REJECTION_RATE,
 ) -> LanguageModel:
-    """Learn from the whole ``text`` of every row that has a ``lang``.
+    """Learn from the whole ``text`` of rows that have a ``lang``.
 
-    Nine in ten texts, chosen by their hash, give the n-gram counts. The others calibrate the
-    rejection so that at most ``false_rejection_rate`` of them are rejected; a language without such
-    texts rejects none. All languages together keep at most ``max_ngrams`` of their most frequent
-    n-grams, which bounds the model that every task receives. None is pruned while all fit.
+    One in ten texts, chosen by their hash, calibrate the rejection so that at most
+    ``false_rejection_rate`` of them are rejected; a language without such texts rejects none. Of
+    the others, each language learns from a random sample of whole texts that fill at most its equal
+    share of ``max_characters``, but from one text at least. That bounds the model which every task
+    receives. Every n-gram of the sample is kept.
 
     Rows without a language or without a letter teach nothing, and repeated rows count each time.
     With nothing to learn from, the model knows no language.
@@ -100,9 +101,11 @@ def train_language_model(
     text = F.col("text").cast("string")
     calibrates = (F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS)) == 0).alias("calibrates")
     labelled = spread(docs.select(F.col("lang").cast("string"), calibrates, text).dropna())
-    models = _estimate(_adjusted_counts(labelled, order), order, max_ngrams)
-    model = LanguageModel(order, list(models), list(models.values()), np.empty(0), np.empty(0))
-    return _calibrate(model, labelled.where("calibrates"), false_rejection_rate)
+    with stash_lifetime():
+        sample = _training_sample(labelled.where(F.col("text").rlike(r"\p{L}")), max_characters)
+        models = _estimate(_adjusted_counts(sample, order), order)
+        model = LanguageModel(order, list(models), list(models.values()), np.empty(0), np.empty(0))
+        return _calibrate(model, labelled.where("calibrates"), false_rejection_rate)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -141,12 +144,34 @@ def _excess(
     return (entropy - usual) / (1 + _SHORT_TEXT / length) ** 0.5
 
 
+def _training_sample(labelled: DataFrame, max_characters: int) -> DataFrame:
+    """Each language's first lots of texts that fit its share, and its first lot in any case.
+
+    A language whose few texts all fell to calibration is learned from those.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) + 1
+    lots = labelled.withColumn("lot", F.floor(F.log2(draw) * _LOTS_PER_DOUBLING))
+    keys = ["lang", "calibrates", "lot"]
+    sizes = materialize(lots.groupBy(keys).agg(F.sum(F.length("text")).alias("characters")))
+    languages = sizes.select("lang").distinct().count()
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    in_turn = Window.partitionBy("lang").orderBy("calibrates", "lot")
+    fits = F.sum("characters").over(in_turn) <= max_characters // max(languages, 1)
+    is_taken = (F.row_number().over(in_turn) == 1) | (
+        fits & (F.col("calibrates") == F.first("calibrates").over(in_turn))
+    )
+    taken = sizes.withColumn("is_taken", is_taken).where("is_taken")
+    # A language has a few hundred lots at most.
+    return lookup(lots, F.broadcast(taken), keys, "left_semi").select("lang", "text")
+
+
 def _adjusted_counts(labelled: DataFrame, order: int) -> DataFrame:
     """Per language, how often each longest n-gram occurs, and after how many characters the others.
 
     ``total`` is the sum of the counts over the n-gram's context.
     """
-    keys = ["lang", "calibrates", "gram"]
+    keys = ["lang", "gram"]
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -159,13 +184,10 @@ def _adjusted_counts(labelled: DataFrame, order: int) -> DataFrame:
         for counts in held:
             yield from counts.to_batches()
 
-    schema = "lang string, calibrates boolean, gram string, count long"
-    by_fold = materialize(
+    schema = "lang string, gram string, count long"
+    longest = materialize(
         labelled.mapInArrow(count_grams, schema).groupBy(keys).agg(F.sum("count").alias("count"))
     )
-    # A language whose few texts all fell to calibration is learned from those.
-    folds = by_fold.groupBy("lang").agg(F.min("calibrates").alias("calibrates"))
-    longest = lookup(by_fold, folds, ["lang", "calibrates"], "left_semi").drop("calibrates")
     endings = F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1)))
     continuations = (
         longest.select("lang", F.explode(endings).alias("gram"))
@@ -180,79 +202,39 @@ def _adjusted_counts(labelled: DataFrame, order: int) -> DataFrame:
 
 
 def _count_slice(batch: pa.RecordBatch, order: int) -> Iterator[pa.Table]:
-    """The n-gram counts of a slice, as one table per language and fold."""
-    rows = defaultdict(list)
-    for row, label in enumerate(zip(batch["lang"].to_pylist(), batch["calibrates"].to_pylist())):
-        rows[label].append(row)
-    for (lang, calibrates), members in rows.items():
-        grams = text_grams(batch["text"].take(members), order)
-        size = len(grams.distinct)
+    """The n-gram counts of a slice, as one table per language."""
+    for lang in pc.unique(batch["lang"]):
+        grams = text_grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order)
         yield pa.table(
             {
-                "lang": pa.repeat(lang, size),
-                "calibrates": pa.repeat(calibrates, size),
+                "lang": pa.repeat(lang, len(grams.distinct)),
                 "gram": pa.array(grams.distinct.view(f"U{order}").ravel(), pa.string()),
                 "count": np.bincount(grams.codes),
             }
         )
 
 
-def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, CharacterModel]:
-    """Discount and prune the counts, and fetch what remains as one model per language."""
-    count_class = F.floor(F.log2("count") * _CLASSES_PER_DOUBLING + 0.5)
-    level = F.concat_ws(" ", F.length("gram"), "lang")
-    histograms = (
-        counts.groupBy("lang", level.alias("level"), count_class.alias("class"))
-        .count()
-        .groupBy("lang", "level")
-        .agg(F.map_from_entries(F.collect_list(F.struct("class", "count"))).alias("sizes"))
-        .take(MAX_LANGUAGES * order + 1)
-    )
-    if len(histograms) > MAX_LANGUAGES * order:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not histograms:
-        return {}
-    lowest = _floors({row.level: row.sizes for row in histograms}, max_ngrams)
-    levels = F.lit([row.level for row in histograms])
-    discounts = F.map_from_arrays(levels, F.lit([_discount(row.sizes) for row in histograms]))
-    floors = F.map_from_arrays(levels, F.lit([lowest[row.level] for row in histograms]))
-    probability = ((F.col("count") - discounts[level]) / F.col("total")).alias("probability")
-    kept = counts.where(count_class >= floors[level]).select("lang", "gram", probability).toArrow()
+def _estimate(counts: DataFrame, order: int) -> dict[str, CharacterModel]:
+    """Discount the counts, and fetch them as one model per language.
+
+    The discount is Ney's estimate from the n-grams seen once and twice, drawn towards 0.75 if there
+    are few.
+    """
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    discount = F.least(F.greatest((once + 3) / (once + 2 * twice + 4), F.lit(0.1)), F.lit(0.9))
+    counts = counts.withColumn("length", F.length("gram"))
+    discounts = counts.groupBy("lang", "length").agg(discount.alias("discount"))
+    probability = ((F.col("count") - F.col("discount")) / F.col("total")).alias("probability")
+    # There is one discount per language and length.
+    discounted = lookup(counts, F.broadcast(discounts), ["lang", "length"])
+    grams = discounted.select("lang", "gram", probability).toArrow()
     models = {}
-    for lang in sorted({row.lang for row in histograms}):
-        own = kept.filter(pc.equal(kept["lang"], lang))
+    for lang in sorted(pc.unique(grams["lang"]).to_pylist()):
+        own = grams.filter(pc.equal(grams["lang"], lang))
         models[lang] = character_model(own["gram"].to_numpy(), own["probability"].to_numpy(), order)
     return models
 
 
-def _discount(class_sizes: dict[int, int]) -> float:
-    """Ney's estimate from the n-grams seen once and twice, drawn towards 0.75 if there are few."""
-    once, twice = class_sizes.get(0, 0), class_sizes.get(_CLASSES_PER_DOUBLING, 0)
-    return min(max((once + 3) / (once + 2 * twice + 4), 0.1), 0.9)
-
-
-def _floors(class_sizes: dict[str, dict[int, int]], room: int) -> dict[str, int]:
-    """Each level's lowest class of counts to keep, for at most ``room`` n-grams in all.
-
-    Levels grow evenly, a class at a time from their most frequent, until their next class no longer
-    fits. What one leaves unused goes to the others, so nothing is pruned while everything fits.
-    """
-    floors, steps = {}, []
-    for level, sizes in class_sizes.items():
-        floors[level], held = max(sizes) + 1, 0
-        for count_class in sorted(sizes, reverse=True):
-            held += sizes[count_class]
-            steps.append((held, level, count_class))
-    full = set()
-    for _, level, count_class in sorted(steps):
-        if level in full or class_sizes[level][count_class] > room:
-            full.add(level)
-        else:
-            room -= class_sizes[level][count_class]
-            floors[level] = count_class
-    return floors
-
-
 def _calibrate(model: LanguageModel, held_out: DataFrame, rejection_rate: float) -> LanguageModel:
     """Measure each language's usual cross-entropy, and the excess that only few texts exceed."""
 

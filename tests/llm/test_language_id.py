@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from staffledger.llm import queries
-from staffledger.llm.kneser_ney import probabilities
+from staffledger.llm.kneser_ney import gram_hashes, probabilities
 from staffledger.llm.language_id import drop_rejected, identify_languages, train_language_model
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import bag, by_key, frame, rows_of
@@ -77,18 +77,25 @@ def test_cross_entropy_equals_the_textbook_recursion_and_ties_go_to_the_first(sp
     assert list(twins.predict(pa.array(texts))[0]) == ["a"] * 3
 
 
-def test_a_pruned_model_keeps_its_bound_and_sums_to_one(examples):
-    pruned = train_language_model(examples, max_ngrams=200)
-    assert 0 < sum(len(language.grams.hashes) for language in pruned.models) <= 200
+def test_a_model_of_a_small_sample_sums_to_one_and_still_tells_the_languages_apart(examples):
+    small = train_language_model(examples, max_characters=3000)
     grams = np.array([[*map(ord, "kam"), point] for point in range(1, 2**16 + 1)], np.uint32)
-    assert [each.sum() for each in probabilities(pruned.models, grams)] == pytest.approx([1, 1])
-
-
-def test_long_orders_get_the_room_that_short_ones_leave(examples, model):
-    def size(trained):
-        return sum(len(language.grams.hashes) for language in trained.models)
-
-    assert size(train_language_model(examples, max_ngrams=size(model))) == size(model)
+    assert [each.sum() for each in probabilities(small.models, grams)] == pytest.approx([1, 1])
+    truth = list(SYLLABLES) * 20
+    texts = [speech(lang, 10, f"held out {number}") for number, lang in enumerate(truth)]
+    assert list(small.predict(pa.array(texts))[0]) == truth
+
+
+def test_the_sample_is_of_whole_texts_and_none_of_their_ngrams_is_lost(spark):
+    # No two texts share a sign, so a model shows which of them it has learned from.
+    texts = ["".join(chr(0x4E00 + 20 * number + at) for at in range(20)) for number in range(300)]
+    rows = labelled(spark, [*(("large", text) for text in texts), ("small", "abc")])
+    large, _ = train_language_model(rows, order=2, max_characters=4000).models
+    shares = Counter()
+    for text in texts:
+        points = np.array([*map(ord, text)], np.uint32)
+        shares[np.mean(large.grams.get(gram_hashes([points[:-1], points[1:]]), 0.0) > 0)] += 1
+    assert set(shares) == {0, 1} and 1400 <= 20 * shares[1] <= 2000
 
 
 def test_known_languages_are_accepted_and_others_rejected(spark, model):
