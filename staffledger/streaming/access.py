@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,18 +16,19 @@ from staffledger.operators.changes import changed_employee
 from staffledger.session import checkpoint, side_by_side
 from staffledger.sources.warehouse import Transaction, Warehouse
 from staffledger.streaming.journals import Journal, latest_per_key
+from staffledger.streaming.pruning import in_ranges, key_ranges
 from staffledger.streaming.runner import first_arrivals, start_stream
 
-# The tables of both streams have a folder per day.
-_DAY = "day"
+# The tables that batches read back have a folder per month, and are sorted by slot within it.
+_MONTH = "month"
 
 DENIED_ACCESS_ALERTS = Journal(
-    "denied_access_alerts", lambda rows: latest_per_key(rows, "user_name", "window_start"), (_DAY,)
+    "denied_access_alerts", lambda rows: latest_per_key(rows, "user_name", "window_start")
 )
 UNEXPLAINED_CHANGES = Journal(
     "unexplained_changes",
     lambda rows: latest_per_key(rows, "change_id").where(~F.col("explained")),
-    ("explained", "slot", _DAY),
+    ("explained", "slot", _MONTH),
 )
 WRITE_COVER = "write_request_cover"
 
@@ -36,10 +38,11 @@ _COLUMNS = {
     """,
     UNEXPLAINED_CHANGES.table: """
         change_id bigint, changed_at timestamp_ntz, changed_by string, employee_id bigint,
-        explained boolean, slot bigint, batch bigint
+        explained boolean, slot bigint, batch bigint, month date
     """,
     WRITE_COVER: """
-        user string, slot bigint, covered_until timestamp_ntz, covered_from timestamp_ntz
+        user string, slot bigint, covered_until timestamp_ntz, covered_from timestamp_ntz,
+        month date
     """,
 }
 _CHANGE = ["change_id", "changed_at", "changed_by", "employee_id"]
@@ -81,8 +84,7 @@ def alert_on_denied_access(
             .where(F.col("denied") >= threshold)
             .withColumnRenamed("user", "user_name")
         )
-        dated = alerts.withColumn(_DAY, F.to_date("window_start")).hint("rebalance", _DAY)
-        DENIED_ACCESS_ALERTS.append(transaction, dated, number)
+        DENIED_ACCESS_ALERTS.append(transaction, alerts, number)
 
     _declare(warehouse, DENIED_ACCESS_ALERTS.table)
     return start_stream(counts, warehouse, DENIED_ACCESS_ALERTS.name, update, every)
@@ -103,16 +105,12 @@ def find_unexplained_changes(
 
 
 def in_slots_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows in the slots that a batch touches. No other day's files are read."""
+    """The stored rows in and closely around the slots that a batch touches."""
     if not stored.inputFiles():
         return stored
-    # One row per five minutes of the calendar comes back, however many rows the batch has.
-    slots = [slot for (slot,) in batch.select("slot").dropna().distinct().collect()]
-    if not slots:
-        return stored.limit(0)
-    days = {slot // write_requests.SLOTS_PER_DAY for slot in slots}
-    listed_days = ", ".join(f"date_from_unix_date({day})" for day in days)
-    return stored.where(f"{_DAY} IN ({listed_days}) AND slot IN ({', '.join(map(str, slots))})")
+    slots = key_ranges(batch, "slot")
+    months = sorted({(_month_of(first), _month_of(last)) for first, last in slots})
+    return stored.where(in_ranges(_MONTH, months) & in_ranges("slot", slots))
 
 
 def _match_batch(transaction: Transaction, batch: DataFrame, number: int) -> None:
@@ -124,7 +122,7 @@ def _match_batch(transaction: Transaction, batch: DataFrame, number: int) -> Non
         partial(checkpoint, batch.where(is_change).select(*_CHANGE, slot).distinct()),
         partial(checkpoint, write_requests.write_cover(batch.where(~is_change))),
     )
-    cover = in_slots_of(transaction.read(WRITE_COVER), new_changes).drop(_DAY)
+    cover = in_slots_of(transaction.read(WRITE_COVER), new_changes).drop(_MONTH)
     cover = write_requests.combine_cover(cover.unionByName(new_cover))
     opened = write_requests.with_explained(new_changes, cover)
     reported = in_slots_of(transaction.read(UNEXPLAINED_CHANGES.table), new_cover)
@@ -138,13 +136,19 @@ def _match_batch(transaction: Transaction, batch: DataFrame, number: int) -> Non
     )
 
 
+def _month_of(slot: int) -> date:
+    return (date(1970, 1, 1) + timedelta(slot // write_requests.SLOTS_PER_DAY)).replace(day=1)
+
+
 def _in_slot_order(rows: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.col("slot") / write_requests.SLOTS_PER_DAY).cast("int"))
-    return rows.withColumn(_DAY, day).hint("rebalance", _DAY).sortWithinPartitions(_DAY, "slot")
+    dated = rows.withColumn(_MONTH, F.trunc(day, "month"))
+    return dated.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, "slot")
 
 
 def _declare(warehouse: Warehouse, *names: str) -> None:
     with warehouse.transaction() as transaction:
         for name in names:
-            schema = StructType.fromDDL(_COLUMNS[name]).add(_DAY, "date")
-            transaction.declare(name, schema, partition_by=_DAY)
+            schema = StructType.fromDDL(_COLUMNS[name])
+            folders = _MONTH if _MONTH in schema.names else None
+            transaction.declare(name, schema, partition_by=folders)

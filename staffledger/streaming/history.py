@@ -11,14 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from staffledger.operators.changes import audit_entries, change_stamps, changed_employee
 from staffledger.operators.history import employee_history, with_period_ends
 from staffledger.operators.skew import by_key_weight, lookup
-from staffledger.plans.inserts import not_yet_in
 from staffledger.plans.merges import log_feed
 from staffledger.session import side_by_side, stash
 from staffledger.sources.schemas import AUDIT_LOG, EMPLOYEE_CHANGES, Table
 from staffledger.sources.warehouse import Transaction, Warehouse
 from staffledger.streaming.journals import OPENING, Journal, latest_per_key
+from staffledger.streaming.pruning import in_ranges, key_ranges
 from staffledger.streaming.runner import start_stream
 
+# Every file of this table is sorted by employee, so a batch reads little more than its own.
 HISTORY_ENTRIES = "live_history_entries"
 
 _SOURCE = ["source_table", "source_id"]
@@ -44,7 +45,8 @@ def track_salary_history(
     with warehouse.transaction() as transaction:
         if not transaction.has(HISTORY_ENTRIES):
             stored = employee_history(transaction.read(AUDIT_LOG.name))
-            entries = transaction.append(HISTORY_ENTRIES, _entries(stored, AUDIT_LOG))
+            by_employee = _entries(stored, AUDIT_LOG).orderBy("employee_id")
+            entries = transaction.append(HISTORY_ENTRIES, by_employee)
             LIVE_SALARY_HISTORY.append(transaction, _periods(entries), OPENING)
     concerning_someone = changes.where(changed_employee().isNotNull())
     add_changes = partial(_add_changes, user=user)
@@ -66,10 +68,15 @@ def _revise_history(
     state = [F.col(f"new_{name}").alias(name) for name in ("salary", "department_id")]
     audited = audit_entries(batch, "change_id", *state, *change_stamps(user))
     offered = _entries(audited.withColumnRenamed("record_id", "employee_id"), EMPLOYEE_CHANGES)
-    new_entries = not_yet_in(transaction, HISTORY_ENTRIES, offered, "source_id", "source_table")
-    added = transaction.append(HISTORY_ENTRIES, new_entries.distinct())
+    is_nearby = in_ranges("employee_id", key_ranges(offered, "employee_id"))
+    is_streamed = F.col("source_table") == EMPLOYEE_CHANGES.name
+    known = transaction.read(HISTORY_ENTRIES).where(is_nearby & is_streamed)
+    new_entries = lookup(offered, known, _SOURCE, "left_anti")
+    by_employee = new_entries.distinct().sortWithinPartitions("employee_id")
+    added = transaction.append(HISTORY_ENTRIES, by_employee)
     touched = added.groupBy("employee_id").agg(F.min("modified_date").alias("changed_from"))
-    entries = stash(lookup(transaction.read(HISTORY_ENTRIES), touched, ["employee_id"], "inner"))
+    nearby = transaction.read(HISTORY_ENTRIES).where(is_nearby)
+    entries = stash(lookup(nearby, touched, ["employee_id"], "inner"))
 
     changed_from = F.col("changed_from")
     periods = _periods(entries).where(F.coalesce("valid_to", changed_from) >= changed_from)

@@ -26,11 +26,13 @@ from staffledger.sources.schemas import (
 )
 from staffledger.streaming import access, employees, history, payroll
 from staffledger.streaming.journals import Journal
+from staffledger.streaming.pruning import in_ranges, key_ranges
 from staffledger.streaming.runner import STATE_SETTINGS
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     by_key,
+    frame,
     rows_of,
     session_settings,
     stop_at_commit,
@@ -154,9 +156,9 @@ def test_forty_micro_batches_write_forty_rows(spark, stocked, inbox):
     assert by_key(employees.LIVE_EMPLOYEES.current(stocked), "employee_id", "salary")[1] == 39
 
 
-def test_a_batch_reads_only_the_days_and_slots_that_it_touches(spark, warehouse, inbox):
+def test_a_batch_reads_only_the_months_and_slots_that_it_touches(spark, warehouse, inbox):
     # The user and the requests are made up for the test.
-    noons = [datetime(2024, 7, day, 12) for day in (1, 2, 3)]
+    noons = [datetime(2024, month, 30, 12) for month in (7, 8, 9)]
 
     def catch_up():
         feeds = inbox.stream(EMPLOYEE_CHANGES), inbox.stream(ACCESS_LOG)
@@ -170,13 +172,14 @@ def test_a_batch_reads_only_the_days_and_slots_that_it_touches(spark, warehouse,
     touched = journal.where("change_id IN (0, 2)")
     assert sorted(rows_of(access.in_slots_of(journal, touched), "change_id")) == [(0,), (2,)]
 
-    # The files of the day in between are deliberately corrupted, so reading them would fail.
-    between = {file: file.read_bytes() for file in inbox.folder.parent.rglob("day=*-02/*.parquet")}
+    # The files of the month in between are deliberately corrupted, so reading them would fail.
+    files = inbox.folder.parent.rglob("month=2024-08-01/*.parquet")
+    between = {file: file.read_bytes() for file in files}
     assert len(between) == 2
     for file in between:
         file.write_bytes(b"unreadable")
     inbox.deliver(EMPLOYEE_CHANGES, [(4, noons[0], "cy"), (5, noons[2], "ann")])
-    inbox.deliver(ACCESS_LOG, [(day, noons[day], "ann", "UPDATE", "employees") for day in (0, 2)])
+    inbox.deliver(ACCESS_LOG, [(key, noons[key], "ann", "UPDATE", "employees") for key in (0, 2)])
     catch_up()
     for file, content in between.items():
         file.write_bytes(content)
@@ -184,6 +187,54 @@ def test_a_batch_reads_only_the_days_and_slots_that_it_touches(spark, warehouse,
     assert sorted(rows_of(still_open, "change_id")) == [(1,), (3,), (4,)]
 
 
+def rows_scanned(spark, query):
+    """Await a stream, and count the rows that all of its stages have read from files."""
+    query.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_a_few_changes_read_a_small_share_of_the_history(spark, warehouse, inbox):
+    stored, staff = 600_000, 200_000
+    log = spark.range(stored).selectExpr(
+        "id AS audit_id",
+        "'Employees' AS table_name",
+        f"id * 7919 % {staff} AS record_id",
+        "'UPDATE' AS operation_type",
+        "'Salary:1.00; Department:1' AS old_value",
+        "concat('Salary:', id, '.00; Department:1') AS new_value",
+        "'clerk' AS modified_by",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND AS modified_date",
+    )
+    with warehouse.transaction() as transaction:
+        transaction.replace(AUDIT_LOG.name, log)
+
+    def scanned_for(*employee_ids):
+        change = {"changed_at": datetime(2024, 7, 1), "new_salary": 5}
+        changes = [change | {"change_id": key, "new_employee_id": key} for key in employee_ids]
+        inbox.deliver(EMPLOYEE_CHANGES, changes)
+        feed = inbox.stream(EMPLOYEE_CHANGES)
+        return rows_scanned(spark, history.track_salary_history(warehouse, feed))
+
+    assert scanned_for(1) > stored
+    # Parquet skips by pages of 20,000 rows: one per employee, and one for the log's last id.
+    assert 0 < scanned_for(77_777) < 41_000
+    assert scanned_for(5, staff - 5) < 61_000
+    periods = history.LIVE_SALARY_HISTORY.current(warehouse)
+    assert periods.where("employee_id IN (5, 77777)").count() == 2 * (stored // staff + 1)
+
+
+@pytest.mark.parametrize("keys", [[], [None], [7, 7], [-(2**63), 0, 2**63 - 1], range(0, 9000, 7)])
+def test_a_few_ranges_hold_all_keys_of_a_batch(spark, keys):
+    batch = frame(spark, "key bigint", [(key,) for key in keys])
+    ranges = key_ranges(batch, "key")
+    assert len(ranges) <= 65
+    assert batch.where(in_ranges("key", ranges)).count() == batch.dropna().count()
+
+
 def test_streamed_audit_entries_carry_their_author_and_time(warehouse, inbox):
     moment = datetime(2024, 7, 1, 9)
     hire = {"changed_at": moment, "new_employee_id": 1, "new_salary": 5}
