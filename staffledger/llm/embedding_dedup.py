@@ -25,6 +25,7 @@ from staffledger.operators.skew import salted_join
 
 THRESHOLD = 0.95
 SAMPLE_SIZE = 50_000
+SAMPLE_BYTES = 64 << 20
 BORDER_SIGMAS = 3.0
 BLOCK_ROWS = 1024
 
@@ -57,16 +58,18 @@ def embedding_duplicates(
     sample_size: int = SAMPLE_SIZE,
     border_sigmas: float = BORDER_SIGMAS,
     block_rows: int = BLOCK_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> DataFrame:
     """Group rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
     Returns for each row ``vec_id``, ``n_links`` (the other rows linked with it directly),
     ``component_id`` (the least id that links reach) and ``kept`` (whether that is its own).
 
-    The centroids are fitted on at most ``sample_size`` distinct vectors, and every vector is then
-    placed. No link is false. Links across a border can be missed, the more rarely the greater
-    ``border_sigmas`` is, and never if it is infinite. Equal vectors are compared once, and a cell
-    of any size is multiplied out in blocks of about ``block_rows``.
+    The centroids are fitted on at most ``sample_size`` distinct vectors, or on as many as fill
+    ``sample_bytes``. Every vector is then placed; one that is equally near two centroids belongs to
+    the first and visits the other. No link is false. Links across a border can be missed, the more
+    rarely the greater ``border_sigmas`` is, and never if it is infinite. Equal vectors are compared
+    once, and a cell of any size is multiplied out in blocks of about ``block_rows``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Neither do vectors of unequal length, nor a row with a null id, which is kept under a null
@@ -85,6 +88,8 @@ def embedding_duplicates(
             F.first("embedding").alias("embedding"),
         )
     )
+    (widest,) = distinct.agg(F.max(F.size("embedding"))).first()
+    sample_size = min(sample_size, math.ceil(sample_bytes / (8 * (widest or 1))))
     cells = _fit_cells(distinct, threshold, sample_size, border_sigmas)
     found = materialize(_compare_within_cells(distinct, cells, threshold, block_rows))
     components = connected_components(found, "vec_id", "linked_id")

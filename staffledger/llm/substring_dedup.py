@@ -99,7 +99,10 @@ def remove_repeated_passages(
 def _plan_partitioning(
     texts: DataFrame, window: int, group_suffixes: int, max_prefixes: int
 ) -> Partitioning:
-    """Find the frequent prefixes from a sample of all suffixes. This only balances the groups."""
+    """Find the frequent prefixes from a sample of all suffixes.
+
+    They balance the groups, and a whole window among them is known to repeat without a subtree.
+    """
     rate = min(1.0, _SAMPLE_HITS / (group_suffixes * _FREQUENT_SHARE))
     sample = partial(_sample_prefixes, window=window, rate=rate)
     hits = materialize(

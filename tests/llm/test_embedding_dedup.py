@@ -1,12 +1,13 @@
 """Links within k-means cells against the cosines of all pairs."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from staffledger.llm import queries, queries_sql
-from staffledger.llm.embedding_dedup import embedding_duplicates, spherical_k_means
+from staffledger.llm import embedding_dedup, queries, queries_sql
+from staffledger.llm.embedding_dedup import Cells, embedding_duplicates, spherical_k_means
 from tests.llm.corpus import assert_matches_corpus_sql, least_reachable, with_clashing_columns
 from tests.support import bag, by_key, frame, rows_of
 
@@ -32,6 +33,18 @@ def test_k_means_finds_separate_directions():
     assert centroids.diagonal() == pytest.approx(1, abs=0.01)
 
 
+def test_a_vector_equally_near_two_centroids_belongs_to_the_first_and_visits_the_other():
+    assert Cells(np.eye(3), 0.01).locate(unit(np.array([[0.0, 1, 1]]))).to_pylist() == [[1, 2]]
+
+
+def test_the_sample_is_bounded_in_bytes_and_all_vectors_are_still_placed(spark):
+    vectors = np.tile(np.random.default_rng(4).normal(size=(100, 128)), (2, 1))
+    with patch.object(embedding_dedup, "spherical_k_means", wraps=spherical_k_means) as fit:
+        result = embedding_duplicates(embeddings(spark, enumerate(vectors)), sample_bytes=20 << 10)
+    assert fit.call_args.args[0].nbytes == 20 << 10
+    assert rows_of(result, "n_links") == [(1,)] * 200
+
+
 def test_recall_of_pairs_barely_above_the_threshold(spark):
     random = np.random.default_rng(1)
     originals = unit(random.normal(size=(2000, 64)))

@@ -91,17 +91,30 @@ def test_a_texts_n_best_are_the_best_of_all_its_segmentations(spark, model, proc
         assert all(path in everything for path in paths)
 
 
-def test_a_unigram_models_n_best_are_the_librarys_own(spark, tmp_path):
+def unigram_model(path, scores):
+    """Write a model of pieces and scores that are made up for the test."""
+
     def entry(piece, score, kind=1):
         """A piece in the model file's protocol buffer format. Kind 2 is the unknown piece."""
         name = piece.encode()
         fields = struct.pack(f"<BB{len(name)}sBfBB", 0x0A, len(name), name, 0x15, score, 0x18, kind)
         return bytes([0x0A, len(fields)]) + fields
 
-    # The pieces and their scores are made up for the test.
+    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(*piece) for piece in scores.items()))
+    return path
+
+
+def test_of_tied_segmentations_the_best_ends_in_the_shorter_piece(tmp_path):
+    scores = {"▁": -1.5, "a": -2.5, "b": -2.5, "c": -2.5, "ab": -1.5, "bc": -1.5}
+    tied = load_piece_model(str(unigram_model(tmp_path / "tied.model", scores)))
+    (best_score, best), (next_score, second), _ = Lattice(tied, pa.array(["abc"])).paths(0)
+    spelled = [[list(scores)[piece - 1] for piece in path] for path in (best, second)]
+    assert best_score == next_score and spelled == [["ab", "c"], ["a", "bc"]]
+
+
+def test_a_unigram_models_n_best_are_the_librarys_own(spark, tmp_path):
     draw, pieces = random.Random(1), "▁ a b c ▁a ab bc ▁ab abc ca ▁c cab".split()
-    path = tmp_path / "unigram.model"
-    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(p, -draw.uniform(1, 6)) for p in pieces))
+    path = unigram_model(tmp_path / "unigram.model", {p: -draw.uniform(1, 6) for p in pieces})
     texts = dict(enumerate(["abc", "abca  cb", "bcab x abb"]))
     encoded = encode_pieces(documents(spark, texts), load_piece_model(str(path)), n_best=3)
     library = SentencePieceProcessor(model_file=str(path))
