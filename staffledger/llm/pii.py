@@ -151,7 +151,9 @@ def _resolve_mentions(mentions: DataFrame, forms: DataFrame) -> DataFrame:
         "form",
         F.when(kind == "phone", F.col("value"))
         .when(kind == "surname", F.lower("mention"))
-        .when(kind == "full_name", F.substring("value", 2, 2)),
+        .when(kind == "full_name", F.substring("value", 2, 2))
+        # This matches nothing, but keeps the other mentions from sharing one join key.
+        .otherwise(F.concat_ws(":", kind, "value")),
     )
     script = first_match((form.rlike(rf"^\p{{Is{name}}}"), name) for name in _SCRIPTS_WITH_CAPITALS)
     is_name = F.col("gender").isNotNull()
@@ -215,13 +217,20 @@ def _rings(names: DataFrame, entities: DataFrame, key: str) -> DataFrame:
 
 
 def _with_models(entities: DataFrame, rings: DataFrame, key: str) -> DataFrame:
-    """Add ``model``: for an entity with a gender, a listed given name of its script and gender."""
+    """Add ``model``: for an entity with a gender, a listed given name of its script and gender.
+
+    If that name and the real one lie within each other, its neighbour in the ring steps in.
+    """
+    value, pool = F.col("value"), ["script", "gender"]
     given = rings.where((F.col("kind") == "given_name") & F.col("gender").isNotNull())
-    sizes = given.select("script", "gender", "seats").distinct()
-    models = given.select("script", "gender", "seat", F.col("value").alias("model"))
-    seat = F.pmod(F.xxhash64(keyed_seed(key, F.col("value"))), F.col("seats"))
-    seated = lookup(entities, sizes, ["script", "gender"]).withColumn("seat", seat)
-    return lookup(seated, models, ["script", "gender", "seat"]).select(*_ENTITY, "model")
+    in_order = Window.partitionBy(pool).orderBy("seat")
+    neighbour = F.coalesce(F.lead(value).over(in_order), F.first(value).over(in_order))
+    choices = given.select(*pool, "seat", F.array(value, neighbour).alias("choices"))
+    seat = F.pmod(F.xxhash64(keyed_seed(key, value)), F.col("seats"))
+    seated = lookup(entities, given.select(*pool, "seats").distinct(), pool)
+    unlike = F.filter("choices", lambda name: ~name.contains(value) & ~value.contains(name))
+    chosen = lookup(seated.withColumn("seat", seat), choices, [*pool, "seat"])
+    return chosen.select(*_ENTITY, F.get(unlike, 0).alias("model"))
 
 
 def _draw_until_distinct(pending: DataFrame, taken: DataFrame, key: str) -> list[DataFrame]:

@@ -81,9 +81,10 @@ def draw_surrogate(
         )
 
     is_hex = kind.isin("secret", "ipv6") & value.rlike(_HEXADECIMAL)
-    keeps_symbols = (kind != "secret") | value.rlike(_GROUPED)
-    own = with_value(_own_part(kind, value), widened)
-    redrawn = _redraw(own, seed, pools_for({"0", *alphabet}), is_hex, keeps_symbols)
+    own, pools = _own_part(kind, value), pools_for({"0", *alphabet})
+    has_format = F.when(kind == "secret", value.rlike(_GROUPED))
+    keeps_symbols = has_format.otherwise(own.rlike(_LETTER_OR_DIGIT))
+    redrawn = _redraw(with_value(own, widened), seed, pools, is_hex, keeps_symbols)
     return F.when(kind == "ipv4", _draw_ipv4(value, seed, any_width=growth > 0)).otherwise(
         with_value(F.concat(start, redrawn, end), finished)
     )
@@ -92,7 +93,7 @@ def draw_surrogate(
 def reveals(kind: Column, value: Column, surrogate: Column) -> Column:
     """Whether a surrogate still holds the real value, or an email's real mailbox, in any case."""
     mailboxes = (F.substring_index(address, "@", 1) for address in (value, surrogate))
-    holds_value = F.contains(F.lower(surrogate), F.lower(_own_part(kind, value)))
+    holds_value = F.contains(*(F.lower(_own_part(kind, each)) for each in (surrogate, value)))
     return holds_value | ((kind == "email") & F.equal_null(*mailboxes))
 
 
