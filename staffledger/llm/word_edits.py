@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staffledger.functions.conditions import first_match
 from staffledger.llm.execution import with_value
 
 # Keeps a product like 5 * (1 - 0.8) from rounding down to 0.
 _ROUNDING = 1e-9
-_PIECE_WORDS = 24
+_PIECE_WORDS = 12
 _ANCHOR_WORDS = 3
-_REACH_WORDS = 3 * _PIECE_WORDS
+_REACH_WORDS = 2 * _PIECE_WORDS
 # From here on, a million code points follow without a gap.
 _FIRST_SYMBOL = 0x10000
 
@@ -31,10 +32,16 @@ def are_similar(one: Column, other: Column, similarity: float) -> Column:
     The words must hold no commas. An edit distance costs the square of the length, so it is worked
     out only if a lower and an upper bound, both of linear cost, leave the answer open.
     """
-    allowed = allowed_edits(F.greatest(F.size(one), F.size(other)), similarity)
+    longer = F.greatest(F.size(one), F.size(other))
+    allowed = allowed_edits(longer, similarity)
+
+    def at_least(own: Column, opposite: Column) -> Column:
+        return longer - F.size(own) + F.size(F.array_except(own, opposite))
+
     return (
-        F.when(F.size(F.array_except(one, other)) > allowed, False)
+        F.when(at_least(one, other) > allowed, False)
         .when(_edits_piece_by_piece(one, other) <= allowed, True)
+        .when(at_least(other, one) > allowed, False)
         .otherwise(_is_within(one, other, allowed))
     )
 
@@ -67,6 +74,9 @@ def _edits_piece_by_piece(one: Column, other: Column) -> Column:
         piece = F.slice(one, start + 1, _PIECE_WORDS)
         anchor = F.slice(one, start + _PIECE_WORDS + 1, _ANCHOR_WORDS)
 
+        def goes_on_after(length: int) -> tuple[Column, int]:
+            return F.get(one, start + _PIECE_WORDS) == F.get(other, used + length), length
+
         def words_before_anchor(ahead: Column) -> Column:
             at = F.position(_between_commas(anchor), ahead)
             foreign = F.size(F.array_except(piece, F.slice(other, used + 1, _PIECE_WORDS)))
@@ -81,14 +91,10 @@ def _edits_piece_by_piece(one: Column, other: Column) -> Column:
             further = F.when(length == 0, reach).otherwise(0) + _REACH_WORDS
             return F.array(edits + more, used + length, further)
 
-        is_in_step = F.get(one, start + _PIECE_WORDS) == F.get(other, used + _PIECE_WORDS)
-        within_reach = _between_commas(F.slice(other, used + 1, reach))
-        return with_value(
-            F.when(start + _PIECE_WORDS >= F.size(one), F.size(other))
-            .when(is_in_step, _PIECE_WORDS)
-            .otherwise(with_value(within_reach, words_before_anchor)),
-            advance,
-        )
+        the_rest = start + _PIECE_WORDS >= F.size(one), F.size(other)
+        usual = (goes_on_after(_PIECE_WORDS + change) for change in (0, -1, 1))
+        sought = with_value(_between_commas(F.slice(other, used + 1, reach)), words_before_anchor)
+        return with_value(first_match([the_rest, *usual], otherwise=sought), advance)
 
     starts = F.sequence(F.lit(0), F.size(one) - 1, F.lit(_PIECE_WORDS))
     return F.aggregate(starts, F.lit([0, 0, _REACH_WORDS]).cast("array<int>"), add_piece)[0]

@@ -134,9 +134,11 @@ def recall_at_the_threshold(spark):
     draw, vocabulary, docs = random.Random(2), words(5000, "vocabulary"), {}
     vocabulary = [word[: draw.randint(2, 7)] for word in vocabulary]
     for length in (5, 10, 20, 100, 400):
-        lines = [draw.choices(vocabulary, k=length) for _ in range(100)]
-        variants = [with_random_edits(line, length // 5, vocabulary, draw) for line in lines]
-        for key, side in ((-length, lines), (length, variants)):
+        lines = [draw.choices(vocabulary, k=length) for _ in range(110)]
+        pairs = [(line, with_random_edits(line, length // 5, vocabulary, draw)) for line in lines]
+        # Edits that undo each other leave an exact copy, which needs no search.
+        unequal = [(line, variant) for line, variant in pairs if line != variant][:100]
+        for key, side in zip((-length, length), zip(*unequal)):
             docs[key] = "\n".join(map(" ".join, side))
     removed = by_key(remove_duplicate_lines(documents(spark, docs)), "doc_id", "n_removed")
     return [count / 100 for key, count in removed.items() if key > 0]
