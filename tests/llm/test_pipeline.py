@@ -1,5 +1,8 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -7,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from staffledger.llm import queries
 from staffledger.llm.execution import materialize
+from staffledger.session import shared_folder
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_language_id import speech
 from tests.support import bag, frame, rows_of
@@ -66,8 +70,13 @@ def test_a_near_copy_of_long_lines_with_scattered_edits_vanishes(spark, tmp_path
     ]
     original, copy = ("\n".join(map(" ".join, text)) for text in (lines, copies))
     folder = input_folder(spark, tmp_path, [*CLEAN, (1, original), (2, copy)])
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("stash-*"))
     kept = rows_of(corpus_pipeline.run(spark, folder), "doc_id")
     assert bag(kept) == bag((key,) for key, _ in [*CLEAN, (1, original)])
+    # Of all that the run wrote only its result is left, and the input is as it was.
+    assert len(set(shared.rglob("stash-*")) - before) == 1
+    assert queries.read_corpus_table(spark, folder, "documents").count() == len(CLEAN) + 2
 
 
 @pytest.mark.parametrize(
