@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffledger.functions.conditions import first_match, is_true
+from staffledger.functions.conditions import is_true
 from staffledger.llm.execution import (
     ROW_KEY,
     by_row_key,
@@ -32,8 +32,8 @@ WINDOW_TOKENS = 6
 LEAK_TOKENS = 13
 MAX_BROADCAST_WINDOWS = 2_000_000
 
-# An item of fewer words turns up in any text by chance, unless its case and punctuation count too.
-_TELLING_WORDS = 3
+# An item with fewer turns up in any text by chance, unless its case and punctuation count too.
+_TELLING_WORDS, _TELLING_LETTERS = 3, 10
 _ITEM = [*ROW_KEY, "item_id", "item_key"]
 _READING = ["item_id", "item_key", "reading", "is_literal", "item_tokens", "width"]
 _PAIR = [*ROW_KEY, *_READING]
@@ -51,8 +51,8 @@ def find_leaks(
     The columns are the document's row key, ``item_id``, ``first_token`` (from 0),
     ``matched_tokens`` and ``reparameterised``. Full runs of matching tokens must cover
     ``leak_tokens`` of the item, or all of a shorter one. A run is full if it has ``window`` tokens,
-    or half of the item's. Runs count together if their offsets to the item differ by less than
-    that, and a shorter run counts if just one added or dropped token parts it from a full one.
+    or half as many as the item has words. Runs count together if their offsets to the item differ
+    by less than that. A shorter run counts if one added or dropped token parts it from a full one.
 
     Equal numbers, names and units of the item must have become equal ones, and different names
     different ones. A name or number of several words is one token, and a full name may recur as its
@@ -60,8 +60,8 @@ def find_leaks(
     an alignment with less than half a window of plain words, so there only unchanged tokens count.
 
     A copy of an item is found at any length. With other values, an item shorter than ``window`` is
-    another question, so it must stand unchanged and in one piece. One of a word or two must also
-    keep its case and punctuation. An item without a word matches nothing.
+    another question, so it must stand unchanged and in one piece. With under three words or ten
+    letters it must also keep its case and punctuation. An item without a word matches nothing.
 
     The benchmark's window hashes are broadcast if there are at most ``max_broadcast_windows``, so
     that only matches are shuffled. A larger benchmark is joined by a shuffle, with equal results.
@@ -114,15 +114,17 @@ def _readings(benchmark: DataFrame, window: int) -> DataFrame:
 
     ``width`` is that of a reading's windows, and ``quote`` what a document must hold exactly.
     """
-    text, size = F.col("text"), F.size("words")
-    items = benchmark.select("item_id", text.cast("string"))
-    items = items.withColumn("item_key", F.xxhash64(text))
+    text, size = F.col("text").cast("string"), F.size("words")
+    items = benchmark.select("item_id", F.xxhash64(text).alias("item_key"), text)
     literal = as_words(items.withColumn("quote", F.trim(_single_spaced(text)))).where(size > 0)
-    cases = items.withColumn("text", F.explode(F.array(text, F.lower(text), F.initcap(text))))
+    literal = literal.withColumn("half", F.shiftright(size + 1, 1))
+    cases = F.explode(F.array("quote", F.lower("quote"), F.initcap("quote"))).alias("text")
+    templates = as_templates(literal.select("item_id", "item_key", "half", cases))
     is_literal = F.col("quote").isNotNull()
-    half = F.least(F.shiftright(size + 1, 1), F.lit(window))
+    letters = F.regexp_count("quote", F.lit(r"\p{L}"))
+    is_slight = (size < _TELLING_WORDS) | ((size < window) & (letters < _TELLING_LETTERS))
     return (
-        literal.unionByName(as_templates(cases).where(size >= window), allowMissingColumns=True)
+        literal.unionByName(templates.where(size >= window), allowMissingColumns=True)
         .distinct()
         .select(
             "item_id",
@@ -130,8 +132,8 @@ def _readings(benchmark: DataFrame, window: int) -> DataFrame:
             F.xxhash64("words", "kinds", is_literal).alias("reading"),
             is_literal.alias("is_literal"),
             size.alias("item_tokens"),
-            F.when(size < window, size).otherwise(half).alias("width"),
-            F.when(size < _TELLING_WORDS, F.col("quote")).alias("quote"),
+            F.when(size < window, size).otherwise(F.least("half", F.lit(window))).alias("width"),
+            F.when(is_slight, F.col("quote")).alias("quote"),
             "words",
             "kinds",
         )
@@ -150,17 +152,20 @@ def _seeds(texts: DataFrame, items: DataFrame, max_broadcast_windows: int) -> Da
     """For each document and reading, the ``shifts`` at which they have a window in common."""
     # Two rows come back, and no width exceeds the window.
     in_use = dict(items.groupBy("is_literal").agg(F.collect_set("width")).collect()) or {True: [1]}
+    position, width = F.col("position"), F.col("width")
+    widest = max(map(max, in_use.values()))
+    own_key = F.array(*map(_key_column, range(1, widest + 1)))[width - 1].alias("key")
+    # Placeholders alone would match in every table of numbers. Such a window is reached from the
+    # nearest one that has a plain word, or else by the literal reading.
+    has_word = F.array_contains(F.slice("kinds", position + 1, width), WORD)
     sought = materialize(
-        union_all(
-            _windows(items.where(F.col("is_literal") == is_literal), widths, is_literal)
-            for is_literal, widths in in_use.items()
-        )
-        .where(F.col("window") == F.col("width"))
-        .select("key", *_READING, "quote", F.col("position").alias("item_position"))
+        _windows(items, F.col("is_literal"), widest)
+        .where((position + width <= F.col("item_tokens")) & has_word)
+        .select(own_key, *_READING, "quote", position.alias("item_position"))
     )
     windows = union_all(
-        _windows(_read(spread(texts), is_literal), widths, is_literal).select(
-            "key", *ROW_KEY, "position"
+        _windows(_read(spread(texts), is_literal), F.lit(is_literal), max(widths)).select(
+            F.explode(F.array(*map(_key_column, sorted(widths)))).alias("key"), *ROW_KEY, position
         )
         for is_literal, widths in in_use.items()
     )
@@ -173,34 +178,22 @@ def _seeds(texts: DataFrame, items: DataFrame, max_broadcast_windows: int) -> Da
     )
 
 
-def _windows(readings: DataFrame, widths: list[int], is_literal: bool) -> DataFrame:
-    """Each ``window`` of each of the ``widths``: its ``position`` and a hash ``key``.
+def _windows(readings: DataFrame, is_literal: Column, widest: int) -> DataFrame:
+    """Each ``position``, with the hashes of the windows of all widths that start there.
 
-    Placeholders alone would match in every table of numbers, so such a window's own words are
-    hashed. With other values it is reached from the nearest window that has a plain word.
+    Each hash goes on from the one before, so together they cost no more than the widest.
     """
-    words, kinds, position = F.col("words"), F.col("kinds"), F.col("position")
-
-    def key(width: int) -> Column:
-        places = [position + offset for offset in range(width)]
-        literal = F.xxhash64(F.lit(is_literal), *(words[place] for place in places))
-        if is_literal:
-            return literal
-        has_word = sum((kinds[place] == WORD).cast("int") for place in places) > 0
-        # Hashing passes over nulls, so each place adds either its word or its placeholder.
-        template = [
-            part
-            for place in places
-            for part in (F.when(kinds[place] == WORD, words[place]), F.nullifzero(kinds[place]))
-        ]
-        return F.when(has_word, F.xxhash64(*template)).otherwise(literal)
+    windows = readings.select("*", F.posexplode("kinds").alias("position", "kind"))
+    so_far = is_literal
+    for width in range(1, widest + 1):
+        kind, word = (F.get(name, F.col("position") + (width - 1)) for name in ("kinds", "words"))
+        key = F.xxhash64(so_far, kind, F.when(kind == WORD, word))
+        windows, so_far = windows.withColumn(_key_column(width), key), _key_column(width)
+    return windows
 
-    return (
-        readings.withColumn("window", F.explode(F.lit(sorted(widths))))
-        .where(F.size(words) >= F.col("window"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.size(words) - F.col("window"))))
-        .withColumn("key", first_match((F.col("window") == width, key(width)) for width in widths))
-    )
+
+def _key_column(width: int) -> str:
+    return f"key_{width}"
 
 
 def _runs(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:

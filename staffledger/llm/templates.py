@@ -72,7 +72,7 @@ def as_templates(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumn("tokens", computed_once(tokens))
         .withColumn("words", computed_once(F.transform("tokens", lambda token: F.lower(token))))
-        .withColumn("kinds", F.zip_with("tokens", "words", _kind))
+        .withColumn("kinds", computed_once(F.zip_with("tokens", "words", _kind)))
         .drop("text", "tokens")
     )
 
@@ -80,18 +80,17 @@ def as_templates(texts: DataFrame) -> DataFrame:
 def as_words(texts: DataFrame) -> DataFrame:
     """Like :func:`as_templates`, but word by word and without any placeholder."""
     split = with_words(texts, "words", normalised(F.col("text"))).drop("text")
-    return split.withColumn("kinds", F.array_repeat(F.lit(WORD), F.size("words")))
+    return split.withColumn("kinds", computed_once(F.array_repeat(F.lit(WORD), F.size("words"))))
 
 
 def _kind(token: Column, word: Column) -> Column:
     """The placeholder for a token whose lower case is ``word``, or ``WORD`` if it stays itself."""
     is_capitalised = (token != word) & (token != F.upper(token))
     first_word = F.substring_index(F.substring_index(word, " ", 1), "-", 1)
+    listed = F.when(word.isin(_UNITS), UNIT).when(word.isin(_PRONOUNS), PRONOUN).otherwise(NUMBER)
     return (
-        F.when(token < "!", WORD)
-        .when((token < "A") | first_word.isin(_NUMBER_WORDS), NUMBER)
-        .when(word.isin(_UNITS), UNIT)
-        .when(word.isin(_PRONOUNS), PRONOUN)
+        F.when(token < "A", F.when(token.startswith(" "), WORD).otherwise(NUMBER))
+        .when(first_word.isin([*_NUMBER_WORDS, *_UNITS, *_PRONOUNS]), listed)
         .when(is_capitalised & ~word.isin(_OPENERS + _ARTICLES), NAME)
         .otherwise(WORD)
     )

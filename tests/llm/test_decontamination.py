@@ -36,7 +36,7 @@ ITEMS = [
     *[(9, SPEED.format("Tom", 5, 20, "his")), (10, LAPS.format("Tom", 1, 2, 3, 4))],
     (11, MEAN.format(list(range(10, 20)))),
     *[(12, " ".join(RIDDLE)), (13, AUTHOR), (14, BIRTH), (15, CHASE), (16, " ".join(TEN))],
-    (17, "name one novel that was written by Jane Austen"),
+    *[(17, "name one novel that was written by Jane Austen"), (18, "9 * 8 = 72")],
 ]
 
 CLEAN = (False, 0, None, 0, False)
@@ -99,6 +99,8 @@ CASES = {
         "Der Minister jagt die Opposition durch den Bundestag und die Presse in das Chaos", CLEAN
     ),
     "one word, quoted": ("Is it so? Yes. It is.", (True, 1, 7, 1, False)),
+    "a short sum": ("Indeed 9 * 8\n= 72.", (True, 1, 18, 3, False)),
+    "the numbers of a short sum": ("Version 9.8.72 is out.", CLEAN),
     "one word in passing": ("Oh yes, it is.", CLEAN),
     "empty": ("", CLEAN),
     "null": (None, CLEAN),
@@ -165,7 +167,7 @@ def plain_places(item, text, kinds):
     return places
 
 
-def plain_verdicts(item, text, kinds, place):
+def plain_outcomes(item, text, kinds, place):
     """For a place and each shift of it that is long enough: if it is inconsistent, and its gaps."""
     for part in (place, *(list(same) for _, same in groupby(place, lambda run: run[0]))):
         longest_last = sorted(part, key=lambda run: (len(run[1]), -run[0]))
@@ -182,10 +184,10 @@ def plain_verdicts(item, text, kinds, place):
 
 def plainly_leaks(item, text):
     best = [
-        min(verdicts)[::-1]
+        min(outcomes)[::-1]
         for kinds in ([{}, KIND_OF_VALUE] if len(item) >= 6 else [{}])
         for place in plain_places(item, text, kinds)
-        if (verdicts := list(plain_verdicts(item, text, kinds, place)))
+        if (outcomes := list(plain_outcomes(item, text, kinds, place)))
     ]
     return bool(best) and not min(best)[1]
 
