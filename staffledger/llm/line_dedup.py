@@ -1,7 +1,8 @@
 """Removing repeated and nearly repeated lines across a corpus, in Spark's own functions only.
 
-1. One pass normalises each line and gives it SimHash blocks, of which similar lines share some.
-2. Lines that agree on a block, at a position that their allowed edits can explain, are candidates.
+1. Each distinct line gets a SimHash block per word, of which similar lines are sure to share some.
+2. Lines that agree on the blocks of one of the longer one's anchors, at a position that their
+   allowed edits can explain, are candidates.
 3. A crowded bucket, such as that of a stock phrase or of a flood of variants, makes no pairs of its
    own. Each member is compared with its most central one, and it is split by a second block (as in
    Manku, Jain and Das Sarma, 2007). The candidates thus grow in proportion to the lines.
@@ -11,9 +12,10 @@
 
 from __future__ import annotations
 
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffledger.llm.execution import (
@@ -25,24 +27,22 @@ from staffledger.llm.execution import (
     spread,
 )
 from staffledger.llm.groups import TILE, into_tiles, with_component, with_strays
-from staffledger.llm.line_fingerprints import (
-    PLACE,
-    has_word,
-    line_fingerprints,
-    normalised,
-    with_words,
-)
+from staffledger.llm.line_fingerprints import distinct_lines, fingerprinted, has_word, is_anchor
 from staffledger.llm.word_edits import allowed_edits, are_similar
 from staffledger.operators.components import connected_components
 from staffledger.operators.skew import lookup, union_all
-from staffledger.session import release, stash_lifetime
+from staffledger.session import stash_lifetime
 
 SIMILARITY = 0.8
 BUCKET_LINES = 8
 BLOCK_LINES = 200
 
-# A line in a bucket, with the first and the last position at which it has the bucket's block.
-_MEMBER = ["line", "length", "earliest", "latest"]
+# A row per word is several times the text, so a large corpus shuffles them a part at a time.
+_MOST_PARTS = 5
+_WORDS_WORTH_A_PART = 4_000_000
+
+# A line in a bucket: the first and last position at which it is there, and its anchors among them.
+_MEMBER = ["line", "length", "earliest", "latest", "anchors"]
 _AS_OTHER = {name: f"other_{name}" for name in [*_MEMBER, "component"]}
 _PAIR = ["line", "other_line"]
 
@@ -53,11 +53,10 @@ class LineSearch(NamedTuple):
     Two lines are similar if one minus their edit distance in words, over the longer one's length,
     is at least ``similarity``. Lines that are not similar are never linked.
 
-    By default a line keeps about ten of its blocks, and a bucket of more than ``bucket_lines`` is
-    crowded. That can miss a pair, about one in a hundred of those right at the threshold. An
-    ``exhaustive`` search misses none: it keeps all blocks, and compares whatever a crowded bucket
-    still holds apart, in tiles of ``block_lines`` a side. Its cost is quadratic in the number of
-    lines that share a phrase without being similar.
+    A bucket of more than ``bucket_lines`` is crowded, and a pair that meets only there can be
+    missed. An ``exhaustive`` search misses none: it compares whatever a crowded bucket still holds
+    apart, in tiles of ``block_lines`` a side. Its cost is quadratic in the number of lines that
+    share a phrase without being similar.
     """
 
     similarity: float = SIMILARITY
@@ -101,16 +100,52 @@ def drop_duplicate_lines(
     )
 
 
-def bucket_members(fingerprints: DataFrame) -> DataFrame:
-    """Each distinct line in the ``bucket`` of each block that another line has too."""
-    entries = fingerprints.dropna(subset="block").withColumnRenamed("block", "bucket")
-    is_shared = (F.min("line") < F.max("line")).alias("is_shared")
-    shared = entries.groupBy("bucket").agg(is_shared).where("is_shared").select("bucket")
+def bucket_members(
+    fingerprints: DataFrame, similarity: float = SIMILARITY, part: int = 0, parts: int = 1
+) -> DataFrame:
+    """The lines of each ``bucket`` in which an anchor of one meets a stretch of another.
+
+    Equal stretches lie in the same ``part``, so the ``parts`` together hold all members.
+    """
+    position, is_lone = F.col("position"), F.col("is_lone")
+    at_anchor = is_anchor(position, similarity)
+    # Unlike a bare number, an array lets all parts run the same compiled code.
+    is_due = position.isNotNull() & F.array_contains(F.lit([part]), F.pmod("draw", F.lit(parts)))
+    anchored = (
+        fingerprints.where(at_anchor & is_due)
+        .groupBy("bucket")
+        .agg(
+            (F.min("line") == F.max("line")).alias("is_lone"),
+            F.max("line").alias("other_line"),
+            F.max("length").alias("other_length"),
+            F.min(position).alias("other_earliest"),
+            F.max(position).alias("other_latest"),
+            F.count("*").alias("other_anchors"),
+        )
+    )
+    stretches = fingerprints.where(is_due).select("bucket", "line", "length", position)
+    may_match = F.when(is_lone, _is_lesser() & _can_align(similarity)).otherwise(
+        F.col("length") <= F.col("other_length")
+    )
+    sides = F.when(is_lone, F.lit([True, False])).otherwise(F.lit([True]))
+
+    def side(name: str) -> Column:
+        return F.when(F.col("is_own"), F.col(name)).otherwise(F.col(_AS_OTHER[name]))
+
     return (
-        entries.join(_hashed(shared), "bucket", "left_semi")
-        # Grouping by a new value frees the join to split a hot bucket over tasks.
-        .groupBy(F.xxhash64("bucket").alias("bucket"), "line", "length")
-        .agg(F.min("position").alias("earliest"), F.max("position").alias("latest"))
+        lookup(stretches, anchored.hint("shuffle_hash"), ["bucket"], "inner")
+        .withColumns({"earliest": position, "latest": position})
+        .where(may_match)
+        # Anchors of several lines meet each other. Those of a lone line come with its partners.
+        .withColumn("is_own", F.explode(sides))
+        .groupBy("bucket", side("line").alias("line"), side("length").alias("length"))
+        .agg(
+            F.min(side("earliest")).alias("earliest"),
+            F.max(side("latest")).alias("latest"),
+            F.coalesce(
+                F.max(F.when(~F.col("is_own"), F.col("other_anchors"))), F.count_if(at_anchor)
+            ).alias("anchors"),
+        )
     )
 
 
@@ -151,40 +186,38 @@ def _kept_lines(texts: DataFrame, search: LineSearch) -> DataFrame:
     if not 0 < search.similarity <= 1:
         raise ValueError("similarity must lie in (0, 1]")
     with stash_lifetime() as keep:
-        texts = texts.dropna(subset=["doc_id", "text"])
-        fingerprints = materialize(
-            line_fingerprints(spread(texts), search.similarity, search.exhaustive), **HASHES
-        )
-        firsts = materialize(
-            fingerprints.where(F.col("position") == 0)
-            .groupBy("line")
-            .agg(F.min(F.struct(*PLACE)).alias("place")),
-            **HASHES,
-        )
-        members = materialize(bucket_members(fingerprints), **HASHES)
-        release(fingerprints)
+        lines = distinct_lines(spread(texts.dropna(subset=["doc_id", "text"])))
+        grouped = with_component(lines.drop("words"), "line", _similar_groups(lines, search))
+        firsts = grouped.groupBy("component").agg(F.min("place").alias("place")).select("place.*")
+        kept = firsts.groupBy(*ROW_KEY).agg(F.collect_list("line_number").alias("kept"))
+        return keep(materialize(kept))
 
-        # A group is named by its least place, so the places that have a parent are those that go.
-        later = _similar_groups(members, firsts, texts, search).select(F.col("node").alias("place"))
-        places = firsts.unionByName(later, allowMissingColumns=True)
-        number, is_first = F.col("place.line_number"), F.col("line").isNotNull()
-        sides = (F.collect_list(F.when(side, number)) for side in (is_first, ~is_first))
-        return keep(materialize(_by_document(places).agg(F.array_except(*sides).alias("kept"))))
 
-
-def _similar_groups(
-    members: DataFrame, firsts: DataFrame, texts: DataFrame, search: LineSearch
-) -> DataFrame:
-    """The connected components of similar lines, each line standing at its first place."""
+def _similar_groups(lines: DataFrame, search: LineSearch) -> DataFrame:
+    """The connected components of similar lines."""
+    members = _all_members(lines, search.similarity)
     with stash_lifetime() as keep:
-        links = keep(_links(candidate_pairs(members, search), firsts, texts, search.similarity))
-    components = connected_components(links, "place", "other_place")
+        pairs = materialize(candidate_pairs(members, search), **HASHES)
+        spelled = _spelled(lines, pairs.select(F.explode(F.array(*_PAIR)).alias("line")))
+        links = keep(_links(pairs, spelled, search.similarity))
+    components = connected_components(links, *_PAIR)
     if not search.exhaustive:
         return components
-    labelled = with_component(lookup(members, firsts, ["line"], "inner"), "place", components)
-    unsettled = materialize(with_strays(materialize(labelled.drop("place")), "bucket"))
-    more = _links(_pairs_of_strays(unsettled, search), firsts, texts, search.similarity)
-    return connected_components(more.union(components), "place", "other_place")
+    labelled = materialize(with_component(members, "line", components))
+    unsettled = materialize(with_strays(labelled, "bucket"))
+    spelled = _spelled(lines, unsettled)
+    more = _links(_pairs_of_strays(unsettled, search), spelled, search.similarity)
+    return connected_components(more.union(components), *_PAIR)
+
+
+def _all_members(lines: DataFrame, similarity: float) -> DataFrame:
+    (n_words,) = lines.agg(F.sum("length")).first()
+    parts = min(ceil((n_words or 1) / _WORDS_WORTH_A_PART), _MOST_PARTS)
+    fingerprints = fingerprinted(lines, similarity)
+    return union_all(
+        materialize(bucket_members(fingerprints, similarity, part, parts), **HASHES)
+        for part in range(parts)
+    )
 
 
 def _with_second_blocks(crowded: DataFrame) -> DataFrame:
@@ -195,7 +228,7 @@ def _with_second_blocks(crowded: DataFrame) -> DataFrame:
     """
     entries, count = F.col("entries"), F.size("entries")
     by_line = crowded.groupBy("line", "length").agg(
-        F.sort_array(F.collect_list(F.struct("bucket", "earliest", "latest"))).alias("entries")
+        F.sort_array(F.collect_list(F.struct("bucket", *_MEMBER[2:]))).alias("entries")
     )
     centrality = F.shiftleft(count.cast("long"), 40) + F.shiftrightunsigned("line", 24)
     return (
@@ -203,7 +236,7 @@ def _with_second_blocks(crowded: DataFrame) -> DataFrame:
         .select("*", F.posexplode(entries).alias("at", "own"))
         .withColumn("second", F.explode(F.sequence("at", F.least(F.col("at") + 2, count - 1))))
         .withColumn("bucket", F.xxhash64("own.bucket", entries[F.col("second")]["bucket"]))
-        .select("bucket", "line", "length", "own.earliest", "own.latest", "centrality")
+        .select("bucket", "line", "length", *(f"own.{name}" for name in _MEMBER[2:]), "centrality")
     )
 
 
@@ -224,6 +257,12 @@ def _pairs_of_strays(members: DataFrame, search: LineSearch) -> DataFrame:
     )
 
 
+def _is_lesser() -> Column:
+    """Whether the other line's anchors answer for the pair, because it is longer or later."""
+    is_earlier = (F.col("length") == F.col("other_length")) & (F.col("line") < F.col("other_line"))
+    return (F.col("length") < F.col("other_length")) | is_earlier
+
+
 def _can_align(similarity: float) -> Column:
     """Whether the allowed edits can make up the differences in length before and after a block."""
     allowed = allowed_edits(F.greatest("length", "other_length"), similarity)
@@ -235,38 +274,21 @@ def _can_align(similarity: float) -> Column:
     )
 
 
-def _links(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``place`` and ``other_place`` of those ``pairs`` of lines that are similar."""
-    pairs = materialize(pairs, **HASHES)
-    paired = pairs.select(F.explode(F.array(*_PAIR)).alias("line")).distinct()
-    wanted = firsts.join(paired.hint("shuffle_hash"), "line", "left_semi")
-    spelled = materialize(_spelled(wanted, texts), **HASHES)
+def _links(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame:
+    """Those ``pairs`` of lines that are similar."""
     others = spelled.toDF(*(f"other_{name}" for name in spelled.columns))
     both = lookup(lookup(pairs, spelled, ["line"], "inner"), others, ["other_line"], "inner")
     for name in ("words", "other_words"):
-        both = with_words(both, name, F.col(name))
+        both = both.withColumn(name, computed_once(F.split(name, " ")))
     similar = both.where(are_similar(F.col("words"), F.col("other_words"), similarity))
-    return materialize(similar.select("place", "other_place"), **HASHES)
-
-
-def _spelled(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add to each ``line`` its normalised ``words``, from the text at its ``place``."""
-    wanted = _by_document(lines).agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
-
-    def with_raw(want: Column) -> Column:
-        return want.withField("raw", F.col("lines")[want["place"]["line_number"]])
-
-    return (
-        texts.join(_hashed(wanted), ROW_KEY)
-        .select("wanted", computed_once(F.split("text", "\n")).alias("lines"))
-        .select(F.inline(F.transform("wanted", with_raw)))
-        .distinct()
-        .select("line", "place", normalised(F.col("raw")).alias("words"))
-    )
+    return materialize(similar.select(pairs.columns), **HASHES)
 
 
-def _by_document(placed: DataFrame) -> GroupedData:
-    return placed.groupBy(*(F.col("place")[name].alias(name) for name in ROW_KEY))
+def _spelled(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each ``wanted`` line once, with its ``words`` in one string."""
+    numbers = wanted.select("line").distinct().hint("shuffle_hash")
+    joined = lines.select("line", F.concat_ws(" ", "words").alias("words"))
+    return materialize(joined.join(numbers, "line"), **HASHES)
 
 
 def _cut_lines(texts: DataFrame, kept: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ voted on all bits, editing a fifth of them would flip a fifth of the bits, and n
 for a join key would stay whole. Here each 64-bit block is voted on by one short *segment*: a word
 and its neighbours. An edit then spoils only the blocks of the segments that it touches.
 
-A line has one segment per word, which is more than its allowed edits can spoil. By the pigeonhole
-principle, two similar lines therefore agree on a block; at a similarity of 0.8, on two in five of
-them. So only a few blocks need to be kept, provided that all lines keep the same ones. A segment is
-chosen by its own content, which no edit elsewhere can change or shift.
+A line has one segment per word. Two neighbouring segments make a *stretch*, whose blocks name its
+bucket. The stretches that cover the line without overlapping are its *anchors*. An edit spoils at
+most one anchor, and there are more anchors than allowed edits. By the pigeonhole principle, the
+longer of two similar lines therefore has an anchor in the bucket of one of the other's stretches.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffledger.llm.execution import ROW_KEY, computed_once
+from staffledger.llm.execution import HASHES, ROW_KEY, TEXTS, computed_once, materialize
 from staffledger.llm.word_edits import allowed_edits
 
 # Where a line stands in the corpus.
@@ -29,9 +29,7 @@ _COMMONEST = f" {ascii_lowercase}{digits}ßàáâãäåæçèéêëìíîïðñ
 # Anything but letters, digits and marks parts words, and a Chinese or kana sign ends one. Ruling
 # out the commonest characters first, listed singly, spares most of them the Unicode lookups.
 _WORD_BREAK = f"[^{_COMMONEST}](?:(?<=([{_SIGN}]))|(?<![{_LETTER}])) ?"
-_SEGMENT_WORDS = 3
-# A line keeps about so many blocks, and the square root of its allowed edits more.
-_LEAST_BLOCKS = 6
+_STRETCH_WORDS = 4
 # The votes of a neighbour beyond the end of a line or segment. Two of them cancel out.
 _NO_WORD_BEFORE = 0x5851F42D4C957F2D
 _NO_WORD_AFTER = ~_NO_WORD_BEFORE
@@ -56,41 +54,61 @@ def has_word(line: Column) -> Column:
     return line.rlike(f"[{_SIGN}{_LETTER}]")
 
 
+def distinct_lines(texts: DataFrame) -> DataFrame:
+    """Stash each sequence of ``words`` once, with its ``length``, its first ``place`` and a number.
+
+    The number, ``line``, holds for this stash only. It takes less room in a shuffle than a hash.
+    """
+    spaced = F.col("spaced")
+    evenly = F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
+    lines = (
+        texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "raw"))
+        .select(*PLACE, computed_once(normalised(F.col("raw"))).alias("spaced"))
+        .where(spaced != "")
+        .groupBy(evenly.alias("spaced"))
+        .agg(F.min(F.struct(*PLACE)).alias("place"))
+        .select("place", computed_once(F.split(spaced, " ")).alias("words"))
+        .withColumns({"length": F.size("words"), "line": F.monotonically_increasing_id()})
+    )
+    return materialize(lines, **HASHES, **TEXTS)
+
+
 def line_fingerprints(texts: DataFrame, similarity: float, all_blocks: bool = False) -> DataFrame:
-    """Rows for each line with a word, under the hash ``line`` of its words and their ``length``.
+    """The :func:`fingerprinted` rows of the :func:`distinct_lines` of ``texts``."""
+    return fingerprinted(distinct_lines(texts), similarity, all_blocks)
+
 
-    There is a row for each kept ``block``, with the ``position`` of its segment's middle word. The
-    row of position 0 is there even without a block, and is the only one with the line's place.
+def fingerprinted(lines: DataFrame, similarity: float, all_blocks: bool = False) -> DataFrame:
+    """For each ``position`` of a line, its segment's ``block`` and its stretch's ``bucket``.
+
+    ``draw`` is a cheap hash on which equal stretches agree. A line too short to be similar to any
+    other has one row without a position or block, unless ``all_blocks`` are asked for.
     """
-    spaced, words, length, position = map(F.col, ("spaced", "words", "length", "position"))
-    # The lower the similarity, the shorter the segments must be for one to outlast the edits.
-    width = 1 + sum(n * (1 - similarity) < 1 - _ROUNDING for n in range(2, _SEGMENT_WORDS + 1))
-    middle, after, before = segment = [
-        F.when(F.lit(number < width), F.get(words, position + step))
-        for number, step in enumerate([0, 1, -1])
-    ]
-    lines = texts.select(
-        *ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "raw")
-    ).select(*PLACE, computed_once(normalised(F.col("raw"))).alias("spaced"))
-    measured = with_words(lines, "words", spaced).where(F.size(words) > 0).select(
-        *PLACE,
-        words,
-        F.xxhash64(words).alias("line"),
-        F.size(words).alias("length"),
-        _share_to_keep(spaced, words, similarity, all_blocks).alias("share"),
-        (F.size(words) / (width * (F.octet_length(spaced) + 1))).alias("segments_per_byte"),
+    length, position, width = F.col("length"), F.col("position"), stretch_words(similarity)
+    middle, after, before, beyond = (
+        F.when(F.lit(number < width), F.get("words", position + step))
+        for number, step in enumerate([0, 1, -1, 2])
     )
-    size = width + sum(F.coalesce(F.octet_length(word), F.lit(0)) for word in segment)
-    is_kept = _is_kept(F.xxhash64(middle, size), F.col("share"), size * F.col("segments_per_byte"))
-    block = F.when((position > 0) | is_kept, segment_simhash(before, middle, after))
-    return (
-        measured.withColumn("position", F.explode(F.sequence(F.lit(0), length - 1)))
-        .where(is_kept | (position == 0))
-        .withColumns({name: F.when(position == 0, F.col(name)) for name in PLACE})
-        .select(*PLACE, "line", length, position, block.alias("block"))
+    block = segment_simhash(before, middle, after)
+    # A doubled word outvotes its neighbours in both segments, which would crowd its bucket.
+    outvoted = F.when(middle == after, F.xxhash64(before, beyond))
+    may_differ = allowed_edits(F.floor(length / similarity + _ROUNDING), similarity) > 0
+    positions = F.when(may_differ | all_blocks, F.sequence(F.lit(0), length - 1))
+    return lines.withColumn("position", F.explode_outer(positions)).select(
+        "line",
+        length,
+        position,
+        F.when(position.isNotNull(), block).alias("block"),
+        F.xxhash64(block, segment_simhash(middle, after, beyond), outvoted).alias("bucket"),
+        F.hash(middle).alias("draw"),
     )
 
 
+def is_anchor(position: Column, similarity: float) -> Column:
+    """Whether the stretch at a position is an anchor."""
+    return position % stretch_words(similarity) == 0
+
+
 def segment_simhash(before: Column, middle: Column, after: Column) -> Column:
     """The bits that most of the three words' hashes have set."""
 
@@ -101,21 +119,6 @@ def segment_simhash(before: Column, middle: Column, after: Column) -> Column:
     return left.bitwiseAND(right).bitwiseOR(F.xxhash64(middle).bitwiseAND(left.bitwiseOR(right)))
 
 
-def _share_to_keep(spaced: Column, words: Column, similarity: float, all_blocks: bool) -> Column:
-    """The share of its blocks that a line keeps; none if no similar line could differ from it.
-
-    A line that repeats itself, as its middle words show, has fewer distinct blocks to choose from.
-    """
-    length = F.size(words)
-    edits = allowed_edits(F.floor(length / similarity + _ROUNDING), similarity)
-    phrase = F.concat_ws(" ", F.slice(words, F.shiftright(length + 1, 1), _SEGMENT_WORDS))
-    covered = F.octet_length(spaced) - F.octet_length(F.replace(spaced, phrase))
-    repeats = F.greatest(covered / F.octet_length(phrase), F.lit(1))
-    share = 1.0 if all_blocks else (_LEAST_BLOCKS + F.sqrt(edits)) * repeats / length
-    return F.when(edits > 0, share).otherwise(0.0)
-
-
-def _is_kept(digest: Column, share: Column, relative_size: Column) -> Column:
-    """Segments of long words are much preferred, because other lines seldom have them by chance."""
-    chance = share * relative_size * relative_size * relative_size
-    return (share >= 1) | (F.shiftrightunsigned(digest, 11) < chance * float(1 << 53))
+def stretch_words(similarity: float) -> int:
+    """The lower the similarity, the shorter the anchors must be for one to outlast the edits."""
+    return 1 + sum(n * (1 - similarity) < 1 - _ROUNDING for n in range(2, _STRETCH_WORDS + 1))

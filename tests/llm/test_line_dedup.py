@@ -9,8 +9,8 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from staffledger.llm import line_dedup, queries, word_edits
 from staffledger.llm import line_fingerprints as fingerprinting
-from staffledger.llm import queries, word_edits
 from staffledger.llm.execution import keyed_texts, materialize
 from staffledger.llm.line_dedup import (
     LineSearch,
@@ -61,7 +61,7 @@ def test_the_kept_blocks_grow_with_the_allowed_edits(spark):
     lines = [prose(length, f"{length} {n}") for length in (3, 6, 30, 300, 3000) for n in range(40)]
     kept = fingerprints(spark, enumerate(lines)).groupBy("length").agg(F.count("block").alias("n"))
     usual = {length: count / 40 for length, count in by_key(kept, "length", "n").items()}
-    assert usual == pytest.approx({3: 0, 6: 6, 30: 8.5, 300: 14.5, 3000: 33}, rel=0.15)
+    assert usual == {3: 0, 6: 6, 30: 30, 300: 300, 3000: 3000}
 
 
 def test_groups_equal_those_of_all_pairs(spark):
@@ -148,6 +148,19 @@ def test_nearly_all_pairs_right_at_the_threshold_are_found_at_any_length(spark):
     assert min(recall_at_the_threshold(spark)) >= 0.95
 
 
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_lines_that_share_only_their_short_words_are_found(spark, monkeypatch, in_parts):
+    def line(seed, side):
+        own = enumerate(words(5 * (1 + seed % 12), seed))
+        return " ".join(word + side * 30 if at % 5 == 2 else word[:3] for at, word in own)
+
+    if in_parts:
+        monkeypatch.setattr(line_dedup, "_WORDS_WORTH_A_PART", 1)
+    first, second = ("\n".join(line(seed, side) for seed in range(300)) for side in "xy")
+    remaining = drop_duplicate_lines(documents(spark, {1: first, 2: second}))
+    assert by_key(remaining, "doc_id", "text") == {1: first}
+
+
 def test_no_link_is_found_without_the_simhash(spark, monkeypatch):
     scrambled = F.xxhash64("line", "position")
     monkeypatch.setattr(fingerprinting, "segment_simhash", lambda *_: scrambled)
