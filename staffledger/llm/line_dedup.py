@@ -3,11 +3,11 @@
 1. Each distinct line gets a SimHash block per word, of which similar lines are sure to share some.
 2. Lines that agree on the blocks of one of the longer one's anchors, at a position that their
    allowed edits can explain, are candidates.
-3. A crowded bucket, such as that of a stock phrase or of a flood of variants, makes no pairs of its
-   own. Each member is compared with its most central one, and it is split by a second block (as in
-   Manku, Jain and Das Sarma, 2007). The candidates thus grow in proportion to the lines.
+3. In a crowded bucket, such as that of a stock phrase or of a flood of variants, each member is at
+   first a candidate with three pivots only. That links a flood with pairs in proportion to it.
 4. Only the candidates' words are fetched. They are linked if their edit similarity is high enough.
-5. Of each connected group of lines, the first occurrence in the corpus stays.
+5. Whatever a crowded bucket then still holds apart is compared in tiles, so no link is lost.
+6. Of each connected group of lines, the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffledger.llm.execution import (
@@ -26,8 +26,15 @@ from staffledger.llm.execution import (
     materialize,
     spread,
 )
-from staffledger.llm.groups import TILE, into_tiles, with_component, with_strays
-from staffledger.llm.line_fingerprints import distinct_lines, fingerprinted, has_word, is_anchor
+from staffledger.llm.groups import TILE, into_tiles, merge_components, with_component, with_strays
+from staffledger.llm.line_fingerprints import (
+    distinct_lines,
+    fingerprinted,
+    has_word,
+    is_anchor,
+    spare_anchors,
+    stretch_words,
+)
 from staffledger.llm.word_edits import allowed_edits, are_similar
 from staffledger.operators.components import connected_components
 from staffledger.operators.skew import lookup, union_all
@@ -40,10 +47,13 @@ BLOCK_LINES = 200
 # A row per word is several times the text, so a large corpus shuffles them a part at a time.
 _MOST_PARTS = 5
 _WORDS_WORTH_A_PART = 4_000_000
+_MASK_LONGS = 8
+_TALLIES = 16
 
 # A line in a bucket: the first and last position at which it is there, and its anchors among them.
 _MEMBER = ["line", "length", "earliest", "latest", "anchors"]
-_AS_OTHER = {name: f"other_{name}" for name in [*_MEMBER, "component"]}
+_IN_TILE = [*_MEMBER, "component", "seeks", "previous", "mask", "tallies"]
+_AS_OTHER = {name: f"other_{name}" for name in _IN_TILE}
 _PAIR = ["line", "other_line"]
 
 
@@ -53,14 +63,15 @@ class LineSearch(NamedTuple):
     Two lines are similar if one minus their edit distance in words, over the longer one's length,
     is at least ``similarity``. Lines that are not similar are never linked.
 
-    A bucket of more than ``bucket_lines`` is crowded, and a pair that meets only there can be
-    missed. An ``exhaustive`` search misses none: it compares whatever a crowded bucket still holds
-    apart, in tiles of ``block_lines`` a side. Its cost is quadratic in the number of lines that
-    share a phrase without being similar.
+    A bucket of more than ``bucket_lines`` is crowded. What its pivots leave apart is compared in
+    tiles of ``block_lines`` a side, so the groups are those of comparing all pairs, whatever these
+    two sizes. The tiles' cost is quadratic in the number of lines that share over a fifth of their
+    words in phrases without being similar. A search that is not ``exhaustive`` leaves them out, and
+    can miss pairs that meet in crowded buckets only.
     """
 
     similarity: float = SIMILARITY
-    exhaustive: bool = False
+    exhaustive: bool = True
     bucket_lines: int = BUCKET_LINES
     block_lines: int = BLOCK_LINES
 
@@ -150,34 +161,49 @@ def bucket_members(
 
 
 def candidate_pairs(members: DataFrame, search: LineSearch) -> DataFrame:
-    """The distinct pairs of a ``line`` and a lesser ``other_line`` that are worth comparing."""
+    """The distinct pairs of a ``line`` and a lesser ``other_line`` that are compared first.
+
+    These are all pairs of a small bucket, and those with a pivot of a crowded one. Its other pairs
+    wait for the outcome, and are then left to :func:`_remaining_pairs`.
+    """
+    crowds = _crowds(members, search)
+    few = lookup(members, crowds, ["bucket"], "left_anti")
+    anchored = few.where(F.col("anchors") > 0).withColumnsRenamed(_AS_OTHER)
+    among_few = few.join(anchored.hint("shuffle_hash"), "bucket").where(_is_lesser())
+    pivots = _hashed(_pivots(members.join(crowds, "bucket", "left_semi")))
+    with_pivots = members.join(pivots, "bucket").where(F.col("line") != F.col("other_line"))
+    return (
+        union_all([among_few, with_pivots])
+        .where(_can_align(search.similarity))
+        .select(*_greater_first("line"))
+        .distinct()
+    )
 
-    def crowded(rows: DataFrame, *aggregates: Column) -> DataFrame:
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), *aggregates)
-        return _hashed(sizes.where(F.col("size") > search.bucket_lines).drop("size"))
 
-    crowds = crowded(members)
-    in_crowds = members.join(crowds, "bucket", "left_semi")
-    refined = materialize(_with_second_blocks(in_crowds), **HASHES)
-    pivots = crowded(refined, *(F.max_by(n, "centrality").alias(_AS_OTHER[n]) for n in _MEMBER))
-    refined = refined.drop("centrality")
+def _crowds(members: DataFrame, search: LineSearch) -> DataFrame:
+    """Each crowded ``bucket`` and its ``size``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return _hashed(sizes.where(F.col("size") > search.bucket_lines))
 
-    def among_few(rows: DataFrame, left_out: DataFrame) -> DataFrame:
-        few = lookup(rows, left_out, ["bucket"], "left_anti")
-        others = few.withColumnsRenamed(_AS_OTHER).hint("shuffle_hash")
-        return few.join(others, "bucket").where(F.col("line") > F.col("other_line"))
 
-    with_pivots = refined.join(pivots, "bucket").where(F.col("line") != F.col("other_line"))
+def _pivots(crowded: DataFrame) -> DataFrame:
+    """Each bucket's most central member, its shortest, and a random one in case both are unusual.
+
+    The more crowded buckets a line is in, the more central it is, as an original among variants.
+    Of the lines that quote one passage, the shortest is the nearest to all others.
+    """
+    member = F.struct(*(F.col(name).alias(_AS_OTHER[name]) for name in _MEMBER))
+    ranks = F.struct("centrality", "line"), F.struct(-F.col("length"), "line"), F.xxhash64("line")
     return (
-        union_all([among_few(members, crowds), among_few(refined, pivots), with_pivots])
-        .where(_can_align(search.similarity))
-        .select(F.greatest(*_PAIR).alias("line"), F.least(*_PAIR).alias("other_line"))
-        .distinct()
+        crowded.withColumn("centrality", F.count("*").over(Window.partitionBy("line")))
+        .groupBy("bucket")
+        .agg(F.array(*(F.max_by(member, rank) for rank in ranks)).alias("pivots"))
+        .select("bucket", F.inline("pivots"))
     )
 
 
 def _hashed(summary: DataFrame) -> DataFrame:
-    """A table of unique keys, to be joined without sorting and so that a hot key can be split."""
+    """A few rows per key, to be joined without sorting and so that a hot key can be split."""
     return materialize(summary, **HASHES).hint("shuffle_hash")
 
 
@@ -203,11 +229,13 @@ def _similar_groups(lines: DataFrame, search: LineSearch) -> DataFrame:
     components = connected_components(links, *_PAIR)
     if not search.exhaustive:
         return components
-    labelled = materialize(with_component(members, "line", components))
-    unsettled = materialize(with_strays(labelled, "bucket"))
+    crowded = with_component(members.join(_crowds(members, search), "bucket"), "line", components)
+    unsettled = _unsettled(materialize(crowded, **HASHES), search.similarity)
+    if unsettled.isEmpty():
+        return components
     spelled = _spelled(lines, unsettled)
-    more = _links(_pairs_of_strays(unsettled, search), spelled, search.similarity)
-    return connected_components(more.union(components), *_PAIR)
+    pairs = materialize(_remaining_pairs(unsettled, spelled, search), **HASHES)
+    return merge_components(components, _links(pairs, spelled, search.similarity))
 
 
 def _all_members(lines: DataFrame, similarity: float) -> DataFrame:
@@ -220,43 +248,107 @@ def _all_members(lines: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _with_second_blocks(crowded: DataFrame) -> DataFrame:
-    """The members of crowded buckets again, and in a bucket for each block and its next two.
+def _unsettled(crowded: DataFrame, similarity: float) -> DataFrame:
+    """The members of crowded buckets that may yet link two components there.
 
-    Blocks follow each other by their values, which all lines see alike. ``centrality`` ranks lines
-    by their number of crowded blocks: among its variants, an original has the most.
+    A line spends its spare anchors on its largest buckets, and ``seeks`` partners in the others. A
+    missing link involves both a seeker and a stray, so whichever kind is rarer ``leads`` the tiles.
     """
-    entries, count = F.col("entries"), F.size("entries")
-    by_line = crowded.groupBy("line", "length").agg(
-        F.sort_array(F.collect_list(F.struct("bucket", *_MEMBER[2:]))).alias("entries")
+    length, seeks = F.col("length"), F.col("seeks")
+    spent = F.sum("anchors").over(Window.partitionBy("line").orderBy(F.desc("size"), "bucket"))
+    is_needed = (F.col("anchors") > 0) & (spent > spare_anchors(length, similarity))
+    flagged = materialize(with_strays(crowded, "bucket").withColumn("seeks", is_needed), **HASHES)
+    sought = flagged.groupBy("bucket").agg(
+        F.min(F.when(seeks, length - allowed_edits(length, similarity))).alias("shortest"),
+        F.max(F.when(seeks, length)).alias("longest"),
+        (F.count_if(seeks) < F.count_if("is_stray")).alias("seekers_lead"),
     )
-    centrality = F.shiftleft(count.cast("long"), 40) + F.shiftrightunsigned("line", 24)
-    return (
-        by_line.withColumn("centrality", centrality)
-        .select("*", F.posexplode(entries).alias("at", "own"))
-        .withColumn("second", F.explode(F.sequence("at", F.least(F.col("at") + 2, count - 1))))
-        .withColumn("bucket", F.xxhash64("own.bucket", entries[F.col("second")]["bucket"]))
-        .select("bucket", "line", "length", *(f"own.{name}" for name in _MEMBER[2:]), "centrality")
+    leads = F.when(F.col("seekers_lead"), seeks).otherwise(F.col("is_stray"))
+    unsettled = (
+        lookup(flagged, sought.hint("shuffle_hash"), ["bucket"], "inner")
+        .where(length.between(F.col("shortest"), F.col("longest")))
+        .select("bucket", *_MEMBER, "component", seeks, leads.alias("leads"))
     )
+    return materialize(unsettled, **HASHES)
 
 
-def _pairs_of_strays(members: DataFrame, search: LineSearch) -> DataFrame:
-    """Pair strays with all in their bucket that lie in another component and may be similar."""
-    tiles = into_tiles(members, "bucket", "line", F.col("is_stray"), F.lit(1 / search.block_lines))
+def _remaining_pairs(unsettled: DataFrame, spelled: DataFrame, search: LineSearch) -> DataFrame:
+    """Pair seekers with all in their bucket that lie in another component and may be similar."""
+    profiled = unsettled.join(_word_profiles(spelled), "line")
+    profiled = materialize(profiled.withColumn("previous", _previous(search.similarity)), **HASHES)
+    tiles = into_tiles(profiled, "bucket", "line", F.col("leads"), F.lit(1 / search.block_lines))
     tile = ["bucket", *TILE]
     left, right = (
-        tiles.where(F.col("block") == F.col(side)).select(*tile, *_AS_OTHER) for side in TILE
+        tiles.where(F.col("block") == F.col(side)).select(*tile, *_IN_TILE) for side in TILE
     )
     is_new = (F.col("left_block") < F.col("right_block")) | (F.col("line") < F.col("other_line"))
     are_apart = F.col("component") != F.col("other_component")
+    is_sought = F.when(_is_lesser(), F.col("other_seeks")).otherwise(F.col("seeks"))
+    meet_first = F.coalesce(F.col("previous") != F.col("other_previous"), F.lit(True))
+    may_match = _can_align(search.similarity) & _profiles_agree(search.similarity)
     return (
-        left.join(right.withColumnsRenamed(_AS_OTHER), tile)
-        .where(is_new & are_apart & _can_align(search.similarity))
-        .select(_PAIR)
+        left.join(right.withColumnsRenamed(_AS_OTHER).hint("merge"), tile)
+        .where(is_new & are_apart & is_sought & meet_first & may_match)
+        .select(*_greater_first("line"), *_greater_first("component"))
         .distinct()
     )
 
 
+def _previous(similarity: float) -> Column:
+    """The bucket of the line's stretch before, unless the line may find fewer partners there.
+
+    Two lines that agree on it have met there already, so a shared passage pairs them only once.
+    """
+    back = -stretch_words(similarity)
+    before = Window.partitionBy("line").orderBy("earliest").rangeBetween(back, back)
+    is_covered = ~F.col("seeks") | F.bool_or("seeks").over(before)
+    return F.when(is_covered & (F.col("earliest") == F.col("latest")), F.max("bucket").over(before))
+
+
+def _word_profiles(spelled: DataFrame) -> DataFrame:
+    """For each ``line`` a ``mask``, in which each word sets a bit, and ``tallies`` of them by hash.
+
+    The mask tells lines of many different words apart, and the tallies those that repeat a few.
+    """
+    slot = F.col("slot")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+    longs = (F.when(F.shiftright(slot, 6) == at, bit).otherwise(0) for at in range(_MASK_LONGS))
+    tallies = (F.count_if(slot % _TALLIES == at) for at in range(_TALLIES))
+    return (
+        spelled.select("line", F.explode(F.split("words", " ")).alias("word"))
+        .withColumn("slot", F.pmod(F.hash("word"), F.lit(64 * _MASK_LONGS)))
+        .groupBy("line")
+        .agg(F.array(*map(F.bit_or, longs)).alias("mask"), F.array(*tallies).alias("tallies"))
+    )
+
+
+def _profiles_agree(similarity: float) -> Column:
+    """Whether the allowed edits can make up for the words that the profiles show to differ."""
+    longer = F.greatest("length", "other_length")
+    allowed = allowed_edits(longer, similarity)
+
+    def fits(length: str, own: str, opposite: str) -> Column:
+        lacking = (
+            F.bit_count(F.col(own)[at].bitwiseAND(F.bitwise_not(F.col(opposite)[at])))
+            for at in range(_MASK_LONGS)
+        )
+        return longer - F.col(length) + sum(lacking) <= allowed
+
+    # A replaced word changes two tallies at most, and an added one changes one.
+    gaps = F.zip_with("tallies", "other_tallies", lambda own, opposite: F.abs(own - opposite))
+    added = F.abs(F.col("length") - F.col("other_length")).cast("long")
+    return (
+        fits("length", "mask", "other_mask")
+        & fits("other_length", "other_mask", "mask")
+        & (F.aggregate(gaps, added, lambda so_far, gap: so_far + gap) <= 2 * allowed)
+    )
+
+
+def _greater_first(name: str) -> tuple[Column, Column]:
+    other = _AS_OTHER[name]
+    return F.greatest(name, other).alias(name), F.least(name, other).alias(other)
+
+
 def _is_lesser() -> Column:
     """Whether the other line's anchors answer for the pair, because it is longer or later."""
     is_earlier = (F.col("length") == F.col("other_length")) & (F.col("line") < F.col("other_line"))
@@ -277,7 +369,8 @@ def _can_align(similarity: float) -> Column:
 def _links(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame:
     """Those ``pairs`` of lines that are similar."""
     others = spelled.toDF(*(f"other_{name}" for name in spelled.columns))
-    both = lookup(lookup(pairs, spelled, ["line"], "inner"), others, ["other_line"], "inner")
+    halves = lookup(spread(pairs), spelled, ["line"], "inner")
+    both = lookup(halves, others, ["other_line"], "inner")
     for name in ("words", "other_words"):
         both = both.withColumn(name, computed_once(F.split(name, " ")))
     similar = both.where(are_similar(F.col("words"), F.col("other_words"), similarity))

@@ -109,6 +109,11 @@ def is_anchor(position: Column, similarity: float) -> Column:
     return position % stretch_words(similarity) == 0
 
 
+def spare_anchors(length: Column, similarity: float) -> Column:
+    """How many anchors a line can do without, and still have one that outlasts its edits."""
+    return F.ceil(length / stretch_words(similarity)) - allowed_edits(length, similarity) - 1
+
+
 def segment_simhash(before: Column, middle: Column, after: Column) -> Column:
     """The bits that most of the three words' hashes have set."""
 

@@ -89,6 +89,18 @@ def test_groups_equal_those_of_all_pairs(spark):
     }
 
 
+@pytest.mark.parametrize("sizes", [{}, {"bucket_lines": 1, "block_lines": 20}])
+def test_lines_that_meet_only_in_crowded_buckets_are_grouped_like_all_pairs(spark, sizes):
+    draw, phrases = random.Random(5), [prose(4, number) for number in range(5)]
+    lines = [" ".join(draw.choices(phrases, k=draw.randint(3, 4))) for _ in range(400)]
+    lines = [f"{line} {prose(draw.randint(1, 3), 100 + at)}" for at, line in enumerate(lines)]
+    pairs = combinations(range(len(lines)), 2)
+    links = [(one, other) for one, other in pairs if are_similar(lines[one], lines[other])]
+    least = least_reachable(range(len(lines)), links)
+    result = remove_duplicate_lines(documents(spark, enumerate(lines)), **sizes)
+    assert by_key(result, "doc_id", "n_removed") == {key: int(least[key] != key) for key in least}
+
+
 def with_random_edits(line, edits, vocabulary, draw):
     variant = list(line)
     for _ in range(edits):
@@ -187,6 +199,21 @@ def test_lines_that_share_a_phrase_make_pairs_in_proportion(spark):
     assert 0 < few <= 3 * 2000 and many <= 4.5 * few
 
 
+def test_lines_that_quote_one_passage_are_grouped_with_pairs_in_proportion(spark, monkeypatch):
+    compared, links = [], line_dedup._links
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_links", counting)
+    openings = {key: 1 + key % 15 + 30 * (key % 4) for key in range(1200)}
+    lines = {key: f"{prose(count, key)} {prose(60, 'passage')}" for key, count in openings.items()}
+    removed = by_key(remove_duplicate_lines(documents(spark, lines)), "doc_id", "n_removed")
+    assert removed == {key: int(key > 0 and count <= 15) for key, count in openings.items()}
+    assert sum(compared) <= 3 * len(lines)
+
+
 def with_two_more_words(line):
     draw, split = random.Random(line), line.split()
     for word in prose(2, line).split():
