@@ -79,8 +79,9 @@ def back_pay_owed(
     daily = last_states(employee_history(audit_log), F.to_date("modified_date").alias("day"))
     salaries = daily.select("employee_id", "day", "salary")
     salary, base_paid = F.col("salary"), or_zero("paid")
+    row_count = due.count() + audit_log.count()
     return (
-        as_of_join(accounts, salaries, "employee_id", "day", heavy=False)
+        as_of_join(accounts, salaries, "employee_id", "day", heavy=False, row_count=row_count)
         .where(base_paid < salary)
         .select(
             *key,
@@ -102,5 +103,6 @@ def _with_state_in_force(
     key, day = "employee_id", "pay_date"
     daily = last_states(employee_history(audit_log), F.to_date("modified_date").alias(day))
     states = daily.select(key, day, *columns)
+    row_count = payments.count() + audit_log.count()
     for matches, heavy in key_classes(payments, key):
-        yield as_of_join(payments.where(matches), states.where(matches), key, day, heavy)
+        yield as_of_join(payments.where(matches), states.where(matches), key, day, heavy, row_count)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staffledger.operators.skew import lookup
+from staffledger.operators.skew import in_bounded_tasks, lookup
 from staffledger.session import checkpoint, stash
 
 Order = Sequence[Column | str]
@@ -94,12 +94,15 @@ def with_percent_ranks(rows: DataFrame, key: str, heavy: bool, **ranked: str) ->
     return result
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, heavy: bool) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, key: str, day: str, heavy: bool, row_count: int = 0
+) -> DataFrame:
     """Add the other columns of the key's last version dated on or before ``day``, or nulls.
 
     ``versions`` holds each key and day once. No pairs are formed: both sides are laid along one
     timeline and each version is carried forward. A heavy key's timeline holds only its distinct
-    days, which the calendar bounds.
+    days, which the calendar bounds. Given the rough ``row_count`` of both sides together, the
+    timelines of ordinary keys are dealt into tasks of bounded size.
     """
     if heavy:
         days = as_of_join(rows.select(key, day).distinct(), versions, key, day, heavy=False)
@@ -113,7 +116,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, heavy:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.unionByName(versions, allowMissingColumns=True)
+        in_bounded_tasks(rows.unionByName(versions, allowMissingColumns=True), key, row_count)
         .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
         .where(is_row)
         .select(*rows.columns, "_in_force.*")

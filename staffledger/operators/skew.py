@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,9 @@ from staffledger.functions.conditions import all_of
 # Session setting: from about this many rows on, a key is spread over several tasks.
 HEAVY_KEY_ROWS = "spark.staffledger.heavyKeyRows"
 _DEFAULT_HEAVY_KEY_ROWS = 100_000
+# Session setting: about how many rows :func:`in_bounded_tasks` gives to one task.
+TASK_ROWS = "spark.staffledger.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
 _PROBE_HITS = 100
 _FEWEST_SALTS = 64
 
@@ -72,6 +76,19 @@ def by_key_weight(
     return union_all(transform(rows.where(matches), heavy) for matches, heavy in classes)
 
 
+def in_bounded_tasks(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Partition about ``row_count`` rows by ``key``, so that more rows make more tasks, not larger.
+
+    Adaptive execution fills a task by compressed size. That comes to millions of narrow rows, which
+    take many times as much memory once they are sorted and grouped.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(row_count / int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS))))
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), key)
+
+
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a per-key summary in such a way that a hot key is split over tasks.
 

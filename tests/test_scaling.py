@@ -1,19 +1,20 @@
 """The plan shapes that the jobs rely on to scale."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from staffledger.models import anomalies, forecast
-from staffledger.operators import access, intake, ordering, skew
+from staffledger.operators import access, historic_pay, intake, ordering, skew
 from staffledger.operators.payments import paid_in_months
 from staffledger.operators.payroll_reports import monthly_payroll_report
 from staffledger.queries.catalog import STANDARD_QUERIES
 from staffledger.session import stash
 from staffledger.sources.parquet import read_tables
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL, PAYROLL_INTAKE
-from tests.support import final_plan, frame, rows_of, session_settings
+from tests.support import bag, final_plan, frame, rows_of, session_settings
 
 ROW_COUNT = 60_000
 
@@ -110,6 +111,48 @@ def test_anomaly_scores_spread_the_pooled_account_and_null_ids(
     assert largest_share(anomalies.score(payroll, profiles)) < 0.1
 
 
+def underpaid_staff(spark, people):
+    """The payroll, audit log and employees of people with one salary and nine payments each."""
+    staff = spark.range(people).selectExpr(
+        "id AS employee_id", "DATE '2023-01-01' AS hire_date", "true AS is_active"
+    )
+    log = staff.selectExpr(
+        "employee_id AS audit_id",
+        "'Employees' AS table_name",
+        "employee_id AS record_id",
+        "'' AS old_value",
+        "concat('Salary:200.00; Department:', employee_id % 7) AS new_value",
+        "'clerk' AS modified_by",
+        "TIMESTAMP_NTZ '2023-01-01' AS modified_date",
+    )
+    payroll = spark.range(9 * people).selectExpr(
+        "id AS payroll_id",
+        "id DIV 9 AS employee_id",
+        "make_date(2024, 1 + id % 9, 25) AS pay_date",
+        *(f"CAST(100 AS DECIMAL(18, 2)) AS {name}" for name in PAYROLL.columns[3:]),
+    )
+    return payroll, log, staff
+
+
+@pytest.mark.parametrize(
+    "name", ["payroll_by_historic_department", "payroll_salary_mismatch", "back_pay_owed"]
+)
+def test_more_payments_make_more_tasks_for_the_timeline_and_not_larger_ones(spark, name):
+    def report(people):
+        payroll, log, staff = underpaid_staff(spark, people)
+        more = (staff, date(2024, 1, 1), date(2024, 9, 1)) if name == "back_pay_owed" else ()
+        return getattr(historic_pay, name)(payroll, log, *more)
+
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 6 * cores):
+        with session_settings(spark, {skew.TASK_ROWS: "100"}):
+            result = report(10 * tasks)
+        dealt = re.findall(r"hashpartitioning\(employee_id#\d+L, (\d+)\)", final_plan(result))
+        assert dealt == [str(tasks)]
+    expected = rows_of(report(10 * tasks))
+    assert expected and bag(rows_of(result)) == bag(expected)
+
+
 def test_screening_spreads_the_pooled_account(spark, skewed, without_adaptive_execution):
     sent = skewed.selectExpr("id AS line_id", "team AS employee_id")
     lines = sent.unionByName(frame(spark, PAYROLL_INTAKE, []), allowMissingColumns=True)
