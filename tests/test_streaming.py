@@ -192,9 +192,13 @@ def rows_scanned(spark, query):
     query.awaitTermination()
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    store, jobs = context.statusStore(), tracker.getJobIdsForGroup(str(query.runId))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first. They read nothing, and no task may be missing.
+    ran = [info for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    tasks = sum(store.job(job).numCompletedTasks() for job in jobs)
+    assert sum(info.numCompletedTasks for info in ran) == tasks
+    return sum(store.lastStageAttempt(info.stageId).inputRecords() for info in ran)
 
 
 def test_a_few_changes_read_a_small_share_of_the_history(spark, warehouse, inbox):
