@@ -3,8 +3,9 @@
 1. Each distinct line gets a SimHash block per word, of which similar lines are sure to share some.
 2. Lines that agree on the blocks of one of the longer one's anchors, at a position that their
    allowed edits can explain, are candidates.
-3. In a crowded bucket, such as that of a stock phrase or of a flood of variants, each member is at
-   first a candidate with three pivots only. That links a flood with pairs in proportion to it.
+3. A crowded bucket, such as that of a stock phrase or of a flood of variants, keeps the lines that
+   cannot spare their anchor there, and those of a length to be their partners. Each is at first a
+   candidate with three pivots only. That links a flood with pairs in proportion to it.
 4. Only the candidates' words are fetched. They are linked if their edit similarity is high enough.
 5. Whatever a crowded bucket then still holds apart is compared in tiles, so no link is lost.
 6. Of each connected group of lines, the first occurrence in the corpus stays.
@@ -49,6 +50,7 @@ _MOST_PARTS = 5
 _WORDS_WORTH_A_PART = 4_000_000
 _MASK_LONGS = 8
 _TALLIES = 16
+_LENGTH_CLASSES_A_DOUBLING = 6
 
 # A line in a bucket: the first and last position at which it is there, and its anchors among them.
 _MEMBER = ["line", "length", "earliest", "latest", "anchors"]
@@ -76,6 +78,13 @@ class LineSearch(NamedTuple):
     block_lines: int = BLOCK_LINES
 
 
+class Crowds(NamedTuple):
+    """Each crowded ``bucket`` with its ``size``, and the members that are compared in them."""
+
+    sizes: DataFrame
+    members: DataFrame
+
+
 def remove_duplicate_lines(
     docs: DataFrame, similarity: float = SIMILARITY, **options: int
 ) -> DataFrame:
@@ -134,7 +143,15 @@ def bucket_members(
             F.count("*").alias("other_anchors"),
         )
     )
-    stretches = fingerprints.where(is_due).select("bucket", "line", "length", position)
+    # Every column takes eight bytes in a shuffle, so length and position travel as one.
+    spot = F.shiftleft(F.col("length").cast("long"), 32).bitwiseOR(position).alias("spot")
+    stretches = fingerprints.where(is_due).select(F.col("bucket").alias("stretch"), "line", spot)
+    length_and_position = {
+        "length": F.shiftright("spot", 32).cast("int"),
+        "position": F.col("spot").bitwiseAND(0xFFFFFFFF).cast("int"),
+    }
+    # Like the keys of a lookup, this lets a hot bucket be split, but one long is probed faster.
+    same_bucket = F.bitwise_not("stretch") == F.bitwise_not("bucket")
     may_match = F.when(is_lone, _is_lesser() & _can_align(similarity)).otherwise(
         F.col("length") <= F.col("other_length")
     )
@@ -144,7 +161,8 @@ def bucket_members(
         return F.when(F.col("is_own"), F.col(name)).otherwise(F.col(_AS_OTHER[name]))
 
     return (
-        lookup(stretches, anchored.hint("shuffle_hash"), ["bucket"], "inner")
+        stretches.join(anchored.hint("shuffle_hash"), same_bucket)
+        .withColumns(length_and_position)
         .withColumns({"earliest": position, "latest": position})
         .where(may_match)
         # Anchors of several lines meet each other. Those of a lone line come with its partners.
@@ -160,18 +178,24 @@ def bucket_members(
     )
 
 
-def candidate_pairs(members: DataFrame, search: LineSearch) -> DataFrame:
+def candidate_pairs(
+    members: DataFrame, search: LineSearch, crowds: Crowds | None = None
+) -> DataFrame:
     """The distinct pairs of a ``line`` and a lesser ``other_line`` that are compared first.
 
     These are all pairs of a small bucket, and those with a pivot of a crowded one. Its other pairs
-    wait for the outcome, and are then left to :func:`_remaining_pairs`.
+    wait for the outcome, and are then left to :func:`_remaining_pairs`. ``crowds`` may name the
+    members to compare in the crowded buckets, which are otherwise all of them.
     """
-    crowds = _crowds(members, search)
-    few = lookup(members, crowds, ["bucket"], "left_anti")
+    sizes, crowded = crowds or _crowds(members, search)
+    few = lookup(members, sizes, ["bucket"], "left_anti")
     anchored = few.where(F.col("anchors") > 0).withColumnsRenamed(_AS_OTHER)
     among_few = few.join(anchored.hint("shuffle_hash"), "bucket").where(_is_lesser())
-    pivots = _hashed(_pivots(members.join(crowds, "bucket", "left_semi")))
-    with_pivots = members.join(pivots, "bucket").where(F.col("line") != F.col("other_line"))
+    with_pivots = (
+        crowded.select("bucket", *_MEMBER)
+        .join(_hashed(_pivots(crowded)), "bucket")
+        .where(F.col("line") != F.col("other_line"))
+    )
     return (
         union_all([among_few, with_pivots])
         .where(_can_align(search.similarity))
@@ -180,10 +204,54 @@ def candidate_pairs(members: DataFrame, search: LineSearch) -> DataFrame:
     )
 
 
-def _crowds(members: DataFrame, search: LineSearch) -> DataFrame:
-    """Each crowded ``bucket`` and its ``size``."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    return _hashed(sizes.where(F.col("size") > search.bucket_lines))
+def _crowds(members: DataFrame, search: LineSearch) -> Crowds:
+    """The crowded buckets with all of their members."""
+    counts = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    sizes = _hashed(counts.where(F.col("size") > search.bucket_lines))
+    return Crowds(sizes, members.join(sizes, "bucket", "left_semi"))
+
+
+def _sought_crowds(members: DataFrame, search: LineSearch) -> Crowds:
+    """The crowded buckets with only the members that an exhaustive search needs there.
+
+    It finds every similar pair in a small bucket or in one where the longer line ``seeks``. So it
+    needs the seekers, and the lines whose length may suit one of them.
+    """
+    sizes = _crowds(members, search).sizes
+    length, seekers = F.col("length"), _seekers(members, sizes, search.similarity)
+    suitable = _length_bits(length - allowed_edits(length, search.similarity), length)
+    sought = _hashed(seekers.groupBy("bucket").agg(F.bit_or(suitable).alias("lengths")))
+    flags = seekers.withColumn("seeks", F.lit(True)).hint("shuffle_hash")
+    needed = (
+        members.join(sought, "bucket")
+        .where(F.col("lengths").bitwiseAND(_length_bits(length, length)) != 0)
+        .join(flags, ["bucket", "line", "length"], "left")
+        .select("bucket", *_MEMBER, F.col("seeks").isNotNull().alias("seeks"))
+    )
+    return Crowds(sizes, materialize(needed, **HASHES))
+
+
+def _seekers(members: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
+    """A line spends its spare anchors on its largest buckets, and seeks partners in the others."""
+    spent = F.sum("anchors").over(Window.partitionBy("line").orderBy(F.desc("size"), "bucket"))
+    unspared = (
+        members.where(F.col("anchors") > 0)
+        .join(sizes, "bucket")
+        .withColumn("spent", spent)
+        .where(F.col("spent") > spare_anchors(F.col("length"), similarity))
+    )
+    return materialize(unspared.select("bucket", "line", "length"), **HASHES)
+
+
+def _length_bits(shortest: Column, longest: Column) -> Column:
+    """A bit for each class of lengths that a range touches. The last class has no upper end."""
+    first, last = (
+        F.least(F.log2(F.greatest(length, F.lit(1))) * _LENGTH_CLASSES_A_DOUBLING, F.lit(63))
+        for length in (shortest, longest)
+    )
+    all_bits = F.lit(-1).cast("long")
+    up_to_last = F.call_function("shiftrightunsigned", all_bits, 63 - last.cast("int"))
+    return F.call_function("shiftleft", all_bits, first.cast("int")).bitwiseAND(up_to_last)
 
 
 def _pivots(crowded: DataFrame) -> DataFrame:
@@ -221,19 +289,21 @@ def _kept_lines(texts: DataFrame, search: LineSearch) -> DataFrame:
 
 def _similar_groups(lines: DataFrame, search: LineSearch) -> DataFrame:
     """The connected components of similar lines."""
-    members = _all_members(lines, search.similarity)
     with stash_lifetime() as keep:
-        pairs = materialize(candidate_pairs(members, search), **HASHES)
-        spelled = _spelled(lines, pairs.select(F.explode(F.array(*_PAIR)).alias("line")))
-        links = keep(_links(pairs, spelled, search.similarity))
-    components = connected_components(links, *_PAIR)
+        members = _all_members(lines, search.similarity)
+        crowds = _sought_crowds(members, search) if search.exhaustive else _crowds(members, search)
+        crowded = keep(crowds.members)
+        pairs = keep(materialize(candidate_pairs(members, search, crowds), **HASHES))
+    wanted = pairs.select(F.explode(F.array(*_PAIR)).alias("line"))
+    spelled = _spelled(lines, wanted.union(crowded.select("line")) if search.exhaustive else wanted)
+    components = connected_components(_links(pairs, spelled, search.similarity), *_PAIR)
     if not search.exhaustive:
         return components
-    crowded = with_component(members.join(_crowds(members, search), "bucket"), "line", components)
-    unsettled = _unsettled(materialize(crowded, **HASHES), search.similarity)
+    crowded = materialize(with_component(crowded, "line", components), **HASHES)
+    unsettled = _unsettled(crowded, search.similarity)
     if unsettled.isEmpty():
         return components
-    spelled = _spelled(lines, unsettled)
+    spelled = _spelled(spelled, unsettled)
     pairs = materialize(_remaining_pairs(unsettled, spelled, search), **HASHES)
     return merge_components(components, _links(pairs, spelled, search.similarity))
 
@@ -251,13 +321,10 @@ def _all_members(lines: DataFrame, similarity: float) -> DataFrame:
 def _unsettled(crowded: DataFrame, similarity: float) -> DataFrame:
     """The members of crowded buckets that may yet link two components there.
 
-    A line spends its spare anchors on its largest buckets, and ``seeks`` partners in the others. A
-    missing link involves both a seeker and a stray, so whichever kind is rarer ``leads`` the tiles.
+    A missing link involves a seeker and a stray, so whichever kind is rarer ``leads`` the tiles.
     """
     length, seeks = F.col("length"), F.col("seeks")
-    spent = F.sum("anchors").over(Window.partitionBy("line").orderBy(F.desc("size"), "bucket"))
-    is_needed = (F.col("anchors") > 0) & (spent > spare_anchors(length, similarity))
-    flagged = materialize(with_strays(crowded, "bucket").withColumn("seeks", is_needed), **HASHES)
+    flagged = materialize(with_strays(crowded, "bucket"), **HASHES)
     sought = flagged.groupBy("bucket").agg(
         F.min(F.when(seeks, length - allowed_edits(length, similarity))).alias("shortest"),
         F.max(F.when(seeks, length)).alias("longest"),
@@ -378,7 +445,7 @@ def _links(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame
 
 
 def _spelled(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each ``wanted`` line once, with its ``words`` in one string."""
+    """Each ``wanted`` line once, with its ``words`` in one string, as they may be already."""
     numbers = wanted.select("line").distinct().hint("shuffle_hash")
     joined = lines.select("line", F.concat_ws(" ", "words").alias("words"))
     return materialize(joined.join(numbers, "line"), **HASHES)

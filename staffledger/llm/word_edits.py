@@ -30,7 +30,7 @@ def are_similar(one: Column, other: Column, similarity: float) -> Column:
     """Whether one minus the edit distance, over the longer length, is at least ``similarity``.
 
     The words must hold no commas. An edit distance costs the square of the length, so it is worked
-    out only if a lower and an upper bound, both of linear cost, leave the answer open.
+    out only if lower and upper bounds, all of linear cost, leave the answer open.
     """
     longer = F.greatest(F.size(one), F.size(other))
     allowed = allowed_edits(longer, similarity)
@@ -40,6 +40,7 @@ def are_similar(one: Column, other: Column, similarity: float) -> Column:
 
     return (
         F.when(at_least(one, other) > allowed, False)
+        .when(_edits_in_place(one, other) <= allowed, True)
         .when(_edits_piece_by_piece(one, other) <= allowed, True)
         .when(at_least(other, one) > allowed, False)
         .otherwise(_is_within(one, other, allowed))
@@ -60,6 +61,21 @@ def _is_within(one: Column, other: Column, allowed: Column) -> Column:
     return with_value(F.array_join(one, ","), distance) >= 0
 
 
+def _edits_in_place(one: Column, other: Column) -> Column:
+    """The edits if words are added or dropped only where the lines first differ, else replaced."""
+    longer, shorter = (pick(F.size(one), F.size(other)) for pick in (F.greatest, F.least))
+
+    def agreements(own: Column, opposite: Column) -> Column:
+        return F.zip_with(own, opposite, lambda word, facing: word.eqNullSafe(facing))
+
+    def edits(opening: Column) -> Column:
+        rests = (F.slice(F.reverse(words), 1, shorter - opening) for words in (one, other))
+        return longer - shorter + F.size(F.array_remove(agreements(*rests), True))
+
+    first_difference = F.array_position(agreements(one, other), False).cast("int")
+    return with_value(F.when(longer > shorter, first_difference - 1).otherwise(0), edits)
+
+
 def _edits_piece_by_piece(one: Column, other: Column) -> Column:
     """The edits that turn each short piece of ``one`` into the next stretch of ``other``.
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement, product
 
 import pytest
 import regex
@@ -141,6 +141,15 @@ def test_edit_similarity_is_exact_whatever_the_edits(spark):
     assert found == [(are_similar(*map(" ".join, pair)),) for pair in pairs]
 
 
+def test_edits_in_place_are_never_too_few_and_exact_for_a_single_edit(spark):
+    lines = [list(line) for length in range(1, 6) for line in product("ab", repeat=length)]
+    pairs = frame(spark, "one array<string>, other array<string>", list(product(lines, lines)))
+    counted = word_edits._edits_in_place(F.col("one"), F.col("other"))
+    for one, other, edits in rows_of(pairs, "one", "other", counted):
+        needed = word_distance(one, other)
+        assert edits == needed if needed <= 1 else edits >= needed
+
+
 def recall_at_the_threshold(spark):
     """By length, the share of lines that go after as many random edits as they are allowed."""
     draw, vocabulary, docs = random.Random(2), words(5000, "vocabulary"), {}
@@ -214,6 +223,30 @@ def test_lines_that_quote_one_passage_are_grouped_with_pairs_in_proportion(spark
     assert sum(compared) <= 3 * len(lines)
 
 
+def test_lines_are_not_compared_for_a_phrase_that_they_can_spare(spark, monkeypatch):
+    compared, links = [], line_dedup._links
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_links", counting)
+    lines = {key: f"{prose(4, 'phrase')} {prose(56, key)}" for key in range(200)}
+    lines[200] = edited(lines[7], *range(4, 52, 4))
+    removed = by_key(remove_duplicate_lines(documents(spark, lines)), "doc_id", "n_removed")
+    assert removed == {key: int(key == 200) for key in lines}
+    assert sum(compared) == 1
+
+
+def test_a_range_of_lengths_has_the_bit_of_each_length_within_it(spark):
+    lengths = [0, 1, 2, 3, 4, 5, 8, 63, 64, 65, 1448, 1449, 2000, 2**31 - 1]
+    rows = list(combinations_with_replacement(lengths, 3))
+    ranges = frame(spark, "shortest int, length int, longest int", rows)
+    shortest, length, longest = map(F.col, ranges.columns)
+    own, wanted = (line_dedup._length_bits(*ends) for ends in [(length,) * 2, (shortest, longest)])
+    assert rows_of(ranges, F.bit_count(own.bitwiseAND(wanted))) == [(1,)] * len(rows)
+
+
 def with_two_more_words(line):
     draw, split = random.Random(line), line.split()
     for word in prose(2, line).split():
