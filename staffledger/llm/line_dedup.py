@@ -46,8 +46,10 @@ BUCKET_LINES = 8
 BLOCK_LINES = 200
 
 # A row per word is several times the text, so a large corpus shuffles them a part at a time.
-_MOST_PARTS = 5
+_MOST_PARTS = 3
 _WORDS_WORTH_A_PART = 4_000_000
+_STRETCHES_WORTH_SPREADING = 5_000
+_PROBE_HITS = 100
 _MASK_LONGS = 8
 _TALLIES = 16
 _LENGTH_CLASSES_A_DOUBLING = 6
@@ -78,13 +80,6 @@ class LineSearch(NamedTuple):
     block_lines: int = BLOCK_LINES
 
 
-class Crowds(NamedTuple):
-    """Each crowded ``bucket`` with its ``size``, and the members that are compared in them."""
-
-    sizes: DataFrame
-    members: DataFrame
-
-
 def remove_duplicate_lines(
     docs: DataFrame, similarity: float = SIMILARITY, **options: int
 ) -> DataFrame:
@@ -125,15 +120,48 @@ def bucket_members(
 ) -> DataFrame:
     """The lines of each ``bucket`` in which an anchor of one meets a stretch of another.
 
-    Equal stretches lie in the same ``part``, so the ``parts`` together hold all members.
+    ``size`` is their number. Equal stretches lie in the same ``part``, so the ``parts`` together
+    hold all members. A single shuffle brings each bucket to one task, which does all the rest.
     """
-    position, is_lone = F.col("position"), F.col("is_lone")
-    at_anchor = is_anchor(position, similarity)
+    stretches = _stretches(fingerprints, part, parts).repartition("bucket")
+    members = _meetings(stretches, F.col("bucket") == F.col("other_bucket"), similarity)
+    return members.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+
+
+def _heavy_members(fingerprints: DataFrame, similarity: float, part: int, parts: int) -> DataFrame:
+    """The rows of :func:`bucket_members`, by more shuffles but with no bucket tied to one task."""
+    # Like the keys of a lookup, this lets a hot bucket be split, but one long is probed faster.
+    same_bucket = F.bitwise_not("bucket") == F.bitwise_not("other_bucket")
+    with stash_lifetime() as keep:
+        stretches = materialize(_stretches(fingerprints, part, parts))
+        members = keep(materialize(_meetings(stretches, same_bucket, similarity), **HASHES))
+    sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")))
+    return members.join(sizes, "bucket")
+
+
+def _stretches(fingerprints: DataFrame, part: int, parts: int) -> DataFrame:
+    position = F.col("position")
     # Unlike a bare number, an array lets all parts run the same compiled code.
     is_due = position.isNotNull() & F.array_contains(F.lit([part]), F.pmod("draw", F.lit(parts)))
+    # Every column takes eight bytes in a shuffle, so length and position travel as one.
+    spot = F.shiftleft(F.col("length").cast("long"), 32).bitwiseOR(position).alias("spot")
+    return fingerprints.where(is_due).select("bucket", "line", spot)
+
+
+def _meetings(stretches: DataFrame, same_bucket: Column, similarity: float) -> DataFrame:
+    """Join ``stretches`` to a summary of the anchors among them, and give each line there a row."""
+    position, is_lone = F.col("position"), F.col("is_lone")
+    at_anchor = is_anchor(position, similarity)
+    length_and_position = {
+        "length": F.shiftright("spot", 32).cast("int"),
+        "position": F.col("spot").bitwiseAND(0xFFFFFFFF).cast("int"),
+    }
     anchored = (
-        fingerprints.where(at_anchor & is_due)
-        .groupBy("bucket")
+        # The generator holds the filter back, so both sides of the join can read the same shuffle.
+        stretches.withColumn("spot", computed_once(F.col("spot")))
+        .withColumns(length_and_position)
+        .where(at_anchor)
+        .groupBy(F.col("bucket").alias("other_bucket"))
         .agg(
             (F.min("line") == F.max("line")).alias("is_lone"),
             F.max("line").alias("other_line"),
@@ -143,15 +171,6 @@ def bucket_members(
             F.count("*").alias("other_anchors"),
         )
     )
-    # Every column takes eight bytes in a shuffle, so length and position travel as one.
-    spot = F.shiftleft(F.col("length").cast("long"), 32).bitwiseOR(position).alias("spot")
-    stretches = fingerprints.where(is_due).select(F.col("bucket").alias("stretch"), "line", spot)
-    length_and_position = {
-        "length": F.shiftright("spot", 32).cast("int"),
-        "position": F.col("spot").bitwiseAND(0xFFFFFFFF).cast("int"),
-    }
-    # Like the keys of a lookup, this lets a hot bucket be split, but one long is probed faster.
-    same_bucket = F.bitwise_not("stretch") == F.bitwise_not("bucket")
     may_match = F.when(is_lone, _is_lesser() & _can_align(similarity)).otherwise(
         F.col("length") <= F.col("other_length")
     )
@@ -179,16 +198,17 @@ def bucket_members(
 
 
 def candidate_pairs(
-    members: DataFrame, search: LineSearch, crowds: Crowds | None = None
+    members: DataFrame, search: LineSearch, crowded: DataFrame | None = None
 ) -> DataFrame:
     """The distinct pairs of a ``line`` and a lesser ``other_line`` that are compared first.
 
     These are all pairs of a small bucket, and those with a pivot of a crowded one. Its other pairs
-    wait for the outcome, and are then left to :func:`_remaining_pairs`. ``crowds`` may name the
+    wait for the outcome, and are then left to :func:`_remaining_pairs`. ``crowded`` may name the
     members to compare in the crowded buckets, which are otherwise all of them.
     """
-    sizes, crowded = crowds or _crowds(members, search)
-    few = lookup(members, sizes, ["bucket"], "left_anti")
+    if crowded is None:
+        crowded = members.where(_is_crowded(search))
+    few = members.where(~_is_crowded(search)).select("bucket", *_MEMBER)
     anchored = few.where(F.col("anchors") > 0).withColumnsRenamed(_AS_OTHER)
     among_few = few.join(anchored.hint("shuffle_hash"), "bucket").where(_is_lesser())
     with_pivots = (
@@ -204,39 +224,37 @@ def candidate_pairs(
     )
 
 
-def _crowds(members: DataFrame, search: LineSearch) -> Crowds:
-    """The crowded buckets with all of their members."""
-    counts = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    sizes = _hashed(counts.where(F.col("size") > search.bucket_lines))
-    return Crowds(sizes, members.join(sizes, "bucket", "left_semi"))
+def _is_crowded(search: LineSearch) -> Column:
+    return F.col("size") > search.bucket_lines
 
 
-def _sought_crowds(members: DataFrame, search: LineSearch) -> Crowds:
-    """The crowded buckets with only the members that an exhaustive search needs there.
+def _crowds(members: DataFrame, search: LineSearch) -> DataFrame:
+    """The members that the search needs in the crowded buckets.
 
-    It finds every similar pair in a small bucket or in one where the longer line ``seeks``. So it
-    needs the seekers, and the lines whose length may suit one of them.
+    An exhaustive one finds every similar pair in a small bucket or in one where the longer line
+    ``seeks``. So it needs only the seekers, and the lines whose length may suit one of them.
     """
-    sizes = _crowds(members, search).sizes
-    length, seekers = F.col("length"), _seekers(members, sizes, search.similarity)
+    crowded = members.where(_is_crowded(search))
+    if not search.exhaustive:
+        return crowded
+    length, seekers = F.col("length"), _seekers(crowded, search.similarity)
     suitable = _length_bits(length - allowed_edits(length, search.similarity), length)
     sought = _hashed(seekers.groupBy("bucket").agg(F.bit_or(suitable).alias("lengths")))
     flags = seekers.withColumn("seeks", F.lit(True)).hint("shuffle_hash")
     needed = (
-        members.join(sought, "bucket")
+        crowded.join(sought, "bucket")
         .where(F.col("lengths").bitwiseAND(_length_bits(length, length)) != 0)
         .join(flags, ["bucket", "line", "length"], "left")
         .select("bucket", *_MEMBER, F.col("seeks").isNotNull().alias("seeks"))
     )
-    return Crowds(sizes, materialize(needed, **HASHES))
+    return materialize(needed, **HASHES)
 
 
-def _seekers(members: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
+def _seekers(crowded: DataFrame, similarity: float) -> DataFrame:
     """A line spends its spare anchors on its largest buckets, and seeks partners in the others."""
     spent = F.sum("anchors").over(Window.partitionBy("line").orderBy(F.desc("size"), "bucket"))
     unspared = (
-        members.where(F.col("anchors") > 0)
-        .join(sizes, "bucket")
+        crowded.where(F.col("anchors") > 0)
         .withColumn("spent", spent)
         .where(F.col("spent") > spare_anchors(F.col("length"), similarity))
     )
@@ -291,9 +309,8 @@ def _similar_groups(lines: DataFrame, search: LineSearch) -> DataFrame:
     """The connected components of similar lines."""
     with stash_lifetime() as keep:
         members = _all_members(lines, search.similarity)
-        crowds = _sought_crowds(members, search) if search.exhaustive else _crowds(members, search)
-        crowded = keep(crowds.members)
-        pairs = keep(materialize(candidate_pairs(members, search, crowds), **HASHES))
+        crowded = keep(_crowds(members, search))
+        pairs = keep(materialize(candidate_pairs(members, search, crowded), **HASHES))
     wanted = pairs.select(F.explode(F.array(*_PAIR)).alias("line"))
     spelled = _spelled(lines, wanted.union(crowded.select("line")) if search.exhaustive else wanted)
     components = connected_components(_links(pairs, spelled, search.similarity), *_PAIR)
@@ -309,13 +326,37 @@ def _similar_groups(lines: DataFrame, search: LineSearch) -> DataFrame:
 
 
 def _all_members(lines: DataFrame, similarity: float) -> DataFrame:
-    (n_words,) = lines.agg(F.sum("length")).first()
-    parts = min(ceil((n_words or 1) / _WORDS_WORTH_A_PART), _MOST_PARTS)
-    fingerprints = fingerprinted(lines, similarity)
-    return union_all(
-        materialize(bucket_members(fingerprints, similarity, part, parts), **HASHES)
-        for part in range(parts)
+    n_words = lines.agg(F.sum("length")).first()[0] or 1
+    parts = min(ceil(n_words / _WORDS_WORTH_A_PART), _MOST_PARTS)
+    fingerprints, found = fingerprinted(lines, similarity), []
+    if weights := _heavy_buckets(lines, similarity, n_words / parts):
+        rows = fingerprints.withColumn("bucket", computed_once(F.col("bucket")))
+        is_heavy = F.col("bucket").isin(*weights)
+        fingerprints, heavy = rows.where(~is_heavy), rows.where(is_heavy)
+        turns = min(ceil(parts * sum(weights.values()) / n_words), parts)
+        found += [_heavy_members(heavy, similarity, turn, turns) for turn in range(turns)]
+    for part in range(parts):
+        found.append(materialize(bucket_members(fingerprints, similarity, part, parts), **HASHES))
+    return union_all(found)
+
+
+def _heavy_buckets(lines: DataFrame, similarity: float, part_words: float) -> dict[int, float]:
+    """The buckets that outweigh an average task of a part, with about how many stretches they hold.
+
+    The estimate comes from a sample of lines. It only picks a path for each bucket.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = _PROBE_HITS / max(part_words / tasks, _STRETCHES_WORTH_SPREADING)
+    heaviest = (
+        fingerprinted(lines.sample(share, seed=0), similarity)
+        .where(F.col("position").isNotNull())
+        .groupBy("bucket")
+        .count()
+        .where(F.col("count") >= _PROBE_HITS)
+        .orderBy(F.desc("count"), "bucket")
+        .take(tasks * _MOST_PARTS)
     )
+    return {bucket: hits / share for bucket, hits in heaviest}
 
 
 def _unsettled(crowded: DataFrame, similarity: float) -> DataFrame:
@@ -445,10 +486,9 @@ def _links(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame
 
 
 def _spelled(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each ``wanted`` line once, with its ``words`` in one string, as they may be already."""
+    """Each ``wanted`` line once, with its ``words``."""
     numbers = wanted.select("line").distinct().hint("shuffle_hash")
-    joined = lines.select("line", F.concat_ws(" ", "words").alias("words"))
-    return materialize(joined.join(numbers, "line"), **HASHES)
+    return materialize(lines.select("line", "words").join(numbers, "line"), **HASHES)
 
 
 def _cut_lines(texts: DataFrame, kept: DataFrame) -> DataFrame:

@@ -57,18 +57,20 @@ def has_word(line: Column) -> Column:
 def distinct_lines(texts: DataFrame) -> DataFrame:
     """Stash each sequence of ``words`` once, with its ``length``, its first ``place`` and a number.
 
-    The number, ``line``, holds for this stash only. It takes less room in a shuffle than a hash.
+    The words are one string, with a space between each two. The number, ``line``, holds for this
+    stash only. It takes less room in a shuffle than a hash.
     """
     spaced = F.col("spaced")
     evenly = F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
+    n_spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
     lines = (
         texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "raw"))
         .select(*PLACE, computed_once(normalised(F.col("raw"))).alias("spaced"))
         .where(spaced != "")
         .groupBy(evenly.alias("spaced"))
         .agg(F.min(F.struct(*PLACE)).alias("place"))
-        .select("place", computed_once(F.split(spaced, " ")).alias("words"))
-        .withColumns({"length": F.size("words"), "line": F.monotonically_increasing_id()})
+        .select("place", spaced.alias("words"), (n_spaces + 1).alias("length"))
+        .withColumn("line", F.monotonically_increasing_id())
     )
     return materialize(lines, **HASHES, **TEXTS)
 
@@ -94,7 +96,8 @@ def fingerprinted(lines: DataFrame, similarity: float, all_blocks: bool = False)
     outvoted = F.when(middle == after, F.xxhash64(before, beyond))
     may_differ = allowed_edits(F.floor(length / similarity + _ROUNDING), similarity) > 0
     positions = F.when(may_differ | all_blocks, F.sequence(F.lit(0), length - 1))
-    return lines.withColumn("position", F.explode_outer(positions)).select(
+    split = lines.withColumn("words", computed_once(F.split("words", " ")))
+    return split.withColumn("position", F.explode_outer(positions)).select(
         "line",
         length,
         position,

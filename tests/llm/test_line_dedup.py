@@ -238,6 +238,37 @@ def test_lines_are_not_compared_for_a_phrase_that_they_can_spare(spark, monkeypa
     assert sum(compared) == 1
 
 
+def test_the_stretches_of_a_part_are_read_and_shuffled_once(spark):
+    lines = enumerate(f"{prose(8, 'phrase')} {prose(2, number)}" for number in range(20))
+    plan = final_plan(bucket_members(fingerprints(spark, lines)))
+    assert [plan.count(f"- {step}") for step in ("FileScan", "Exchange")] == [1, 1]
+
+
+def test_a_heavy_bucket_has_the_members_that_it_would_have_in_one_task(spark):
+    draw, phrases = random.Random(6), [prose(5, number) for number in range(30)]
+    lines = [" ".join(draw.choices(phrases, k=draw.randint(1, 4))) for _ in range(200)]
+    rows = fingerprints(spark, enumerate(lines))
+    members = rows_of(bucket_members(rows))
+    halves = [rows_of(line_dedup._heavy_members(rows, 0.8, part, 2)) for part in range(2)]
+    assert all(halves) and bag(halves[0] + halves[1]) == bag(members)
+    assert {(row[0], row[-1]) for row in members} == set(Counter(row[0] for row in members).items())
+
+
+def test_a_heavy_bucket_links_its_lines_without_going_to_one_task(spark, monkeypatch):
+    largest = []
+
+    def noting(rows, *others):
+        largest.append(rows.groupBy("bucket").count().agg(F.max("count")).first()[0])
+        return bucket_members(rows, *others)
+
+    monkeypatch.setattr(line_dedup, "bucket_members", noting)
+    flood = [f"{prose(4, 'phrase')} {number}" for number in range(12_000)]
+    pair = [prose(10, "pair"), edited(prose(10, "pair"), 3)]
+    docs = documents(spark, {1: "\n".join(flood), 2: "\n".join(pair)})
+    assert by_key(remove_duplicate_lines(docs), "doc_id", "text") == {1: flood[0], 2: pair[0]}
+    assert largest == [2]
+
+
 def test_a_range_of_lengths_has_the_bit_of_each_length_within_it(spark):
     lengths = [0, 1, 2, 3, 4, 5, 8, 63, 64, 65, 1448, 1449, 2000, 2**31 - 1]
     rows = list(combinations_with_replacement(lengths, 3))
