refresh_payroll_report: shuffle payments by employee only once

Symptom: Keeping the report for all months current shuffled over six times the bytes that it read.
Evidence: On 0.07 GB, summing per employee and month only cut 4.08 million rows to 3.58 million, yet shuffled 119 MB, and the join to employees then shuffled those sums again (114 MB).
Fix: Single payments are shuffled once by employee, for both the join and a window that counts each person once a month. Pooled accounts, found from a 1% sample of the ids, are still summed first, so they never fill one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 850 -> 817 s, shuffle 4.62 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 2.23 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 604 -> 548 MB; at 6 GB of input CPU 3601 -> 3099 s, shuffle 31.82 -> 19.41 GB, spill 0.45 -> 0.00 GB, read 6.71 -> 13.33 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 772 -> 672 MB; with hot keys, at 1 GB of input CPU 795 -> 708 s, shuffle 3.87 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 2.18 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 537 -> 515 MB.

@@ -24,15 +24,19 @@ def net_paid() -> Column:
     return gross_paid() - or_zero("deductions") - F.col("tax")
 
 
+def report_amounts() -> dict[str, Column]:
+    """What one payment adds to each of the report's totals, or null if a term is unknown."""
+    gross = F.col("base_salary") + F.col("bonus")
+    withheld = F.col("deductions") + F.col("tax")
+    return dict(zip(REPORT_TOTALS, (gross, withheld, gross - withheld)))
+
+
 def report_totals() -> list[Column]:
     """Aggregates over payments: the report's gross, deductions and net.
 
     Each skips the payments with a null among its own terms, so net is not gross less deductions.
     """
-    gross = F.col("base_salary") + F.col("bonus")
-    withheld = F.col("deductions") + F.col("tax")
-    amounts = (gross, withheld, gross - withheld)
-    return [total(amount).alias(name) for name, amount in zip(REPORT_TOTALS, amounts)]
+    return [total(amount).alias(name) for name, amount in report_amounts().items()]
 
 
 def combined_report_totals() -> list[Column]:

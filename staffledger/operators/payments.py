@@ -15,6 +15,10 @@ from staffledger.operators.skew import salted_join
 
 PAY_MONTH = "pay_month"
 
+# Even weekly pay for a whole working life stays far below this many payments.
+_POOLED_ACCOUNT_PAYMENTS = 10_000
+_SAMPLED_SHARE = 0.01
+
 
 def pay_month() -> Column:
     """The first day of a payment's month."""
@@ -46,6 +50,19 @@ def paid_in_months(payroll: DataFrame, months: Sequence[date]) -> DataFrame:
     return payroll.where(any_of(_is_paid_between(payroll, span[0], span[-1]) for span in spans))
 
 
+def pooled_accounts(payroll: DataFrame) -> list[int]:
+    """The employee ids that have more payments than any person gets, as a sample shows them.
+
+    At most one per shuffle partition is listed, since any further one holds fewer payments than an
+    average task does anyway.
+    """
+    most = int(payroll.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = payroll.select("employee_id").dropna().sample(_SAMPLED_SHARE, seed=0)
+    sizes = sample.groupBy("employee_id").count()
+    pooled = sizes.where(F.col("count") >= _POOLED_ACCOUNT_PAYMENTS * _SAMPLED_SHARE)
+    return [account for account, _ in pooled.orderBy(F.desc("count"), "employee_id").take(most)]
+
+
 def with_payee(payments: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:
     """Join single payments to a table by ``employee_id``, spreading a pooled account over tasks."""
     return salted_join(payments, people, "employee_id", "payroll_id", how)

@@ -5,6 +5,7 @@ Pay is charged to the employee's present department, whether or not they are sti
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from staffledger.functions.pay import (
     combined_report_totals,
     gross_paid,
     net_paid,
+    report_amounts,
     report_totals,
 )
 from staffledger.functions.text import full_name, text_key
@@ -26,9 +28,10 @@ from staffledger.operators.payments import (
     paid_between,
     pay_month,
     pay_year,
+    pooled_accounts,
     with_present_department,
 )
-from staffledger.operators.skew import by_key_weight
+from staffledger.operators.skew import by_key_weight, union_all
 from staffledger.operators.staff import in_known_department
 
 
@@ -64,9 +67,14 @@ def payroll_report_by_month(
     payroll: DataFrame, employees: DataFrame, departments: DataFrame
 ) -> DataFrame:
     """The monthly report's figures for every month and department with payments."""
-    subtotals = payroll.groupBy("employee_id", pay_month()).agg(*report_totals())
+    timeline = Window.partitionBy("employee_id").orderBy(PAY_MONTH)
+    is_first = F.lag("employee_id").over(timeline).isNull()
+    is_same_month = F.lag(PAY_MONTH).over(timeline).eqNullSafe(F.col(PAY_MONTH))
+    marks = {"opens_month": is_first | ~is_same_month}
     figures = (
-        with_present_department(subtotals, employees)
+        _marked_pay(payroll, employees, report_amounts(), report_totals(), marks)
+        # Only a person's first row of each month names them, so they are counted once.
+        .withColumn("employee_id", F.when(F.col("opens_month"), F.col("employee_id")))
         .groupBy(PAY_MONTH, "department_id")
         .agg(*report_figures())
     )
@@ -183,6 +191,30 @@ def payroll_year_to_date(payroll: DataFrame) -> DataFrame:
     return by_key_weight(payments.select(*shown, pay_year(), *amounts), "employee_id", accumulate)
 
 
+def _marked_pay(
+    payroll: DataFrame,
+    employees: DataFrame,
+    amounts: Mapping[str, Column],
+    subtotals: Sequence[Column],
+    marks: Mapping[str, Column],
+) -> DataFrame:
+    """Each payment's employee, month, present department, ``amounts`` and window ``marks``.
+
+    The windows are by employee, so one shuffle serves both them and the join. Summing a person's
+    few payments of a month first would take another. Only a pooled account is worth that: it comes
+    as one row per month, whose ``subtotals`` have the names of the ``amounts``.
+    """
+    payments = payroll.withColumn(PAY_MONTH, pay_month())
+    is_pooled = F.col("employee_id").isin(pooled_accounts(payroll))
+    # The stored amounts are narrower than what is made of them, so that waits for the shuffle.
+    single = payments.where(~is_pooled).withColumns(marks).withColumns(amounts)
+    summed = payments.where(is_pooled).groupBy("employee_id", PAY_MONTH).agg(*subtotals)
+    return union_all(
+        with_present_department(pay.select("employee_id", PAY_MONTH, *amounts, *marks), employees)
+        for pay in (single, summed.withColumns(marks))
+    )
+
+
 def _month_subtotals(payroll: DataFrame, employees: DataFrame, month: date) -> DataFrame:
     subtotals = paid_between(payroll, month, month).groupBy("employee_id").agg(*report_totals())
     return with_present_department(subtotals, employees)
