payroll_month_over_month: shuffle payments by employee only once

Symptom: The month-over-month bridge shuffled more than twice the bytes that it read.
Evidence: On 0.07 GB, summing per employee and month only cut 4.08 million rows to 3.58 million, yet shuffled 60 MB, and the window by employee then shuffled those sums again (60 MB).
Fix: Single payments are shuffled once by employee, for both the join and a window that looks one calendar month back and ahead. Pooled accounts are still summed first, so they never fill one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 558 -> 483 s, shuffle 1.76 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.91 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 608 -> 575 MB; at 6 GB of input CPU 2166 -> 1737 s, shuffle 11.77 -> 7.62 GB, spill 0.00 -> 0.16 GB, read 2.03 -> 5.43 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 881 -> 981 MB; with hot keys, at 1 GB of input CPU 404 -> 413 s, shuffle 1.62 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.87 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -111,19 +111,14 @@ def payroll_month_over_month(
 ) -> DataFrame:
     """Split each department's change in monthly gross into starters, stoppers and continuing staff.
 
-    An employee has one row per month here, so the calendar bounds the window.
+    A payment is a starter's if its employee has none in the month before, and a stopper's if they
+    have none in the month after.
     """
     month, gross = F.col(PAY_MONTH), F.col("gross")
-    timeline = Window.partitionBy("employee_id").orderBy(month)
-    monthly = payroll.groupBy("employee_id", pay_month()).agg(F.sum(gross_paid()).alias("gross"))
-    monthly = monthly.withColumns(
-        {
-            "starts": ~F.lag(month).over(timeline).eqNullSafe(F.add_months(month, -1)),
-            "stops": ~F.lead(month).over(timeline).eqNullSafe(F.add_months(month, 1)),
-        }
-    )
+    marks = {"starts": _is_unpaid_month("PRECEDING"), "stops": _is_unpaid_month("FOLLOWING")}
+    subtotals = [F.sum(gross_paid()).alias("gross")]
     per_department = (
-        with_present_department(monthly, employees)
+        _marked_pay(payroll, employees, {"gross": gross_paid()}, subtotals, marks)
         .groupBy("department_id", month)
         .agg(
             F.sum(gross).alias("gross"),
@@ -215,6 +210,14 @@ def _marked_pay(
     )
 
 
+def _is_unpaid_month(side: str) -> Column:
+    """Whether a row's employee has no row in the ``PRECEDING`` or ``FOLLOWING`` calendar month."""
+    # Only SQL can bound a window by an interval.
+    bound = f"INTERVAL 1 MONTH {side}"
+    window = f"PARTITION BY employee_id ORDER BY {PAY_MONTH} RANGE BETWEEN {bound} AND {bound}"
+    return F.expr(f"count(*) OVER ({window})") == 0
+
+
 def _month_subtotals(payroll: DataFrame, employees: DataFrame, month: date) -> DataFrame:
     subtotals = paid_between(payroll, month, month).groupBy("employee_id").agg(*report_totals())
     return with_present_department(subtotals, employees)

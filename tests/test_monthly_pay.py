@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 
 from staffledger.operators.payments import pooled_accounts
-from staffledger.operators.payroll_reports import payroll_report_by_month
+from staffledger.operators.payroll_reports import payroll_month_over_month, payroll_report_by_month
 from staffledger.sources.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL
 from tests.support import assert_rows, employee, final_plan, frame, session_settings
 
-JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in range(1, 4))
+JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
 POOLED, POOLED_PAYMENTS = 9, 30_000
 
 
@@ -85,12 +85,12 @@ def test_only_an_id_with_very_many_payments_is_a_pooled_account(spark, payroll):
     assert pooled_accounts(crowded) == [POOLED]
 
 
-@pytest.mark.parametrize("report", [payroll_report_by_month])
+@pytest.mark.parametrize("report", [payroll_report_by_month, payroll_month_over_month])
 def test_payments_and_employees_are_each_shuffled_by_employee_once(payroll, staff, report):
     assert shuffles_by_employee(report(payroll, *staff)) == 2
 
 
-@pytest.mark.parametrize("report", [payroll_report_by_month])
+@pytest.mark.parametrize("report", [payroll_report_by_month, payroll_month_over_month])
 def test_a_pooled_account_is_summed_before_it_is_shuffled(spark, payroll, staff, report):
     crowded = payroll.union(paid_often(spark, POOLED)).union(paid_often(spark, "NULL"))
     assert 0 < rows_shuffled(report(crowded, *staff)) < POOLED_PAYMENTS / 50
@@ -110,3 +110,20 @@ def test_the_report_counts_a_person_once_a_month_among_odd_rows(spark, payroll,
             (MARCH, 1, 1, 200, None, None),
         ],
     )
+
+
+@pytest.mark.parametrize("pooled", [0, 1])
+def test_the_bridge_finds_starters_and_stoppers_among_odd_rows(spark, payroll, staff, pooled):
+    payments = payroll.union(paid_often(spark, POOLED)) if pooled else payroll
+    extra = pooled * POOLED_PAYMENTS // 2
+    assert_rows(
+        payroll_month_over_month(payments, *staff),
+        [
+            (1, JANUARY, 370 + extra, 0, 370 + extra, 0, 0),
+            (1, FEBRUARY, 60 + extra, 370 + extra, 0, -320, 10),
+            (1, MARCH, 200, 60 + extra, 200, -60 - extra, 0),
+            (1, APRIL, 0, 200, 0, -200, 0),
+            (2, FEBRUARY, 80, 0, 80, 0, 0),
+            (2, MARCH, 0, 80, 0, -80, 0),
+        ],
+    )
