pii_surrogates: stop shuffling the texts that hold no personal data

Symptom: Replacing personal data shuffled more bytes than the whole corpus, although only 7% of the texts change.
Evidence: On 0.51 GB, joining the new texts back to the corpus shuffled all 256,410 texts (565 MB) and the new ones (54 MB); dropping repeated rows shuffled the changing texts once more (55 MB).
Fix: The pass that finds mentions writes the texts without any to the shared folder, and the result is their union with the rewritten ones. Repeated rows are no longer dropped and joined back. The part that holds real values is still removed before the call returns.
Effect: at 0.6 GB of input CPU 615 -> 590 s, shuffle 0.82 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.68 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 3718 -> 3564 s, shuffle 8.23 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 19.38 -> 16.81 GB, longest task 55 -> 52 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 365 -> 358 s, shuffle 0.63 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.49 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staffledger.session import apply_defaults, stash
+from staffledger.functions.conditions import is_true
+from staffledger.session import SPLIT_FLAG, apply_defaults, split_stash, stash
 
 # The columns that tell rows apart even if their ids are null or repeat.
 ROW_KEY = ["doc_id", "text_key"]
@@ -29,6 +30,7 @@ TEXTS = {"compression": "zstd"}
 _SLICE_BYTES = 2 << 20
 _BYTES_WORTH_A_TASK = 8 << 20
 _CLEAN_UP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
@@ -69,6 +71,23 @@ def materialize(rows: DataFrame, partition_by: str | None = None, **options: str
         return stash(rows, partition_by, **options)
 
 
+def materialize_apart(
+    rows: DataFrame, condition: Column, **options: str
+) -> tuple[DataFrame, DataFrame]:
+    """In one pass, :func:`materialize` the rows that meet ``condition``, and the others.
+
+    The first can be released while the second stays.
+    """
+    flagged = rows.withColumn(SPLIT_FLAG, is_true(condition))
+    # A task that reaches this many open files sorts its rows by folder. Two folders stay below it.
+    applied = apply_defaults(rows.sparkSession, {_MAX_OPEN_FILES: "3"})
+    try:
+        return split_stash(materialize(flagged, SPLIT_FLAG, **options))
+    finally:
+        for name in applied:
+            rows.sparkSession.conf.unset(name)
+
+
 @contextmanager
 def _shuffles_cleaned_up(spark: SparkSession) -> Iterator[None]:
     """Spark offers this only for a whole session, whose own choice is respected."""

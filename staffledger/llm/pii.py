@@ -17,8 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffledger.errors import StaffLedgerError
-from staffledger.functions.conditions import first_match
-from staffledger.llm.execution import ROW_KEY, computed_once, keyed_texts, materialize, spread
+from staffledger.functions.conditions import first_match, is_true
+from staffledger.llm.execution import (
+    ROW_KEY,
+    TEXTS,
+    computed_once,
+    keyed_texts,
+    materialize,
+    materialize_apart,
+    spread,
+)
 from staffledger.llm.names import NAME_CLASS, declined, listed_names, name_forms, starter_names
 from staffledger.llm.pii_patterns import (
     ANY_MENTION,
@@ -77,40 +85,47 @@ def replace_pii(docs: DataFrame, key: str, names: DataFrame | None = None) -> Da
     with stash_lifetime() as keep:
         names = materialize(declined(starter_names(docs.sparkSession) if names is None else names))
         forms = materialize(name_forms(names))
-        touched = materialize(_split_at_mentions(spread(texts), forms))
+        # The texts without a mention are set aside here, so that no join has to find them again.
+        searched = _split_at_mentions(spread(texts), forms)
+        touched, untouched = materialize_apart(searched, F.col("mentions").isNotNull(), **TEXTS)
         mentions = materialize(_resolve_mentions(_classify_mentions(touched), forms))
         surrogates = _assign_surrogates(mentions, names, key)
         rewritten = keep(materialize(_rewrite(touched, mentions, surrogates)))
+        unchanged = keep(untouched).select("doc_id", "text")
     replacements = F.coalesce("replacements", F.array().cast(_REPLACEMENTS))
-    return lookup(texts, rewritten, ROW_KEY).select(
+    return rewritten.unionByName(unchanged, allowMissingColumns=True).select(
         "doc_id",
-        F.coalesce("new_text", "text").alias("text"),
+        "text",
         F.size(replacements).cast("long").alias("n_entities"),
         replacements.alias("replacements"),
     )
 
 
 def _split_at_mentions(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """Each text that has any as its ``mentions`` and the pieces ``between`` them.
+    """Each row as its ``mentions`` and the pieces ``between`` them, or if it has none as ``text``.
 
     Under each gender stand the given names that a title shows to have it.
     """
-    text, pattern = F.col("text"), F.col("pattern")
-    own_names = F.concat(name_parts(text, F.col("listed")), F.coalesce("sure", F.array()))
+    text, pattern, own_names = F.col("text"), F.col("pattern"), F.col("own_names")
+    may_have_any = F.col("listed").isNotNull() | text.rlike(ANY_MENTION)
+    names = F.concat(name_parts(text, F.col("listed")), F.coalesce("sure", F.array()))
+    own_pattern = F.when(own_names.isNotNull(), mention_pattern(own_names))
+    has_any = is_true(F.size("mentions") > 0)
+    parts = {
+        "mentions": F.col("mentions"),
+        "between": F.split(text, pattern),
+        **{gender: titled_given_names(text, gender) for gender in _GENDERS},
+    }
     return (
         lookup(texts, materialize(listed_names(texts, forms)), ROW_KEY)
-        .where(F.col("listed").isNotNull() | text.rlike(ANY_MENTION))
-        .withColumn("own_names", computed_once(own_names))
-        .withColumn("pattern", computed_once(mention_pattern(F.col("own_names"))))
+        .withColumn("own_names", computed_once(F.when(may_have_any, names)))
+        .withColumn("pattern", computed_once(own_pattern))
         .withColumn("mentions", computed_once(F.regexp_extract_all(text, pattern, 0)))
-        .where(F.size("mentions") > 0)
         .select(
             *ROW_KEY,
-            "mentions",
-            F.split(text, pattern).alias("between"),
-            *(titled_given_names(text, gender).alias(gender) for gender in _GENDERS),
+            F.when(~has_any, text).alias("text"),
+            *(F.when(has_any, part).alias(name) for name, part in parts.items()),
         )
-        .dropDuplicates(ROW_KEY)
     )
 
 
@@ -262,12 +277,13 @@ def _draw_until_distinct(pending: DataFrame, taken: DataFrame, key: str) -> list
 
 
 def _rewrite(touched: DataFrame, mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
-    """For each text with a mention, its ``new_text`` and its ``replacements``."""
+    """For each row with a mention, its ``doc_id``, its new ``text`` and its ``replacements``."""
     surrogate = F.coalesce(F.get("forms", "case"), F.col("forms")[0])
     written = in_format_of(*map(F.col, ("kind", "mention", "value")), surrogate)
     entry = F.struct("number", "kind", written.alias("surrogate"))
+    # The copies of a repeated row bring the same entries, which count once.
     in_order = F.transform(
-        F.sort_array(F.collect_list("entry")), lambda entry: entry.dropFields("number")
+        F.sort_array(F.collect_set("entry")), lambda entry: entry.dropFields("number")
     )
     replacements = (
         lookup(mentions, surrogates, _ENTITY, "inner")
@@ -279,5 +295,5 @@ def _rewrite(touched: DataFrame, mentions: DataFrame, surrogates: DataFrame) ->
         "between", "replacements", lambda kept, new: F.concat_ws("", kept, new["surrogate"])
     )
     return lookup(touched, replacements, ROW_KEY, "inner").select(
-        *ROW_KEY, F.concat_ws("", interleaved).alias("new_text"), "replacements"
+        "doc_id", F.concat_ws("", interleaved).alias("text"), "replacements"
     )

@@ -20,6 +20,8 @@ from staffledger.errors import StaffLedgerError
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# The boolean column by which a stash is partitioned for :func:`split_stash`.
+SPLIT_FLAG = "is_set_apart"
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -105,10 +107,23 @@ def stash(rows: DataFrame, partition_by: str | None = None, **options: str) -> D
     return stashed
 
 
+def split_stash(stashed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Make two stashes of one partitioned by ``SPLIT_FLAG``: its flagged rows, and the others.
+
+    The first can be released while the second stays. Releasing the second removes both.
+    """
+    folder, flag = _STASH_FOLDERS.pop(stashed), stashed[SPLIT_FLAG]
+    flagged, others = (stashed.where(side).drop(SPLIT_FLAG) for side in (flag, ~flag))
+    _STASH_FOLDERS.update({flagged: f"{folder}/{SPLIT_FLAG}=true", others: folder})
+    _join_lifetime({flagged, others})
+    return flagged, others
+
+
 def release(*stashes: DataFrame) -> None:
     """Remove the files of stashes whose last reader has run.
 
-    Only the very DataFrames that :func:`stash` returned have any effect, and each only once.
+    Only the very DataFrames that :func:`stash` or :func:`split_stash` returned have any effect, and
+    each only once.
     """
     for stashed in stashes:
         if folder := _STASH_FOLDERS.pop(stashed, None):

@@ -47,6 +47,22 @@ def test_a_stash_ends_with_its_lifetime_unless_it_is_handed_on(spark):
     assert not folder_of(result).exists() and earlier.count() == 1
 
 
+@pytest.mark.parametrize(("count", "flagged_count"), [(0, 0), (3, 0), (3, 1), (3, 3)])
+def test_the_flagged_part_of_a_stash_can_end_before_the_rest(spark, count, flagged_count):
+    shared = Path(urlparse(session.shared_folder(spark)).path)
+    earlier = set(shared.iterdir())
+    rows = spark.range(count).selectExpr("id", f"id < {flagged_count} AS {session.SPLIT_FLAG}")
+    with session.stash_lifetime():
+        with session.stash_lifetime() as keep:
+            flagged, others = session.split_stash(session.stash(rows, session.SPLIT_FLAG))
+            assert flagged.count() == flagged_count
+            keep(others)
+        (folder,) = set(shared.iterdir()) - earlier
+        assert not list(folder.glob("*=true"))
+        assert sorted(rows_of(others)) == [(key,) for key in range(flagged_count, count)]
+    assert not folder.exists()
+
+
 def test_a_failing_job_releases_its_stashes(spark):
     with pytest.raises(ZeroDivisionError), session.stash_lifetime():
         step = session.stash(spark.range(4))
